@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventfold.functions.aggregates import total
 from eventfold.functions.frames import literal_rows, stack
-from eventfold.functions.params import KEYS, by_slot, has_value
+from eventfold.functions.params import KEYS, by_slot, has_value, keys_except
 from eventfold.plans import Spec, plan_raw_tables
 from eventfold.plans.spec import USER
 from eventfold.plans.tables import is_usable_line
@@ -20,7 +20,7 @@ def find_unknown_keys(catalog: DataFrame, spec: Spec) -> DataFrame:
 
 def unknown_key_usage(log: DataFrame, catalog: DataFrame, spec: Spec) -> DataFrame:
     """For each unknown key in the log: its events, types, users and days, and if it is cataloged."""
-    unknown = F.array_except(KEYS, F.lit([None, *spec.known_keys]).cast("array<string>"))
+    unknown = keys_except(spec.known_keys)
     usage = (
         log.select("event_name", "event_date", USER, F.explode(unknown).alias("param_key"))
         .groupBy("param_key")

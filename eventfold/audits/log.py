@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventfold.functions.frames import stack
-from eventfold.functions.params import KEYS, SLOTS, repeats_key
+from eventfold.functions.params import KEYS, SLOTS, keys_except, repeats_key
 from eventfold.functions.times import utc_date, utc_micros, with_calendar
 from eventfold.operators.dedupe import has_identity
 from eventfold.operators.joins import join_on
@@ -21,7 +21,7 @@ def count_defects(rows: DataFrame) -> DataFrame:
     defects = {
         "n_null_identity": ~has_identity(),
         "n_no_params": F.coalesce(F.array_size(KEYS), F.lit(0)) == 0,
-        "n_null_key": F.exists(KEYS, F.isnull),
+        "n_null_key": F.array_size(keys_except([])) < F.array_size(F.array_distinct(KEYS)),
         "n_repeated_key": repeats_key(),
         "n_future": time > utc_micros(F.col("received_at")),
         "n_off_date": F.abs(F.date_diff(utc_date(time), "event_date")) > 1,

@@ -4,7 +4,7 @@ A value has one field per type, called a slot. Keys can be null or repeat, so th
 as a list: turning it into a map would fail on entries that nobody asked for.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,15 +26,26 @@ def amount(event_name: str, key: str) -> Column:
     return F.when(F.col("event_name") == event_name, param(key, INT_SLOT))
 
 
-def repeats_key(among: str | Column = KEYS) -> Column:
+def repeats_key(among: Column | None = None) -> Column:
     """Whether a key of the array `among`, by default any key, is in several entries of the event.
 
-    Few events repeat anything, so a cheap test guards the search for the key in question.
+    Few events repeat anything, so a cheap test guards the exact one: in sorted order, a repeated
+    key is its own neighbour. Neither needs a lambda, which would end whole-stage codegen.
     """
-    n_entries = F.array_size(KEYS)
+
+    def pairs(left: Column, right: Column) -> Column:
+        return F.arrays_zip(left, right).cast("array<struct<left: string, right: string>>")
+
+    among = keys_except([]) if among is None else among
+    n_entries, in_order = F.array_size(KEYS), F.sort_array(KEYS)
+    neighbours = pairs(in_order, F.slice(in_order, 2, n_entries))
     repeats_something = F.array_size(F.array_distinct(KEYS)) < n_entries
-    repeats_one = F.exists(among, lambda k: n_entries - F.array_size(F.array_remove(KEYS, k)) > 1)
-    return F.when(repeats_something, repeats_one).eqNullSafe(True)
+    return F.when(repeats_something, F.arrays_overlap(neighbours, pairs(among, among))).eqNullSafe(True)
+
+
+def keys_except(left_out: Sequence[str]) -> Column:
+    """The event's distinct non-null keys, less these."""
+    return F.array_except(KEYS, F.lit([None, *left_out]).cast("array<string>"))
 
 
 def has_value(value: Column) -> Column:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.jobs.raw import check_new_raw_tables, raw_layout
-from eventfold.operators.flatten import OK, flatten, with_status
+from eventfold.operators.flatten import flatten, with_status
+from eventfold.operators.lookups import OK
 from eventfold.plans import TablePlan
 from eventfold.session import side_by_side
 from eventfold.storage import Table, Warehouse, materialize, temporary_folder

@@ -36,7 +36,8 @@ from eventfold.jobs.raw import (
 )
 from eventfold.jobs.reports import create_reports, refresh_reports
 from eventfold.operators.dedupe import has_identity
-from eventfold.operators.flatten import OK, flatten
+from eventfold.operators.flatten import flatten
+from eventfold.operators.lookups import OK
 from eventfold.operators.matching import new_rows
 from eventfold.plans import (
     Match,

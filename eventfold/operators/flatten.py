@@ -1,10 +1,7 @@
 """Turning nested events into one wide row each. Nothing here shuffles."""
 
-import operator
-from collections import Counter, defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
 from typing import Literal
 
 from pyspark.errors import AnalysisException
@@ -12,17 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.errors import SpecError
-from eventfold.functions.casts import text_or_null
 from eventfold.functions.frames import literal_rows
-from eventfold.functions.params import KEYS, SLOT_TYPES, STRING_SLOT, param, repeats_key
-from eventfold.plans import Param, TablePlan, TableShape
+from eventfold.operators.lookups import Lookups, by_event
+from eventfold.plans import TablePlan, TableShape
 from eventfold.storage import temporary_folder
 
-OK, REPEATED_KEY, BAD_CAST = "ok", "repeated_key", "bad_cast"
-
-# With more lookups than this, a whole-stage method outgrows what the JVM is willing to compile.
-MAX_FUSED_LOOKUPS = 6
-
 
 def events_named(log: DataFrame, *event_names: str) -> DataFrame:
     """The rows of exactly these event types."""
@@ -41,7 +32,10 @@ def base_fields(log: DataFrame, shape: TableShape = TableShape()) -> DataFrame:
 
 
 def flatten(
-    log: DataFrame, plan: TablePlan, on_repeat: Literal["fail", "first"] = "fail", *extra: Column
+    log: DataFrame,
+    plan: TablePlan,
+    on_repeat: Literal["fail", "first"] = "fail",
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per event of the plan's type: the plan's columns, then any `extra` ones.
 
@@ -51,26 +45,25 @@ def flatten(
     if on_repeat not in ("fail", "first"):
         raise SpecError(f"unknown on_repeat {on_repeat!r}: use 'fail' or 'first'")
     with _as_spec_error():
-        lookups = _Lookups([plan])
-        columns = {name: F.expr(sql).alias(name) for name, sql in plan.base_columns.items()}
-        for name, lookup in lookups.of_plan[plan.event_name].items():
-            columns[name] = _described(lookups.values[lookup], name, plan.param_columns[name])
+        lookups = Lookups([plan])
+        columns = _columns(plan, F.expr, lambda name: lookups.values[lookups.name_for(plan, name)])
         events = lookups.checked(events_named(log, plan.event_name), on_repeat == "fail")
-        return events.select(*[columns[name] for name in plan.column_names], *extra)
+        return events.select(*columns, *extra)
 
 
 def flat_outline(log: DataFrame, plan: TablePlan) -> DataFrame:
-    """No rows, but the names and types that `flatten` would give, for checks before any work."""
+    """No rows, but the columns that `flatten` would give, for checks before any work."""
+
+    def typed_null(name: str) -> Column:
+        return F.lit(None).cast(plan.param_columns[name].cast_type)
+
     with _as_spec_error():
-        columns = {name: F.expr(sql).alias(name) for name, sql in plan.base_columns.items()}
-        for name, source in plan.param_columns.items():
-            columns[name] = _described(F.lit(None).cast(source.cast_type), name, source)
-        return log.limit(0).select(*[columns[name] for name in plan.column_names])
+        return log.limit(0).select(*_columns(plan, F.expr, typed_null))
 
 
 def with_status(log: DataFrame, plan: TablePlan) -> DataFrame:
     """The plan's events, still nested, with the `status` that says whether `flatten` takes them."""
-    return events_named(log, plan.event_name).withColumn("status", _Lookups([plan]).status())
+    return events_named(log, plan.event_name).withColumn("status", Lookups([plan]).status())
 
 
 @contextmanager
@@ -91,90 +84,41 @@ def flatten_together(log: DataFrame, plans: Sequence[TablePlan]) -> Iterator[dic
     expressions = dict.fromkeys(sql for plan in plans for sql in plan.base_columns.values())
     fields = {sql: f"field_{place}" for place, sql in enumerate(expressions)}
     with _as_spec_error():
-        lookups = _Lookups(plans)
+        lookups = Lookups(plans)
         wide = lookups.checked(events_named(log, *by_name)).select(
             *[F.expr(sql).alias(name) for sql, name in fields.items()],
             *[value.alias(name) for name, value in lookups.values.items()],
-            _by_event(shares).alias("share"),
+            by_event(shares).alias("share"),
         )
     schema = wide.drop("share").schema
     with temporary_folder(spark, "flat") as folder:
         wide.write.partitionBy("share").parquet(str(folder / "rows"))
-        flat = {}
-        for event_name, plan in by_name.items():
-            path = folder / "rows" / f"share={shares[event_name]}"
+
+        def read_share(plan: TablePlan) -> DataFrame:
+            path = folder / "rows" / f"share={shares[plan.event_name]}"
             if path.exists():
                 share = spark.read.schema(schema).parquet(str(path))
             else:
                 share = literal_rows(spark, [], schema)
-            columns = {n: F.col(fields[sql]).alias(n) for n, sql in plan.base_columns.items()}
-            for name, lookup in lookups.of_plan[event_name].items():
-                columns[name] = _described(F.col(lookup), name, plan.param_columns[name])
-            flat[event_name] = share.select(*[columns[name] for name in plan.column_names])
-        yield flat
-
+            columns = _columns(
+                plan, lambda sql: share[fields[sql]], lambda n: share[lookups.name_for(plan, n)]
+            )
+            return share.select(*columns)
 
-class _Lookups:
-    """The parameter lookups that some plans need between them.
+        yield {plan.event_name: read_share(plan) for plan in plans}
 
-    The n-th parameter of one slot and type shares a lookup across all plans, with the key chosen by
-    the row's event type. A thousand event types are thus hardly wider than the widest one.
-    """
-
-    def __init__(self, plans: Sequence[TablePlan]) -> None:
-        self._selected = {p.event_name: [q.key for q in p.params] for p in plans if p.params}
-        names: dict[tuple[str, str, int], str] = {}
-        chosen_keys: dict[str, dict[str, str]] = defaultdict(dict)
-        self.of_plan: dict[str, dict[str, str]] = {plan.event_name: {} for plan in plans}
-        for plan in plans:
-            used = Counter()
-            for column_name, wanted in plan.param_columns.items():
-                kind = (wanted.slot, wanted.cast_type.upper())
-                name = names.setdefault((*kind, used[kind]), f"lookup_{len(names)}")
-                used[kind] += 1
-                chosen_keys[name][plan.event_name] = wanted.key
-                self.of_plan[plan.event_name][column_name] = name
-
-        # A lambda takes the projection out of whole-stage codegen, and Spark then splits its code.
-        keys = KEYS if len(names) <= MAX_FUSED_LOOKUPS else F.transform(KEYS, lambda key: key)
-        self.values: dict[str, Column] = {}
-        self._failed_casts: list[Column] = []
-        for (slot, cast_type, _), name in names.items():
-            raw = param(_by_event(chosen_keys[name]), slot, keys)
-            if cast_type in ("STRING", SLOT_TYPES.get(slot)):
-                self.values[name] = raw.cast(cast_type)
-                continue
-            value = text_or_null(raw, cast_type) if slot == STRING_SLOT else raw.try_cast(cast_type)
-            self.values[name] = value
-            self._failed_casts.append(raw.isNotNull() & value.isNull())
-
-    def status(self, check_repeats: bool = True) -> Column:
-        repeats = F.lit(False)
-        if check_repeats and self._selected:
-            repeats = repeats_key(_by_event(self._selected))
-        miscast = reduce(operator.or_, self._failed_casts, F.lit(False))
-        return F.when(repeats, REPEATED_KEY).when(miscast, BAD_CAST).otherwise(OK)
-
-    def checked(self, events: DataFrame, check_repeats: bool = True) -> DataFrame:
-        # A filter, so that it holds even for columns that a later step prunes.
-        status = self.status(check_repeats)
-        problem = F.format_string(
-            "%s in the %s event of %s with timestamp %d",
-            status,
-            "event_name",
-            F.col("event_date").cast("string"),
-            "event_timestamp",
-        )
-        return events.where(F.assert_true(status == OK, problem).isNull())
 
+def _columns(
+    plan: TablePlan, field: Callable[[str], Column], value: Callable[[str], Column]
+) -> list[Column]:
+    """The plan's columns, from each base field's SQL and each parameter column's name.
 
-def _by_event(choices: Mapping[str, object]) -> Column:
-    literals = [F.lit(item) for pair in choices.items() for item in pair]
-    return F.try_element_at(F.create_map(*literals), F.col("event_name"))
-
-
-def _described(value: Column, name: str, source: Param) -> Column:
-    return value.alias(name, metadata={"comment": f"{source.slot} of {source.key}"})
+    A parameter column's comment records its key and slot, which its name does not tell.
+    """
+    columns = {name: field(sql).alias(name) for name, sql in plan.base_columns.items()}
+    for name, source in plan.param_columns.items():
+        columns[name] = value(name).alias(name, metadata={"comment": f"{source.slot} of {source.key}"})
+    return [columns[name] for name in plan.column_names]
 
 
 @contextmanager

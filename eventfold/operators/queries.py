@@ -99,7 +99,7 @@ def extract_param_first_entry(spark: SparkSession, sf_dir: str) -> DataFrame:
     plan = TablePlan("screen_open", [Param(key, slot) for key, slot in slots.items()])
     had_repeat = repeats_key(F.lit(list(slots))).alias("had_repeat")
     log = DataFolder(spark, sf_dir).log
-    return flatten(log, plan.with_base_columns({*MOMENT, USER}), "first", had_repeat)
+    return flatten(log, plan.with_base_columns({*MOMENT, USER}), "first", [had_repeat])
 
 
 def new_events(spark: SparkSession, sf_dir: str) -> DataFrame:

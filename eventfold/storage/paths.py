@@ -1,8 +1,9 @@
 """Paths on any file system that Spark can write to."""
 
-from functools import cached_property
+from copy import copy
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,27 +12,26 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, uri: object) -> None:
         self.spark = spark
-        self.uri = str(uri).rstrip("/")
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._path_type(str(uri))
+        self.file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.uri: str = self.file_system.makeQualified(given).toString().rstrip("/")
 
     def __str__(self) -> str:
         return self.uri
 
     def __truediv__(self, child: str) -> "SharedPath":
-        return SharedPath(self.spark, f"{self.uri}/{child}")
+        return self._at(f"{self.uri}/{child}")
 
-    @cached_property
-    def hadoop_path(self):
-        """The path as Hadoop's own type."""
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
-
-    @cached_property
-    def file_system(self):
-        """The Hadoop file system that holds the path."""
-        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    @property
+    def parent(self) -> "SharedPath":
+        """The folder that holds the path."""
+        return self._at(self.uri.rpartition("/")[0])
 
-    def qualified(self) -> "SharedPath":
-        """The same place as an absolute path with its scheme."""
-        return SharedPath(self.spark, self.file_system.makeQualified(self.hadoop_path).toString())
+    @property
+    def hadoop_path(self) -> JavaObject:
+        """The path as Hadoop's own type."""
+        return self._path_type(self.uri)
 
     def exists(self) -> bool:
         """Whether anything is at the path."""
@@ -41,8 +41,12 @@ class SharedPath:
         """The names in the folder that Spark does not treat as hidden; none if it is absent."""
         if not self.exists():
             return []
-        listing = self.file_system.listStatus(self.hadoop_path)
-        names = (entry.getPath().getName() for entry in listing)
+        # The listing leaves the JVM as one string, not as several calls per file.
+        files = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        arrays = getattr(self.spark._jvm, "scala.collection.immutable.ArraySeq")
+        paths = files.stat2Paths(self.file_system.listStatus(self.hadoop_path))
+        listing = arrays.unsafeWrapArray(paths).mkString("\0")
+        names = (uri.rpartition("/")[2] for uri in listing.split("\0") if uri)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self) -> str:
@@ -55,7 +59,7 @@ class SharedPath:
 
     def write_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = SharedPath(self.spark, self.uri.rpartition("/")[0]) / f"_draft-{uuid4().hex}"
+        draft = self.parent / f"_draft-{uuid4().hex}"
         stream = self.file_system.create(draft.hadoop_path, False)
         try:
             stream.write(bytearray(text.encode()))
@@ -64,9 +68,14 @@ class SharedPath:
         draft.move_to(self)
 
     def move_to(self, target: "SharedPath") -> None:
-        """Rename a file, making the target's folder if needed. Nothing is overwritten."""
+        """Rename a file or folder, making the target's parent if needed. Nothing is overwritten."""
         if target.exists():
             raise FileExistsError(target.uri)
-        self.file_system.mkdirs(target.hadoop_path.getParent())
+        self.file_system.mkdirs(target.parent.hadoop_path)
         if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not move {self} to {target}")
+
+    def _at(self, uri: str) -> "SharedPath":
+        other = copy(self)
+        other.uri = uri
+        return other

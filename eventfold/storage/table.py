@@ -57,6 +57,7 @@ class Table:
         self.name = name
         self._home = root / database
         self.records = self._home / "_records" / name
+        self._definitions: list[Definition] = []
 
     def __str__(self) -> str:
         return f"{self.database}.{self.name}"
@@ -64,10 +65,9 @@ class Table:
     @property
     def definition(self) -> Definition:
         """The newest stored definition."""
-        versions = self._versions()
-        if not versions:
+        if not self.exists():
             raise TableMissing(f"table {self} has not been created")
-        return Definition.from_json((self.records / "definitions" / versions[-1]).read_text())
+        return self._definitions[-1]
 
     @property
     def folder(self) -> SharedPath:
@@ -76,7 +76,8 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been created completely."""
-        return bool(self._versions())
+        self._read_new_definitions()
+        return bool(self._definitions)
 
     def partitions(self) -> list[str]:
         """The stored values of the partition column, as text."""
@@ -187,8 +188,11 @@ class Table:
             raise TableExists(f"the catalog's table {self} is not the one in {self._home}")
         return True
 
-    def _versions(self) -> list[str]:
-        return (self.records / "definitions").children()
+    def _read_new_definitions(self) -> SharedPath:
+        """Catch up with the numbered definition files, and give the path of the next."""
+        while (file := self.records / f"definition-{len(self._definitions) + 1}.json").exists():
+            self._definitions.append(Definition.from_json(file.read_text()))
+        return file
 
     def _unused_folder(self) -> str:
         return f"{self.name}-{uuid4().hex}" if (self._home / self.name).exists() else self.name
@@ -197,8 +201,7 @@ class Table:
         # The catalog entry is external: dropping it touches no file, and any write restores it.
         if self._is_registered():
             self.spark.sql(f"DROP TABLE {self._sql_name}")
-        version = f"{len(self._versions()) + 1:06}.json"
-        (self.records / "definitions" / version).write_text(definition.to_json())
+        self._read_new_definitions().write_text(definition.to_json())
         self.register()
 
     def _empty_partition(self, definition: Definition, value: object) -> None:

@@ -16,7 +16,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: object, namespace: str) -> None:
         require_safe_name(namespace, "namespace")
         self.spark = spark
-        self.root = SharedPath(spark, location).qualified()
+        self.root = SharedPath(spark, location)
         self.namespace = namespace
 
     @classmethod
