@@ -70,7 +70,7 @@ def backfill_effect(log: DataFrame) -> DataFrame:
         attribute("country", F.col("geo.country"), F.lit(None).cast("long")),
         attribute("group_id", F.lit(None).cast("string"), param("group_id", INT_SLOT)),
     )
-    group = ["event_name", *USER_DAY]
+    group = [*USER_DAY, "event_name"]
     is_set = F.isnotnull("text") | F.isnotnull("number")
     groups = (
         with_app_id(log)

@@ -34,7 +34,7 @@ def repeats_key(among: Column | None = None) -> Column:
     """
 
     def pairs(left: Column, right: Column) -> Column:
-        return F.arrays_zip(left, right).cast("array<struct<left: string, right: string>>")
+        return F.arrays_zip(left.alias("left"), right.alias("right"))
 
     among = keys_except([]) if among is None else among
     n_entries, in_order = F.array_size(KEYS), F.sort_array(KEYS)

@@ -23,8 +23,11 @@ def utc_time(micros: Column) -> Column:
 
 
 def utc_micros(time: Column) -> Column:
-    """A UTC time without zone as microseconds since 1970."""
-    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH), time)
+    """A UTC time without zone as microseconds since 1970.
+
+    `timestamp_diff` would go through the session's zone and shift the hour that summer time skips.
+    """
+    return F.call_function("div", time - F.expr(EPOCH), F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def utc_date(micros: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from eventfold.audits.catalog import find_unknown_keys
 from eventfold.functions.aggregates import total
 from eventfold.functions.frames import distinct_values, stack
-from eventfold.jobs.raw import check_new_raw_tables, merge_raw_tables, merge_rows, raw_layout
+from eventfold.jobs.raw import check_new_raw_tables, create_raw_table, merge_raw_tables, merge_rows
 from eventfold.jobs.reports import (
     check_new_reports,
     create_report,
@@ -47,6 +47,19 @@ class Run:
     unknown_keys: DataFrame
 
 
+def create_all(
+    warehouse: Warehouse,
+    log: DataFrame,
+    raw_plans: Sequence[TablePlan],
+    report_plans: Sequence[ReportPlan],
+) -> None:
+    """Create flat tables and reports together, from a single pass over the log."""
+    with flatten_together(log, _checked_plans(warehouse, log, raw_plans, report_plans)) as flat:
+        steps = [partial(create_raw_table, warehouse, flat[p.event_name], p) for p in raw_plans]
+        steps += [partial(create_report, warehouse, flat[p.event_name], p) for p in report_plans]
+        side_by_side(warehouse.spark, lambda step: step(), steps)
+
+
 def run_all(
     warehouse: Warehouse,
     log: DataFrame,
@@ -63,18 +76,16 @@ def run_all(
     """
     catalog = read_catalog(warehouse.spark, catalog_path)
     raw_plans, report_plans = plan_raw_tables(catalog, spec), plan_reports(catalog, spec)
-    check_new_raw_tables(warehouse, raw_plans)
-    check_new_reports(warehouse, log, report_plans)
+    plans = _checked_plans(warehouse, log, raw_plans, report_plans)
     days = distinct_values(delivery, "event_date") if refresh_dates is None else refresh_dates
-    plans = [*raw_plans, *[report.table for report in report_plans]]
     created = {}
 
     with flatten_together(log, plans) as old, flatten_together(delivery, plans) as new:
         grown = {event_name: old[event_name].unionByName(new[event_name]) for event_name in old}
 
         def run_raw(plan: TablePlan) -> None:
+            create_raw_table(warehouse, old[plan.event_name], plan)
             table = warehouse.raw(plan.event_name)
-            table.create(old[plan.event_name], raw_layout(plan))
             created["raw", plan.event_name] = table.read().count()
             merge_rows(table, grown[plan.event_name], spec.match)
 
@@ -129,6 +140,17 @@ def catch_up(
     return history
 
 
+def _checked_plans(
+    warehouse: Warehouse,
+    log: DataFrame,
+    raw_plans: Sequence[TablePlan],
+    report_plans: Sequence[ReportPlan],
+) -> list[TablePlan]:
+    check_new_raw_tables(warehouse, raw_plans)
+    check_new_reports(warehouse, log, report_plans)
+    return [*raw_plans, *[report.table for report in report_plans]]
+
+
 def _load_counts(
     warehouse: Warehouse,
     delivered: DataFrame,

@@ -12,7 +12,7 @@ from eventfold.functions.aggregates import total
 from eventfold.functions.frames import distinct_values, literal_rows, stack
 from eventfold.functions.params import INT_SLOT, STRING_SLOT
 from eventfold.jobs.copies import is_drawn, write_deduplicated, write_user_sample
-from eventfold.jobs.daily import catch_up, run_all
+from eventfold.jobs.daily import catch_up, create_all, run_all
 from eventfold.jobs.inventory import (
     across_tables,
     column_profile,
@@ -299,18 +299,18 @@ def run_all_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def catch_up_daily_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the delivery's purchases by arrival day, and return the history of those loads."""
-    data, table, report = DataFolder(spark, sf_dir), presets.PURCHASE, presets.PURCHASE_REPORT
-    warehouse = _with_raw_tables(data.log, table)
-    create_reports(warehouse, data.log, [report])
-    history = catch_up(warehouse, data.log, data.delivery, [table], [report])
+    data, warehouse = DataFolder(spark, sf_dir), Warehouse.scratch(spark)
+    report = presets.PURCHASE_REPORT
+    create_all(warehouse, data.log, [report.table], [report])
+    history = catch_up(warehouse, data.log, data.delivery, [report.table], [report])
     return history.read().drop("event_name").withColumnRenamed("report_times", report.times)
 
 
 def erase_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Erase the users who asked for it from the purchase table and report, and count each day."""
     log, report = DataFolder(spark, sf_dir).log, presets.REVENUE_REPORT
-    warehouse = _with_raw_tables(log, presets.PURCHASE)
-    create_reports(warehouse, log, [report])
+    warehouse = Warehouse.scratch(spark)
+    create_all(warehouse, log, [report.table], [report])
     table = warehouse.raw("purchase")
     before = materialize(table.read().groupBy("event_date").agg(F.count("*").alias("n_before")))
     users = materialize(erasure_requests(log))

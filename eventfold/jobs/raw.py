@@ -28,6 +28,11 @@ def check_new_raw_tables(warehouse: Warehouse, plans: Sequence[TablePlan]) -> No
         table.require_absent()
 
 
+def create_raw_table(warehouse: Warehouse, flat: DataFrame, plan: TablePlan) -> None:
+    """Store one table of events that are already flat."""
+    warehouse.raw(plan.event_name).create(flat, raw_layout(plan))
+
+
 def create_raw_tables(warehouse: Warehouse, log: DataFrame, plans: Sequence[TablePlan]) -> None:
     """Store all events of each planned type, repeats included, reading the log once.
 
@@ -35,11 +40,9 @@ def create_raw_tables(warehouse: Warehouse, log: DataFrame, plans: Sequence[Tabl
     """
     check_new_raw_tables(warehouse, plans)
     with flatten_together(log, plans) as flat:
-
-        def create(plan: TablePlan) -> None:
-            warehouse.raw(plan.event_name).create(flat[plan.event_name], raw_layout(plan))
-
-        side_by_side(warehouse.spark, create, plans)
+        side_by_side(
+            warehouse.spark, lambda p: create_raw_table(warehouse, flat[p.event_name], p), plans
+        )
 
 
 def merge_rows(

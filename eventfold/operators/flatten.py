@@ -47,8 +47,9 @@ def flatten(
     with _as_spec_error():
         lookups = Lookups([plan])
         columns = _columns(plan, F.expr, lambda name: lookups.values[lookups.name_for(plan, name)])
-        events = lookups.checked(events_named(log, plan.event_name), on_repeat == "fail")
-        return events.select(*columns, *extra)
+        # As a filter, the check also covers columns that a later step prunes.
+        is_sound = lookups.unless_defective(F.lit(True), check_repeats=on_repeat == "fail")
+        return events_named(log, plan.event_name).where(is_sound).select(*columns, *extra)
 
 
 def flat_outline(log: DataFrame, plan: TablePlan) -> DataFrame:
@@ -85,10 +86,10 @@ def flatten_together(log: DataFrame, plans: Sequence[TablePlan]) -> Iterator[dic
     fields = {sql: f"field_{place}" for place, sql in enumerate(expressions)}
     with _as_spec_error():
         lookups = Lookups(plans)
-        wide = lookups.checked(events_named(log, *by_name)).select(
+        wide = events_named(log, *by_name).select(
             *[F.expr(sql).alias(name) for sql, name in fields.items()],
             *[value.alias(name) for name, value in lookups.values.items()],
-            by_event(shares).alias("share"),
+            lookups.unless_defective(by_event(shares)).alias("share"),
         )
     schema = wide.drop("share").schema
     with temporary_folder(spark, "flat") as folder:

@@ -1,11 +1,9 @@
 """The expressions that read and check the parameters of one or many table plans."""
 
-import operator
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from eventfold.functions.casts import text_or_null
@@ -39,17 +37,18 @@ class Lookups:
                 keys[name][plan.event_name] = source.key
                 self._names[plan.event_name, column_name] = name
 
-        # A lambda takes the projection out of whole-stage codegen, and Spark then splits its code.
-        logged_keys = KEYS if len(shared) <= MAX_FUSED_LOOKUPS else F.transform(KEYS, lambda k: k)
+        # A lambda takes its operator out of whole-stage codegen, and Spark then splits the code.
+        unfused_keys = F.transform(KEYS, lambda key: key)
+        logged_keys = KEYS if len(shared) <= MAX_FUSED_LOOKUPS else unfused_keys
         self.values: dict[str, Column] = {}
-        self._failed_casts: list[Column] = []
+        self._miscasts = F.lit(False)
         for (slot, cast_type, _), name in shared.items():
             key = by_event(keys[name]) if len(plans) > 1 else F.lit(*keys[name].values())
             self.values[name] = _cast(param(key, slot, logged_keys), slot, cast_type)
             if cast_type not in ("STRING", SLOT_TYPES.get(slot)):
-                raw, is_read = param(key, slot), F.col("event_name").isin(list(keys[name]))
-                failed = raw.isNotNull() & _cast(raw, slot, cast_type).isNull()
-                self._failed_casts.append(is_read & failed)
+                is_read = F.col("event_name").isin(list(keys[name]))
+                raw = param(key, slot, unfused_keys)
+                self._miscasts |= is_read & _cast(raw, slot, cast_type).isNull() & raw.isNotNull()
 
     def name_for(self, plan: TablePlan, column_name: str) -> str:
         """The lookup in `values` that fills one of a plan's parameter columns."""
@@ -57,28 +56,22 @@ class Lookups:
 
     def status(self) -> Column:
         """`repeated_key`, else `bad_cast`, else `ok`."""
-        return F.when(self._repeats(), REPEATED_KEY).when(self._miscasts(), BAD_CAST).otherwise(OK)
+        return F.when(self._repeats(), REPEATED_KEY).when(self._miscasts, BAD_CAST).otherwise(OK)
 
-    def checked(self, events: DataFrame, check_repeats: bool = True) -> DataFrame:
-        """The events, failing on the first defect. As a filter, this survives column pruning."""
+    def unless_defective(self, value: Column, check_repeats: bool = True) -> Column:
+        """The value for a sound event. A defective one fails the job."""
 
         def failure(defect: str) -> Column:
             event = ("event_name", F.col("event_date").cast("string"), "event_timestamp")
             return F.raise_error(F.format_string(f"{defect} in %s of %s at timestamp %d", *event))
 
         repeats = self._repeats() if check_repeats else F.lit(False)
-        defects = F.when(repeats, failure(REPEATED_KEY)).when(self._miscasts(), failure(BAD_CAST))
-        return events.where(defects.otherwise(True))
+        defects = F.when(repeats, failure(REPEATED_KEY)).when(self._miscasts, failure(BAD_CAST))
+        return defects.otherwise(value)
 
     def _repeats(self) -> Column:
         return repeats_key(by_event(self._selected)) if self.values else F.lit(False)
 
-    def _miscasts(self) -> Column:
-        # Each test looks its value up twice. Many tests leave whole-stage codegen, as above.
-        if len(self._failed_casts) <= MAX_FUSED_LOOKUPS // 2:
-            return reduce(operator.or_, self._failed_casts, F.lit(False))
-        return F.exists(F.array(*self._failed_casts), lambda failed: failed)
-
 
 def by_event(choices: Mapping[str, object]) -> Column:
     """The choice for the row's event type, or null."""

@@ -132,7 +132,7 @@ def backfill_first_value(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every event with the first known country and group of its user, day and event type."""
     log = with_app_id(DataFolder(spark, sf_dir).log)
     rows = log.select(*EVENT, "geo.country", param("group_id", INT_SLOT).alias("group_id"))
-    return backfill(rows, ["country", "group_id"], within=("event_name", *USER_DAY))
+    return backfill(rows, ["country", "group_id"], within=(*USER_DAY, "event_name"))
 
 
 def backfill_by_prefix(spark: SparkSession, sf_dir: str) -> DataFrame:

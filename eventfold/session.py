@@ -1,6 +1,6 @@
 """Starting a session on one machine, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -12,17 +12,26 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+# Smaller splits keep one machine's cores busy on small inputs; many tables need many classes.
+_LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def local_session(cpus: int = 8, memory: str = "8g") -> SparkSession:
+
+def local_session(cpus: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for tests and trials. On a cluster, pass the cluster's own session instead."""
     spark = (
         SparkSession.builder.master(f"local[{cpus}]")
         .appName("eventfold")
-        .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", cpus)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", False)
-        .config("spark.ui.showConsoleProgress", False)
+        .config(map={**_LOCAL_SETTINGS, **(settings or {})})
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")

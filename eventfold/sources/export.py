@@ -1,7 +1,7 @@
 """Reading exported JSON lines into the log schema.
 
-Spark's JSON reader quietly turns numbers into text and ignores what follows an object, so each line
-is parsed as a variant, whose own types are compared with the schema.
+Spark's JSON reader quietly turns any value into text and ignores what follows an object. So every
+leaf is first read as a variant, which keeps its JSON type, and every line is read inside a frame.
 """
 
 import operator
@@ -9,15 +9,17 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
 from eventfold.sources.log import LOG_SCHEMA, REQUIRED_FIELDS
 from eventfold.storage import Table, materialize
 
 _DATE = r"\d{4}-\d{2}-\d{2}"
-_ISO_TIME = rf"\A({_DATE}[T ]\d{{2}}:\d{{2}}(?::\d{{2}}(?:\.\d+)?)?)(Z|[+-](?:0\d|1[0-4]):[0-5]\d)?\z"
+_CLOCK = r"\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?"
+_OFFSET = r"Z|[+-](?:0\d|1[0-4])(?::?[0-5]\d)?"
+_ISO_TIME = rf"\A({_DATE}[T ]{_CLOCK})({_OFFSET})?\z"
 
-# For each Spark type of the schema, the beginnings of the variant types that may fill it.
+# For each Spark type in the log schema, the variant types that may fill it.
 _JSON_TYPES = {
     "string": ("STRING",),
     "bigint": ("BIGINT",),
@@ -25,30 +27,36 @@ _JSON_TYPES = {
     "date": ("STRING",),
     "timestamp_ntz": ("STRING",),
 }
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add to each `line_text` either its `event`, as a struct, or the `reason` why it has none."""
-    # Inside an array, anything after the object breaks the syntax or displaces the end mark.
+    # Anything after the line's object breaks the frame's syntax or displaces its end mark.
     end_mark = F.xxhash64("line_text")
-    framed = F.try_parse_json(F.concat(F.lit("["), "line_text", F.lit(","), end_mark, F.lit("]")))
-    is_whole = F.try_variant_get("_framed", "$[1]", "bigint") == end_mark
-    document = F.when(is_whole, F.try_variant_get("_framed", "$[0]", "variant"))
-    fields = {field.name: _member(F.col("_document"), field.name) for field in LOG_SCHEMA}
-    values = [_typed(fields[field.name], field.dataType).alias(field.name) for field in LOG_SCHEMA]
-
-    is_object = F.col("_document").try_cast("struct<>").isNotNull()
-    reason = F.when(F.col("line_text").rlike(r"\S").eqNullSafe(True) == F.lit(False), "blank line")
-    reason = reason.when(~is_object, "not one JSON object")
+    framed = F.concat(F.lit('{"items":['), "line_text", F.lit(',{"_end":'), end_mark, F.lit("}]}"))
+    items = ArrayType(_with_variant_leaves(LOG_SCHEMA).add("_end", "string"))
+    frame = StructType().add("items", items).add("corrupt", "string")
+    document = F.get("_frame.items", 0)
+    is_whole = document.isNotNull() & F.get("_frame.items", 1)["_end"].eqNullSafe(end_mark.cast("string"))
+
+    reason = F.when(F.isnull("line_text") | ~F.col("line_text").rlike(r"\S"), "blank line")
+    reason = reason.when(~is_whole, "not one JSON object")
+    reason = reason.when(F.isnotnull("_frame.corrupt"), "invalid object or list")
     for name in REQUIRED_FIELDS:
-        reason = reason.when(_is_absent(fields[name]), f"missing {name}")
+        is_missing = document[name].isNull() | F.is_variant_null(document[name])
+        reason = reason.when(is_missing, f"missing {name}")
         reason = reason.when(F.col("event")[name].isNull(), f"invalid {name}")
     for field in LOG_SCHEMA:
-        reason = reason.when(~_fits(fields[field.name], field.dataType), f"invalid {field.name}")
+        reason = reason.when(~_fits(document[field.name], field.dataType), f"invalid {field.name}")
 
+    values = [_typed(document[f.name], f.dataType).alias(f.name) for f in LOG_SCHEMA]
     return (
-        lines.withColumn("_framed", framed)
-        .withColumn("_document", document)
+        lines.withColumn("_frame", F.from_json(framed, frame, _STRICT_JSON))
         .withColumn("event", F.struct(*values))
         .withColumn("reason", reason)
         .select(*lines.columns, F.when(F.isnull("reason"), F.col("event")).alias("event"), "reason")
@@ -60,40 +68,37 @@ def ingest_lines(lines: DataFrame, log: Table, quarantine: str) -> DataFrame:
 
     Returns all lines as `parse_lines` gives them.
     """
+    log.require_absent()
     parsed = materialize(parse_lines(lines))
-    log.create(parsed.where(F.isnull("reason")).select("event.*"))
     rejected = parsed.where(F.isnotnull("reason")).drop("event")
     rejected.hint("rebalance").write.parquet(quarantine)
+    log.create(parsed.where(F.isnull("reason")).select("event.*"))
     return parsed
 
 
-def _member(variant: Column, name: str) -> Column:
-    return F.try_variant_get(variant, f"$.{name}", "variant")
-
-
-def _is_absent(variant: Column) -> Column:
-    return variant.isNull() | F.is_variant_null(variant)
+def _with_variant_leaves(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _with_variant_leaves(f.dataType)) for f in kind])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_with_variant_leaves(kind.elementType))
+    return VariantType()
 
 
-def _typed(variant: Column, kind: DataType) -> Column:
-    text = variant.try_cast("string")
+def _typed(value: Column, kind: DataType) -> Column:
+    text = value.try_cast("string")
     if kind.simpleString() == "date":
         return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
     if kind.simpleString() == "timestamp_ntz":
         clock, offset = (F.regexp_extract(text, _ISO_TIME, part) for part in (1, 2))
         zone = F.when(offset != "", offset).otherwise("Z")
         return F.convert_timezone(zone, F.lit("Z"), clock.try_cast("timestamp_ntz"))
-    return variant.try_cast(kind)
+    return value.try_cast(kind)
 
 
-def _fits(variant: Column, kind: DataType) -> Column:
+def _fits(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
-        members = [_fits(_member(variant, field.name), field.dataType) for field in kind]
-        fits = reduce(operator.and_, members, variant.try_cast("struct<>").isNotNull())
-    elif isinstance(kind, ArrayType):
-        items = variant.try_cast("array<variant>")
-        fits = F.forall(items, lambda item: _fits(item, kind.elementType)).eqNullSafe(True)
-    else:
-        found = F.substring_index(F.schema_of_variant(variant), "(", 1)
-        return F.coalesce(found.isin("VOID", *_JSON_TYPES[kind.simpleString()]), F.lit(True))
-    return _is_absent(variant) | fits
+        return reduce(operator.and_, [_fits(value[f.name], f.dataType) for f in kind])
+    if isinstance(kind, ArrayType):
+        return value.isNull() | F.forall(value, lambda item: _fits(item, kind.elementType))
+    found = F.substring_index(F.schema_of_variant(value), "(", 1)
+    return value.isNull() | found.isin("VOID", *_JSON_TYPES[kind.simpleString()])

@@ -50,7 +50,9 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 def checked_log(rows: DataFrame) -> DataFrame:
     """Rows of unknown origin as a log. Fails with the difference if their schema is another."""
     require_same_columns(rows.schema, LOG_SCHEMA, "the event log schema")
-    return rows.to(LOG_SCHEMA)
+    log = rows.select(*LOG_SCHEMA.names)
+    # Reordering nested fields rebuilds every entry, so it is done only where they are out of order.
+    return log if log.schema.simpleString() == LOG_SCHEMA.simpleString() else log.to(LOG_SCHEMA)
 
 
 def with_app_id(log: DataFrame) -> DataFrame:
