@@ -3,68 +3,83 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.functions.params import SLOTS, entries
+from eventfold.functions.frames import literal_rows, stack
+from eventfold.functions.params import SLOTS, entries, has_value
 from eventfold.operators.joins import join_on
 from eventfold.plans import Spec
 from eventfold.storage import materialize
 
 PAIR = ["param_key", "known_key"]
+EVIDENCE = ["name_similarity", "value_overlap", "version_shift"]
 
-# The name alone is enough if only case and punctuation differ; a looser one needs shared values.
-WEIGHTS = {"name_similarity": 0.6, "value_overlap": 0.3, "version_shift": 0.1}
-MIN_SCORE = 0.6
+# An equal name alone reaches this score. A looser one needs shared values or a shift of versions.
+NAME_WEIGHT, VALUE_WEIGHT, VERSION_WEIGHT = 0.6, 0.2, 0.2
 
+# A first word that this many keys share, such as `exp_`, names a family and is no resemblance.
+MIN_FAMILY_SIZE = 10
 
-def rename_suggestions(log: DataFrame, spec: Spec, min_score: float = MIN_SCORE) -> DataFrame:
+
+def rename_suggestions(log: DataFrame, spec: Spec, min_score: float = NAME_WEIGHT) -> DataFrame:
     """For each unknown key that resembles a known one, the best such `known_key` and the evidence.
 
     All evidence runs from 0 to 1. `name_similarity` ignores case and punctuation. `value_overlap`
     is the share of the key's entries whose value the known key has too. `version_shift` is how
     little the app versions that send the two coincide: a release that respells a key gives 1.
     """
-    value = F.coalesce(*[F.col(slot).cast("string") for slot in SLOTS]).alias("value")
     usage = materialize(
         entries(log, "app_info.id", "app_info.version")
-        .groupBy("param_key", "id", "version", value)
+        .groupBy("param_key", "id", "version", *SLOTS)
         .agg(F.count("*").alias("n"))
     )
     versions = materialize(usage.groupBy("param_key", "id", "version").agg(F.sum("n").alias("n")))
     totals = versions.groupBy("param_key").agg(F.sum("n").alias("n_entries"))
     is_known = F.col("param_key").isin(spec.known_keys)
 
-    known_keys = F.lit(spec.known_keys).cast("array<string>")
-    pairs = totals.where(~is_known).withColumn("known_key", F.explode(known_keys))
+    pairs = _similar_names(totals, spec).where(F.col("name_similarity") >= min_score)
     pairs = join_on(pairs, _shared_values(usage, is_known), PAIR, "left")
     pairs = join_on(pairs, _shared_versions(versions, totals, is_known), PAIR, "left")
-    evidence = pairs.fillna(0).select(
-        *PAIR,
-        "n_entries",
-        _name_similarity(*map(F.col, PAIR)).alias("name_similarity"),
-        (F.col("n_shared") / F.col("n_entries")).alias("value_overlap"),
-        F.greatest(1 - F.col("coincide"), F.lit(0.0)).alias("version_shift"),
+    support = VALUE_WEIGHT * F.col("value_overlap") + VERSION_WEIGHT * F.col("version_shift")
+    best_first = F.struct(
+        -F.col("name_similarity"), -F.col("value_overlap"), F.levenshtein(*PAIR), "known_key"
     )
-    score = sum(weight * F.col(name) for name, weight in WEIGHTS.items())
-    details = F.struct("known_key", "n_entries", *WEIGHTS, "score")
-    best_first = F.struct(-F.col("score"), F.levenshtein(*PAIR), "known_key")
     return (
-        evidence.withColumn("score", score)
+        pairs.fillna(0)
+        .withColumn("value_overlap", F.col("n_shared") / F.col("n_entries"))
+        .withColumn("version_shift", F.greatest(1 - F.col("coincide"), F.lit(0.0)))
+        .withColumn("score", F.col("name_similarity") * (NAME_WEIGHT + support))
         .where(F.col("score") >= min_score)
         .groupBy("param_key")
-        .agg(F.min_by(details, best_first).alias("best"))
+        .agg(F.min_by(F.struct("known_key", "n_entries", *EVIDENCE, "score"), best_first).alias("best"))
         .select("param_key", "best.*")
     )
 
 
-def _name_similarity(*keys: Column) -> Column:
-    one, other = (F.lower(F.regexp_replace(key, r"[^\p{L}\p{N}]", "")) for key in keys)
-    return 1 - F.levenshtein(one, other) / F.greatest(F.length(one), F.length(other), F.lit(1))
+def _similar_names(totals: DataFrame, spec: Spec) -> DataFrame:
+    """Each logged unknown key beside each known one, of which the configuration has only few."""
+    known = literal_rows(totals.sparkSession, [(key,) for key in spec.known_keys], "param_key STRING")
+    is_known = F.col("param_key").isin(spec.known_keys)
+    first_word = F.regexp_extract("param_key", r"\A[^_]+_", 0)
+    keys = stack([totals.where(~is_known), known]).withColumn("first_word", first_word)
+    families = keys.groupBy("first_word").agg((F.count("*") >= MIN_FAMILY_SIZE).alias("is_family"))
+    own_part = F.substr("param_key", F.when(F.col("is_family"), F.length("first_word")).otherwise(0) + 1)
+    stems = join_on(keys, families, ["first_word"]).withColumn(
+        "stem", F.lower(F.regexp_replace(own_part, r"[^\p{L}\p{N}]", ""))
+    )
+    known_stems = stems.where(is_known).agg(F.collect_list(F.struct("param_key", "stem"))).scalar()
+    longer = F.greatest(F.length("stem"), F.length("known_stem"), F.lit(1))
+    return (
+        stems.where(~is_known)
+        .withColumn("known", known_stems)
+        .select("param_key", "n_entries", "stem", F.inline("known").alias("known_key", "known_stem"))
+        .withColumn("name_similarity", 1 - F.levenshtein("stem", "known_stem") / longer)
+    )
 
 
 def _shared_values(usage: DataFrame, is_known: Column) -> DataFrame:
-    filled = usage.where(F.isnotnull("value"))
-    unknown = filled.where(~is_known).groupBy("param_key", "value").agg(F.sum("n").alias("n"))
-    known = filled.where(is_known).select(F.col("param_key").alias("known_key"), "value").distinct()
-    return join_on(unknown, known, ["value"]).groupBy(*PAIR).agg(F.sum("n").alias("n_shared"))
+    filled = usage.where(has_value(F.struct(*SLOTS)))
+    unknown = filled.where(~is_known).groupBy("param_key", *SLOTS).agg(F.sum("n").alias("n"))
+    known = filled.where(is_known).select(F.col("param_key").alias("known_key"), *SLOTS).distinct()
+    return join_on(unknown, known, SLOTS).groupBy(*PAIR).agg(F.sum("n").alias("n_shared"))
 
 
 def _shared_versions(versions: DataFrame, totals: DataFrame, is_known: Column) -> DataFrame:

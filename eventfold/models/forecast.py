@@ -28,9 +28,9 @@ def forecast_users(log: DataFrame, cutoff: date) -> DataFrame:
     """
     days = materialize(_series_days(log, cutoff))
     features = array_to_vector(F.array(*FEATURES)).alias("features")
-    # One example of a steady series keeps the fit defined when there is no earlier week.
+    # Two examples of steady series keep the fit defined when there is no earlier week.
     schema = ", ".join(f"{name} DOUBLE" for name in ("actual_users", *FEATURES))
-    prior = literal_rows(log.sparkSession, [(1.0,) * (len(FEATURES) + 1)], schema)
+    prior = literal_rows(log.sparkSession, [(n,) * (len(FEATURES) + 1) for n in (1, 2)], schema)
     examples = stack([prior, days.where(F.col("week") >= 0)]).select(
         features,
         F.col("actual_users").alias("label"),

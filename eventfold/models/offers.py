@@ -12,8 +12,11 @@ from eventfold.operators.sequences import successions
 from eventfold.plans.spec import USER
 from eventfold.storage import materialize
 
-# What was bought just before an item says less about its buyers' next wish than what came after.
-BACKWARD_WEIGHT = 0.5
+# The model predicts from this many of a buyer's latest items.
+N_CUES = 5
+
+# Overall popularity counts as much as this many purchases next to a cue.
+PRIOR_PURCHASES = 10
 
 
 def purchase_history(log: DataFrame, cutoff: date) -> DataFrame:
@@ -26,60 +29,58 @@ def purchase_history(log: DataFrame, cutoff: date) -> DataFrame:
 def recommend(history: DataFrame, n_offers: int = 5) -> DataFrame:
     """Each buyer's `n_offers` best-scored items among those that they do not own.
 
-    An item scores by how often it was bought next to the buyer's latest item, plus less than one
-    such purchase for its popularity. Only neighbours in time are paired, never a whole basket.
-    A buyer who owns n items finds their best within the first n + `n_offers` places of the two
-    rankings, so looking no further is exact.
+    The score is the greatest chance, over the buyer's latest items, that the item is bought just
+    before or after that cue. Only neighbours in time are paired, never a whole basket. A buyer who
+    owns n items finds their best within the first n + `n_offers` places of each cue's neighbours
+    and of the best sellers, so looking no further is exact.
     """
     owned = materialize(
         history.groupBy(USER, "item_id").agg(F.max("event_timestamp").alias("bought_at"))
     )
-    buyers = materialize(
-        owned.groupBy(USER).agg(
-            F.max(F.struct("bought_at", "item_id"))["item_id"].alias("latest"),
-            (F.count("*") + n_offers).cast("int").alias("depth"),
-        )
-    )
-    n_buyers, max_depth = buyers.agg(F.count("*"), F.max("depth")).first()
-    popularity = owned.groupBy("item_id").agg(
-        (BACKWARD_WEIGHT * F.count("*") / (n_buyers + 1)).alias("score")
-    )
-    best_first = [F.desc("score"), F.col("item_id")]
-    popular = (
-        popularity.orderBy(*best_first)
-        .limit(max_depth or 0)
-        .withColumn("place", F.row_number().over(Window.orderBy(*best_first)))
+    depths = owned.groupBy(USER).agg((F.count("*") + n_offers).cast("int").alias("depth"))
+    n_owned, max_depth = depths.agg(F.sum(F.col("depth") - n_offers), F.max("depth")).first()
+    priors = owned.groupBy("item_id").agg((PRIOR_PURCHASES * F.count("*") / n_owned).alias("prior"))
+    neighbours = materialize(_neighbours(history))
+
+    cue_totals = neighbours.groupBy("cue").agg(F.sum("n").alias("n_cue"))
+    places = (
+        join_on(_best(owned, USER, "bought_at", N_CUES), depths, [USER])
+        .select(USER, F.col("item_id").alias("cue"), "depth")
+        .transform(join_on, cue_totals, ["cue"], "left")
+        .fillna({"n_cue": 0})
+        .withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
     )
-    related = (
-        join_on(_neighbours(history), popularity, ["item_id"])
-        .select("latest", "item_id", (F.col("weight") + F.col("score")).alias("score"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("latest").orderBy(*best_first)))
+    weights = join_on(neighbours, priors, ["item_id"]).select(
+        "cue", "item_id", (F.col("n") + F.col("prior")).alias("weight")
     )
-    places = buyers.select(USER, "latest", F.explode(F.sequence(F.lit(1), "depth")).alias("place"))
+    related = _best(weights, "cue", "weight", max_depth or 0)
+    best_sellers = _best(priors.withColumnRenamed("prior", "weight"), [], "weight", max_depth or 0)
     candidates = (
-        join_on(places, related, ["latest", "place"])
-        .unionByName(join_on(places, popular, ["place"]))
+        join_on(places, related, ["cue", "place"])
+        .unionByName(join_on(places, best_sellers, ["place"]))
         .groupBy(USER, "item_id")
-        .agg(F.max("score").alias("score"))
-    )
-    return (
-        candidates.join(owned, [USER, "item_id"], "left_anti")
-        .withColumn("offer_rank", F.row_number().over(Window.partitionBy(USER).orderBy(*best_first)))
-        .where(F.col("offer_rank") <= n_offers)
-        .select(USER, "offer_rank", "item_id", "score")
+        .agg(F.max(F.col("weight") / (F.col("n_cue") + PRIOR_PURCHASES)).alias("score"))
+        .join(owned, [USER, "item_id"], "left_anti")
     )
+    offered = _best(candidates, USER, "score", n_offers)
+    return offered.select(USER, F.col("place").alias("offer_rank"), "item_id", "score")
 
 
-def _neighbours(history: DataFrame) -> DataFrame:
-    def link(latest: str, item: str, weight: float):
-        weighted = (F.col("n_steps") * weight).alias("weight")
-        return F.struct(F.col(latest).alias("latest"), F.col(item).alias("item_id"), weighted)
+def _best(items: DataFrame, group: str | list[str], value: str, n: int) -> DataFrame:
+    """Each group's `n` items of greatest value, with their `place`; tasks cut before they shuffle."""
+    ranking = Window.partitionBy(group).orderBy(F.desc(value), "item_id")
+    return items.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= n)
 
-    both_ways = F.array(link("label", "next_label", 1.0), link("next_label", "label", BACKWARD_WEIGHT))
+
+def _neighbours(history: DataFrame) -> DataFrame:
+    both_ways = [
+        F.struct(F.col(cue).alias("cue"), F.col(item).alias("item_id"))
+        for cue, item in (("label", "next_label"), ("next_label", "label"))
+    ]
     return (
         successions(history, [USER], "item_id")
         .where(F.col("label") != F.col("next_label"))
-        .select(F.inline(both_ways))
-        .groupBy("latest", "item_id")
-        .agg(F.sum("weight").alias("weight"))
+        .select(F.inline(F.array(*both_ways)), "n_steps")
+        .groupBy("cue", "item_id")
+        .agg(F.sum("n_steps").alias("n"))
     )

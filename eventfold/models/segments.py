@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.functions.aggregates import count_named
+from eventfold.functions.frames import literal_rows
+from eventfold.operators.joins import join_on
 from eventfold.plans.spec import USER
 from eventfold.session import side_by_side
 from eventfold.sources.log import user_events
@@ -25,13 +27,16 @@ def segment_users(log: DataFrame, n_segments: int = 5) -> DataFrame:
     """Each user's event counts and `segment`, by k-means on the logarithms of the counts.
 
     Many users have the same counts, so the model learns from distinct points with weights. The
-    best of a few starts is kept.
+    best of a few starts is kept. With no more points than segments, each point is one.
     """
     counts = [count_named(event_name).alias(name) for name, event_name in COUNTED_EVENTS.items()]
     users = materialize(user_events(log).groupBy(USER).agg(*counts))
     points = materialize(users.groupBy(*COUNTED_EVENTS).count()).withColumn("features", _point())
-    if points.isEmpty():
-        return users.withColumn("segment", F.lit(0))
+    few = points.select(*COUNTED_EVENTS).take(n_segments + 1)
+    if len(few) <= n_segments:
+        schema = users.drop(USER).withColumn("segment", F.lit(0)).schema
+        numbered = [(*point, segment) for segment, point in enumerate(sorted(few))]
+        return join_on(users, literal_rows(log.sparkSession, numbered, schema), list(COUNTED_EVENTS))
 
     def fit(seed: int) -> KMeansModel:
         kmeans = KMeans(k=n_segments, seed=seed, maxIter=60, tol=5e-3, weightCol="count")

@@ -33,7 +33,6 @@ def test_churn_is_ranked_at_least_as_well_as_by_idle_days(spark, folders, folder
     assert as_set(result, 3) == as_set(run_sql(folders[folder], facts))
     users = result.to_pandas()
     baseline = area_under_curve(users.idle_days, users.churned)
-    print(area_under_curve(users.churn_score, users.churned), baseline)
     assert area_under_curve(users.churn_score, users.churned) >= baseline
 
 
@@ -46,7 +45,6 @@ def test_tap_scores_rank_well_and_are_calibrated(spark, folders, folder):
         FROM event_log WHERE id IS NOT NULL GROUP BY 1 HAVING day > {CUTOFF}"""
     assert as_set(result, 3) == as_set(run_sql(folders[folder], facts))
     ads = result.to_pandas()
-    print(area_under_curve(ads.tap_score, ads.tapped), ads.tap_score.mean(), ads.tapped.mean())
     assert area_under_curve(ads.tap_score, ads.tapped) >= 0.7
     assert ads.tap_score.mean() == pytest.approx(ads.tapped.mean(), abs=0.04)
 
@@ -60,7 +58,6 @@ def test_segments_are_tight_and_settled(spark, folders, folder):
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == users.segment).mean() >= 0.98
     within = distances[users.index, users.segment].sum()
-    print(within / ((points - points.mean()) ** 2).to_numpy().sum())
     assert within <= 0.4 * ((points - points.mean()) ** 2).to_numpy().sum()
 
 
@@ -83,7 +80,6 @@ def test_offers_are_bought_more_often_than_best_sellers(spark, folders):
         later = bought.get(user, set())
         hits += not later.isdisjoint(own.item_id)
         baseline_hits += not later.isdisjoint([i for i in best_sellers if i not in owned[user]][:5])
-    print(hits, baseline_hits)
     assert hits > 1.5 * baseline_hits
 
 
@@ -107,7 +103,6 @@ def test_the_forecast_beats_last_weeks_numbers(spark, folders, folder):
     assert as_set(result, 6) == as_set(run_sql(folders[folder], facts))
     days = result.to_pandas()
     errors = days[["forecast_users", "last_week_users"]].sub(days.actual_users, axis=0).abs().sum()
-    print(errors)
     assert errors.forecast_users < errors.last_week_users
 
 
