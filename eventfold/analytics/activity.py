@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from eventfold.functions.aggregates import count_named, earliest, total
 from eventfold.functions.params import INT_SLOT, amount, param
 from eventfold.functions.times import with_calendar
+from eventfold.operators.events import with_app_id
 from eventfold.operators.joins import join_on
 from eventfold.plans.spec import INSTALLATION, USER, USER_DAY
-from eventfold.sources.log import with_app_id
 from eventfold.storage import materialize
 
 MICROS_PER_CENT = 10_000

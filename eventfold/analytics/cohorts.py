@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from eventfold.functions.aggregates import stamped, total
 from eventfold.functions.params import STRING_SLOT, amount, param
 from eventfold.functions.times import last_date
-from eventfold.operators.flatten import events_named
+from eventfold.operators.events import events_named, user_events
 from eventfold.plans.spec import USER
-from eventfold.sources.log import user_events
 
 LAUNCH = "first_launch"
 MEMBER = (USER, "id")
@@ -52,7 +51,8 @@ def cumulative_revenue(log: DataFrame) -> DataFrame:
         .withColumn("channel", F.min("channel").over(Window.partitionBy(*MEMBER))["value"])
     )
     cohort = ["id", "channel", "cohort_date"]
-    daily = _since_launch(days).groupBy(*cohort, "day_no").agg(F.count("*").alias("n_active"), *sums)
+    n_active = F.count("*").alias("n_active")
+    daily = _since_launch(days).groupBy(*cohort, "day_no").agg(n_active, *sums)
     so_far = Window.partitionBy(*cohort).orderBy("day_no")
     return (
         _every_day(daily, cohort, log)

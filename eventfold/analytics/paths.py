@@ -7,11 +7,10 @@ from eventfold.functions.aggregates import total
 from eventfold.functions.frames import stack
 from eventfold.functions.params import STRING_SLOT, param
 from eventfold.functions.times import SECOND
-from eventfold.operators.flatten import events_named
-from eventfold.operators.graphs import page_rank
+from eventfold.operators.events import events_named, user_events
+from eventfold.operators.page_rank import page_rank
 from eventfold.operators.sequences import successions
 from eventfold.plans.spec import USER_DAY
-from eventfold.sources.log import user_events
 from eventfold.storage import materialize
 
 
@@ -37,7 +36,8 @@ def rank_screens(log: DataFrame) -> DataFrame:
     )
     links = materialize(
         successions(opens, USER_DAY, "screen")
-        .groupBy("id", F.col("label").alias("source"), F.nullif("next_label", "label").alias("target"))
+        .withColumns({"source": F.col("label"), "target": F.nullif("next_label", "label")})
+        .groupBy("id", "source", "target")
         .agg(F.sum("n_steps").alias("weight"))
     )
     moves = links.where(F.isnotnull("target"))

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from eventfold.functions.aggregates import earliest
 from eventfold.functions.params import STRING_SLOT, param
-from eventfold.operators.flatten import events_named
+from eventfold.operators.events import events_named, user_events
 from eventfold.operators.graphs import connected_components, trace_roots
 from eventfold.operators.joins import join_on
 from eventfold.plans.spec import USER
-from eventfold.sources.log import user_events
 from eventfold.storage import materialize
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventfold.analytics import activity, cohorts, paths, people, revenue, sessions
+from eventfold.operators.events import user_events
 from eventfold.sources.folder import DataFolder
-from eventfold.sources.log import user_events
 from eventfold.storage import Warehouse
 
 

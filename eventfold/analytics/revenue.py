@@ -7,13 +7,12 @@ from eventfold.functions.aggregates import earliest, total
 from eventfold.functions.frames import stack
 from eventfold.functions.params import INT_SLOT, STRING_SLOT, amount, param
 from eventfold.functions.times import DAY, SECOND, week_start
-from eventfold.operators.flatten import events_named
+from eventfold.operators.events import events_named, user_events
 from eventfold.operators.joins import join_on
 from eventfold.operators.report import report_from_log
 from eventfold.operators.sequences import as_of
 from eventfold.plans import ReportPlan, ReportShape, TablePlan, presets
 from eventfold.plans.spec import USER, USER_DAY
-from eventfold.sources.log import user_events
 from eventfold.storage import materialize
 
 AD_EVENTS = ("ad_request", "ad_view", "ad_tap")

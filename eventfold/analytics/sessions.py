@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from eventfold.functions.aggregates import earliest, total
 from eventfold.functions.params import amount
 from eventfold.functions.times import MINUTE, floor_to
+from eventfold.operators.events import user_events
 from eventfold.operators.sequences import number_runs
 from eventfold.plans.spec import INSTALLATION
-from eventfold.sources.log import user_events
 
 SESSION_GAP = 30 * MINUTE
 

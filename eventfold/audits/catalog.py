@@ -5,24 +5,17 @@ from pyspark.sql import functions as F
 
 from eventfold.functions.aggregates import total
 from eventfold.functions.frames import literal_rows, stack
-from eventfold.functions.params import KEYS, by_slot, has_value, keys_except
+from eventfold.functions.params import by_slot, first_entries, has_value
 from eventfold.plans import Spec, plan_raw_tables
 from eventfold.plans.spec import USER
 from eventfold.plans.tables import is_usable_line
 from eventfold.sources.catalog import LINE, discover_catalog
 
 
-def find_unknown_keys(catalog: DataFrame, spec: Spec) -> DataFrame:
-    """The keys on any catalog line, usable or not, that are neither allowed nor ignored."""
-    keys = catalog.select("param_key").dropna()
-    return keys.where(~F.col("param_key").isin(spec.known_keys)).distinct()
-
-
 def unknown_key_usage(log: DataFrame, catalog: DataFrame, spec: Spec) -> DataFrame:
-    """For each unknown key in the log: its events, types, users and days, and if it is cataloged."""
-    unknown = keys_except(spec.known_keys)
+    """Each unknown key in the log with its events, types, users and days, and if it is listed."""
     usage = (
-        log.select("event_name", "event_date", USER, F.explode(unknown).alias("param_key"))
+        first_entries(log, ~F.col("param_key").isin(spec.known_keys))
         .groupBy("param_key")
         .agg(
             F.count("*").alias("n_events"),
@@ -52,28 +45,6 @@ def catalog_drift(log: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def with_new_lines(catalog: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The usable lines followed by every type, key and slot of the delivery that they lack."""
-    return _appended(catalog, discover_catalog(delivery), LINE)
-
-
-def with_new_keys(catalog: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The usable lines followed by the delivery's other keys, each with its most used slot.
-
-    Unlike `with_new_lines`, this never changes the slot of a column that exists.
-    """
-    most_used = F.max_by("value_type", F.struct("n_entries", "line_no")).alias("value_type")
-    found = discover_catalog(delivery).groupBy("event_name", "param_key").agg(most_used)
-    return _appended(catalog, found.withColumn("line_no", F.lit(1)), ("event_name", "param_key"))
-
-
-def _appended(catalog: DataFrame, found: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    old = catalog.where(is_usable_line()).select(*LINE, "line_no")
-    end = F.coalesce(old.agg(F.max("line_no")).scalar(), F.lit(0))
-    added = found.join(old, list(key), "left_anti")
-    return old.unionByName(added.select(*LINE, (end + F.col("line_no")).alias("line_no")))
-
-
 def schema_changes(old_catalog: DataFrame, new_catalog: DataFrame, spec: Spec) -> DataFrame:
     """The flat-table columns that a new catalog would add, rename or remove."""
     old, new = (
@@ -84,7 +55,8 @@ def schema_changes(old_catalog: DataFrame, new_catalog: DataFrame, spec: Spec) -
         }
         for catalog in (old_catalog, new_catalog)
     )
-    changes = [(*line, old.get(line), new.get(line)) for line in old | new if old.get(line) != new.get(line)]
+    changed = [line for line in old | new if old.get(line) != new.get(line)]
+    changes = [(*line, old.get(line), new.get(line)) for line in changed]
     schema = ", ".join(f"{name} STRING" for name in (*LINE, "old_name", "new_name"))
     return literal_rows(old_catalog.sparkSession, changes, schema)
 
@@ -97,17 +69,13 @@ def slot_losses(log: DataFrame, catalog: DataFrame, spec: Spec) -> DataFrame:
         .groupBy("event_name", "param_key")
         .agg(F.max_by("value_type", "line_no").alias("value_type"))
     )
-    value = F.col("entry.value")
     counts = (
-        log.select("event_name", F.col(KEYS).alias("keys"), "event_params")
-        .select("event_name", "keys", F.posexplode("event_params").alias("place", "entry"))
-        .withColumn("param_key", F.col("entry.key"))
-        .where(is_allowed & (F.array_position("keys", F.col("param_key")) == F.col("place") + 1))
+        first_entries(log, is_allowed)
         .groupBy("event_name", "param_key")
         .agg(
             F.count("*").alias("n_events"),
-            F.count_if(has_value(value)).alias("n_sent"),
-            by_slot(lambda slot: [F.count(value[slot]).alias("n_read")]).alias("slots"),
+            F.count_if(has_value(F.col("value"))).alias("n_sent"),
+            by_slot(lambda slot: [F.count(f"value.{slot}").alias("n_read")]).alias("slots"),
         )
         .select("event_name", "param_key", "n_events", "n_sent", F.inline("slots"))
     )

@@ -7,9 +7,10 @@ from eventfold.functions.frames import stack
 from eventfold.functions.params import KEYS, SLOTS, keys_except, repeats_key
 from eventfold.functions.times import utc_date, utc_micros, with_calendar
 from eventfold.operators.dedupe import has_identity
+from eventfold.operators.events import with_app_id
 from eventfold.operators.joins import join_on
 from eventfold.plans.spec import IDENTITY
-from eventfold.sources.log import checked_log, with_app_id
+from eventfold.sources.log import checked_log
 from eventfold.storage import materialize
 
 BASELINE_DAYS = 7
@@ -89,6 +90,7 @@ def volume_anomalies(log: DataFrame, tolerance: float = 5) -> DataFrame:
     def distance(n_rows: Column) -> Column:
         return F.abs(n_rows - F.col("baseline"))
 
+    limit = tolerance * F.greatest("spread", F.lit(1))
     return (
         join_on(days, counts, [*series, "event_date"], "left")
         .fillna({"n_rows": 0})
@@ -96,6 +98,6 @@ def volume_anomalies(log: DataFrame, tolerance: float = 5) -> DataFrame:
         .where(F.size("week") == BASELINE_DAYS)
         .withColumn("baseline", middle(F.col("week")))
         .withColumn("spread", middle(F.transform("week", distance)))
-        .withColumn("is_anomaly", distance(F.col("n_rows")) > tolerance * F.greatest("spread", F.lit(1)))
+        .withColumn("is_anomaly", distance(F.col("n_rows")) > limit)
         .drop("week")
     )

@@ -55,7 +55,8 @@ def coverage_by_version(log: DataFrame, spec: Spec) -> DataFrame:
     release = ["id", "version", "event_name"]
     # Events are first counted by their set of keys, which is far fewer rows than their entries.
     patterns = materialize(
-        log.select("app_info.*", "event_name", F.array_distinct(F.sort_array(sent.key)).alias("keys"))
+        log.withColumn("keys", F.array_distinct(F.sort_array(sent.key)))
+        .select("app_info.*", "event_name", "keys")
         .groupBy(*release, "keys")
         .agg(F.count("*").alias("n"))
     )

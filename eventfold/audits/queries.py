@@ -9,9 +9,9 @@ from eventfold.audits import catalog, log, params, renames, reports
 from eventfold.functions.params import INT_SLOT, param
 from eventfold.jobs.raw import create_raw_tables, merge_raw_tables
 from eventfold.jobs.reports import create_reports
-from eventfold.operators.flatten import events_named
+from eventfold.operators.events import events_named
 from eventfold.plans import presets
-from eventfold.sources.catalog import write_list
+from eventfold.sources.catalog import find_unknown_keys, with_new_lines, write_list
 from eventfold.sources.folder import DataFolder
 from eventfold.storage import Warehouse, new_folder
 
@@ -19,7 +19,7 @@ from eventfold.storage import Warehouse, new_folder
 def unknown_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write and return the catalog's keys that the configuration neither allows nor ignores."""
     data = DataFolder(spark, sf_dir)
-    keys = catalog.find_unknown_keys(data.catalog, data.key_spec)
+    keys = find_unknown_keys(data.catalog, data.key_spec)
     write_list(keys, str(new_folder(spark, "unknown-keys")))
     return keys
 
@@ -39,7 +39,7 @@ def catalog_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 def raw_schema_change_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The columns that cataloging all of the delivery would add, rename or remove."""
     data = DataFolder(spark, sf_dir)
-    extended = catalog.with_new_lines(data.catalog, data.delivery)
+    extended = with_new_lines(data.catalog, data.delivery)
     return catalog.schema_changes(data.catalog, extended, data.spec)
 
 
@@ -69,7 +69,9 @@ def unify_param_spellings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ad views and revenue by placement, across the key's old and new spelling."""
     views = events_named(DataFolder(spark, sf_dir).log, "ad_view")
     revenue = F.sum(param("revenueMicros", INT_SLOT)).alias("revenue_micros")
-    return params.across_spellings(views, "placementId", "placement_id", INT_SLOT, "placement", revenue)
+    return params.across_spellings(
+        views, "placementId", "placement_id", INT_SLOT, "placement", revenue
+    )
 
 
 def key_rename_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:

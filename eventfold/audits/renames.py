@@ -39,6 +39,7 @@ def rename_suggestions(log: DataFrame, spec: Spec, min_score: float = NAME_WEIGH
     pairs = join_on(pairs, _shared_values(usage, is_known), PAIR, "left")
     pairs = join_on(pairs, _shared_versions(versions, totals, is_known), PAIR, "left")
     support = VALUE_WEIGHT * F.col("value_overlap") + VERSION_WEIGHT * F.col("version_shift")
+    suggestion = F.struct("known_key", "n_entries", *EVIDENCE, "score")
     best_first = F.struct(
         -F.col("name_similarity"), -F.col("value_overlap"), F.levenshtein(*PAIR), "known_key"
     )
@@ -49,32 +50,35 @@ def rename_suggestions(log: DataFrame, spec: Spec, min_score: float = NAME_WEIGH
         .withColumn("score", F.col("name_similarity") * (NAME_WEIGHT + support))
         .where(F.col("score") >= min_score)
         .groupBy("param_key")
-        .agg(F.min_by(F.struct("known_key", "n_entries", *EVIDENCE, "score"), best_first).alias("best"))
+        .agg(F.min_by(suggestion, best_first).alias("best"))
         .select("param_key", "best.*")
     )
 
 
 def _similar_names(totals: DataFrame, spec: Spec) -> DataFrame:
     """Each logged unknown key beside each known one, of which the configuration has only few."""
-    known = literal_rows(totals.sparkSession, [(key,) for key in spec.known_keys], "param_key STRING")
-    is_known = F.col("param_key").isin(spec.known_keys)
-    first_word = F.regexp_extract("param_key", r"\A[^_]+_", 0)
-    keys = stack([totals.where(~is_known), known]).withColumn("first_word", first_word)
-    families = keys.groupBy("first_word").agg((F.count("*") >= MIN_FAMILY_SIZE).alias("is_family"))
-    own_part = F.substr("param_key", F.when(F.col("is_family"), F.length("first_word")).otherwise(0) + 1)
-    stems = join_on(keys, families, ["first_word"]).withColumn(
-        "stem", F.lower(F.regexp_replace(own_part, r"[^\p{L}\p{N}]", ""))
-    )
-    known_stems = stems.where(is_known).agg(F.collect_list(F.struct("param_key", "stem"))).scalar()
+    spark, is_known = totals.sparkSession, F.col("param_key").isin(spec.known_keys)
+    known = literal_rows(spark, [(key,) for key in spec.known_keys], "param_key STRING")
+    stems = _with_stem(stack([totals.where(~is_known), known]))
+    spelling = F.struct(F.col("param_key").alias("known_key"), F.col("stem").alias("known_stem"))
     longer = F.greatest(F.length("stem"), F.length("known_stem"), F.lit(1))
     return (
         stems.where(~is_known)
-        .withColumn("known", known_stems)
-        .select("param_key", "n_entries", "stem", F.inline("known").alias("known_key", "known_stem"))
+        .withColumn("known", stems.where(is_known).agg(F.collect_list(spelling)).scalar())
+        .select("param_key", "n_entries", "stem", F.inline("known"))
         .withColumn("name_similarity", 1 - F.levenshtein("stem", "known_stem") / longer)
     )
 
 
+def _with_stem(keys: DataFrame) -> DataFrame:
+    """Add each key's `stem`: its letters and digits in lower case, without a family's word."""
+    keys = keys.withColumn("first_word", F.regexp_extract("param_key", r"\A[^_]+_", 0))
+    families = keys.groupBy("first_word").agg((F.count("*") >= MIN_FAMILY_SIZE).alias("is_family"))
+    n_skipped = F.when(F.col("is_family"), F.length("first_word")).otherwise(0)
+    stem = F.lower(F.regexp_replace(F.substr("param_key", n_skipped + 1), r"[^\p{L}\p{N}]", ""))
+    return join_on(keys, families, ["first_word"]).withColumn("stem", stem)
+
+
 def _shared_values(usage: DataFrame, is_known: Column) -> DataFrame:
     filled = usage.where(has_value(F.struct(*SLOTS)))
     unknown = filled.where(~is_known).groupBy("param_key", *SLOTS).agg(F.sum("n").alias("n"))

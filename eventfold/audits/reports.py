@@ -10,11 +10,10 @@ from eventfold.functions.frames import distinct_values, stack
 from eventfold.functions.names import column
 from eventfold.functions.params import INT_SLOT, param
 from eventfold.jobs.inventory import day_profile, report_day_totals
-from eventfold.jobs.reports import on_days
+from eventfold.operators.events import on_days, with_app_id
 from eventfold.operators.report import report_from_log
 from eventfold.plans import ReportPlan
 from eventfold.plans.spec import USER_DAY
-from eventfold.sources.log import with_app_id
 from eventfold.storage import Warehouse
 
 

@@ -1,18 +1,25 @@
 """Create and maintain flat event tables and daily reports from a nested app-event log."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventfold.audits.catalog import find_unknown_keys
 from eventfold.errors import SchemaMismatch, SpecError, TableExists, TableMissing
 from eventfold.jobs import daily, maintenance, raw, reports
 from eventfold.plans import ReportPlan, Spec, TablePlan, plan_raw_tables, plan_reports
 from eventfold.session import side_by_side
-from eventfold.sources.catalog import discover_catalog, read_catalog, write_catalog, write_list
+from eventfold.sources.catalog import (
+    LINE,
+    discover_catalog,
+    find_unknown_keys,
+    read_catalog,
+    with_new_keys,
+    write_catalog,
+    write_list,
+)
 from eventfold.sources.log import checked_log
 from eventfold.sources.rules import read_spec
 from eventfold.storage import Table, Warehouse, materialize, temporary_folder
@@ -40,6 +47,7 @@ class Commands:
 
     OPTIONS = {
         "discover": ("log", "out"),
+        "extend": ("catalog", "delivery", "out"),
         "audit": ("catalog", "config", "out"),
         "create": (*_WAREHOUSE, "log"),
         "merge": (*_WAREHOUSE, "delivery", "load-id", "dates"),
@@ -59,6 +67,11 @@ class Commands:
         """Write the catalog that the log implies."""
         write_catalog(discover_catalog(self._events(self.args.log)), self.args.out)
 
+    def extend(self) -> None:
+        """Write the catalog with a line added for each new key of a delivery."""
+        extended = with_new_keys(self._catalog, self._events(self.args.delivery))
+        write_catalog(extended, self.args.out, order=("line_no", *LINE))
+
     def audit(self) -> None:
         """Write the catalog's keys that are neither allowed nor ignored."""
         write_list(find_unknown_keys(self._catalog, self._spec), self.args.out)
@@ -85,7 +98,9 @@ class Commands:
     def run(self) -> None:
         """Create everything, merge and refresh with a delivery, and audit the keys."""
         log, delivery = self._events(self.args.log), self._events(self.args.delivery)
-        daily.run_all(self._warehouse, log, delivery, self.args.catalog, self._spec, self.args.dates)
+        daily.run_all(
+            self._warehouse, log, delivery, self.args.catalog, self._spec, self.args.dates
+        )
 
     def catch_up(self) -> None:
         """Load a delivery that the log does not hold yet, one arrival day at a time."""
@@ -96,24 +111,27 @@ class Commands:
 
     def recluster(self) -> None:
         """Restore the layout of the flat tables, on --dates or throughout."""
-        dates = self.args.dates
-        side_by_side(self.spark, lambda table: maintenance.recluster(table, dates), self._raw_tables)
+        self._each_raw_table(lambda table: maintenance.recluster(table, self.args.dates))
 
     def erase(self) -> None:
         """Remove the users with an erasure request in the log from flat tables and reports."""
         log = self._events(self.args.log)
         with temporary_folder(self.spark, "erasure") as folder:
             users = materialize(maintenance.erasure_requests(log), folder)
-            side_by_side(self.spark, lambda t: maintenance.erase_from_table(t, users), self._raw_tables)
+            self._each_raw_table(lambda table: maintenance.erase_from_table(table, users))
             maintenance.erase_from_reports(self._warehouse, log, self._report_plans, users)
 
     def stream(self) -> None:
-        """Append arriving files to the flat tables, following edits of catalog and configuration."""
+        """Append arriving files to the flat tables, following edits of catalog and config."""
         events = read_log_stream(self.spark, self.args.log)
         writer = follow_catalog(events, self._warehouse, lambda: self._raw_plans)
         trigger = {"processingTime": self.args.every} if self.args.every else {"availableNow": True}
         writer.trigger(**trigger).start(checkpointLocation=self.args.checkpoint).awaitTermination()
 
+    def _each_raw_table(self, work: Callable[[Table], None]) -> None:
+        tables = [self._warehouse.raw(plan.event_name) for plan in self._raw_plans]
+        side_by_side(self.spark, work, tables)
+
     def _events(self, path: str) -> DataFrame:
         return checked_log(self.spark.read.parquet(path))
 
@@ -137,10 +155,6 @@ class Commands:
     def _report_plans(self) -> list[ReportPlan]:
         return plan_reports(self._catalog, self._spec)
 
-    @property
-    def _raw_tables(self) -> list[Table]:
-        return [self._warehouse.raw(plan.event_name) for plan in self._raw_plans]
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command on the session that `spark-submit` has configured, or on a local one."""

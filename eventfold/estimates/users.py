@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from eventfold.estimates.sketches import PRECISION, distinct_estimate, distinct_sketch, fingerprint
 from eventfold.functions.times import week_start
+from eventfold.operators.events import user_events
 from eventfold.operators.joins import join_on
 from eventfold.plans.spec import USER
-from eventfold.sources.log import user_events
 from eventfold.storage import materialize
 
 

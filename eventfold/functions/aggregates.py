@@ -9,7 +9,8 @@ def stamped(value: Column, *order: Column) -> Column:
 
     The least such struct of a group holds its earliest `value`, and the least value on ties.
     """
-    places = [part.alias(f"order_{n}") for n, part in enumerate(order or [F.col("event_timestamp")])]
+    order = order or (F.col("event_timestamp"),)
+    places = [part.alias(f"order_{n}") for n, part in enumerate(order)]
     return F.when(value.isNotNull(), F.struct(*places, value.alias("value")))
 
 

@@ -10,7 +10,9 @@ _INTEGER_TEXT = r"\A\s*[+-]?[0-9]+\s*\z"
 def text_or_null(text: Column, cast_type: str) -> Column:
     """Text as `cast_type`, or null. Only white space may surround an integer, no control codes."""
     value = text.try_cast(cast_type)
-    return F.when(text.rlike(_INTEGER_TEXT), value) if cast_type.upper() in _INTEGER_TYPES else value
+    if cast_type.upper() in _INTEGER_TYPES:
+        return F.when(text.rlike(_INTEGER_TEXT), value)
+    return value
 
 
 def cast_or_fail(value: Column, cast_type: str) -> Column:

@@ -40,7 +40,8 @@ def repeats_key(among: Column | None = None) -> Column:
     n_entries, in_order = F.array_size(KEYS), F.sort_array(KEYS)
     neighbours = pairs(in_order, F.slice(in_order, 2, n_entries))
     repeats_something = F.array_size(F.array_distinct(KEYS)) < n_entries
-    return F.when(repeats_something, F.arrays_overlap(neighbours, pairs(among, among))).eqNullSafe(True)
+    repeats_one_of_them = F.arrays_overlap(neighbours, pairs(among, among))
+    return F.when(repeats_something, repeats_one_of_them).eqNullSafe(True)
 
 
 def keys_except(left_out: Sequence[str]) -> Column:
@@ -65,6 +66,17 @@ def entries(log: DataFrame, *carried: str | Column) -> DataFrame:
     )
 
 
+def first_entries(log: DataFrame, is_wanted: Column) -> DataFrame:
+    """Each event once per wanted `param_key` that it holds, with that key's first `value`."""
+    is_first = F.array_position(KEYS, F.col("param_key")) == F.col("_place") + 1
+    return (
+        log.select("*", F.posexplode(KEYS).alias("_place", "param_key"))
+        .where(is_wanted & is_first)
+        .withColumn("value", F.get("event_params", "_place")["value"])
+        .drop("_place", "event_params")
+    )
+
+
 def by_slot(measures: Callable[[str], list[Column]]) -> Column:
     """An array with one struct per slot: `value_type` and the columns `measures(slot)` gives."""
     return F.array(*[F.struct(F.lit(slot).alias("value_type"), *measures(slot)) for slot in SLOTS])

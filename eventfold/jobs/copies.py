@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from eventfold.errors import SpecError
 from eventfold.operators.dedupe import first_copies
+from eventfold.operators.events import with_app_id
 from eventfold.plans.spec import USER
-from eventfold.sources.log import with_app_id
 from eventfold.storage import Table
 
 _DRAWS = 1_000_000

@@ -9,20 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventfold.audits.catalog import find_unknown_keys
 from eventfold.functions.aggregates import total
 from eventfold.functions.frames import distinct_values, stack
 from eventfold.jobs.raw import check_new_raw_tables, create_raw_table, merge_raw_tables, merge_rows
-from eventfold.jobs.reports import (
-    check_new_reports,
-    create_report,
-    refresh_report,
-    refresh_reports,
-)
-from eventfold.operators.flatten import events_named, flatten_together
+from eventfold.jobs.reports import check_new_reports, create_report, refresh_report, refresh_reports
+from eventfold.operators.events import events_named
+from eventfold.operators.flatten import flatten_together
 from eventfold.plans import Match, ReportPlan, Spec, TablePlan, plan_raw_tables, plan_reports
 from eventfold.session import side_by_side
-from eventfold.sources.catalog import read_catalog, write_list
+from eventfold.sources.catalog import find_unknown_keys, read_catalog, write_list
 from eventfold.storage import (
     Change,
     Layout,
@@ -35,6 +30,8 @@ from eventfold.storage import (
 )
 
 LOAD_COUNTS = ("n_delivered", "n_inserted", "raw_rows", "report_times")
+_HISTORY_SCHEMA = """load_date DATE, event_name STRING, event_date DATE,
+    n_delivered BIGINT, n_inserted BIGINT, raw_rows BIGINT, report_times BIGINT"""
 
 
 @dataclass(frozen=True)
@@ -118,9 +115,7 @@ def catch_up(
     history table. A restart skips the loads that are entered and finishes the one that was not.
     """
     history = warehouse.derived("load_history")
-    counts = ", ".join(f"{name} BIGINT" for name in LOAD_COUNTS)
-    schema = StructType.fromDDL(f"load_date DATE, event_name STRING, event_date DATE, {counts}")
-    history.declare(schema, Layout("load_date"))
+    history.declare(StructType.fromDDL(_HISTORY_SCHEMA), Layout("load_date"))
     event_names = {plan.event_name for plan in [*raw_plans, *report_plans]}
     arrival = F.to_date("received_at")
 
@@ -135,8 +130,9 @@ def catch_up(
             merge_raw_tables(warehouse, rows, raw_plans, match, load_id)
             so_far = log.unionByName(backlog.where(arrival <= load_date))
             refresh_reports(warehouse, so_far, report_plans, days)
-            entry = _load_counts(warehouse, rows, raw_plans, report_plans, load_id, days)
-            load_once(history, load_id, partial(Change, entry.withColumn("load_date", F.lit(load_date))))
+            counts = _load_counts(warehouse, rows, raw_plans, report_plans, load_id, days)
+            entry = counts.withColumn("load_date", F.lit(load_date))
+            load_once(history, load_id, partial(Change, entry))
     return history
 
 

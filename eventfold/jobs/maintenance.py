@@ -1,12 +1,12 @@
-"""Rewriting parts of stored tables: restoring their layout, erasing users, updating by key."""
+"""Rewriting parts of stored tables: restoring their layout, adding to totals, erasing users."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 
-from eventfold.functions.frames import distinct_values
+from eventfold.functions.frames import distinct_values, stack
 from eventfold.jobs.reports import refresh_reports
-from eventfold.operators.flatten import events_named
+from eventfold.operators.events import events_named
 from eventfold.operators.joins import join_on
 from eventfold.plans import ReportPlan
 from eventfold.plans.spec import USER
@@ -26,13 +26,17 @@ def recluster(table: Table, partitions: Collection | None = None) -> None:
     load_once(table, None, same_rows)
 
 
-def upsert(table: Table, rows: DataFrame, key: Sequence[str], load_id: str | None = None) -> None:
-    """Store rows in place of those with the same key. A key must decide its row's partition."""
+def accumulate(
+    table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load_id: str
+) -> None:
+    """Fold rows into a table of totals once, rewriting only the partitions that they fall into.
+
+    `combine` makes one row of all rows with the same key. A key must decide its row's partition.
+    """
 
     def updated() -> Change:
         touched = distinct_values(rows, table.definition.layout.partition)
-        kept = join_on(table.read(touched), rows.select(*key), key, "left_anti")
-        return Change(kept.unionByName(rows), replacing=touched)
+        return Change(combine(stack([table.read(touched), rows])), replacing=touched)
 
     load_once(table, load_id, updated)
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.functions.aggregates import earliest
-from eventfold.functions.frames import distinct_values
+from eventfold.jobs.maintenance import accumulate
 from eventfold.plans.spec import USER
-from eventfold.storage import Change, Layout, Table, load_once
+from eventfold.storage import Layout, Table
 
 KEY = (USER, "id")
 ATTRIBUTES = {"country": "geo.country", "version": "app_info.version"}
@@ -24,14 +24,7 @@ def update_profiles(table: Table, delivery: DataFrame, load_id: str) -> None:
     Each attribute is stored with its time, so a late event cannot replace a newer value.
     `first_load` and `last_load` tell which loads inserted and last updated a profile.
     """
-    arrived = _event_profiles(delivery, load_id)
-
-    def updated() -> Change:
-        touched = distinct_values(arrived, "bucket")
-        stored = table.read(touched).withColumn("is_new", F.lit(False))
-        return Change(_combine(stored.unionByName(arrived)), replacing=touched)
-
-    load_once(table, load_id, updated)
+    accumulate(table, _event_profiles(delivery, load_id), _combine, load_id)
 
 
 def _event_profiles(events: DataFrame, load_id: str) -> DataFrame:
@@ -52,12 +45,13 @@ def _event_profiles(events: DataFrame, load_id: str) -> DataFrame:
 
 
 def _combine(profiles: DataFrame) -> DataFrame:
+    is_new = F.isnotnull("is_new")
     return profiles.groupBy(*KEY, "bucket").agg(
         F.sum("n_events").alias("n_events"),
         F.min("first_timestamp").alias("first_timestamp"),
         F.max("last_timestamp").alias("last_timestamp"),
         *[earliest(F.col(name), F.bitwise_not(f"{name}_at")).alias(name) for name in ATTRIBUTES],
         *[F.max(f"{name}_at").alias(f"{name}_at") for name in ATTRIBUTES],
-        F.min_by("first_load", "is_new").alias("first_load"),
-        F.max_by("last_load", "is_new").alias("last_load"),
+        F.min_by("first_load", is_new).alias("first_load"),
+        F.max_by("last_load", is_new).alias("last_load"),
     )

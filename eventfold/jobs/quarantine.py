@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.jobs.raw import check_new_raw_tables, raw_layout
+from eventfold.jobs.raw import check_new_raw_tables, create_raw_table
 from eventfold.operators.flatten import flatten, with_status
 from eventfold.operators.lookups import OK
 from eventfold.plans import TablePlan
@@ -16,14 +16,14 @@ def create_with_quarantine(warehouse: Warehouse, log: DataFrame, plan: TablePlan
 
     Quarantined events stay nested and unchanged, with a `status` that names their defect.
     """
-    table, quarantine = warehouse.raw(plan.event_name), warehouse.derived(f"{plan.event_name}_quarantine")
+    quarantine = warehouse.derived(f"{plan.event_name}_quarantine")
     check_new_raw_tables(warehouse, [plan])
     quarantine.require_absent()
     is_sound = F.col("status") == OK
     with temporary_folder(warehouse.spark, "sorted-out") as folder:
         events = materialize(with_status(log, plan), folder)
         writes = [
-            lambda: table.create(flatten(events.where(is_sound), plan), raw_layout(plan)),
+            lambda: create_raw_table(warehouse, flatten(events.where(is_sound), plan), plan),
             lambda: quarantine.create(events.where(~is_sound)),
         ]
         side_by_side(warehouse.spark, lambda write: write(), writes)

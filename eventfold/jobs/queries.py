@@ -6,7 +6,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfold.audits.catalog import find_unknown_keys
 from eventfold.errors import SchemaMismatch
 from eventfold.functions.aggregates import total
 from eventfold.functions.frames import distinct_values, literal_rows, stack
@@ -36,6 +35,7 @@ from eventfold.jobs.raw import (
 )
 from eventfold.jobs.reports import create_reports, refresh_reports
 from eventfold.operators.dedupe import has_identity
+from eventfold.operators.events import with_app_id
 from eventfold.operators.flatten import flatten
 from eventfold.operators.lookups import OK
 from eventfold.operators.matching import new_rows
@@ -50,9 +50,8 @@ from eventfold.plans import (
     presets,
 )
 from eventfold.plans.spec import EVENT_TIME, IDENTITY, INSTALLATION, USER
-from eventfold.sources.catalog import discover_catalog, write_catalog, write_list
+from eventfold.sources.catalog import discover_catalog, find_unknown_keys, write_catalog, write_list
 from eventfold.sources.folder import DataFolder
-from eventfold.sources.log import with_app_id
 from eventfold.storage import Change, Load, Warehouse, materialize
 
 TABLE_DAY = ["event_name", "event_date"]
@@ -118,11 +117,12 @@ def merge_resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
         merge_raw_tables(warehouse, data.delivery, plans, load_id=load_id)
 
     schema = f"{USER} STRING, id STRING, platform STRING, event_timestamp BIGINT"
-    identities = across_tables(warehouse, plans, schema, lambda _: [*INSTALLATION, "event_timestamp"])
+    within_table = [*INSTALLATION, "event_timestamp"]
+    identities = across_tables(warehouse, plans, schema, lambda _: within_table)
     counts = identities.groupBy("event_name").agg(
         F.count("*").alias("n_rows"),
         F.count_if(~has_identity()).alias("n_null_identity"),
-        F.count_distinct(F.struct(*INSTALLATION, "event_timestamp")).alias("n_identities"),
+        F.count_distinct(F.struct(*within_table)).alias("n_identities"),
     )
     tables = literal_rows(spark, [(plan.event_name,) for plan in plans], "event_name STRING")
     return tables.join(counts, "event_name", "left").fillna(0)
@@ -409,7 +409,8 @@ def fan_out_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def flatten_with_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store screen opens with a strict cast, and list both the stored and the quarantined ones."""
-    params = (presets.GROUP_ID, Param("screen", STRING_SLOT), Param("dwellMs", STRING_SLOT, "BIGINT"))
+    dwell = Param("dwellMs", STRING_SLOT, "BIGINT")
+    params = (presets.GROUP_ID, Param("screen", STRING_SLOT), dwell)
     warehouse, plan = Warehouse.scratch(spark), TablePlan("screen_open", params)
     quarantine = create_with_quarantine(warehouse, DataFolder(spark, sf_dir).log, plan)
     event = ["event_date", "event_timestamp", USER]

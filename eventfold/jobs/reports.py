@@ -5,9 +5,9 @@ from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventfold.functions.names import require_distinct_names
+from eventfold.operators.events import on_days
 from eventfold.operators.flatten import flat_outline, flatten, flatten_together
 from eventfold.operators.report import check_measures, daily_report, reads_once
 from eventfold.plans import ReportPlan
@@ -20,11 +20,6 @@ def report_layout(plan: ReportPlan) -> Layout:
     return Layout(cluster=tuple(plan.cluster))
 
 
-def on_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
-    """The rows of these event dates."""
-    return rows.where(F.col("event_date").isin(list(days)))
-
-
 def check_new_reports(warehouse: Warehouse, log: DataFrame, plans: Sequence[ReportPlan]) -> None:
     """Refuse unsafe, clashing or taken table names, impossible layouts and bad measures."""
     require_distinct_names([plan.event_name for plan in plans], "report names")

@@ -33,7 +33,8 @@ events AS (
 ), dimensions AS (
     SELECT row_id, string_agg(column_name || '=' || value, ';' ORDER BY column_name) AS dims
     FROM filled_cells
-    WHERE is_filled OR (event_name, column_name) NOT IN (SELECT (event_name, column_name) FROM dropped)
+    WHERE is_filled
+       OR (event_name, column_name) NOT IN (SELECT (event_name, column_name) FROM dropped)
     GROUP BY ALL
 ), measures AS (
     SELECT event_name, m.source_column AS column_name,

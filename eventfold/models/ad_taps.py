@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventfold.functions.params import INT_SLOT, STRING_SLOT, param
 from eventfold.models.training import train_classifier, with_probability
-from eventfold.operators.flatten import events_named
+from eventfold.operators.events import events_named
 
 FEATURES = ("id", "platform", "ad_format", "placement", "ad_network")
 N_HASHED_FEATURES = 2**12

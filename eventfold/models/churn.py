@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from eventfold.functions.aggregates import count_named
 from eventfold.models.training import WEEK, train_classifier, weeks_before, with_probability
+from eventfold.operators.events import user_events
 from eventfold.plans.spec import USER
-from eventfold.sources.log import user_events
 
 FEATURES = {
     "idle": "idle_days",

@@ -37,7 +37,7 @@ def forecast_users(log: DataFrame, cutoff: date) -> DataFrame:
         (1 / (1 + F.col("long_mean"))).alias("weight"),
     )
     model = LinearRegression(
-        weightCol="weight", fitIntercept=False, standardization=False, regParam=1e-4, solver="normal"
+        weightCol="weight", fitIntercept=False, standardization=False, regParam=1e-4
     ).fit(examples)
     median = F.greatest(F.floor(F.col("prediction") + 1 / 3), F.lit(0)).cast("double")
     return model.transform(days.where(F.col("week") < 0).select("*", features)).select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventfold.functions.params import INT_SLOT, param
-from eventfold.operators.flatten import events_named
+from eventfold.operators.events import events_named
 from eventfold.operators.joins import join_on
 from eventfold.operators.sequences import successions
 from eventfold.plans.spec import USER
@@ -67,7 +67,7 @@ def recommend(history: DataFrame, n_offers: int = 5) -> DataFrame:
 
 
 def _best(items: DataFrame, group: str | list[str], value: str, n: int) -> DataFrame:
-    """Each group's `n` items of greatest value, with their `place`; tasks cut before they shuffle."""
+    """Each group's `n` items of greatest value, with their `place`. Each task cuts first."""
     ranking = Window.partitionBy(group).orderBy(F.desc(value), "item_id")
     return items.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= n)
 

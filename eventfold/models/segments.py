@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from eventfold.functions.aggregates import count_named
 from eventfold.functions.frames import literal_rows
+from eventfold.operators.events import user_events
 from eventfold.operators.joins import join_on
 from eventfold.plans.spec import USER
 from eventfold.session import side_by_side
-from eventfold.sources.log import user_events
 from eventfold.storage import materialize
 
 COUNTED_EVENTS = {
@@ -36,7 +36,8 @@ def segment_users(log: DataFrame, n_segments: int = 5) -> DataFrame:
     if len(few) <= n_segments:
         schema = users.drop(USER).withColumn("segment", F.lit(0)).schema
         numbered = [(*point, segment) for segment, point in enumerate(sorted(few))]
-        return join_on(users, literal_rows(log.sparkSession, numbered, schema), list(COUNTED_EVENTS))
+        own_segments = literal_rows(log.sparkSession, numbered, schema)
+        return join_on(users, own_segments, list(COUNTED_EVENTS))
 
     def fit(seed: int) -> KMeansModel:
         kmeans = KMeans(k=n_segments, seed=seed, maxIter=60, tol=5e-3, weightCol="count")

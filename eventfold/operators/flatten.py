@@ -1,6 +1,6 @@
 """Turning nested events into one wide row each. Nothing here shuffles."""
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Literal
 
@@ -10,21 +10,12 @@ from pyspark.sql import functions as F
 
 from eventfold.errors import SpecError
 from eventfold.functions.frames import literal_rows
+from eventfold.operators.events import events_named
 from eventfold.operators.lookups import Lookups, by_event
 from eventfold.plans import TablePlan, TableShape
 from eventfold.storage import temporary_folder
 
 
-def events_named(log: DataFrame, *event_names: str) -> DataFrame:
-    """The rows of exactly these event types."""
-    return log.where(F.col("event_name").isin(list(event_names)))
-
-
-def events_except(log: DataFrame, event_names: Collection[str]) -> DataFrame:
-    """The rows of all other event types."""
-    return log.where(~F.col("event_name").isin(list(event_names)))
-
-
 def base_fields(log: DataFrame, shape: TableShape = TableShape()) -> DataFrame:
     """The leading and trailing fields of every event, whatever its type."""
     fields = TablePlan("any event", shape=shape).base_columns
@@ -118,7 +109,8 @@ def _columns(
     """
     columns = {name: field(sql).alias(name) for name, sql in plan.base_columns.items()}
     for name, source in plan.param_columns.items():
-        columns[name] = value(name).alias(name, metadata={"comment": f"{source.slot} of {source.key}"})
+        comment = f"{source.slot} of {source.key}"
+        columns[name] = value(name).alias(name, metadata={"comment": comment})
     return [columns[name] for name in plan.column_names]
 
 

@@ -2,21 +2,12 @@
 
 from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.functions.aggregates import total
 from eventfold.operators.joins import join_on
 from eventfold.storage import materialize, temporary_folder
 
-DAMPING = 0.85
-TOLERANCE = 1e-11
-
-# A graph of up to this many links is ranked inside one task, any larger one by joins.
-MAX_LINKS_PER_TASK = 1_000_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` on an edge (`a`, `b`) to another, a `component` that connected nodes share.
@@ -52,7 +43,10 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), e).alias("rank"), F.col(e).alias("node")) for e in "ab"]
+    ranked = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        for end in ("a", "b")
+    ]
     return (
         edges.select(F.least(*ranked).alias("leader"), F.explode(F.array("a", "b")).alias("node"))
         .groupBy("node")
@@ -66,13 +60,11 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     Each pass doubles how far every node looks. Once a pass finds no new root, none is further away.
     """
     has_parent = parents.select(F.col("node").alias("parent"), F.lit(True).alias("open"))
+    first_steps = join_on(parents, has_parent, ["parent"], "left").withColumns(
+        {"root": F.col("parent"), "depth": F.lit(1).cast("long"), "open": F.isnotnull("open")}
+    )
     with temporary_folder(parents.sparkSession, "roots") as folder:
-        reach = materialize(
-            join_on(parents, has_parent, ["parent"], "left").withColumns(
-                {"root": F.col("parent"), "depth": F.lit(1).cast("long"), "open": F.isnotnull("open")}
-            ),
-            folder,
-        )
+        reach = materialize(first_steps, folder)
         was_open = None
         while (n_open := reach.where("open").count()) not in (0, was_open):
             was_open = n_open
@@ -89,61 +81,3 @@ def trace_roots(parents: DataFrame) -> DataFrame:
             reach = materialize(reach.where("NOT open").unionByName(further.drop("above")), folder)
         rooted = {name: F.when(~F.col("open"), F.col(name)) for name in ("root", "depth")}
         return materialize(reach.withColumns(rooted).drop("open"))
-
-
-def page_rank(links: DataFrame, graph: str, max_links: int = MAX_LINKS_PER_TASK) -> DataFrame:
-    """The converged PageRank `score` of each `node` within its graph.
-
-    `links` has the graph's key, `source`, `target` and a positive `weight`. Every node must be some
-    row's source; a row with a null target only declares its node. Nodes without links always jump.
-    """
-    large = links.groupBy(graph).count().where(F.col("count") > max_links).select(graph)
-    if large.isEmpty():
-        return _rank_in_tasks(links, graph)
-    small_ranks = _rank_in_tasks(join_on(links, large, [graph], "left_anti"), graph)
-    return small_ranks.unionByName(_rank_by_joins(join_on(links, large, [graph], "left_semi"), graph))
-
-
-def _rank_in_tasks(links: DataFrame, graph: str) -> DataFrame:
-    def rank(rows: pd.DataFrame) -> pd.DataFrame:
-        nodes = pd.Index(rows["source"].unique())
-        moves = rows[rows["target"].notna()]
-        source, target = nodes.get_indexer(moves["source"]), nodes.get_indexer(moves["target"])
-        weight = moves["weight"].to_numpy(float)
-        share = weight / np.bincount(source, weight, len(nodes))[source]
-        score, change = np.full(len(nodes), 1 / len(nodes)), 1.0
-        while change > TOLERANCE:
-            inflow = DAMPING * np.bincount(target, score[source] * share, len(nodes))
-            updated = inflow + (1 - inflow.sum()) / len(nodes)
-            score, change = updated, np.abs(updated - score).sum()
-        return pd.DataFrame({graph: rows[graph].iloc[0], "node": nodes, "score": score})
-
-    schema = links.select(graph, F.col("source").alias("node")).schema.toNullable().add("score", "double")
-    return links.groupBy(graph).applyInPandas(rank, schema)
-
-
-def _rank_by_joins(links: DataFrame, graph: str) -> DataFrame:
-    node_key = [graph, "node"]
-    with temporary_folder(links.sparkSession, "ranks") as folder:
-        links = links.withColumnRenamed("source", "node")
-        moves = links.where(F.isnotnull("target"))
-        leaving = moves.groupBy(*node_key).agg(F.sum("weight").alias("leaving"))
-        share = (F.col("weight") / F.col("leaving")).alias("share")
-        shares = materialize(join_on(moves, leaving, node_key).select(*node_key, "target", share), folder)
-        ranks = links.select(*node_key).distinct().withColumn("score", F.lit(0.0))
-        change = 1.0
-        while change > TOLERANCE:
-            inflow = (
-                join_on(shares, ranks, node_key)
-                .groupBy(graph, F.col("target").alias("node"))
-                .agg((DAMPING * F.sum(F.col("score") * F.col("share"))).alias("inflow"))
-            )
-            reached = join_on(ranks, inflow, node_key, "left")
-            jumps = reached.groupBy(graph).agg(((1 - total("inflow")) / F.count("*")).alias("jump"))
-            score = F.coalesce("inflow", F.lit(0.0)) + F.col("jump")
-            moved = F.abs(score - F.col("score")).alias("moved")
-            step = join_on(reached, jumps, [graph]).select(*node_key, moved, score.alias("score"))
-            step = materialize(step, folder)
-            change = step.groupBy(graph).agg(F.sum("moved").alias("moved")).agg(F.max("moved")).first()[0]
-            ranks = step.drop("moved")
-        return materialize(ranks)

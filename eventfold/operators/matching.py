@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.functions.names import column, quoted
+from eventfold.functions.names import column
+from eventfold.functions.times import HOUR
 from eventfold.operators.joins import join_on
 from eventfold.plans import Match
 from eventfold.plans.spec import EQUALITIES
@@ -24,6 +25,9 @@ _COMPARE = {
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# Hours are numbered in a cycle of about seven years, so no set of clocks can give more than this.
+MAX_BROADCAST_HOURS = 2**16
+
 Terms = Sequence[tuple[str, str]]
 
 
@@ -36,10 +40,9 @@ def new_rows(delivered: DataFrame, stored: DataFrame, match: Match = Match()) ->
     unmatched = delivered
     for terms in alternatives:
         names = list(dict.fromkeys(name for name, _ in terms))
-        needs_value = [quoted(name) for name, comparator in terms if comparator != "<=>"]
         candidates = stored.select(*map(column, names))
-        for name in needs_value:
-            candidates = candidates.where(F.isnotnull(name))
+        for name in {name for name, comparator in terms if comparator != "<=>"}:
+            candidates = candidates.where(column(name).isNotNull())
         if all(comparator in EQUALITIES for _, comparator in terms):
             unmatched = join_on(unmatched, _held_keys(delivered, candidates), names, "left_anti")
         else:
@@ -50,10 +53,14 @@ def new_rows(delivered: DataFrame, stored: DataFrame, match: Match = Match()) ->
 def _held_keys(delivered: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """The delivery's distinct keys that are stored.
 
-    The table is the large side: it is shuffled at most once, and not at all for a small delivery.
-    Copies of a key on either side meet a single row, so both joins can be split.
+    The table is the large side. Only its rows from the delivery's hours are shuffled, once, and
+    none for a small delivery. Copies of a key meet a single row, so both joins can be split.
     """
     keys = stored_keys.columns
+    if "event_timestamp" in keys:
+        hour = F.pmod(F.floor(F.col("event_timestamp") / HOUR), F.lit(MAX_BROADCAST_HOURS))
+        hours = F.broadcast(delivered.select(hour.alias("_hour")).distinct())
+        stored_keys = stored_keys.join(hours, hour == F.col("_hour"), "left_semi")
     asked = delivered.select(*map(column, keys)).distinct()
     return join_on(stored_keys, asked, keys, "left_semi").distinct()
 

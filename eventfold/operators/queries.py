@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from eventfold.functions.params import DOUBLE_SLOT, INT_SLOT, STRING_SLOT, param, repeats_key
 from eventfold.operators.backfill import backfill
-from eventfold.operators.flatten import base_fields, events_except, events_named, flatten
+from eventfold.operators.events import events_except, events_named, with_app_id
+from eventfold.operators.flatten import base_fields, flatten
 from eventfold.operators.matching import new_rows
 from eventfold.operators.report import report_from_log
 from eventfold.plans import Match, Measure, Param, ReportPlan, TablePlan, plan_event, presets
 from eventfold.plans.reports import columns_by_prefix
-from eventfold.plans.spec import IDENTITY, INSTALLATION, USER, USER_DAY
+from eventfold.plans.spec import INSTALLATION, USER, USER_DAY
 from eventfold.plans.tables import cataloged_slots
 from eventfold.sources.folder import DataFolder
-from eventfold.sources.log import with_app_id
 from eventfold.storage import materialize
 
 MOMENT = ("event_date", "event_timestamp")
@@ -55,7 +55,8 @@ def extract_param(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cast_param(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each error with integer parameters as text, which is the default, number and truth value."""
-    params = (Param("errorCode", INT_SLOT), presets.SESSION_ID, Param("isFatal", INT_SLOT, "BOOLEAN"))
+    is_fatal = Param("isFatal", INT_SLOT, "BOOLEAN")
+    params = (Param("errorCode", INT_SLOT), presets.SESSION_ID, is_fatal)
     return _params_of(DataFolder(spark, sf_dir).log, TablePlan("app_error", params))
 
 
@@ -105,7 +106,7 @@ def extract_param_first_entry(spark: SparkSession, sf_dir: str) -> DataFrame:
 def new_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The delivered events, of any type, whose identity the log does not hold."""
     data = DataFolder(spark, sf_dir)
-    return new_rows(with_app_id(data.delivery).select(*EVENT), with_app_id(data.log), Match(IDENTITY))
+    return new_rows(with_app_id(data.delivery).select(*EVENT), with_app_id(data.log))
 
 
 def new_events_custom_match(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -115,11 +116,12 @@ def new_events_custom_match(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def new_events_any_match(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The delivered purchases that share neither order reference nor timestamp with a stored one."""
+    """The delivered purchases that share neither order nor timestamp with a stored one."""
     data, plan = DataFolder(spark, sf_dir), TablePlan("purchase", (presets.ORDER_REF,))
     match = Match(("order_ref", "event_timestamp"), connective="or")
-    delivered = materialize(flatten(data.delivery, plan).select(*MOMENT, *INSTALLATION, "order_ref"))
-    return new_rows(delivered, materialize(flatten(data.log, plan).select(*match.columns)), match)
+    delivered = flatten(data.delivery, plan).select(*MOMENT, *INSTALLATION, "order_ref")
+    stored = flatten(data.log, plan).select(*match.columns)
+    return new_rows(materialize(delivered), materialize(stored), match)
 
 
 def new_events_past_high_mark(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -139,8 +141,9 @@ def backfill_by_prefix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each store visit with all its group, country and version columns back-filled."""
     plan = presets.STORE_OPEN
     selected = columns_by_prefix(plan, ["group_id", "country", "version"])
-    rows = flatten(DataFolder(spark, sf_dir).log, plan)
-    return backfill(materialize(rows.select(*MOMENT, *INSTALLATION, "entry_point", *selected)), selected)
+    flat = flatten(DataFolder(spark, sf_dir).log, plan)
+    rows = materialize(flat.select(*MOMENT, *INSTALLATION, "entry_point", *selected))
+    return backfill(rows, selected)
 
 
 def group_by_dimensions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -58,7 +58,8 @@ def reads_once(plan: ReportPlan) -> bool:
         is_plain = measure.source in plan.inputs and measure.source not in plan.backfilled
         return is_plain and measure.func in _COMBINED_BY
 
-    return set(plan.dimensions) <= {*user_day, *plan.backfilled} and all(map(combines, plan.measures))
+    has_one_row = set(plan.dimensions) <= {*user_day, *plan.backfilled}
+    return has_one_row and all(map(combines, plan.measures))
 
 
 def check_measures(flat: DataFrame, plan: ReportPlan) -> list[DataType]:
@@ -73,7 +74,7 @@ def check_measures(flat: DataFrame, plan: ReportPlan) -> list[DataType]:
     for place, measure in enumerate(plan.measures):
         reads_text = isinstance(inputs.schema[_input(place)].dataType, StringType)
         if reads_text and isinstance(results[place].dataType, DoubleType):
-            raise SpecError(f"{measure.func} of text in {measure.name}: give the measure a cast_type")
+            raise SpecError(f"{measure.func} of text in {measure.name}: give it a cast_type")
     return [field.dataType for field in results]
 
 
@@ -85,7 +86,9 @@ def _with_inputs(rows: DataFrame, plan: ReportPlan) -> DataFrame:
     inputs = {}
     for place, measure in enumerate(plan.measures):
         value = column(measure.source) if measure.source in plan.inputs else F.expr(measure.source)
-        inputs[_input(place)] = cast_or_fail(value, measure.cast_type) if measure.cast_type else value
+        if measure.cast_type:
+            value = cast_or_fail(value, measure.cast_type)
+        inputs[_input(place)] = value
     return rows.withColumns(inputs)
 
 

@@ -99,8 +99,9 @@ def columns_by_prefix(table: TablePlan, prefixes: Sequence[str]) -> list[str]:
 
 def plan_reports(catalog: DataFrame, spec: Spec) -> list[ReportPlan]:
     """The reports of the cataloged event types that have one, excluded types too."""
-    return [
-        ReportPlan(table, (*spec.dropped_keys, *rule.dropped_keys), rule.measures, spec.report_shape)
-        for table in plan_events(catalog, spec)
-        if (rule := spec.reports.get(table.event_name))
-    ]
+    plans = []
+    for table in plan_events(catalog, spec):
+        if rule := spec.reports.get(table.event_name):
+            dropped_keys = (*spec.dropped_keys, *rule.dropped_keys)
+            plans.append(ReportPlan(table, dropped_keys, rule.measures, spec.report_shape))
+    return plans

@@ -41,8 +41,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     framed = F.concat(F.lit('{"items":['), "line_text", F.lit(',{"_end":'), end_mark, F.lit("}]}"))
     items = ArrayType(_with_variant_leaves(LOG_SCHEMA).add("_end", "string"))
     frame = StructType().add("items", items).add("corrupt", "string")
-    document = F.get("_frame.items", 0)
-    is_whole = document.isNotNull() & F.get("_frame.items", 1)["_end"].eqNullSafe(end_mark.cast("string"))
+    document, after = F.get("_frame.items", 0), F.get("_frame.items", 1)
+    is_whole = document.isNotNull() & after["_end"].eqNullSafe(end_mark.cast("string"))
 
     reason = F.when(F.isnull("line_text") | ~F.col("line_text").rlike(r"\S"), "blank line")
     reason = reason.when(~is_whole, "not one JSON object")

@@ -1,7 +1,6 @@
 """The nested event log: one row per uploaded event, all event types mixed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -15,9 +14,8 @@ from pyspark.sql.types import (
 )
 
 from eventfold.functions.frames import require_same_columns, stack
-from eventfold.operators.flatten import events_except
+from eventfold.operators.events import events_except
 from eventfold.plans import Spec
-from eventfold.plans.spec import USER
 
 
 def _struct(**fields: DataType) -> StructType:
@@ -55,16 +53,6 @@ def checked_log(rows: DataFrame) -> DataFrame:
     return log if log.schema.simpleString() == LOG_SCHEMA.simpleString() else log.to(LOG_SCHEMA)
 
 
-def with_app_id(log: DataFrame) -> DataFrame:
-    """The log with `app_info.id` as the column `id`, which keys and identities use."""
-    return log.withColumn("id", F.col("app_info.id"))
-
-
-def user_events(log: DataFrame) -> DataFrame:
-    """The events that have a user, with their app's `id`."""
-    return with_app_id(log).where(F.isnotnull(USER))
-
-
 def stage_log(path: str, spec: Spec, *deliveries: DataFrame) -> None:
     """Store nested events by type and day, so that later jobs read only their share.
 

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from eventfold.functions.aggregates import total
 from eventfold.functions.params import INT_SLOT, KEYS, param
+from eventfold.operators.events import with_app_id
 from eventfold.plans.spec import IDENTITY, USER
 from eventfold.sources.catalog import discover_catalog, write_catalog
 from eventfold.sources.export import ingest_lines
 from eventfold.sources.folder import DataFolder
-from eventfold.sources.log import read_staged_log, stage_log, with_app_id
+from eventfold.sources.log import read_staged_log, stage_log
 from eventfold.storage import Warehouse, materialize, new_folder
 
 
@@ -20,7 +21,7 @@ def scan_event_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def discover_param_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Derive the catalog from the log, write it as a catalog file and tell how each line is used."""
+    """Derive the catalog from the log, write it as a file and tell how each line is used."""
     catalog = materialize(discover_catalog(DataFolder(spark, sf_dir).log))
     write_catalog(catalog, str(new_folder(spark, "catalog")))
     return catalog.drop("line_no")

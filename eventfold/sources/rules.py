@@ -1,6 +1,7 @@
 """Reading the configuration from rule tables or from a JSON file."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -54,12 +55,12 @@ def read_spec(spark: SparkSession, path: str) -> Spec:
     """A spec from a JSON object whose fields are named like those of `Spec` and its parts."""
     try:
         fields = json.loads(SharedPath(spark, path).read_text())
-        sections = {name: kind(**fields[name]) for name, kind in _SECTIONS.items() if name in fields}
+        sections = {name: kind(**fields.get(name, {})) for name, kind in _SECTIONS.items()}
         reports = {name: _report_rule(**rule) for name, rule in fields.get("reports", {}).items()}
         return Spec(**{**fields, **sections, "reports": reports})
     except (json.JSONDecodeError, TypeError, AttributeError) as error:
         raise SpecError(f"cannot use the configuration {path}: {error}") from error
 
 
-def _report_rule(dropped_keys=(), measures=()) -> ReportRule:
+def _report_rule(dropped_keys: Sequence[str] = (), measures: Sequence[dict] = ()) -> ReportRule:
     return ReportRule(tuple(dropped_keys), tuple(Measure(**measure) for measure in measures))

@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from eventfold.functions.frames import literal_rows
+from eventfold.session import side_by_side
 from eventfold.storage.paths import SharedPath
 from eventfold.storage.table import Table
 
@@ -48,7 +49,7 @@ class Load:
         staging = self.table.records / name
         if change.replacing is None:
             layout.writer(rows).parquet(str(staging))
-            files = [f"{p}/{file}" for p in staging.children() for file in (staging / p).children()]
+            files = {folder: (staging / folder).children() for folder in staging.children()}
             note = {"staging": name, "files": files}
         else:
             rows.write.parquet(str(staging))
@@ -61,14 +62,20 @@ class Load:
         note = json.loads(self._pending.read_text())
         staging = self.table.records / note["staging"]
         if "replacing" in note:
-            staged = self.table.spark.read.schema(self.table.definition.schema).parquet(str(staging))
-            self.table.replace_partitions(staged, note["replacing"])
+            reader = self.table.spark.read.schema(self.table.definition.schema)
+            self.table.replace_partitions(reader.parquet(str(staging)), note["replacing"])
             return
-        folder = self.table.folder
-        for file in note["files"]:
-            target = folder / file
+        home, files = self.table.folder, note["files"]
+
+        def move_in(folder: str) -> None:
+            source, target = staging / folder, home / folder
             if not target.exists():
-                (staging / file).move_to(target)
+                source.move_to(target)
+                return
+            for file in set(files[folder]) - set(target.children()):
+                (source / file).move_to(target / file)
+
+        side_by_side(self.table.spark, move_in, files)
         self.table.register()
 
     def record(self) -> None:
@@ -79,11 +86,12 @@ class Load:
 
     def appended_rows(self) -> DataFrame:
         """The rows that a finished append added, until their partitions are next rewritten."""
-        spark, folder, schema = self.table.spark, self.table.folder, self.table.definition.schema
-        files = [str(folder / file) for file in json.loads(self._finished.read_text())["files"]]
+        spark, home, schema = self.table.spark, self.table.folder, self.table.definition.schema
+        added = json.loads(self._finished.read_text())["files"]
+        files = [str(home / folder / file) for folder in added for file in added[folder]]
         if not files:
             return literal_rows(spark, [], schema)
-        return spark.read.schema(schema).option("basePath", str(folder)).parquet(*files)
+        return spark.read.schema(schema).option("basePath", str(home)).parquet(*files)
 
 
 def finish_pending(table: Table) -> None:

@@ -49,6 +49,10 @@ class SharedPath:
         names = (uri.rpartition("/")[2] for uri in listing.split("\0") if uri)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def make_folder(self) -> None:
+        """Make the folder and its parents, if they are missing."""
+        self.file_system.mkdirs(self.hadoop_path)
+
     def read_text(self) -> str:
         """The contents of a small UTF-8 file."""
         stream = self.file_system.open(self.hadoop_path)
@@ -71,7 +75,7 @@ class SharedPath:
         """Rename a file or folder, making the target's parent if needed. Nothing is overwritten."""
         if target.exists():
             raise FileExistsError(target.uri)
-        self.file_system.mkdirs(target.parent.hadoop_path)
+        target.parent.make_folder()
         if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not move {self} to {target}")
 

@@ -32,7 +32,7 @@ def new_folder(spark: SparkSession, label: str) -> SharedPath:
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[SharedPath]:
     """Make a new folder for the length of a block, and remove that same folder afterwards."""
     folder = new_folder(spark, label)
-    folder.file_system.mkdirs(folder.hadoop_path)
+    folder.make_folder()
     try:
         yield folder
     finally:

@@ -160,9 +160,8 @@ class Table:
         definition = self.definition
         folder, partition = self._home / definition.data_folder, definition.layout.partition
         if not self._is_registered():
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {_text(self._home)}"
-            )
+            database = f"{quoted(self.database)} LOCATION {_text(self._home)}"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
             self.spark.sql(
                 f"CREATE TABLE {self._sql_name} ({definition.schema.toNullable().toDDL()}) "
                 f"USING parquet PARTITIONED BY ({quoted(partition)}) LOCATION {_text(folder)} "

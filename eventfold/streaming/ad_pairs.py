@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from eventfold.functions.frames import distinct_values
 from eventfold.functions.params import INT_SLOT, STRING_SLOT, param
 from eventfold.functions.times import MINUTE, floor_to, utc_date
-from eventfold.operators.flatten import events_named
+from eventfold.operators.events import events_named
 from eventfold.plans.spec import USER
 from eventfold.storage import Change, Layout, Table, load_once
 from eventfold.streaming.batches import each_stored_batch
@@ -55,7 +55,9 @@ def _matches(views_among: DataFrame, taps_among: DataFrame) -> DataFrame:
     """Joining on the period as well keeps a reused request id from pairing all its rows."""
     time = F.col("event_timestamp")
     period = floor_to(time, MAX_DELAY)
-    views = events_named(views_among, "ad_view").withColumns({"view_timestamp": time, "period": period})
+    views = events_named(views_among, "ad_view").withColumns(
+        {"view_timestamp": time, "period": period}
+    )
     taps = events_named(taps_among, "ad_tap").select(
         "request_id",
         time.alias("tap_timestamp"),

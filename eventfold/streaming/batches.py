@@ -1,18 +1,15 @@
-"""Reading the log as a stream, handling its batches, and replaying a stored log through a job."""
+"""Reading the log as a stream and handing its batches to batch code."""
 
 from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventfold.functions.times import utc_micros
 from eventfold.sources.log import LOG_SCHEMA
-from eventfold.storage import materialize, new_folder, temporary_folder
+from eventfold.storage import materialize, temporary_folder
 
-Handler = Callable[[DataFrame, str], None]
-StreamJob = Callable[[DataFrame], DataStreamWriter]
+Handler = Callable[[DataFrame, str], object]
 
 
 def read_log_stream(spark: SparkSession, path: str, **options: object) -> DataFrame:
@@ -42,45 +39,15 @@ def each_batch(stream: DataFrame, handle: Handler) -> DataStreamWriter:
     return stream.writeStream.foreachBatch(on_batch)
 
 
-def each_stored_batch(stream: DataFrame, handle: Handler) -> DataStreamWriter:
-    """Like `each_batch`, but each batch is computed exactly once, however often it is read."""
+def each_stored_batch(
+    stream: DataFrame,
+    handle: Handler,
+    sum_up: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> DataStreamWriter:
+    """Like `each_batch`, but the batch is summed up and computed once, however often it is read."""
 
     def handle_copy(batch: DataFrame, load_id: str) -> None:
         with temporary_folder(batch.sparkSession, "batch") as folder:
-            handle(materialize(batch, folder), load_id)
+            handle(materialize(sum_up(batch), folder), load_id)
 
     return each_batch(stream, handle_copy)
-
-
-class Replay:
-    """Feeds stored events to a streaming job in order of arrival, to rehearse or back-load it.
-
-    The job is stopped after every batch and started again from its checkpoint.
-    """
-
-    def __init__(self, spark: SparkSession, job: StreamJob) -> None:
-        self.spark = spark
-        self.job = job
-        self.folder = new_folder(spark, "replay")
-
-    def feed(self, log: DataFrame, n_batches: int = 3) -> None:
-        """Cut the events into equally long periods of `received_at`, and run a batch for each."""
-        arrival = utc_micros(F.col("received_at"))
-        ends = [utc_micros(end("received_at")) for end in (F.min, F.max)]
-        first, last = log.agg(*ends).first()
-        if first is None:
-            return
-        period = F.floor((arrival - first) / ((last - first) // n_batches + 1))
-        waiting = self.folder / f"waiting-{uuid4().hex}"
-        log.withColumn("period", period).write.partitionBy("period").parquet(str(waiting))
-        for number in range(n_batches):
-            delivery = waiting / f"period={number}"
-            if delivery.exists():
-                delivery.move_to(self.folder / "landing" / uuid4().hex)
-                self.resume()
-
-    def resume(self) -> None:
-        """Start the job from its checkpoint and let it take whatever has landed."""
-        writer = self.job(read_log_stream(self.spark, str(self.folder / "landing")))
-        writer = writer.option("checkpointLocation", str(self.folder / "checkpoint"))
-        writer.trigger(availableNow=True).start().awaitTermination()

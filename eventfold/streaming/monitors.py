@@ -1,61 +1,78 @@
-"""Live counts. Their keys do not grow with the users, so Spark's state store holds the totals."""
+"""Live counts. Each batch is summed up on its own and then added to the stored totals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventfold.functions.params import entries
 from eventfold.functions.times import HOUR, floor_to, utc_micros, utc_time
-from eventfold.jobs.maintenance import upsert
+from eventfold.jobs.maintenance import accumulate
 from eventfold.jobs.raw import merge_rows
 from eventfold.plans import Match, Spec
 from eventfold.plans.spec import USER
 from eventfold.storage import Layout, Table
 from eventfold.streaming.batches import each_stored_batch
 
+HOUR_KEY = ("hour_start", "id", "event_name")
+PARAM_KEY = ("event_name", "param_key")
 N_KEY_BUCKETS = 4
 
 
 def count_hourly(events: DataFrame, table: Table) -> DataStreamWriter:
     """Keep the events per UTC hour, app and type in a table, with those over an hour late."""
-    time, key = F.col("event_timestamp"), ("hour_start", "id", "event_name")
-    counts = (
-        events.groupBy(floor_to(time, HOUR).alias("hour_start"), "app_info.id", "event_name")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count(USER).alias("event_times"),
-            F.count_if(utc_micros(F.col("received_at")) - HOUR > time).alias("n_late"),
-        )
-        .withColumn("hour_start", utc_time(F.col("hour_start")))
-        .withColumn("month", F.trunc(F.to_date("hour_start"), "month"))
+    time = F.col("event_timestamp")
+    counted = {
+        "n_rows": F.lit(True),
+        "event_times": F.isnotnull(USER),
+        "n_late": utc_micros(F.col("received_at")) - HOUR > time,
+    }
+    singles = events.select(
+        utc_time(floor_to(time, HOUR)).alias("hour_start"),
+        "app_info.id",
+        "event_name",
+        *[condition.cast("long").alias(name) for name, condition in counted.items()],
+    )
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        sums = counts.groupBy(*HOUR_KEY).agg(*[F.sum(name).alias(name) for name in counted])
+        return sums.withColumn("month", _month("hour_start"))
+
+    table.declare(add_up(singles).schema, Layout("month"))
+    return each_stored_batch(
+        singles, lambda counts, load_id: accumulate(table, counts, add_up, load_id), add_up
     )
-    table.declare(counts.schema, Layout("month", key))
-    writer = each_stored_batch(counts, lambda changed, load: upsert(table, changed, key, load))
-    return writer.outputMode("update")
 
 
 def watch_unknown_keys(
     events: DataFrame, spec: Spec, totals: Table, notices: Table
 ) -> DataStreamWriter:
     """Keep `totals` of each type's unknown keys, and add one notice when a key is first seen."""
-    key = ("event_name", "param_key")
-    usage = (
+    singles = (
         entries(events, "event_name", "received_at")
         .where(~F.col("param_key").isin(spec.known_keys))
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("n_entries"),
-            F.min("received_at").alias("first_received"),
-            F.max("received_at").alias("last_received"),
-        )
-        .withColumn("bucket", F.pmod(F.hash(*key), F.lit(N_KEY_BUCKETS)))
+        .select(*PARAM_KEY, F.lit(1), "received_at", "received_at")
+        .toDF(*PARAM_KEY, "n_entries", "first_received", "last_received")
     )
-    notice = [*key, "first_received", F.trunc(F.to_date("first_received"), "month").alias("month")]
-    totals.declare(usage.schema, Layout("bucket"))
-    notices.declare(usage.select(*notice).schema, Layout("month"))
 
-    def announce(changed: DataFrame, load_id: str) -> None:
-        merge_rows(notices, changed.select(*notice), Match(key), load_id)
-        upsert(totals, changed, key, load_id)
+    def add_up(usage: DataFrame) -> DataFrame:
+        sums = usage.groupBy(*PARAM_KEY).agg(
+            F.sum("n_entries").alias("n_entries"),
+            F.min("first_received").alias("first_received"),
+            F.max("last_received").alias("last_received"),
+        )
+        return sums.withColumn("bucket", F.pmod(F.hash(*PARAM_KEY), F.lit(N_KEY_BUCKETS)))
+
+    def as_notices(usage: DataFrame) -> DataFrame:
+        return usage.select(*PARAM_KEY, "first_received", _month("first_received").alias("month"))
+
+    def announce(usage: DataFrame, load_id: str) -> None:
+        merge_rows(notices, as_notices(usage), Match(PARAM_KEY), load_id)
+        accumulate(totals, usage, add_up, load_id)
+
+    totals.declare(add_up(singles).schema, Layout("bucket"))
+    notices.declare(as_notices(singles).schema, Layout("month"))
+    return each_stored_batch(singles, announce, add_up)
+
 
-    return each_stored_batch(usage, announce).outputMode("update")
+def _month(time: str) -> Column:
+    return F.trunc(F.to_date(time), "month")

@@ -1,28 +1,24 @@
 """Each streaming job fed a data folder's events in several batches, with a restart after each."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfold.audits.catalog import with_new_keys
 from eventfold.functions.frames import stack
-from eventfold.jobs.inventory import column_profile, day_profile
+from eventfold.jobs.inventory import day_profile
 from eventfold.jobs.raw import create_raw_tables
-from eventfold.plans import TablePlan, plan_raw_tables, presets
+from eventfold.plans import presets
 from eventfold.plans.spec import INSTALLATION
 from eventfold.sources.folder import DataFolder
-from eventfold.storage import Warehouse, materialize
+from eventfold.storage import Warehouse
 from eventfold.streaming import ad_pairs, monitors, sessions, tables
-from eventfold.streaming.batches import Replay
+from eventfold.streaming.replay import Replay
 
 
 def stream_raw_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flatten the arriving log into one table per type, and count each table's days."""
     data, warehouse = DataFolder(spark, sf_dir), Warehouse.scratch(spark)
-    plans = data.raw_plans
-    Replay(spark, lambda log: tables.append_to_raw_tables(log, warehouse, plans)).feed(data.log)
-    return day_profile(warehouse, plans).drop("n_user_rows")
+    Replay(spark, tables.append_to_raw_tables, warehouse, data.raw_plans).feed(data.log)
+    return day_profile(warehouse, data.raw_plans).drop("n_user_rows")
 
 
 def stream_raw_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -32,65 +28,48 @@ def stream_raw_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     table, identity = warehouse.raw(plan.event_name), [*INSTALLATION, "event_timestamp"]
     # A read keeps the files it found, and a merge only adds files.
     before = table.read().select(*identity, F.lit(True).alias("before"))
-    Replay(spark, lambda log: tables.merge_into_raw_table(log, warehouse, plan)).feed(data.delivery)
+    Replay(spark, tables.merge_into_raw_table, warehouse, plan).feed(data.delivery)
     after = table.read().select(*identity, F.lit(True).alias("after"))
-    n_inserted = (F.count("after") - F.count("before")).alias("n_inserted")
-    return stack([before, after]).groupBy(*identity).agg(F.count("after").alias("n_rows"), n_inserted)
+    n_rows = F.count("after")
+    return (
+        stack([before, after])
+        .groupBy(*identity)
+        .agg(n_rows.alias("n_rows"), (n_rows - F.count("before")).alias("n_inserted"))
+    )
 
 
 def stream_report_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The purchase report as kept current from the arriving log."""
     warehouse, plan = Warehouse.scratch(spark), presets.REVENUE_REPORT
-    replay = Replay(spark, lambda log: tables.keep_report_current(log, warehouse, plan))
-    replay.feed(DataFolder(spark, sf_dir).log)
+    Replay(spark, tables.keep_report_current, warehouse, plan).feed(DataFolder(spark, sf_dir).log)
     return warehouse.report(plan.event_name).read()
 
 
-def stream_catalog_change(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Profile the tables of a load during which the delivery's new keys are cataloged and allowed.
-
-    The log arrives under the hand-kept catalog and only the keys that it uses, the delivery under
-    the extended catalog and the whole allow-list.
-    """
-    data, warehouse = DataFolder(spark, sf_dir), Warehouse.scratch(spark)
-    in_use = {source.key for plan in data.raw_plans for source in plan.params}
-    catalog = data.catalog
-    spec = replace(data.spec, allowed_keys=[key for key in data.spec.allowed_keys if key in in_use])
-
-    def current_plans() -> list[TablePlan]:
-        return plan_raw_tables(catalog, spec)
-
-    replay = Replay(spark, lambda log: tables.follow_catalog(log, warehouse, current_plans))
-    replay.feed(data.log, n_batches=2)
-    catalog, spec = materialize(with_new_keys(data.catalog, data.delivery)), data.spec
-    replay.feed(data.delivery, n_batches=1)
-    return column_profile(warehouse, current_plans())
-
-
 def stream_unknown_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The unknown keys that were announced as the log arrived, with their totals."""
     data, warehouse = DataFolder(spark, sf_dir), Warehouse.scratch(spark)
-    spec, totals, notices = data.key_spec, *map(warehouse.derived, ("unknown_keys", "key_notices"))
-    Replay(spark, lambda log: monitors.watch_unknown_keys(log, spec, totals, notices)).feed(data.log)
+    totals, notices = warehouse.derived("unknown_keys"), warehouse.derived("key_notices")
+    Replay(spark, monitors.watch_unknown_keys, data.key_spec, totals, notices).feed(data.log)
     return totals.read().drop("bucket")
 
 
 def stream_hourly_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live counts per hour, app and event type once the whole log has arrived."""
     table = Warehouse.scratch(spark).derived("hourly_counts")
-    Replay(spark, lambda log: monitors.count_hourly(log, table)).feed(DataFolder(spark, sf_dir).log)
+    Replay(spark, monitors.count_hourly, table).feed(DataFolder(spark, sf_dir).log)
     return table.read().drop("month")
 
 
 def stream_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sessions as maintained from the arriving log."""
     table = Warehouse.scratch(spark).derived("sessions")
-    Replay(spark, lambda log: sessions.keep_sessions(log, table)).feed(DataFolder(spark, sf_dir).log)
+    Replay(spark, sessions.keep_sessions, table).feed(DataFolder(spark, sf_dir).log)
     return table.read().drop("end_date")
 
 
 def stream_view_tap_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pairs of ad views and taps that were found as the log arrived."""
-    pairs, seen = map(Warehouse.scratch(spark).derived, ("ad_pairs", "ad_events"))
-    Replay(spark, lambda log: ad_pairs.pair_taps(log, pairs, seen)).feed(DataFolder(spark, sf_dir).log)
+    warehouse = Warehouse.scratch(spark)
+    pairs, seen = warehouse.derived("ad_pairs"), warehouse.derived("ad_events")
+    Replay(spark, ad_pairs.pair_taps, pairs, seen).feed(DataFolder(spark, sf_dir).log)
     return pairs.read().drop("utc_date")

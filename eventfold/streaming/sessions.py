@@ -1,15 +1,17 @@
 """A stored table of sessions that late events extend and join."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventfold.analytics.sessions import SESSION_GAP, join_pieces, session_pieces
 from eventfold.functions.aggregates import count_named
 from eventfold.functions.frames import distinct_values
-from eventfold.functions.times import utc_date
+from eventfold.functions.times import DAY, utc_date
+from eventfold.operators.events import user_events
 from eventfold.plans.spec import INSTALLATION
-from eventfold.sources.log import user_events
 from eventfold.storage import Change, Layout, Table, load_once
 from eventfold.streaming.batches import each_stored_batch
 
@@ -19,33 +21,33 @@ def keep_sessions(events: DataFrame, table: Table, gap: int = SESSION_GAP) -> Da
 
     A batch rewrites only its own days and those with a session that comes within `gap` of them.
     """
-    narrow = user_events(events).select(*INSTALLATION, "event_timestamp", "event_name")
-    table.declare(_pieces(narrow, gap).schema, Layout("end_date"))
-
-    def joined(batch: DataFrame) -> Change:
-        days = distinct_values(batch, utc_date(F.col("event_timestamp")))
-        touched = {*days, *_days_in_reach(table, days, gap)}
-        pieces = table.read(touched).unionByName(_pieces(batch, gap))
-        sessions = join_pieces(pieces, gap, F.sum("n_ad_views").alias("n_ad_views"))
-        return Change(sessions.drop("session_no").withColumn("end_date", _end_date()), touched)
 
-    return each_stored_batch(narrow, lambda batch, load: load_once(table, load, lambda: joined(batch)))
+    def cut(batch: DataFrame) -> DataFrame:
+        return _filed(session_pieces(batch, gap, count_named("ad_view").alias("n_ad_views")))
 
+    def joined(pieces: DataFrame) -> Change:
+        touched = _days_to_rewrite(table, pieces, gap)
+        spans = table.read(touched).unionByName(pieces)
+        sessions = join_pieces(spans, gap, F.sum("n_ad_views").alias("n_ad_views"))
+        return Change(_filed(sessions.drop("session_no")), replacing=touched)
 
-def _end_date() -> Column:
-    return utc_date(F.col("end_timestamp"))
+    narrow = user_events(events).select(*INSTALLATION, "event_timestamp", "event_name")
+    table.declare(cut(narrow).schema, Layout("end_date"))
+    return each_stored_batch(
+        narrow, lambda pieces, load_id: load_once(table, load_id, lambda: joined(pieces)), cut
+    )
 
 
-def _pieces(events: DataFrame, gap: int) -> DataFrame:
-    pieces = session_pieces(events, gap, count_named("ad_view").alias("n_ad_views"))
-    return pieces.withColumn("end_date", _end_date())
+def _filed(spans: DataFrame) -> DataFrame:
+    return spans.withColumn("end_date", utc_date(F.col("end_timestamp")))
 
 
-def _days_in_reach(table: Table, days: list, gap: int) -> list:
+def _days_to_rewrite(table: Table, pieces: DataFrame, gap: int) -> set[date]:
+    start, end = F.col("start_timestamp"), F.col("end_timestamp")
+    days = distinct_values(pieces, F.explode(F.array(utc_date(start), utc_date(end))))
     if not days:
-        return []
-    reach = F.sequence(
-        utc_date(F.col("start_timestamp") - gap), utc_date(F.col("end_timestamp") + gap)
-    )
-    reaching = table.read().where(F.arrays_overlap(reach, F.lit(days)))
-    return distinct_values(reaching, "end_date")
+        return set()
+    reach = F.sequence(utc_date(start - gap), utc_date(end + gap))
+    recent = table.read().where(F.col("end_date") >= days[0] - timedelta(gap // DAY + 1))
+    reaching = recent.where(F.arrays_overlap(reach, F.lit(days)))
+    return {*days, *distinct_values(reaching, "end_date")}

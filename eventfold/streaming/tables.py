@@ -72,10 +72,13 @@ def follow_catalog(
     """
     archive = warehouse.derived("event_archive")
     archive.declare(events.schema, Layout(cluster=("event_name",)))
+    finish_pending(archive)
+    if not archive.partitions():
+        missing = [plan for plan in current_plans() if not warehouse.raw(plan.event_name).exists()]
+        _declare_raw_tables(warehouse, events, missing)
 
     def load(batch: DataFrame, load_id: str) -> None:
         # The archive is written last, so a batch that it holds is in all the tables too.
-        finish_pending(archive)
         if Load(archive, load_id).is_finished():
             return
         plans = current_plans()

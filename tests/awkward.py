@@ -20,6 +20,7 @@ EPOCH = datetime(1970, 1, 1)
 TEXTS = ["", "a", "A", " a", "é", "～", "😀"]
 USERS = ["shared"] * 6 + ["", "u1", "U1", "u2", "u3", "～", "😀", None]
 NUMBERS = [0, 1, 2, 9, 10, -7]
+ORDERS = ["", *"abcdefghijklmno"]
 REQUESTS = [2**53 + 1, 2**53 + 2, 2**62]
 
 # Moments on and just past the limits of sessions, tap matches and slices, from 02:00 on.
@@ -51,7 +52,7 @@ VALUES = {
     "ad_view": {**AD, "placement_id": NUMBERS, "revenueMicros": NUMBERS, "loadSecs": [0.5, 1.0]},
     "store_open": {"groupId": TEXTS, "entryPoint": TEXTS, "countryHint": TEXTS},
     "checkout": {"itemId": NUMBERS, "countryHint": TEXTS},
-    "purchase": {"itemId": range(12), "revenueCents": NUMBERS, "orderRef": ["", *"abcdefghijklmno"]},
+    "purchase": {"itemId": range(12), "revenueCents": NUMBERS, "orderRef": ORDERS},
     "Purchase": {"revenueCents": NUMBERS},
     "app_remove": {},
 }
@@ -65,13 +66,14 @@ def write_awkward_folder(folder, configuration):
     days = [date(2025, 3, day) for day in (2, 8, 9, 9, 9, 16, 23)]
     log = [_event(chance, days, list(VALUES)) for _ in range(2500)]
     log += chance.sample(log, 150)
-    log.append({**log[0], "event_name": "erase_request", "user_pseudo_id": "u1", "event_params": []})
-    log.append({**log[-1], "user_pseudo_id": None})
+    request = {**log[0], "event_name": "erase_request", "event_params": []}
+    log += [{**request, "user_pseudo_id": user} for user in ("u1", None)]
     log.append({**log[-1], "event_name": ""})
     new_days = [date(2025, 3, day) for day in (9, 23, 24)]
     delivery = [_event(chance, new_days, [*VALUES, "purchase", "purchase"]) for _ in range(500)]
     delivery += [{**row, "event_date": chance.choice(new_days)} for row in chance.sample(log, 100)]
-    delivery = [{**row, "received_at": datetime(2025, 3, chance.choice([24, 25]))} for row in delivery]
+    arrivals = [datetime(2025, 3, 24), datetime(2025, 3, 25)]
+    delivery = [{**row, "received_at": chance.choice(arrivals)} for row in delivery]
     delivery += chance.sample(delivery, 50)
 
     pq.write_table(arrow_log(log), folder / "event_log.parquet", row_group_size=500)
@@ -123,6 +125,8 @@ def _entries(chance, name):
 
 def _export(chance, events):
     lines = [json.dumps(row, default=lambda moment: moment.isoformat()) for row in events]
-    lines += [None, "", "[]", lines[0][:-1], lines[0] + lines[1], lines[2].replace('"2025-03', '"2025-13')]
+    lines += [None, "", "[]", lines[0][:-1], lines[0] + lines[1]]
+    lines.append(lines[2].replace('"2025-03', '"2025-13'))
     chance.shuffle(lines)
-    return pa.table({"line_id": range(len(lines)), "file_name": ["f"] * len(lines), "line_text": lines})
+    rows = [{"line_id": n, "file_name": "f", "line_text": text} for n, text in enumerate(lines)]
+    return pa.Table.from_pylist(rows)

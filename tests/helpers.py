@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from eventfold.sources.log import LOG_SCHEMA
 
 DAY_1, DAY_2, DAY_3 = (date(2025, 3, day) for day in (1, 2, 3))
-TABLES = ("event_log", "event_increment", "event_export", "param_catalog", "key_rules", "event_rules")
+TABLES = "event_log event_increment event_export param_catalog key_rules event_rules".split()
 _SLOT_OF = {str: "string_value", int: "int_value", float: "double_value"}
 
 
@@ -78,7 +78,7 @@ def run_sql(folder, sql):
 
 
 def assert_same_rows(actual, expected):
-    """Two Arrow tables have the same columns and, in any order, rows. Doubles may round apart."""
+    """Two Arrow tables have the same columns and, in any order, rows. Doubles are close."""
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows

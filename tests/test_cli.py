@@ -4,11 +4,10 @@ import shutil
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventfold.cli import main
 from eventfold.jobs.maintenance import erasure_requests
-from eventfold.operators.flatten import events_named
+from eventfold.operators.events import events_named
 from eventfold.sources.folder import DataFolder
 from tests.helpers import bag
 

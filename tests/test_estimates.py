@@ -26,7 +26,11 @@ def compared(request, spark, folders):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.approx_report_users, queries.approx_users_from_summaries, queries.approx_param_cardinality],
+    [
+        queries.approx_report_users,
+        queries.approx_users_from_summaries,
+        queries.approx_param_cardinality,
+    ],
 )
 def test_distinct_counts(compared, query):
     estimated, exact = compared(query, -1)

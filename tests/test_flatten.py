@@ -27,8 +27,9 @@ def test_a_key_is_read_from_its_own_slot_and_every_row_stays(spark):
         ([{"key": "a", "value": None}], None),
         ([None, entry(None, 1), entry("b", 1), entry("b", 2), entry("a", -8)], "-8"),
     ]
-    log = log_of(spark, event("other", a=1), *[event(at=n, entries=c[0]) for n, c in enumerate(cases)])
-    assert bag(flatten(log, A), "event_timestamp", "a") == Counter(enumerate(c[1] for c in cases))
+    views = [event(at=n, entries=entries) for n, (entries, _) in enumerate(cases)]
+    flat = flatten(log_of(spark, event("other", a=1), *views), A)
+    assert bag(flat, "event_timestamp", "a") == Counter(enumerate(value for _, value in cases))
 
 
 def test_a_repeated_key_fails_even_if_its_column_is_not_read(spark):

@@ -8,7 +8,8 @@ import pytest
 
 from eventfold.analytics.queries import screen_rank
 from eventfold.functions.frames import literal_rows
-from eventfold.operators.graphs import DAMPING, connected_components, page_rank, trace_roots
+from eventfold.operators.graphs import connected_components, trace_roots
+from eventfold.operators.page_rank import DAMPING, page_rank
 from eventfold.twins import sql_twin
 from tests.helpers import run_sql
 
@@ -23,15 +24,17 @@ def solved_ranks(weights):
     moves[moves.sum(axis=1) == 0] = 1
     moves /= moves.sum(axis=1, keepdims=True)
     jumps = np.full(len(nodes), (1 - DAMPING) / len(nodes))
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - DAMPING * moves.T, jumps), strict=True))
+    scores = np.linalg.solve(np.eye(len(nodes)) - DAMPING * moves.T, jumps)
+    return dict(zip(nodes, scores, strict=True))
 
 
 def test_components_follow_long_chains_stars_and_circles(spark):
     chain, star, circle = range(400), range(400, 600), range(600, 605)
     edges = [(n, n + 1) for n in chain[:-1]] + [(star[-1], n) for n in star]
     edges += [(circle[n - 1], circle[n]) for n in range(5)] * 2 + [(900, 900), (901, None)]
+    labelled = connected_components(literal_rows(spark, edges, "a INT, b INT"))
     components = defaultdict(set)
-    for node, component in connected_components(literal_rows(spark, edges, "a INT, b INT")).collect():
+    for node, component in labelled.collect():
         components[component].add(node)
     assert sorted(components.values(), key=min) == [set(chain), set(star), set(circle)]
 
@@ -57,10 +60,11 @@ def test_graphs_above_the_size_bound_are_ranked_by_joins(spark):
         None: {("a", "b"): 3, ("a", "c"): 1, **{(node, None): 1 for node in "bcdefghijklmnop"}},
         "small": {("a", "b"): 1, ("b", None): 2},
     }
-    links = [(name, *link, weight) for name, graph in graphs.items() for link, weight in graph.items()]
+    links = [(app, *link, n) for app, graph in graphs.items() for link, n in graph.items()]
     frame = literal_rows(spark, links, "app STRING, source STRING, target STRING, weight BIGINT")
-    scores = {(row.app, row.node): row.score for row in page_rank(frame, "app", max_links=5).collect()}
-    expected = {(name, n): s for name, graph in graphs.items() for n, s in solved_ranks(graph).items()}
+    ranks = page_rank(frame, "app", max_links=5).collect()
+    scores = {(row.app, row.node): row.score for row in ranks}
+    expected = {(app, n): s for app in graphs for n, s in solved_ranks(graphs[app]).items()}
     assert scores == pytest.approx(expected, abs=1e-10)
 
 

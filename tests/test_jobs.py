@@ -134,7 +134,8 @@ def test_profiles_take_a_delivery_once_and_late_rows_do_not_win(spark, warehouse
         update_profiles(table, log_of(spark, event(at=1, country="Late")), "first")
     assert bag(table.read(), "n_events", "first_timestamp", "country") == {(3, 1, "Newer"): 1}
     update_profiles(table, log_of(spark, event(at=7, country="Newest")), "second")
-    assert bag(table.read(), "country", "first_load", "last_load") == {("Newest", "history", "second"): 1}
+    profiles = bag(table.read(), "country", "first_load", "last_load")
+    assert profiles == {("Newest", "history", "second"): 1}
 
 
 def test_quarantined_events_stay_whole(spark, warehouse):

@@ -41,7 +41,8 @@ def test_tap_scores_rank_well_and_are_calibrated(spark, folders, folder):
     result = queries.ad_tap_prediction(spark, folders[folder]).toArrow()
     facts = f"""
         SELECT list_filter(event_params, lambda p: p.key = 'requestId')[1].value.int_value AS id,
-               min(event_date) FILTER (event_name = 'ad_view') AS day, bool_or(event_name = 'ad_tap')
+               min(event_date) FILTER (event_name = 'ad_view') AS day,
+               bool_or(event_name = 'ad_tap')
         FROM event_log WHERE id IS NOT NULL GROUP BY 1 HAVING day > {CUTOFF}"""
     assert as_set(result, 3) == as_set(run_sql(folders[folder], facts))
     ads = result.to_pandas()
@@ -133,4 +134,5 @@ def test_models_cope_with_next_to_no_history(spark, tmp_path):
     assert queries.ad_tap_prediction(spark, str(tmp_path)).first().tap_score == pytest.approx(0.5)
     assert queries.user_segments(spark, str(tmp_path)).first().segment == 0
     assert queries.item_recommendation(spark, str(tmp_path)).isEmpty()
-    assert queries.active_users_forecast(spark, str(tmp_path)).dropna(subset="forecast_users").count() == 7
+    forecast = queries.active_users_forecast(spark, str(tmp_path))
+    assert forecast.where("forecast_users >= 0").count() == 7

@@ -33,7 +33,13 @@ def table_of(*keys):
 
 @pytest.mark.parametrize(
     ("key", "name"),
-    [("levelNo", "level_no"), ("userID", "user_i_d"), ("Level", "_level"), ("a_B", "a__b"), ("Él", "Él")],
+    [
+        ("levelNo", "level_no"),
+        ("userID", "user_i_d"),
+        ("Level", "_level"),
+        ("a_B", "a__b"),
+        ("Élan", "Élan"),
+    ],
 )
 def test_snake_case_touches_only_ascii_capitals(key, name):
     assert snake_case(key) == name
@@ -49,8 +55,8 @@ def test_paths_are_named_after_their_last_segment():
 
 def test_columns_follow_the_allow_list_and_spellings_stay_apart():
     slots = {"boss_kind": INT_SLOT, "bossKind": STRING_SLOT, "stray": INT_SLOT, "lives": INT_SLOT}
-    plan = plan_event("view", slots, Spec(allowed_keys=("bossKind", "lives", "boss_kind", "unsent")))
-    assert plan.param_columns == {
+    spec = Spec(allowed_keys=("bossKind", "lives", "boss_kind", "unsent"))
+    assert plan_event("view", slots, spec).param_columns == {
         "boss_kind_0": Param("bossKind", STRING_SLOT),
         "lives": Param("lives", INT_SLOT),
         "boss_kind_1": Param("boss_kind", INT_SLOT),

@@ -69,7 +69,8 @@ def test_backfilling_splits_a_heavy_group(skewed):
 
 
 @pytest.mark.parametrize(
-    "match", [Match(["key"]), Match(["key", "id"], connective="or"), Match(["key", "id"], ["<=>", ">"])]
+    "match",
+    [Match(["key"]), Match(["key", "id"], connective="or"), Match(["key", "id"], ["<=>", ">"])],
 )
 def test_matching_splits_a_heavy_key_and_needs_no_nested_loop(skewed, match):
     plan = executed_plan(new_rows(skewed, skewed.where("id < 5000"), match))

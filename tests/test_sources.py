@@ -32,13 +32,15 @@ def with_value(**value):
 
 
 def lines_of(spark, texts):
-    return literal_rows(spark, [("f", text) for text in texts], "file_name STRING, line_text STRING")
+    rows = [("f", text) for text in texts]
+    return literal_rows(spark, rows, "file_name STRING, line_text STRING")
 
 
 def test_catalog_columns_are_found_by_name_and_position(spark, tmp_path):
     path = tmp_path / "catalog.csv"
     path.write_text('k.1,event_name,s,note\r\nb,view,int_value,x\r\n"",,odd,y\r\n', newline="")
-    assert read_catalog(spark, str(path)).collect() == [(1, "view", "b", "int_value"), (2, None, None, "odd")]
+    lines = read_catalog(spark, str(path)).collect()
+    assert lines == [(1, "view", "b", "int_value"), (2, None, None, "odd")]
 
 
 def test_a_catalog_may_start_with_a_byte_order_mark(spark, tmp_path):
@@ -48,7 +50,8 @@ def test_a_catalog_may_start_with_a_byte_order_mark(spark, tmp_path):
 
 
 def test_catalog_text_and_order_survive_the_file(spark, tmp_path):
-    keys = [" padded ", 'size,"px"', "back\\", '\\"', "two\nlines", "关卡", "#hash", "NULL", None, "a", "a"]
+    keys = [" padded ", 'size,"px"', "back\\", '\\"', "two\nlines", "关卡"]
+    keys += ["#hash", "NULL", None, "twice", "twice"]
     lines = [(n, key, key, "int_value") for n, key in enumerate(keys, start=1)]
     schema = "line_no BIGINT, " + ", ".join(f"{name} STRING" for name in LINE)
     path = str(tmp_path / "catalog")
@@ -127,7 +130,8 @@ def test_each_kind_of_damaged_line_gets_its_reason(spark):
 
 def test_arrival_times_are_utc_whatever_the_session(spark):
     lines = lines_of(spark, [line(), line(received_at="2025-03-09T04:30:00.5+02:00")])
-    assert bag(parse_lines(lines), "event.received_at") == {(datetime(2025, 3, 9, 2, 30, 0, 500_000),): 2}
+    arrival = datetime(2025, 3, 9, 2, 30, 0, 500_000)
+    assert bag(parse_lines(lines), "event.received_at") == {(arrival,): 2}
 
 
 def test_ingested_events_are_exact_and_the_rest_is_quarantined(spark, tmp_path, warehouse):
@@ -135,4 +139,5 @@ def test_ingested_events_are_exact_and_the_rest_is_quarantined(spark, tmp_path,
     lines = lines_of(spark, [json.dumps(sent, default=lambda moment: moment.isoformat()), "oops"])
     ingest_lines(lines, warehouse.derived("log"), str(tmp_path / "rejected"))
     assert bag(warehouse.derived("log").read()) == bag(log_of(spark, sent))
-    assert bag(spark.read.parquet(str(tmp_path / "rejected"))) == {("f", "oops", "not one JSON object"): 1}
+    rejected = spark.read.parquet(str(tmp_path / "rejected"))
+    assert bag(rejected) == {("f", "oops", "not one JSON object"): 1}

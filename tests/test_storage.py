@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventfold.errors import SchemaMismatch, SpecError, TableExists, TableMissing
 from eventfold.functions.frames import literal_rows
-from eventfold.jobs.maintenance import recluster, upsert
+from eventfold.jobs.maintenance import accumulate, recluster
 from eventfold.storage import Change, Layout, Load, Warehouse, load_once, materialize, scratch
 from eventfold.storage.paths import SharedPath
 from tests.helpers import DAY_1, DAY_2, DAY_3, bag, data_files, local_path
@@ -136,9 +136,13 @@ def test_a_pending_load_is_finished_before_the_next_one_reads(spark, table):
     assert bag(Load(table, "first").appended_rows(), "n") == {(3,): 1}
 
 
-def test_upsert_replaces_by_key(spark, table):
-    upsert(table, rows_of(spark, (DAY_2, 8), (DAY_3, 9)), ["event_date"])
-    assert bag(table.read()) == {(DAY_1, 1): 1, (DAY_2, 8): 1, (DAY_3, 9): 1}
+def test_totals_take_each_load_once(spark, table):
+    def add_up(rows):
+        return rows.groupBy("event_date").agg(F.sum("n").alias("n"))
+
+    for _ in range(2):
+        accumulate(table, rows_of(spark, (DAY_2, 8), (DAY_3, 9)), add_up, "load")
+    assert bag(table.read()) == {(DAY_1, 1): 1, (DAY_2, 10): 1, (DAY_3, 9): 1}
 
 
 def test_reclustering_sorts_files_into_ranges_and_splits_a_heavy_key(spark, configure, table):

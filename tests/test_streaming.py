@@ -8,7 +8,7 @@ from eventfold.functions.times import DAY, MINUTE
 from eventfold.plans import Param, ReportPlan, Spec, TablePlan, presets
 from eventfold.storage import Load
 from eventfold.streaming import ad_pairs, monitors, sessions, tables
-from eventfold.streaming.batches import Replay
+from eventfold.streaming.replay import Replay
 from tests.helpers import bag, event, log_of
 
 VIEW, CLICK = (TablePlan(name, [presets.GROUP_ID]) for name in ("view", "click"))
@@ -29,7 +29,8 @@ def feed(spark, monkeypatch):
                 raise RuntimeError("stopped on purpose")
             record(load)
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="purpose"):
+        stops = pytest.raises(StreamingQueryException, match="on purpose")
+        with monkeypatch.context() as patch, stops:
             patch.setattr(Load, "record", record_or_stop)
             replay.feed(log_of(spark, *events), n_batches=1)
         before_restart()
@@ -39,19 +40,19 @@ def feed(spark, monkeypatch):
 
 
 def test_a_stop_between_two_tables_repeats_no_rows(spark, feed, warehouse):
-    replay = Replay(spark, lambda log: tables.append_to_raw_tables(log, warehouse, [VIEW, CLICK]))
+    replay = Replay(spark, tables.append_to_raw_tables, warehouse, [VIEW, CLICK])
     feed(replay, event(), event(), event("click"), stop_at="click")
     assert [warehouse.raw(name).read().count() for name in ("view", "click")] == [2, 1]
 
 
 def test_a_new_checkpoint_is_not_mistaken_for_an_old_one(spark, feed, warehouse):
     for _ in range(2):
-        feed(Replay(spark, lambda log: tables.append_to_raw_tables(log, warehouse, [VIEW])), event())
+        feed(Replay(spark, tables.append_to_raw_tables, warehouse, [VIEW]), event())
     assert warehouse.raw("view").read().count() == 2
 
 
 def test_a_late_event_moves_rows_that_were_counted_before(spark, feed, warehouse):
-    replay = Replay(spark, lambda log: tables.keep_report_current(log, warehouse, ReportPlan(VIEW)))
+    replay = Replay(spark, tables.keep_report_current, warehouse, ReportPlan(VIEW))
     feed(replay, event(at=5, group_id=2))
     assert bag(warehouse.report("view").read(), "group_id", "view_times") == {(2, 1): 1}
     feed(replay, event(at=1, group_id=7), stop_at="view_report_inputs")
@@ -61,7 +62,7 @@ def test_a_late_event_moves_rows_that_were_counted_before(spark, feed, warehouse
 
 def test_a_late_event_bridges_sessions_across_midnight(spark, feed, warehouse):
     table = warehouse.derived("sessions")
-    replay = Replay(spark, lambda log: sessions.keep_sessions(log, table))
+    replay = Replay(spark, sessions.keep_sessions, table)
     start, end = DAY - 20 * MINUTE, DAY + 40 * MINUTE
     feed(replay, event(at=start), event(at=end))
     assert table.read().count() == 2
@@ -72,7 +73,7 @@ def test_a_late_event_bridges_sessions_across_midnight(spark, feed, warehouse):
 
 def test_a_tap_waits_for_its_view(spark, feed, warehouse):
     pairs, seen = warehouse.derived("pairs"), warehouse.derived("seen")
-    replay = Replay(spark, lambda log: ad_pairs.pair_taps(log, pairs, seen))
+    replay = Replay(spark, ad_pairs.pair_taps, pairs, seen)
     viewed = DAY - 1
     delays = (-1, 0, 10 * MINUTE, 10 * MINUTE + 1)
     feed(replay, *[event("ad_tap", at=viewed + d, requestId=1) for d in delays], stop_at="seen")
@@ -83,7 +84,7 @@ def test_a_tap_waits_for_its_view(spark, feed, warehouse):
 def test_an_unknown_key_is_announced_and_counted_once(spark, feed, warehouse):
     totals, notices = warehouse.derived("totals"), warehouse.derived("notices")
     spec = Spec(allowed_keys=["known"])
-    replay = Replay(spark, lambda log: monitors.watch_unknown_keys(log, spec, totals, notices))
+    replay = Replay(spark, monitors.watch_unknown_keys, spec, totals, notices)
     feed(replay, event(known=1, stray=1), stop_at="notices")
     feed(replay, event(stray=2), stop_at="totals")
     assert bag(notices.read(), "param_key") == {("stray",): 1}
@@ -96,7 +97,7 @@ def test_plans_may_change_even_while_a_batch_is_half_written(spark, feed, wareho
     def allow_more():
         plans[:] = [TablePlan("view", [presets.GROUP_ID, Param("x", INT_SLOT)]), CLICK]
 
-    replay = Replay(spark, lambda log: tables.follow_catalog(log, warehouse, lambda: plans))
+    replay = Replay(spark, tables.follow_catalog, warehouse, lambda: plans)
     feed(replay, event(x=1), event("click"))
     feed(replay, event(x=2), event("click"), stop_at="view", before_restart=allow_more)
     feed(replay, event(x=3), stop_at="event_archive")

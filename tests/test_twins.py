@@ -29,7 +29,8 @@ def results(request, spark, folders):
     def run(query, folder):
         return query(spark, folders[folder]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {(case["query"], case["folder"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
