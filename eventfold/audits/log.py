@@ -9,6 +9,7 @@ from eventfold.functions.times import utc_date, utc_micros, with_calendar
 from eventfold.operators.dedupe import has_identity
 from eventfold.operators.events import with_app_id
 from eventfold.operators.joins import join_on
+from eventfold.operators.matching import in_hours_of
 from eventfold.plans.spec import IDENTITY
 from eventfold.sources.log import checked_log
 from eventfold.storage import materialize
@@ -63,6 +64,24 @@ def _payload() -> Column:
     return F.sort_array(F.transform(F.coalesce("event_params", F.array()), spelled_out))
 
 
+def match_distances(log: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Per event type, the delivered rows whose nearest stored copy is dated `days_apart` from them.
+
+    A merge that looks only at the delivery's own dates would insert those beyond 0 a second time.
+    """
+    stored, delivered = (with_app_id(rows).where(has_identity()) for rows in (log, delivery))
+    dates = F.collect_set("event_date").alias("dates")
+    stored_dates = in_hours_of(stored, delivered).groupBy(*IDENTITY).agg(dates)
+    distances = F.transform("dates", lambda day: F.abs(F.date_diff("event_date", day)))
+    return (
+        delivered.groupBy(*IDENTITY, "event_date")
+        .count()
+        .join(stored_dates, list(IDENTITY))
+        .groupBy("event_name", F.array_min(distances).alias("days_apart"))
+        .agg(F.sum("count").alias("n_rows"))
+    )
+
+
 def late_arrivals(log: DataFrame) -> DataFrame:
     """Per app and report day, how many rows came how many days late, and the share in by then."""
     day = Window.partitionBy("id", "event_date")

@@ -91,6 +91,12 @@ def identity_collision_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return log.identity_collisions(data.log, data.delivery)
 
 
+def merge_window_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far from their stored copies re-sent events are dated, to size a merge's search."""
+    data = DataFolder(spark, sf_dir)
+    return log.match_distances(data.log, data.delivery)
+
+
 def late_arrival_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How late each report day's events arrive."""
     return log.late_arrivals(DataFolder(spark, sf_dir).grown_log)

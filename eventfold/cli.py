@@ -1,15 +1,16 @@
 """Create and maintain flat event tables and daily reports from a nested app-event log."""
 
 import argparse
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventfold.errors import SchemaMismatch, SpecError, TableExists, TableMissing
 from eventfold.jobs import daily, maintenance, raw, reports
 from eventfold.plans import ReportPlan, Spec, TablePlan, plan_raw_tables, plan_reports
+from eventfold.plans.spec import USER
 from eventfold.session import side_by_side
 from eventfold.sources.catalog import (
     LINE,
@@ -20,9 +21,9 @@ from eventfold.sources.catalog import (
     write_catalog,
     write_list,
 )
-from eventfold.sources.log import checked_log
+from eventfold.sources.log import open_log
 from eventfold.sources.rules import read_spec
-from eventfold.storage import Table, Warehouse, materialize, temporary_folder
+from eventfold.storage import Warehouse, materialize, temporary_folder
 from eventfold.streaming.batches import read_log_stream
 from eventfold.streaming.tables import follow_catalog
 
@@ -110,15 +111,17 @@ class Commands:
         )
 
     def recluster(self) -> None:
-        """Restore the layout of the flat tables, on --dates or throughout."""
-        self._each_raw_table(lambda table: maintenance.recluster(table, self.args.dates))
+        """Rewrite the flat tables' days whose files overlap, looking only at --dates if given."""
+        tables = [self._warehouse.raw(plan.event_name) for plan in self._raw_plans]
+        side_by_side(self.spark, partial(maintenance.recluster, partitions=self.args.dates), tables)
 
     def erase(self) -> None:
-        """Remove the users with an erasure request in the log from flat tables and reports."""
+        """Remove the users with an erasure request in the log from all tables and reports."""
         log = self._events(self.args.log)
+        personal = [t for t in self._warehouse.tables() if USER in t.definition.schema.names]
         with temporary_folder(self.spark, "erasure") as folder:
             users = materialize(maintenance.erasure_requests(log), folder)
-            self._each_raw_table(lambda table: maintenance.erase_from_table(table, users))
+            side_by_side(self.spark, partial(maintenance.erase_from_table, users=users), personal)
             maintenance.erase_from_reports(self._warehouse, log, self._report_plans, users)
 
     def stream(self) -> None:
@@ -128,12 +131,8 @@ class Commands:
         trigger = {"processingTime": self.args.every} if self.args.every else {"availableNow": True}
         writer.trigger(**trigger).start(checkpointLocation=self.args.checkpoint).awaitTermination()
 
-    def _each_raw_table(self, work: Callable[[Table], None]) -> None:
-        tables = [self._warehouse.raw(plan.event_name) for plan in self._raw_plans]
-        side_by_side(self.spark, work, tables)
-
     def _events(self, path: str) -> DataFrame:
-        return checked_log(self.spark.read.parquet(path))
+        return open_log(self.spark, path)
 
     @cached_property
     def _warehouse(self) -> Warehouse:

@@ -28,14 +28,16 @@ def distinct_values(rows: DataFrame, partition: str | Column) -> list:
     return sorted(value for (value,) in rows.select(partition).dropna().distinct().collect())
 
 
-def require_same_columns(actual: StructType, expected: StructType, what: str) -> None:
+def require_same_columns(
+    actual: StructType, expected: StructType, what: str, allow_more: bool = False
+) -> None:
     """Fail with every missing, unexpected or retyped field, at any depth. Order is free."""
     found, wanted = dict(_leaves(actual)), dict(_leaves(expected))
     differences = [f"missing {path} {kind}" for path, kind in wanted.items() if path not in found]
     for path, kind in found.items():
-        if path not in wanted:
+        if path not in wanted and not allow_more:
             differences.append(f"unexpected {path} {kind}")
-        elif kind != wanted[path]:
+        elif kind != wanted.get(path, kind):
             differences.append(f"{path} is {kind}, expected {wanted[path]}")
     if differences:
         raise SchemaMismatch(f"rows do not fit {what}: {'; '.join(differences)}")

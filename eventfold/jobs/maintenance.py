@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from eventfold.functions.frames import distinct_values, stack
+from eventfold.functions.names import column
 from eventfold.jobs.reports import refresh_reports
 from eventfold.operators.events import events_named
 from eventfold.operators.joins import join_on
@@ -13,15 +15,41 @@ from eventfold.plans.spec import USER
 from eventfold.storage import Change, Table, Warehouse, load_once
 
 
+def file_overlaps(table: Table, partitions: Collection | None = None) -> DataFrame:
+    """Per partition of a clustered table: `n_rows`, `n_files` and `n_overlapping`.
+
+    A file overlaps if its keys begin inside an earlier file's range, so that a search reads both.
+    """
+    layout = table.definition.layout
+    key = F.struct(*map(column, layout.cluster))
+    in_order = Window.partitionBy(layout.partition).orderBy("first_key", "last_key")
+    reached = F.max("last_key").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        table.read(partitions)
+        .withColumn("_file", F.input_file_name())
+        .groupBy(layout.partition, "_file")
+        .agg(F.count("*").alias("n"), F.min(key).alias("first_key"), F.max(key).alias("last_key"))
+        .withColumn("overlaps", F.col("first_key") < reached)
+        .groupBy(layout.partition)
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.count("*").alias("n_files"),
+            F.count_if("overlaps").alias("n_overlapping"),
+        )
+    )
+
+
 def recluster(table: Table, partitions: Collection | None = None) -> None:
-    """Rewrite partitions, by default all, into sorted files whose key ranges do not overlap.
+    """Rewrite those partitions, among all or the given ones, whose files overlap after appends.
 
-    The rows are copied aside first, so no failure can lose them.
+    Every file is written sorted, so the other partitions are clustered as they are. The rows are
+    copied aside first, so no failure can lose them.
     """
 
     def same_rows() -> Change:
-        chosen = table.partitions() if partitions is None else partitions
-        return Change(table.read(partitions), replacing=chosen)
+        overlapping = file_overlaps(table, partitions).where(F.col("n_overlapping") > 0)
+        scattered = distinct_values(overlapping, table.definition.layout.partition)
+        return Change(table.read(scattered), replacing=scattered)
 
     load_once(table, None, same_rows)
 

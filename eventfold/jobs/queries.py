@@ -23,6 +23,7 @@ from eventfold.jobs.maintenance import (
     erase_from_reports,
     erase_from_table,
     erasure_requests,
+    file_overlaps,
     recluster,
 )
 from eventfold.jobs.profiles import create_profiles, update_profiles
@@ -171,6 +172,14 @@ def merge_null_safe(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.raw(plan.event_name).read()
 
 
+def raw_table_layout_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge the delivery into the purchase table, and show on which days files now overlap."""
+    data = DataFolder(spark, sf_dir)
+    warehouse = _with_raw_tables(data.log, presets.PURCHASE)
+    merge_raw_tables(warehouse, data.delivery, [presets.PURCHASE])
+    return file_overlaps(warehouse.raw("purchase"))
+
+
 def raw_table_recluster(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append the delivery to a table of ad views, restore its layout, and describe each day."""
     data = DataFolder(spark, sf_dir)

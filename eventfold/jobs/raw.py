@@ -75,7 +75,7 @@ def merge_raw_tables(
         plans = [p for p in plans if not Load(tables[p.event_name], load_id).is_finished()]
     with flatten_together(delivery, plans) as flat:
         for event_name, rows in flat.items():
-            tables[event_name].conform(rows)
+            tables[event_name].require_fit(rows.schema)
 
         def merge(event_name: str) -> None:
             merge_rows(tables[event_name], flat[event_name], match, load_id, stored_days)

@@ -6,9 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from eventfold.functions.frames import literal_rows
 from eventfold.functions.names import require_distinct_names
 from eventfold.operators.events import on_days
-from eventfold.operators.flatten import flat_outline, flatten, flatten_together
+from eventfold.operators.flatten import flat_schema, flatten, flatten_together
 from eventfold.operators.report import check_measures, daily_report, reads_once
 from eventfold.plans import ReportPlan
 from eventfold.session import side_by_side
@@ -26,7 +27,7 @@ def check_new_reports(warehouse: Warehouse, log: DataFrame, plans: Sequence[Repo
     for plan in plans:
         table = warehouse.report(plan.event_name)
         report_layout(plan).require_columns(plan.column_names, f"table {table}")
-        check_measures(flat_outline(log, plan.table), plan)
+        check_measures(literal_rows(warehouse.spark, [], flat_schema(log, plan.table)), plan)
         table.require_absent()
 
 

@@ -1,19 +1,20 @@
 """Turning nested events into one wide row each. Nothing here shuffles."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import Literal
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from eventfold.errors import SpecError
-from eventfold.functions.frames import literal_rows
+from eventfold.functions.names import quoted
 from eventfold.operators.events import events_named
 from eventfold.operators.lookups import Lookups, by_event
 from eventfold.plans import TablePlan, TableShape
 from eventfold.storage import temporary_folder
+from eventfold.storage.paths import SharedPath, read_existing
 
 
 def base_fields(log: DataFrame, shape: TableShape = TableShape()) -> DataFrame:
@@ -22,35 +23,32 @@ def base_fields(log: DataFrame, shape: TableShape = TableShape()) -> DataFrame:
     return log.select(*[F.expr(sql).alias(name) for name, sql in fields.items()])
 
 
-def flatten(
-    log: DataFrame,
-    plan: TablePlan,
-    on_repeat: Literal["fail", "first"] = "fail",
-    extra: Sequence[Column] = (),
-) -> DataFrame:
+def flatten(log: DataFrame, plan: TablePlan, *extra: Column) -> DataFrame:
     """One row per event of the plan's type: the plan's columns, then any `extra` ones.
 
     An absent key or an empty slot gives null. A value that does not cast fails the job, and so does
-    a selected key that occurs twice in one event, unless `on_repeat` asks for its first entry.
+    a selected key that occurs twice in one event, unless the plan asks for its first entry.
     """
-    if on_repeat not in ("fail", "first"):
-        raise SpecError(f"unknown on_repeat {on_repeat!r}: use 'fail' or 'first'")
     with _as_spec_error():
         lookups = Lookups([plan])
-        columns = _columns(plan, F.expr, lambda name: lookups.values[lookups.name_for(plan, name)])
+        columns = {name: F.expr(sql).alias(name) for name, sql in plan.base_columns.items()}
+        for name in plan.param_names:
+            value = lookups.values[lookups.name_for(plan, name)]
+            columns[name] = value.alias(name, metadata=plan.column_metadata(name))
         # As a filter, the check also covers columns that a later step prunes.
-        is_sound = lookups.unless_defective(F.lit(True), check_repeats=on_repeat == "fail")
-        return events_named(log, plan.event_name).where(is_sound).select(*columns, *extra)
-
+        is_sound = lookups.unless_defective(F.lit(True))
+        events = events_named(log, plan.event_name).where(is_sound)
+        return events.select(*[columns[name] for name in plan.column_names], *extra)
 
-def flat_outline(log: DataFrame, plan: TablePlan) -> DataFrame:
-    """No rows, but the columns that `flatten` would give, for checks before any work."""
-
-    def typed_null(name: str) -> Column:
-        return F.lit(None).cast(plan.param_columns[name].cast_type)
 
+def flat_schema(log: DataFrame, plan: TablePlan) -> StructType:
+    """The columns that `flatten` would give, for checks before any work."""
+    values = {name: f"CAST(NULL AS {p.cast_type})" for name, p in plan.param_columns.items()}
+    values |= plan.base_columns
     with _as_spec_error():
-        return log.limit(0).select(*_columns(plan, F.expr, typed_null))
+        types = log.selectExpr(*[values[name] for name in plan.column_names]).schema
+    named = zip(plan.column_names, types, strict=True)
+    return StructType([StructField(n, f.dataType, True, plan.column_metadata(n)) for n, f in named])
 
 
 def with_status(log: DataFrame, plan: TablePlan) -> DataFrame:
@@ -82,36 +80,27 @@ def flatten_together(log: DataFrame, plans: Sequence[TablePlan]) -> Iterator[dic
             *[value.alias(name) for name, value in lookups.values.items()],
             lookups.unless_defective(by_event(shares)).alias("share"),
         )
-    schema = wide.drop("share").schema
     with temporary_folder(spark, "flat") as folder:
         wide.write.partitionBy("share").parquet(str(folder / "rows"))
+        flat = {}
+        for event_name, plan in by_name.items():
+            sources = {name: fields[sql] for name, sql in plan.base_columns.items()}
+            sources |= {name: lookups.name_for(plan, name) for name in plan.param_names}
+            share = folder / "rows" / f"share={shares[event_name]}"
+            flat[event_name] = _read_share(share, wide.schema, plan, sources)
+        yield flat
 
-        def read_share(plan: TablePlan) -> DataFrame:
-            path = folder / "rows" / f"share={shares[plan.event_name]}"
-            if path.exists():
-                share = spark.read.schema(schema).parquet(str(path))
-            else:
-                share = literal_rows(spark, [], schema)
-            columns = _columns(
-                plan, lambda sql: share[fields[sql]], lambda n: share[lookups.name_for(plan, n)]
-            )
-            return share.select(*columns)
-
-        yield {plan.event_name: read_share(plan) for plan in plans}
 
-
-def _columns(
-    plan: TablePlan, field: Callable[[str], Column], value: Callable[[str], Column]
-) -> list[Column]:
-    """The plan's columns, from each base field's SQL and each parameter column's name.
-
-    A parameter column's comment records its key and slot, which its name does not tell.
-    """
-    columns = {name: field(sql).alias(name) for name, sql in plan.base_columns.items()}
-    for name, source in plan.param_columns.items():
-        comment = f"{source.slot} of {source.key}"
-        columns[name] = value(name).alias(name, metadata={"comment": comment})
-    return [columns[name] for name in plan.column_names]
+def _read_share(
+    path: SharedPath, written: StructType, plan: TablePlan, sources: Mapping[str, str]
+) -> DataFrame:
+    """One type's rows under the plan's names; `sources` tells which written column fills each."""
+    fields = {
+        source: StructField(source, written[source].dataType, True, plan.column_metadata(name))
+        for name, source in sources.items()
+    }
+    rows = read_existing(path.spark, [path], StructType(list(fields.values())))
+    return rows.selectExpr(*[f"{sources[name]} AS {quoted(name)}" for name in plan.column_names])
 
 
 @contextmanager

@@ -24,7 +24,9 @@ class Lookups:
     """
 
     def __init__(self, plans: Sequence[TablePlan]) -> None:
-        self._selected = {plan.event_name: [p.key for p in plan.params] for plan in plans}
+        strict = [plan for plan in plans if plan.params and plan.shape.on_repeat == "fail"]
+        single_keys = {plan.event_name: [p.key for p in plan.params] for plan in strict}
+        self._repeats = repeats_key(by_event(single_keys)) if strict else F.lit(False)
         self._names: dict[tuple[str, str], str] = {}
         shared: dict[tuple[str, str, int], str] = {}
         keys: dict[str, dict[str, str]] = defaultdict(dict)
@@ -56,21 +58,20 @@ class Lookups:
 
     def status(self) -> Column:
         """`repeated_key`, else `bad_cast`, else `ok`."""
-        return F.when(self._repeats(), REPEATED_KEY).when(self._miscasts, BAD_CAST).otherwise(OK)
+        return F.when(self._repeats, REPEATED_KEY).when(self._miscasts, BAD_CAST).otherwise(OK)
 
-    def unless_defective(self, value: Column, check_repeats: bool = True) -> Column:
+    def unless_defective(self, value: Column) -> Column:
         """The value for a sound event. A defective one fails the job."""
 
         def failure(defect: str) -> Column:
             event = ("event_name", F.col("event_date").cast("string"), "event_timestamp")
             return F.raise_error(F.format_string(f"{defect} in %s of %s at timestamp %d", *event))
 
-        repeats = self._repeats() if check_repeats else F.lit(False)
-        defects = F.when(repeats, failure(REPEATED_KEY)).when(self._miscasts, failure(BAD_CAST))
-        return defects.otherwise(value)
-
-    def _repeats(self) -> Column:
-        return repeats_key(by_event(self._selected)) if self.values else F.lit(False)
+        return (
+            F.when(self._repeats, failure(REPEATED_KEY))
+            .when(self._miscasts, failure(BAD_CAST))
+            .otherwise(value)
+        )
 
 
 def by_event(choices: Mapping[str, object]) -> Column:

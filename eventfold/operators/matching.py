@@ -44,25 +44,22 @@ def new_rows(delivered: DataFrame, stored: DataFrame, match: Match = Match()) ->
         for name in {name for name, comparator in terms if comparator != "<=>"}:
             candidates = candidates.where(column(name).isNotNull())
         if all(comparator in EQUALITIES for _, comparator in terms):
-            unmatched = join_on(unmatched, _held_keys(delivered, candidates), names, "left_anti")
+            if "event_timestamp" in names:
+                candidates = in_hours_of(candidates, delivered)
+            unmatched = join_on(unmatched, candidates.distinct(), names, "left_anti")
         else:
             unmatched = _beyond_marks(unmatched, candidates, terms)
     return unmatched
 
 
-def _held_keys(delivered: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """The delivery's distinct keys that are stored.
+def in_hours_of(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """At least those stored rows whose `event_timestamp` some delivered row has.
 
-    The table is the large side. Only its rows from the delivery's hours are shuffled, once, and
-    none for a small delivery. Copies of a key meet a single row, so both joins can be split.
+    A table holds a long history and a delivery a few days, so this spares most of the shuffle.
     """
-    keys = stored_keys.columns
-    if "event_timestamp" in keys:
-        hour = F.pmod(F.floor(F.col("event_timestamp") / HOUR), F.lit(MAX_BROADCAST_HOURS))
-        hours = F.broadcast(delivered.select(hour.alias("_hour")).distinct())
-        stored_keys = stored_keys.join(hours, hour == F.col("_hour"), "left_semi")
-    asked = delivered.select(*map(column, keys)).distinct()
-    return join_on(stored_keys, asked, keys, "left_semi").distinct()
+    hour = F.pmod(F.floor(F.col("event_timestamp") / HOUR), F.lit(MAX_BROADCAST_HOURS))
+    hours = F.broadcast(delivered.select(hour.alias("_hour")).distinct())
+    return join_on(stored.withColumn("_hour", hour), hours, ["_hour"], "left_semi").drop("_hour")
 
 
 def _beyond_marks(delivered: DataFrame, stored: DataFrame, terms: Terms) -> DataFrame:

@@ -11,7 +11,16 @@ from eventfold.operators.events import events_except, events_named, with_app_id
 from eventfold.operators.flatten import base_fields, flatten
 from eventfold.operators.matching import new_rows
 from eventfold.operators.report import report_from_log
-from eventfold.plans import Match, Measure, Param, ReportPlan, TablePlan, plan_event, presets
+from eventfold.plans import (
+    Match,
+    Measure,
+    Param,
+    ReportPlan,
+    TablePlan,
+    TableShape,
+    plan_event,
+    presets,
+)
 from eventfold.plans.reports import columns_by_prefix
 from eventfold.plans.spec import INSTALLATION, USER, USER_DAY
 from eventfold.plans.tables import cataloged_slots
@@ -97,10 +106,11 @@ def flatten_event(spark: SparkSession, sf_dir: str) -> DataFrame:
 def extract_param_first_entry(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each screen open with the first entry of its keys, and whether any of them repeats."""
     slots = {"group_id": INT_SLOT, "screen": STRING_SLOT, "dwellMs": STRING_SLOT}
-    plan = TablePlan("screen_open", [Param(key, slot) for key, slot in slots.items()])
+    params = [Param(key, slot) for key, slot in slots.items()]
+    plan = TablePlan("screen_open", params, TableShape(on_repeat="first"))
     had_repeat = repeats_key(F.lit(list(slots))).alias("had_repeat")
     log = DataFolder(spark, sf_dir).log
-    return flatten(log, plan.with_base_columns({*MOMENT, USER}), "first", [had_repeat])
+    return flatten(log, plan.with_base_columns({*MOMENT, USER}), had_repeat)
 
 
 def new_events(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from eventfold.errors import SpecError
 from eventfold.functions.names import require_safe_name
+from eventfold.functions.params import SLOTS
 from eventfold.functions.times import EPOCH
 
 USER = "user_pseudo_id"
@@ -32,7 +33,8 @@ class TableShape:
     """What all flat tables have in common.
 
     `leading_fields` are (name, SQL expression) pairs before the parameters. `trailing_paths`
-    follow the parameters and are named after their last segment.
+    follow the parameters and are named after their last segment. A selected key that occurs twice
+    in one event fails the job, unless `on_repeat` asks for its `first` entry.
     """
 
     leading_fields: Sequence[tuple[str, str]] = (
@@ -53,6 +55,11 @@ class TableShape:
         "geo.country",
     )
     cluster: Sequence[str] = (*INSTALLATION, "country")
+    on_repeat: str = "fail"
+
+    def __post_init__(self) -> None:
+        if self.on_repeat not in ("fail", "first"):
+            raise SpecError(f"unknown on_repeat {self.on_repeat!r}: use 'fail' or 'first'")
 
 
 @dataclass(frozen=True)
@@ -136,7 +143,7 @@ class Spec:
     `allowed_keys` may become columns, in this order. `ignored_keys` are left out without notice.
     `pinned` maps keys that every event type gets to their slots. `param_types` overrides STRING
     for a key. `excluded_events` get no flat table but can have a report. `dropped_keys` are a
-    dimension in no report.
+    dimension in no report. Catalog lines count only if they name one of the `slots`.
     """
 
     allowed_keys: Sequence[str] = ()
@@ -146,6 +153,7 @@ class Spec:
     excluded_events: Sequence[str] = ()
     dropped_keys: Sequence[str] = ()
     reports: Mapping[str, ReportRule] = field(default_factory=dict)
+    slots: Sequence[str] = SLOTS
     table_shape: TableShape = TableShape()
     report_shape: ReportShape = ReportShape()
     match: Match = Match()

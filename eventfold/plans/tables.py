@@ -53,19 +53,25 @@ class TablePlan:
         leading = [name for name, _ in self.shape.leading_fields]
         return [*leading, *self.param_names, *map(leaf_name, self.shape.trailing_paths)]
 
+    def column_metadata(self, name: str) -> dict[str, str]:
+        """A parameter column's comment: its key and slot, which its name does not tell."""
+        source = self.param_columns.get(name)
+        return {"comment": f"{source.slot} of {source.key}"} if source else {}
+
     def with_base_columns(self, names: Collection[str]) -> "TablePlan":
         """The same parameters with only the named leading and trailing fields."""
         shape = TableShape(
             tuple((name, sql) for name, sql in self.shape.leading_fields if name in names),
             tuple(path for path in self.shape.trailing_paths if leaf_name(path) in names),
             tuple(name for name in self.shape.cluster if name in names),
+            self.shape.on_repeat,
         )
         return replace(self, shape=shape)
 
 
-def is_usable_line() -> Column:
+def is_usable_line(slots: Sequence[str] = SLOTS) -> Column:
     """Whether a catalog line names an event type, a key and a real slot."""
-    names_slot = F.col("value_type").isin(*SLOTS).eqNullSafe(True)
+    names_slot = F.col("value_type").isin(list(slots)).eqNullSafe(True)
     return F.col("event_name").isNotNull() & F.col("param_key").isNotNull() & names_slot
 
 
@@ -90,7 +96,7 @@ def cataloged_slots(catalog: DataFrame, spec: Spec) -> dict[str, dict[str, str]]
     """
     allowed_key = F.when(F.col("param_key").isin(list(spec.allowed_keys)), F.col("param_key"))
     lines = (
-        catalog.where(is_usable_line())
+        catalog.where(is_usable_line(spec.slots))
         .groupBy("event_name", allowed_key)
         .agg(F.max_by("value_type", "line_no"))
     )

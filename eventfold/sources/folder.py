@@ -25,16 +25,18 @@ class DataFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self.log_path = self._path_of("event_log")
+        self.delivery_path = self._path_of("event_increment")
 
     @property
     def log(self) -> DataFrame:
         """The events so far."""
-        return read_log(self.spark, self._path_of("event_log"))
+        return read_log(self.spark, self.log_path)
 
     @property
     def delivery(self) -> DataFrame:
         """The next delivery of events."""
-        return read_log(self.spark, self._path_of("event_increment"))
+        return read_log(self.spark, self.delivery_path)
 
     @property
     def grown_log(self) -> DataFrame:

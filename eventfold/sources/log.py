@@ -45,6 +45,13 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_SCHEMA.names)
 
 
+def open_log(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet log under its own schema, which may have more fields than the declared one."""
+    log = spark.read.parquet(path)
+    require_same_columns(log.schema, LOG_SCHEMA, "the event log schema", allow_more=True)
+    return log
+
+
 def checked_log(rows: DataFrame) -> DataFrame:
     """Rows of unknown origin as a log. Fails with the difference if their schema is another."""
     require_same_columns(rows.schema, LOG_SCHEMA, "the event log schema")

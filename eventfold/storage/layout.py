@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from eventfold.errors import SpecError
-from eventfold.functions.names import column
+from eventfold.functions.names import column, quoted
 
 
 @dataclass(frozen=True)
@@ -40,5 +40,7 @@ class Layout:
         )
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer for the arranged rows."""
-        return self.arrange(rows).write.partitionBy(self.partition)
+        """A writer for the arranged rows. One without a partition value fails the job."""
+        problem = F.raise_error(f"a row without {self.partition} cannot be stored")
+        placed = rows.where(F.when(F.isnull(quoted(self.partition)), problem).otherwise(True))
+        return self.arrange(placed).write.partitionBy(self.partition)

@@ -1,12 +1,13 @@
 """Changing a table exactly once, although plain Parquet has no transactions.
 
 A load first writes its rows beside the table and notes that it is pending. From then on its outcome
-is fixed: applying it can be repeated from any point, and whoever touches the table next finishes
-it. A load that stopped before the note has changed nothing and is simply computed again.
+is fixed: applying it can be repeated from any point, and the table's next load first finishes it.
+A load that stopped before the note has changed nothing and is simply computed again.
 """
 
 import json
 from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from urllib.parse import quote, unquote
@@ -15,10 +16,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from eventfold.functions.frames import literal_rows
-from eventfold.session import side_by_side
 from eventfold.storage.paths import SharedPath
 from eventfold.storage.table import Table
 
+# Moving a file is a call to the file system, so large loads move theirs in parallel.
+FILES_PER_THREAD = 100
+MAX_THREADS = 16
+
 
 @dataclass(frozen=True)
 class Change:
@@ -75,7 +79,9 @@ class Load:
             for file in set(files[folder]) - set(target.children()):
                 (source / file).move_to(target / file)
 
-        side_by_side(self.table.spark, move_in, files)
+        n_threads = min(1 + sum(map(len, files.values())) // FILES_PER_THREAD, MAX_THREADS)
+        with ThreadPoolExecutor(n_threads) as pool:
+            list(pool.map(move_in, files))
         self.table.register()
 
     def record(self) -> None:

@@ -1,10 +1,14 @@
 """Paths on any file system that Spark can write to."""
 
+from collections.abc import Iterable
 from copy import copy
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from eventfold.functions.frames import literal_rows
 
 
 class SharedPath:
@@ -83,3 +87,13 @@ class SharedPath:
         other = copy(self)
         other.uri = uri
         return other
+
+
+def read_existing(
+    spark: SparkSession, paths: Iterable[SharedPath], schema: StructType, **options: str
+) -> DataFrame:
+    """The Parquet rows under those paths that exist; Spark makes no folder for an empty share."""
+    present = sorted(str(path) for path in paths if path.exists())
+    if not present:
+        return literal_rows(spark, [], schema)
+    return spark.read.schema(schema).options(**options).parquet(*present)

@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from eventfold.errors import SchemaMismatch, TableExists, TableMissing
-from eventfold.functions.frames import literal_rows, require_same_columns
+from eventfold.functions.frames import require_same_columns
 from eventfold.functions.names import column, quoted, require_safe_name
+from eventfold.storage.catalog_entry import CatalogEntry
 from eventfold.storage.layout import Layout
-from eventfold.storage.paths import SharedPath
+from eventfold.storage.paths import SharedPath, read_existing
+
+# The folder of a database that holds its tables' definitions and the notes of their loads.
+RECORDS = "_records"
 
 
 @dataclass(frozen=True)
@@ -56,7 +60,8 @@ class Table:
         self.database = database
         self.name = name
         self._home = root / database
-        self.records = self._home / "_records" / name
+        self.records = self._home / RECORDS / name
+        self._entry = CatalogEntry(self._home, database, name)
         self._definitions: list[Definition] = []
 
     def __str__(self) -> str:
@@ -85,7 +90,7 @@ class Table:
 
     def require_absent(self) -> None:
         """Fail if the name is taken, here or in the catalog."""
-        if self.exists() or self.spark.catalog.tableExists(self._sql_name):
+        if self.exists() or self._entry.exists():
             raise TableExists(f"table {self} exists already")
 
     def create(self, rows: DataFrame, layout: Layout = Layout()) -> None:
@@ -118,24 +123,26 @@ class Table:
             paths = [folder]
         else:
             paths = [folder / f"{definition.layout.partition}={value}" for value in set(partitions)]
-        present = sorted(str(path) for path in paths if path.exists())
-        if not present:
-            return literal_rows(self.spark, [], definition.schema)
-        reader = self.spark.read.schema(definition.schema).option("basePath", str(folder))
-        return reader.parquet(*present).selectExpr(*map(quoted, definition.schema.names))
+        rows = read_existing(self.spark, paths, definition.schema, basePath=str(folder))
+        return rows.selectExpr(*map(quoted, definition.schema.names))
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Rows in the table's column order. Fails if names, types or column comments differ.
+    def require_fit(self, offered: StructType) -> None:
+        """Fail with the difference if names, types or column comments are not the table's.
 
         A comment says where a column comes from, so a changed one means a changed meaning.
         """
-        stored, offered = self.definition.schema, rows.schema
+        stored = self.definition.schema
         require_same_columns(offered, stored, f"table {self}")
         for name in stored.names:
             was, now = (schema[name].metadata.get("comment") for schema in (stored, offered))
             if was and now and was != now:
                 raise SchemaMismatch(f"rows do not fit table {self}: {name} is {now}, was {was}")
-        return rows.selectExpr(*map(quoted, stored.names))
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Rows that fit the table, in its column order."""
+        self.require_fit(rows.schema)
+        names = self.definition.schema.names
+        return rows if rows.columns == names else rows.selectExpr(*map(quoted, names))
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection) -> None:
         """Give exactly these partitions their share of `rows`; those that get none disappear.
@@ -153,39 +160,14 @@ class Table:
         self.register()
         for value, files in old_files.items():
             if files and files == folders[value].children():
-                self._empty_partition(definition, value)
+                self._entry.empty_partition(definition.schema, layout.partition, value)
 
     def register(self) -> None:
         """Show the table and its present partitions in the session's catalog."""
         definition = self.definition
         folder, partition = self._home / definition.data_folder, definition.layout.partition
-        if not self._is_registered():
-            database = f"{quoted(self.database)} LOCATION {_text(self._home)}"
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-            self.spark.sql(
-                f"CREATE TABLE {self._sql_name} ({definition.schema.toNullable().toDDL()}) "
-                f"USING parquet PARTITIONED BY ({quoted(partition)}) LOCATION {_text(folder)} "
-                f"COMMENT {_text(self._comment)}"
-            )
-        clauses = " ".join(_partition_clause(partition, value) for value in self.partitions())
-        if clauses:
-            self.spark.sql(f"ALTER TABLE {self._sql_name} ADD IF NOT EXISTS {clauses}")
-
-    @property
-    def _sql_name(self) -> str:
-        return f"{quoted(self.database)}.{quoted(self.name)}"
-
-    @property
-    def _comment(self) -> str:
-        return f"Maintained by eventfold in {self._home}"
-
-    def _is_registered(self) -> bool:
-        catalog = self.spark.catalog
-        if not catalog.tableExists(self._sql_name):
-            return False
-        if catalog.getTable(self._sql_name).description != self._comment:
-            raise TableExists(f"the catalog's table {self} is not the one in {self._home}")
-        return True
+        self._entry.point_to(folder, definition.schema, partition)
+        self._entry.add_partitions(partition, self.partitions())
 
     def _read_new_definitions(self) -> SharedPath:
         """Catch up with the numbered definition files, and give the path of the next."""
@@ -197,22 +179,5 @@ class Table:
         return f"{self.name}-{uuid4().hex}" if (self._home / self.name).exists() else self.name
 
     def _switch_to(self, definition: Definition) -> None:
-        # The catalog entry is external: dropping it touches no file, and any write restores it.
-        if self._is_registered():
-            self.spark.sql(f"DROP TABLE {self._sql_name}")
         self._read_new_definitions().write_text(definition.to_json())
         self.register()
-
-    def _empty_partition(self, definition: Definition, value: object) -> None:
-        clause = _partition_clause(definition.layout.partition, value)
-        nulls = ", ".join(["NULL"] * (len(definition.schema) - 1))
-        self.spark.sql(f"INSERT OVERWRITE {self._sql_name} {clause} SELECT {nulls} WHERE false")
-        self.spark.sql(f"ALTER TABLE {self._sql_name} DROP IF EXISTS {clause}")
-
-
-def _partition_clause(partition: str, value: object) -> str:
-    return f"PARTITION ({quoted(partition)} = {_text(value)})"
-
-
-def _text(value: object) -> str:
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

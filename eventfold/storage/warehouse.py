@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from eventfold.functions.names import require_safe_name
 from eventfold.storage.paths import SharedPath
 from eventfold.storage.scratch import new_folder
-from eventfold.storage.table import Table
+from eventfold.storage.table import RECORDS, Table
 
 
 class Warehouse:
@@ -36,6 +36,16 @@ class Warehouse:
         """Any other table made from the log, such as sessions or profiles."""
         return Table(self.root, f"derived_{self.namespace}", name)
 
+    def tables(self) -> list[Table]:
+        """All tables that have been created, whatever today's configuration says."""
+        databases = [f"{kind}_{self.namespace}" for kind in ("raw_data", "report", "derived")]
+        recorded = [
+            Table(self.root, database, name)
+            for database in databases
+            for name in (self.root / database / RECORDS).children()
+        ]
+        return [table for table in recorded if table.exists()]
+
     def listing(self, name: str) -> str:
         """The path of an output that is a list for people rather than a table."""
         return str(self.root / f"lists_{self.namespace}" / name)

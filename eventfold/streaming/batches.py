@@ -13,9 +13,9 @@ Handler = Callable[[DataFrame, str], object]
 
 
 def read_log_stream(spark: SparkSession, path: str, **options: object) -> DataFrame:
-    """The Parquet files that arrive anywhere under a folder, with the log's declared schema."""
-    reader = spark.readStream.schema(LOG_SCHEMA).options(recursiveFileLookup=True, **options)
-    return reader.parquet(path)
+    """The Parquet files that arrive in a folder, with the log's declared schema."""
+    events = spark.readStream.schema(LOG_SCHEMA).options(**options).parquet(path)
+    return events.select(*LOG_SCHEMA.names)
 
 
 def each_batch(stream: DataFrame, handle: Handler) -> DataStreamWriter:
@@ -39,6 +39,12 @@ def each_batch(stream: DataFrame, handle: Handler) -> DataStreamWriter:
     return stream.writeStream.foreachBatch(on_batch)
 
 
+def previous_load(load_id: str) -> str:
+    """The load id that the same stream gave the batch before."""
+    query_id, _, batch_id = load_id.rpartition("-")
+    return f"{query_id}-{int(batch_id) - 1}"
+
+
 def each_stored_batch(
     stream: DataFrame,
     handle: Handler,

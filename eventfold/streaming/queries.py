@@ -1,4 +1,4 @@
-"""Each streaming job fed a data folder's events in several batches, with a restart after each."""
+"""Each streaming job fed a data folder's events in several batches, and its table read back."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from eventfold.streaming.replay import Replay
 def stream_raw_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flatten the arriving log into one table per type, and count each table's days."""
     data, warehouse = DataFolder(spark, sf_dir), Warehouse.scratch(spark)
-    Replay(spark, tables.append_to_raw_tables, warehouse, data.raw_plans).feed(data.log)
+    Replay(spark, tables.append_to_raw_tables, warehouse, data.raw_plans).feed_table(data.log_path)
     return day_profile(warehouse, data.raw_plans).drop("n_user_rows")
 
 
@@ -28,7 +28,7 @@ def stream_raw_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     table, identity = warehouse.raw(plan.event_name), [*INSTALLATION, "event_timestamp"]
     # A read keeps the files it found, and a merge only adds files.
     before = table.read().select(*identity, F.lit(True).alias("before"))
-    Replay(spark, tables.merge_into_raw_table, warehouse, plan).feed(data.delivery)
+    Replay(spark, tables.merge_into_raw_table, warehouse, plan).feed_table(data.delivery_path)
     after = table.read().select(*identity, F.lit(True).alias("after"))
     n_rows = F.count("after")
     return (
@@ -41,7 +41,8 @@ def stream_raw_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_report_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The purchase report as kept current from the arriving log."""
     warehouse, plan = Warehouse.scratch(spark), presets.REVENUE_REPORT
-    Replay(spark, tables.keep_report_current, warehouse, plan).feed(DataFolder(spark, sf_dir).log)
+    replay = Replay(spark, tables.keep_report_current, warehouse, plan)
+    replay.feed_table(DataFolder(spark, sf_dir).log_path)
     return warehouse.report(plan.event_name).read()
 
 
@@ -49,21 +50,24 @@ def stream_unknown_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The unknown keys that were announced as the log arrived, with their totals."""
     data, warehouse = DataFolder(spark, sf_dir), Warehouse.scratch(spark)
     totals, notices = warehouse.derived("unknown_keys"), warehouse.derived("key_notices")
-    Replay(spark, monitors.watch_unknown_keys, data.key_spec, totals, notices).feed(data.log)
+    replay = Replay(spark, monitors.watch_unknown_keys, data.key_spec, totals, notices)
+    replay.feed_table(data.log_path)
     return totals.read().drop("bucket")
 
 
 def stream_hourly_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live counts per hour, app and event type once the whole log has arrived."""
     table = Warehouse.scratch(spark).derived("hourly_counts")
-    Replay(spark, monitors.count_hourly, table).feed(DataFolder(spark, sf_dir).log)
+    replay = Replay(spark, monitors.count_hourly, table)
+    replay.feed_table(DataFolder(spark, sf_dir).log_path)
     return table.read().drop("month")
 
 
 def stream_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sessions as maintained from the arriving log."""
     table = Warehouse.scratch(spark).derived("sessions")
-    Replay(spark, sessions.keep_sessions, table).feed(DataFolder(spark, sf_dir).log)
+    replay = Replay(spark, sessions.keep_sessions, table)
+    replay.feed_table(DataFolder(spark, sf_dir).log_path)
     return table.read().drop("end_date")
 
 
@@ -71,5 +75,6 @@ def stream_view_tap_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pairs of ad views and taps that were found as the log arrived."""
     warehouse = Warehouse.scratch(spark)
     pairs, seen = warehouse.derived("ad_pairs"), warehouse.derived("ad_events")
-    Replay(spark, ad_pairs.pair_taps, pairs, seen).feed(DataFolder(spark, sf_dir).log)
+    replay = Replay(spark, ad_pairs.pair_taps, pairs, seen)
+    replay.feed_table(DataFolder(spark, sf_dir).log_path)
     return pairs.read().drop("utc_date")

@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventfold.functions.times import utc_micros
+from eventfold.sources.log import read_log
 from eventfold.storage import new_folder, temporary_folder
 from eventfold.streaming.batches import read_log_stream
 
 
 class Replay:
-    """Feeds `job(stream, *arguments)` in order of arrival.
-
-    The job is stopped after every batch and started again from its checkpoint.
-    """
+    """Feeds `job(stream, *arguments)` in several batches, restarting it from its checkpoint."""
 
     def __init__(
         self, spark: SparkSession, job: Callable[..., DataStreamWriter], *arguments: object
@@ -28,8 +26,17 @@ class Replay:
         self.landing = new_folder(spark, "landing")
         self.landing.make_folder()
 
+    def feed_table(self, path: str, n_batches: int = 3) -> None:
+        """Feed a stored log as the job's only input. It is copied only if it has too few files."""
+        log = read_log(self.spark, path)
+        files_per_batch = len(log.inputFiles()) // n_batches
+        if files_per_batch:
+            self._run(read_log_stream(self.spark, path, maxFilesPerTrigger=files_per_batch))
+        else:
+            self.feed(log, n_batches)
+
     def feed(self, log: DataFrame, n_batches: int = 3) -> None:
-        """Cut the events into equally long periods of `received_at`, and run a batch for each."""
+        """Land the events in equally long periods of `received_at`, stopping the job after each."""
         ends = log.agg(utc_micros(F.min("received_at")), utc_micros(F.max("received_at"))).first()
         first, last = (end or 0 for end in ends)
         length = (last - first) // n_batches + 1
@@ -45,6 +52,8 @@ class Replay:
 
     def resume(self) -> None:
         """Start the job from its checkpoint and let it take whatever has landed."""
-        writer = self.job(read_log_stream(self.spark, str(self.landing)), *self.arguments)
-        query = writer.trigger(availableNow=True).start(checkpointLocation=str(self.checkpoint))
-        query.awaitTermination()
+        self._run(read_log_stream(self.spark, str(self.landing), recursiveFileLookup=True))
+
+    def _run(self, events: DataFrame) -> None:
+        writer = self.job(events, *self.arguments).trigger(availableNow=True)
+        writer.start(checkpointLocation=str(self.checkpoint)).awaitTermination()

@@ -8,16 +8,22 @@ from pyspark.sql.streaming import DataStreamWriter
 from eventfold.errors import SchemaMismatch
 from eventfold.functions.frames import distinct_values, literal_rows
 from eventfold.functions.names import require_distinct_names
-from eventfold.jobs.raw import append_raw_tables, merge_rows, raw_layout, rebuild_raw_tables
+from eventfold.jobs.raw import (
+    append_raw_tables,
+    check_new_raw_tables,
+    merge_rows,
+    raw_layout,
+    rebuild_raw_tables,
+)
 from eventfold.jobs.reports import refresh_report, report_layout
 from eventfold.operators.dedupe import first_copies
-from eventfold.operators.flatten import flat_outline, flatten
+from eventfold.operators.flatten import flat_schema, flatten
 from eventfold.operators.report import daily_report
 from eventfold.plans import ReportPlan, TablePlan
 from eventfold.session import side_by_side
 from eventfold.storage import Change, Layout, Load, Warehouse, load_once
 from eventfold.storage.loads import finish_pending
-from eventfold.streaming.batches import each_batch, each_stored_batch
+from eventfold.streaming.batches import each_batch, each_stored_batch, previous_load
 
 
 def append_to_raw_tables(
@@ -67,11 +73,14 @@ def follow_catalog(
 ) -> DataStreamWriter:
     """Append to flat tables whose plans are asked for anew at every batch.
 
-    All events are also archived as they came. When a table is new or its columns have changed, it
-    is first rebuilt from that archive, so it looks as if it had always had these columns.
+    All events are also archived as they came. A table that is new, has changed columns or was left
+    out for a while is first rebuilt from that archive, as if it had always had today's plan. So the
+    job cannot take over tables with a history of their own; replay that history through it.
     """
     archive = warehouse.derived("event_archive")
-    archive.declare(events.schema, Layout(cluster=("event_name",)))
+    if not archive.exists():
+        check_new_raw_tables(warehouse, current_plans())
+        archive.declare(events.schema, Layout(cluster=("event_name",)))
     finish_pending(archive)
     if not archive.partitions():
         missing = [plan for plan in current_plans() if not warehouse.raw(plan.event_name).exists()]
@@ -83,8 +92,18 @@ def follow_catalog(
             return
         plans = current_plans()
         require_distinct_names([plan.event_name for plan in plans], "table names")
-        outdated = [plan for plan in plans if not _is_current(warehouse, batch, plan)]
-        ahead = [p for p in outdated if Load(warehouse.raw(p.event_name), load_id).is_finished()]
+
+        def has_taken(plan: TablePlan, some_load: str) -> bool:
+            return Load(warehouse.raw(plan.event_name), some_load).is_finished()
+
+        before = previous_load(load_id)
+        is_first = not Load(archive, before).is_finished()
+        outdated = [
+            plan
+            for plan in plans
+            if not (_has_columns(warehouse, batch, plan) and (is_first or has_taken(plan, before)))
+        ]
+        ahead = [plan for plan in outdated if has_taken(plan, load_id)]
         rebuild_raw_tables(warehouse, archive.read().unionByName(batch), ahead)
         rebuild_raw_tables(warehouse, archive.read(), [p for p in outdated if p not in ahead])
         append_raw_tables(warehouse, batch, plans, load_id)
@@ -97,20 +116,20 @@ def _declare_raw_tables(warehouse: Warehouse, log: DataFrame, plans: Sequence[Ta
     require_distinct_names([plan.event_name for plan in plans], "table names")
 
     def declare(plan: TablePlan) -> None:
-        table, outline = warehouse.raw(plan.event_name), flat_outline(log, plan)
-        table.declare(outline.schema, raw_layout(plan))
-        table.conform(outline)
+        table, schema = warehouse.raw(plan.event_name), flat_schema(log, plan)
+        table.declare(schema, raw_layout(plan))
+        table.require_fit(schema)
 
     side_by_side(warehouse.spark, declare, plans)
 
 
-def _is_current(warehouse: Warehouse, log: DataFrame, plan: TablePlan) -> bool:
+def _has_columns(warehouse: Warehouse, log: DataFrame, plan: TablePlan) -> bool:
     table = warehouse.raw(plan.event_name)
     if not table.exists():
         return False
     finish_pending(table)
     try:
-        table.conform(flat_outline(log, plan))
+        table.require_fit(flat_schema(log, plan))
     except SchemaMismatch:
         return False
     return True

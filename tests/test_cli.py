@@ -8,6 +8,7 @@ import pytest
 from eventfold.cli import main
 from eventfold.jobs.maintenance import erasure_requests
 from eventfold.operators.events import events_named
+from eventfold.sources.catalog import read_catalog
 from eventfold.sources.folder import DataFolder
 from tests.helpers import bag
 
@@ -66,3 +67,12 @@ def test_the_stream_takes_each_file_once(data, run, tmp_path, warehouse):
     for _ in range(2):
         run("stream", f"--log={tmp_path / 'landing'}", f"--checkpoint={tmp_path / 'checkpoint'}")
     assert warehouse.raw("ad_view").read().count() == events_named(data.delivery, "ad_view").count()
+
+
+def test_a_catalog_is_extended_without_changing_its_lines(spark, data, tmp_path):
+    old, new = str(EXAMPLES / "catalog.csv"), str(tmp_path / "catalog")
+    main(["extend", f"--catalog={old}", f"--delivery={data.delivery_path}", f"--out={new}"])
+    before, after = (read_catalog(spark, path).drop("line_no").collect() for path in (old, new))
+    assert after[: len(before)] == before
+    assert ("level_end", "score", "int_value") in after
+    assert len({line[:2] for line in after}) == len(after)

@@ -5,12 +5,14 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventfold.errors import SpecError
 from eventfold.functions.params import DOUBLE_SLOT, INT_SLOT, STRING_SLOT
-from eventfold.operators.flatten import flat_outline, flatten, flatten_together, with_status
+from eventfold.operators.flatten import flat_schema, flatten, flatten_together, with_status
 from eventfold.plans import Param, TablePlan, TableShape, presets
 from eventfold.sources.folder import DataFolder
+from eventfold.sources.log import open_log
 from tests.helpers import bag, entry, event, log_of
 
 A = TablePlan("view", [Param("a", INT_SLOT)])
@@ -36,7 +38,9 @@ def test_a_repeated_key_fails_even_if_its_column_is_not_read(spark):
     log = log_of(spark, event(entries=[entry("a"), entry("b", 1), entry("a", 8)]))
     with pytest.raises(Exception, match="repeated_key in view of 2025-03-01"):
         flatten(log, A).select("event_date").collect()
-    assert bag(flatten(log, A, on_repeat="first"), "a") == {(None,): 1}
+    lenient = TablePlan("view", A.params, TableShape(on_repeat="first"))
+    with flatten_together(log, [lenient, presets.PURCHASE]) as flat:
+        assert bag(flatten(log, lenient), "a") == bag(flat["view"], "a") == {(None,): 1}
 
 
 def test_defects_of_other_event_types_do_no_harm(spark):
@@ -81,15 +85,20 @@ def test_unknown_slots_types_and_fields_are_configuration_errors(spark, plan):
         flatten(log_of(spark), plan)
 
 
-def test_the_outline_has_the_flat_columns(spark):
-    log = log_of(spark)
-    assert flat_outline(log, presets.AD_VIEW).dtypes == flatten(log, presets.AD_VIEW).dtypes
-
-
 def test_flattening_together_equals_flattening_alone(spark, folders):
     data = DataFolder(spark, folders["awkward"])
     with flatten_together(data.log, data.raw_plans) as flat:
         for plan in data.raw_plans:
             alone = flatten(data.log, plan)
-            assert flat[plan.event_name].dtypes == alone.dtypes
+            assert flat[plan.event_name].schema == flat_schema(data.log, plan)
+            assert alone.schema.toNullable() == flat_schema(data.log, plan)
             assert bag(flat[plan.event_name]) == bag(alone)
+
+
+def test_a_richer_log_can_supply_other_slots_and_fields(spark, tmp_path):
+    with_float = F.transform("event_params", lambda p: p.withField("value.float_value", F.lit(0.5)))
+    richer = log_of(spark, event(a=1)).withColumns({"event_params": with_float, "shop": F.lit("x")})
+    richer.write.parquet(str(tmp_path / "log"))
+    plan = TablePlan("view", [Param("a", "float_value")], TableShape(trailing_paths=["shop"]))
+    flat = flatten(open_log(spark, str(tmp_path / "log")), plan)
+    assert bag(flat, "a", "shop") == {("0.5", "x"): 1}

@@ -167,3 +167,12 @@ def test_a_reclustered_table_holds_the_same_rows(spark, folders):
     exact = run_sql(folders["awkward"], sql_twin(queries.raw_table_recluster, "_exact"))
     assert_same_rows(days.drop_columns("n_files"), exact)
     assert min(days["n_files"].to_pylist()) >= 1
+
+
+def test_only_days_that_a_merge_added_to_can_overlap(spark, folders):
+    days = queries.raw_table_layout_audit(spark, folders["awkward"]).collect()
+    merged = run_sql(folders["awkward"], sql_twin(queries.raw_tables_merge)).to_pylist()
+    counts = {row["event_date"]: row for row in merged if row["event_name"] == "purchase"}
+    assert {d.event_date: d.n_rows for d in days} == {d: n["n_after"] for d, n in counts.items()}
+    grown = {day for day, n in counts.items() if n["n_before"] and n["n_inserted"]}
+    assert {day.event_date for day in days if day.n_overlapping} == grown

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from eventfold.functions.frames import literal_rows
+from eventfold.functions.times import HOUR
 from eventfold.operators import matching
 from eventfold.operators.matching import new_rows
 from eventfold.plans import Match
@@ -66,3 +67,12 @@ def test_marks_that_exceed_the_broadcast_bound_go_in_pieces(spark, monkeypatch):
 def test_an_empty_table_matches_nothing(spark, comparator):
     delivered = literal_rows(spark, random_rows(5, 10), SCHEMA)
     assert bag(new_rows(delivered, delivered.limit(0), Match(["a"], comparator))) == bag(delivered)
+
+
+@pytest.mark.parametrize(("comparator", "nulls"), [("=", [(None,)]), ("<=>", [])])
+def test_looking_only_at_the_deliverys_hours_loses_no_match(spark, comparator, nulls):
+    times = [None, -(2**63), -1, 0, HOUR - 1, HOUR * matching.MAX_BROADCAST_HOURS, 2**63 - 1]
+    stored = literal_rows(spark, [(time,) for time in times], "event_timestamp BIGINT")
+    delivered = stored.union(literal_rows(spark, [(HOUR,)], stored.schema))
+    found = new_rows(delivered, stored, Match(["event_timestamp"], comparator))
+    assert bag(found) == Counter([(HOUR,), *nulls])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventfold.errors import SchemaMismatch, SpecError, TableExists, TableMissing
 from eventfold.functions.frames import literal_rows
-from eventfold.jobs.maintenance import accumulate, recluster
+from eventfold.jobs.maintenance import accumulate, file_overlaps, recluster
 from eventfold.storage import Change, Layout, Load, Warehouse, load_once, materialize, scratch
 from eventfold.storage.paths import SharedPath
 from tests.helpers import DAY_1, DAY_2, DAY_3, bag, data_files, local_path
@@ -61,6 +61,11 @@ def test_unsafe_table_names_are_refused(warehouse, name):
         warehouse.raw(name)
 
 
+def test_a_row_without_a_partition_value_is_refused(spark, table):
+    with pytest.raises(Exception, match="without event_date"):
+        load_once(table, None, lambda: Change(rows_of(spark, (None, 1))))
+
+
 def test_a_namespace_cannot_serve_two_locations(spark, tmp_path, warehouse, table):
     elsewhere = Warehouse(spark, tmp_path / "elsewhere", warehouse.namespace)
     with pytest.raises(TableExists):
@@ -152,9 +157,11 @@ def test_reclustering_sorts_files_into_ranges_and_splits_a_heavy_key(spark, conf
     rows = spark.range(4000).select(F.lit(day).alias("event_date"), n.alias("n"))
     for _ in range(2):
         load_once(table, None, lambda: Change(rows))
-    before = bag(table.read())
+    before, tidy_file = bag(table.read()), data_files(table)[0]
+    assert bag(file_overlaps(table).where("n_overlapping > 0"), "event_date") == {(day,): 1}
     recluster(table)
-    assert bag(table.read()) == before
+    assert bag(table.read()) == before and tidy_file.exists()
+    assert file_overlaps(table).where("n_overlapping > 0").isEmpty()
     files = [file for file in data_files(table) if str(day) in file.parent.name]
     runs = sorted((pq.read_table(f)["n"].to_pylist() for f in files), key=lambda r: (r[0], r[-1]))
     in_file_order = [value for run in runs for value in run]

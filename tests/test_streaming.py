@@ -3,13 +3,15 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from eventfold.errors import TableExists
 from eventfold.functions.params import INT_SLOT
 from eventfold.functions.times import DAY, MINUTE
+from eventfold.jobs.raw import create_raw_tables
 from eventfold.plans import Param, ReportPlan, Spec, TablePlan, presets
 from eventfold.storage import Load
 from eventfold.streaming import ad_pairs, monitors, sessions, tables
 from eventfold.streaming.replay import Replay
-from tests.helpers import bag, event, log_of
+from tests.helpers import DAY_1, DAY_2, DAY_3, bag, event, log_of
 
 VIEW, CLICK = (TablePlan(name, [presets.GROUP_ID]) for name in ("view", "click"))
 
@@ -103,3 +105,28 @@ def test_plans_may_change_even_while_a_batch_is_half_written(spark, feed, wareho
     feed(replay, event(x=3), stop_at="event_archive")
     assert bag(warehouse.raw("view").read(), "x") == {("1",): 1, ("2",): 1, ("3",): 1}
     assert warehouse.raw("click").read().count() == 2
+
+
+def test_a_log_of_many_files_is_streamed_where_it_lies(spark, tmp_path, warehouse):
+    log = log_of(spark, *[event(day=day) for day in (DAY_1, DAY_2, DAY_3)])
+    log.write.partitionBy("event_date").parquet(str(tmp_path / "log"))
+    replay = Replay(spark, tables.append_to_raw_tables, warehouse, [VIEW])
+    for _ in range(2):
+        replay.feed_table(str(tmp_path / "log"))
+    assert bag(warehouse.raw("view").read(), "event_date") == bag(log, "event_date")
+    assert len((replay.checkpoint / "commits").children()) == 3 and not replay.landing.children()
+
+
+def test_a_table_that_was_left_out_for_a_while_catches_up(spark, feed, warehouse):
+    plans = []
+    replay = Replay(spark, tables.follow_catalog, warehouse, lambda: plans)
+    for at, wanted in enumerate([[VIEW], [], [VIEW]]):
+        plans[:] = wanted
+        feed(replay, event(at=at))
+    assert bag(warehouse.raw("view").read(), "event_timestamp") == {(0,): 1, (1,): 1, (2,): 1}
+
+
+def test_a_history_that_is_not_in_the_archive_is_not_put_at_risk(spark, warehouse):
+    create_raw_tables(warehouse, log_of(spark, event()), [VIEW])
+    with pytest.raises(TableExists):
+        Replay(spark, tables.follow_catalog, warehouse, lambda: [VIEW]).resume()
