@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import cached_property, partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from eventfold.errors import SchemaMismatch, SpecError, TableExists, TableMissing
@@ -170,5 +171,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or builder.getOrCreate()
     try:
         args.method(Commands(spark, args))
-    except (SchemaMismatch, SpecError, TableExists, TableMissing) as error:
+    except (AnalysisException, SchemaMismatch, SpecError, TableExists, TableMissing) as error:
         parser.exit(1, f"eventfold: {error}\n")
