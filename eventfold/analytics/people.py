@@ -7,7 +7,7 @@ from eventfold.functions.aggregates import earliest
 from eventfold.functions.params import STRING_SLOT, param
 from eventfold.operators.events import events_named, user_events
 from eventfold.operators.graphs import connected_components, trace_roots
-from eventfold.operators.joins import join_on
+from eventfold.operators.joins import join_on, salted_join
 from eventfold.plans.spec import USER
 from eventfold.storage import materialize
 
@@ -24,7 +24,7 @@ def persons(log: DataFrame) -> DataFrame:
         .distinct()
     )
     holders = logins.groupBy("account").agg(F.min(USER).alias("holder"))
-    links = join_on(logins, holders, ["account"])
+    links = salted_join(logins, holders, ["account"], "inner")
     components = connected_components(links.select(USER, "holder").toDF("a", "b"))
 
     held = links.groupBy(USER).agg(F.count_if(F.col(USER) == F.col("holder")).alias("n_held"))
@@ -39,8 +39,9 @@ def persons(log: DataFrame) -> DataFrame:
         F.sum("n_held").alias("n_accounts"),
     )
     users = user_events(log).select(USER).distinct()
+    linked = salted_join(members, summaries, ["component"], "inner")
     return (
-        join_on(users, join_on(members, summaries, ["component"]), [USER], "left")
+        join_on(users, linked, [USER], "left")
         .select(USER, F.coalesce("person_id", USER).alias("person_id"), "n_users", "n_accounts")
         .fillna({"n_users": 1, "n_accounts": 0})
     )
@@ -58,7 +59,7 @@ def referrals(log: DataFrame) -> DataFrame:
     chains = trace_roots(invited)
     trees = chains.where(F.isnotnull("root")).groupBy("root").agg(F.count("*").alias("tree_size"))
     return (
-        join_on(chains, trees, ["root"], "left")
+        salted_join(chains, trees, ["root"], "left")
         .select("node", "parent", "root", "depth", "tree_size")
         .toDF(USER, "inviter", "root_user", "depth", "tree_size")
     )

@@ -8,7 +8,7 @@ from eventfold.functions.frames import stack
 from eventfold.functions.params import INT_SLOT, STRING_SLOT, amount, param
 from eventfold.functions.times import DAY, SECOND, week_start
 from eventfold.operators.events import events_named, user_events
-from eventfold.operators.joins import join_on
+from eventfold.operators.joins import join_on, salted_join
 from eventfold.operators.report import report_from_log
 from eventfold.operators.sequences import as_of
 from eventfold.plans import ReportPlan, ReportShape, TablePlan, presets
@@ -61,12 +61,14 @@ def weekly_purchases(log: DataFrame) -> DataFrame:
 
 def purchase_funnel(log: DataFrame) -> DataFrame:
     """Per day, app and platform, the users who open the store, then check out, then buy."""
-    events, time = user_events(log), F.col("event_timestamp")
+    time = F.col("event_timestamp")
+    in_funnel = events_named(user_events(log), "store_open", "checkout", "purchase")
+    events = materialize(in_funnel.select(*USER_DAY, "event_name", time))
 
     def next_step(reached: DataFrame, event_name: str) -> DataFrame:
-        candidates = events_named(events, event_name).select(*USER_DAY, time)
         return (
-            join_on(candidates, reached, USER_DAY, also=[time >= F.col("reached_at")])
+            salted_join(events_named(events, event_name), reached, USER_DAY, "inner")
+            .where(time >= F.col("reached_at"))
             .groupBy(*USER_DAY, "opened_at")
             .agg(F.min(time).alias("reached_at"))
         )

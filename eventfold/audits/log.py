@@ -8,7 +8,7 @@ from eventfold.functions.params import KEYS, SLOTS, keys_except, repeats_key
 from eventfold.functions.times import utc_date, utc_micros, with_calendar
 from eventfold.operators.dedupe import has_identity
 from eventfold.operators.events import with_app_id
-from eventfold.operators.joins import join_on
+from eventfold.operators.joins import join_on, salted_join
 from eventfold.operators.matching import in_hours_of
 from eventfold.plans.spec import IDENTITY
 from eventfold.sources.log import checked_log
@@ -42,10 +42,11 @@ def identity_collisions(log: DataFrame, delivery: DataFrame) -> DataFrame:
     Collisions are found on the narrow identity, and only their parameter lists are compared.
     """
     tagged = [log.withColumn("is_new", F.lit(False)), delivery.withColumn("is_new", F.lit(True))]
-    rows = with_app_id(stack(tagged)).where(has_identity())
+    events = with_app_id(stack(tagged)).where(has_identity())
+    rows = events.select(*IDENTITY, "event_date", "event_params", "is_new")
     shared = rows.groupBy(*IDENTITY).count().where(F.col("count") > 1).drop("count")
     return (
-        join_on(rows, materialize(shared), IDENTITY, "left_semi")
+        salted_join(rows, materialize(shared), IDENTITY, "left_semi")
         .withColumn("payload", _payload())
         .groupBy(*IDENTITY)
         .agg(

@@ -26,16 +26,17 @@ def rename_suggestions(log: DataFrame, spec: Spec, min_score: float = NAME_WEIGH
     is the share of the key's entries whose value the known key has too. `version_shift` is how
     little the app versions that send the two coincide: a release that respells a key gives 1.
     """
-    usage = materialize(
-        entries(log, "app_info.id", "app_info.version")
-        .groupBy("param_key", "id", "version", *SLOTS)
-        .agg(F.count("*").alias("n"))
-    )
-    versions = materialize(usage.groupBy("param_key", "id", "version").agg(F.sum("n").alias("n")))
+    releases = entries(log, "app_info.id", "app_info.version").groupBy("param_key", "id", "version")
+    versions = materialize(releases.agg(F.count("*").alias("n")))
     totals = versions.groupBy("param_key").agg(F.sum("n").alias("n_entries"))
     is_known = F.col("param_key").isin(spec.known_keys)
 
-    pairs = _similar_names(totals, spec).where(F.col("name_similarity") >= min_score)
+    # No score exceeds its name's similarity, so the values of all other keys need not be shuffled.
+    pairs = materialize(_similar_names(totals, spec).where(F.col("name_similarity") >= min_score))
+    paired_keys = pairs.select(F.explode(F.array(*PAIR)).alias("param_key")).distinct()
+    paired_entries = join_on(entries(log), paired_keys, ["param_key"], "left_semi")
+    usage = materialize(paired_entries.groupBy("param_key", *SLOTS).agg(F.count("*").alias("n")))
+
     pairs = join_on(pairs, _shared_values(usage, is_known), PAIR, "left")
     pairs = join_on(pairs, _shared_versions(versions, totals, is_known), PAIR, "left")
     support = VALUE_WEIGHT * F.col("value_overlap") + VERSION_WEIGHT * F.col("version_shift")
@@ -81,7 +82,7 @@ def _with_stem(keys: DataFrame) -> DataFrame:
 
 def _shared_values(usage: DataFrame, is_known: Column) -> DataFrame:
     filled = usage.where(has_value(F.struct(*SLOTS)))
-    unknown = filled.where(~is_known).groupBy("param_key", *SLOTS).agg(F.sum("n").alias("n"))
+    unknown = filled.where(~is_known)
     known = filled.where(is_known).select(F.col("param_key").alias("known_key"), *SLOTS).distinct()
     return join_on(unknown, known, SLOTS).groupBy(*PAIR).agg(F.sum("n").alias("n_shared"))
 

@@ -1,6 +1,7 @@
 """Create and maintain flat event tables and daily reports from a nested app-event log."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import cached_property, partial
@@ -12,6 +13,7 @@ from eventfold.errors import SchemaMismatch, SpecError, TableExists, TableMissin
 from eventfold.jobs import daily, maintenance, raw, reports
 from eventfold.plans import ReportPlan, Spec, TablePlan, plan_raw_tables, plan_reports
 from eventfold.plans.spec import USER
+from eventfold.registry import purpose, ready_made_queries
 from eventfold.session import side_by_side
 from eventfold.sources.catalog import (
     LINE,
@@ -35,7 +37,9 @@ _OPTIONS = {
     "namespace": {"required": True, "help": "as in raw_data_<namespace> and report_<namespace>"},
     "log": {"required": True, "help": "Parquet event log"},
     "delivery": {"required": True, "help": "Parquet events that have newly arrived"},
-    "out": {"required": True, "help": "new folder for the CSV file"},
+    "out": {"required": True, "help": "new folder for the output"},
+    "name": {"required": True, "help": "one of the queries in docs/queries.md"},
+    "data": {"required": True, "help": "folder with the log, delivery, catalog and rule tables"},
     "checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "load-id": {"help": "name of the delivery; a restart under this name inserts nothing twice"},
     "dates": {"nargs": "+", "type": date.fromisoformat, "help": "event dates as YYYY-MM-DD"},
@@ -59,6 +63,7 @@ class Commands:
         "recluster": (*_WAREHOUSE, "dates"),
         "erase": (*_WAREHOUSE, "log"),
         "stream": (*_WAREHOUSE, "log", "checkpoint", "every"),
+        "query": ("name", "data", "out"),
     }
 
     def __init__(self, spark: SparkSession, args: argparse.Namespace) -> None:
@@ -132,6 +137,14 @@ class Commands:
         trigger = {"processingTime": self.args.every} if self.args.every else {"availableNow": True}
         writer.trigger(**trigger).start(checkpointLocation=self.args.checkpoint).awaitTermination()
 
+    def query(self) -> None:
+        """Run a ready-made audit, analysis or model, and write its result as Parquet."""
+        queries = ready_made_queries()
+        if self.args.name not in queries:
+            choices = "".join(f"\n  {name}: {purpose(query)}" for name, query in queries.items())
+            raise SpecError(f"there is no query {self.args.name!r}; choose from:{choices}")
+        queries[self.args.name](self.spark, self.args.data).write.parquet(self.args.out)
+
     def _events(self, path: str) -> DataFrame:
         return open_log(self.spark, path)
 
@@ -167,6 +180,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for option in options:
             command.add_argument(f"--{option}", **_OPTIONS[option])
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("eventfold").setLevel(logging.INFO)
     builder = SparkSession.builder.appName("eventfold").config("spark.ui.enabled", "false")
     spark = SparkSession.getActiveSession() or builder.getOrCreate()
     try:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 
 from eventfold.functions.aggregates import earliest
 from eventfold.functions.names import column
-from eventfold.operators.joins import join_on
+from eventfold.operators.joins import salted_join
 from eventfold.plans.spec import USER_DAY
 
 
@@ -30,4 +30,5 @@ def backfill(
     if not varying:
         return rows
     firsts = rows.groupBy(*map(column, within)).agg(*first_values(varying, order))
-    return join_on(rows.drop(*varying), firsts, within, "left").select(*map(column, rows.columns))
+    filled = salted_join(rows.drop(*varying), firsts, within, "left")
+    return filled.select(*map(column, rows.columns))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventfold.functions.names import column
 from eventfold.functions.times import HOUR
-from eventfold.operators.joins import join_on
+from eventfold.operators.joins import join_on, salted_join
 from eventfold.plans import Match
 from eventfold.plans.spec import EQUALITIES
 from eventfold.storage import materialize
@@ -46,7 +46,7 @@ def new_rows(delivered: DataFrame, stored: DataFrame, match: Match = Match()) ->
         if all(comparator in EQUALITIES for _, comparator in terms):
             if "event_timestamp" in names:
                 candidates = in_hours_of(candidates, delivered)
-            unmatched = join_on(unmatched, candidates.distinct(), names, "left_anti")
+            unmatched = salted_join(unmatched, candidates.distinct(), names, "left_anti")
         else:
             unmatched = _beyond_marks(unmatched, candidates, terms)
     return unmatched

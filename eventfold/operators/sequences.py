@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventfold.functions.times import MINUTE, floor_to
-from eventfold.operators.joins import join_on
+from eventfold.operators.joins import salted_join
 
 TIME = "event_timestamp"
 SLICE = 10 * MINUTE
@@ -83,7 +83,7 @@ def as_of(rows: DataFrame, marks: DataFrame, keys: Sequence[str], value: str) ->
         .select(*keys, TIME, F.max("latest").over(so_far).alias("latest"))
         .dropna(subset=[TIME, "latest"])
     )
-    return join_on(rows, found, [*keys, TIME], "left")
+    return salted_join(rows, found, [*keys, TIME], "left")
 
 
 def number_runs(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:

@@ -6,6 +6,7 @@ A load that stopped before the note has changed nothing and is simply computed a
 """
 
 import json
+import logging
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from eventfold.storage.table import Table
 FILES_PER_THREAD = 100
 MAX_THREADS = 16
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Change:
@@ -37,6 +40,7 @@ class Load:
 
     def __init__(self, table: Table, load_id: str) -> None:
         self.table = table
+        self.load_id = load_id
         note = f"load-{quote(load_id, safe='')}"
         self._pending = table.records / "pending" / note
         self._finished = table.records / "finished" / note
@@ -87,6 +91,7 @@ class Load:
     def record(self) -> None:
         """Mark the load as finished, and remove the staging folder if this very run made it."""
         self._pending.move_to(self._finished)
+        logger.info("%s: took load %s", self.table, self.load_id)
         if self._own_staging:
             self._own_staging.file_system.delete(self._own_staging.hadoop_path, True)
 
@@ -105,6 +110,7 @@ def finish_pending(table: Table) -> None:
     for note in (table.records / "pending").children():
         load = Load(table, unquote(note.removeprefix("load-")))
         if not load.is_finished():
+            logger.warning("%s: finishing the interrupted load %s", table, load.load_id)
             load.apply()
             load.record()
 

@@ -1,6 +1,7 @@
 """A partitioned Parquet table that SQL users find in the session's catalog."""
 
 import json
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from uuid import uuid4
@@ -18,6 +19,8 @@ from eventfold.storage.paths import SharedPath, read_existing
 # The folder of a database that holds its tables' definitions and the notes of their loads.
 RECORDS = "_records"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Definition:
@@ -161,6 +164,7 @@ class Table:
         for value, files in old_files.items():
             if files and files == folders[value].children():
                 self._entry.empty_partition(definition.schema, layout.partition, value)
+        logger.info("%s: replaced %d partitions", self, len(folders))
 
     def register(self) -> None:
         """Show the table and its present partitions in the session's catalog."""
@@ -181,3 +185,4 @@ class Table:
     def _switch_to(self, definition: Definition) -> None:
         self._read_new_definitions().write_text(definition.to_json())
         self.register()
+        logger.info("%s: now in %s", self, self._home / definition.data_folder)

@@ -8,6 +8,7 @@ import pytest
 from eventfold.cli import main
 from eventfold.jobs.maintenance import erasure_requests
 from eventfold.operators.events import events_named
+from eventfold.registry import purpose, ready_made_queries
 from eventfold.sources.catalog import read_catalog
 from eventfold.sources.folder import DataFolder
 from tests.helpers import bag
@@ -76,3 +77,18 @@ def test_a_catalog_is_extended_without_changing_its_lines(spark, data, tmp_path)
     assert after[: len(before)] == before
     assert ("level_end", "score", "int_value") in after
     assert len({line[:2] for line in after}) == len(after)
+
+
+def test_a_query_is_run_by_name(capsys, spark, data, tmp_path):
+    where = [f"--data={data.path}", f"--out={tmp_path / 'result'}"]
+    with pytest.raises(SystemExit):
+        main(["query", "--name=misspelt", *where])
+    assert "scan_event_log: Every event" in capsys.readouterr().err
+    main(["query", "--name=scan_event_log", *where])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == data.log.count()
+
+
+def test_the_list_of_queries_is_up_to_date():
+    listed = (EXAMPLES.parent / "docs" / "queries.md").read_text("utf-8")
+    lines = [f"- `{name}`: {purpose(query)}" for name, query in ready_made_queries().items()]
+    assert [line for line in listed.splitlines() if line.startswith("- ")] == lines

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from eventfold.analytics import paths, sessions
 from eventfold.audits.params import top_values
 from eventfold.functions.params import SLOTS
+from eventfold.operators import joins
 from eventfold.operators.backfill import backfill
 from eventfold.operators.flatten import flatten
 from eventfold.operators.matching import new_rows
 from eventfold.operators.report import report_from_log
 from eventfold.plans import Match, Param, TablePlan, presets
+from eventfold.registry import ready_made_queries
 from eventfold.sources.folder import DataFolder
-from tests.helpers import executed_plan
+from eventfold.twins import sql_twin
+from tests.helpers import assert_same_rows, bag, executed_plan, run_sql
 
 JVM_COMPILE_LIMIT = 8000
 
@@ -86,3 +89,29 @@ def test_ordered_analyses_scan_once_and_combine_before_any_window(log, analysis)
     plan = executed_plan(analysis(log))
     assert plan.count("FileScan") == 1
     assert "partial_" in plan.partition("FileScan")[0].rpartition("Window")[2]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_evens_out_tasks_without_adaptive_execution(monkeypatch, configure, skewed, how):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 500)
+    summary = skewed.groupBy("key").count().where("key > 10000" if how == "left_anti" else "true")
+    salted = joins.salted_join(skewed, summary, ["key"], how)
+    assert bag(salted) == bag(joins.join_on(skewed, summary, ["key"], how))
+    assert max(bag(salted, F.spark_partition_id()).values()) < 20_000 / 4
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "backfill_first_value",
+        "new_events_any_match",
+        "identity_collision_audit",
+        "purchase_attribution",
+        "purchase_funnel",
+    ],
+)
+def test_results_are_the_same_when_most_keys_are_salted(spark, folders, monkeypatch, name):
+    monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 1)
+    query, folder = ready_made_queries()[name], folders["awkward"]
+    assert_same_rows(query(spark, folder).toArrow(), run_sql(folder, sql_twin(query)))

@@ -1,25 +1,14 @@
 """Every query that has a SQL twin returns what the twin does."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from eventfold.analytics import queries as analytics
-from eventfold.audits import queries as audits
-from eventfold.jobs import queries as jobs
-from eventfold.operators import queries as operators
-from eventfold.sources import queries as sources
-from eventfold.streaming import queries as streaming
+from eventfold.registry import ready_made_queries
 from eventfold.twins import sql_twin
 from tests.helpers import assert_same_rows, run_sql
 
-QUERIES = [
-    query
-    for module in (streaming, jobs, sources, operators, audits, analytics)
-    for _, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and sql_twin(query)
-]
+QUERIES = [query for query in ready_made_queries().values() if sql_twin(query)]
 
 
 @pytest.fixture(scope="module")
