@@ -11,6 +11,7 @@ from eventfold.jobs.raw import create_raw_tables, merge_raw_tables
 from eventfold.jobs.reports import create_reports
 from eventfold.operators.events import events_named
 from eventfold.plans import presets
+from eventfold.session import together
 from eventfold.sources.catalog import find_unknown_keys, with_new_lines, write_list
 from eventfold.sources.folder import DataFolder
 from eventfold.storage import Warehouse, new_folder
@@ -125,9 +126,12 @@ def raw_report_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
     data, warehouse = DataFolder(spark, sf_dir), Warehouse.scratch(spark)
     plans = [p for p in data.report_plans if p.event_name not in data.spec.excluded_events]
     tables = [plan.table for plan in plans]
-    create_raw_tables(warehouse, data.log, tables)
-    merge_raw_tables(warehouse, data.delivery, tables)
-    create_reports(warehouse, data.grown_log, plans)
+
+    def load_tables() -> None:
+        create_raw_tables(warehouse, data.log, tables)
+        merge_raw_tables(warehouse, data.delivery, tables)
+
+    together(spark, load_tables, lambda: create_reports(warehouse, data.grown_log, plans))
     return reports.reconcile(warehouse, plans)
 
 

@@ -24,6 +24,7 @@ from eventfold.sources.catalog import (
     write_catalog,
     write_list,
 )
+from eventfold.sources.export import ingest_lines, read_lines
 from eventfold.sources.log import open_log
 from eventfold.sources.rules import read_spec
 from eventfold.storage import Warehouse, materialize, temporary_folder
@@ -37,6 +38,8 @@ _OPTIONS = {
     "namespace": {"required": True, "help": "as in raw_data_<namespace> and report_<namespace>"},
     "log": {"required": True, "help": "Parquet event log"},
     "delivery": {"required": True, "help": "Parquet events that have newly arrived"},
+    "export": {"required": True, "help": "files with one JSON event per line"},
+    "table": {"required": True, "help": "name of the new table in derived_<namespace>"},
     "out": {"required": True, "help": "new folder for the output"},
     "name": {"required": True, "help": "one of the queries in docs/queries.md"},
     "data": {"required": True, "help": "folder with the log, delivery, catalog and rule tables"},
@@ -52,6 +55,7 @@ class Commands:
     """One method per command. Inputs are opened when a command first needs them."""
 
     OPTIONS = {
+        "ingest": ("export", "location", "namespace", "table"),
         "discover": ("log", "out"),
         "extend": ("catalog", "delivery", "out"),
         "audit": ("catalog", "config", "out"),
@@ -70,6 +74,12 @@ class Commands:
         self.spark = spark
         self.args = args
 
+    def ingest(self) -> None:
+        """Store exported JSON lines as a nested log, and list the lines that do not fit it."""
+        lines, name = read_lines(self.spark, self.args.export), self.args.table
+        rejected = self._warehouse.listing(f"{name}_rejected")
+        ingest_lines(lines, self._warehouse.derived(name), rejected)
+
     def discover(self) -> None:
         """Write the catalog that the log implies."""
         write_catalog(discover_catalog(self._events(self.args.log)), self.args.out)

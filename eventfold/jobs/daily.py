@@ -16,7 +16,7 @@ from eventfold.jobs.reports import check_new_reports, create_report, refresh_rep
 from eventfold.operators.events import events_named
 from eventfold.operators.flatten import flatten_together
 from eventfold.plans import Match, ReportPlan, Spec, TablePlan, plan_raw_tables, plan_reports
-from eventfold.session import side_by_side
+from eventfold.session import together
 from eventfold.sources.catalog import find_unknown_keys, read_catalog, write_list
 from eventfold.storage import (
     Change,
@@ -54,7 +54,7 @@ def create_all(
     with flatten_together(log, _checked_plans(warehouse, log, raw_plans, report_plans)) as flat:
         steps = [partial(create_raw_table, warehouse, flat[p.event_name], p) for p in raw_plans]
         steps += [partial(create_report, warehouse, flat[p.event_name], p) for p in report_plans]
-        side_by_side(warehouse.spark, lambda step: step(), steps)
+        together(warehouse.spark, *steps)
 
 
 def run_all(
@@ -94,7 +94,7 @@ def run_all(
 
         steps = [partial(run_raw, plan) for plan in raw_plans]
         steps += [partial(run_report, plan) for plan in report_plans]
-        side_by_side(warehouse.spark, lambda step: step(), steps)
+        together(warehouse.spark, *steps)
 
     unknown_keys = find_unknown_keys(catalog, spec)
     write_list(unknown_keys, warehouse.listing("unknown_keys"))
@@ -127,9 +127,12 @@ def catch_up(
                 continue
             rows = backlog.where(arrival == load_date)
             days = distinct_values(rows, "event_date")
-            merge_raw_tables(warehouse, rows, raw_plans, match, load_id)
             so_far = log.unionByName(backlog.where(arrival <= load_date))
-            refresh_reports(warehouse, so_far, report_plans, days)
+            together(
+                warehouse.spark,
+                partial(merge_raw_tables, warehouse, rows, raw_plans, match, load_id),
+                partial(refresh_reports, warehouse, so_far, report_plans, days),
+            )
             counts = _load_counts(warehouse, rows, raw_plans, report_plans, load_id, days)
             entry = counts.withColumn("load_date", F.lit(load_date))
             load_once(history, load_id, partial(Change, entry))

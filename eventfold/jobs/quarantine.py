@@ -7,7 +7,7 @@ from eventfold.jobs.raw import check_new_raw_tables, create_raw_table
 from eventfold.operators.flatten import flatten, with_status
 from eventfold.operators.lookups import OK
 from eventfold.plans import TablePlan
-from eventfold.session import side_by_side
+from eventfold.session import together
 from eventfold.storage import Table, Warehouse, materialize, temporary_folder
 
 
@@ -22,9 +22,9 @@ def create_with_quarantine(warehouse: Warehouse, log: DataFrame, plan: TablePlan
     is_sound = F.col("status") == OK
     with temporary_folder(warehouse.spark, "sorted-out") as folder:
         events = materialize(with_status(log, plan), folder)
-        writes = [
+        together(
+            warehouse.spark,
             lambda: create_raw_table(warehouse, flatten(events.where(is_sound), plan), plan),
             lambda: quarantine.create(events.where(~is_sound)),
-        ]
-        side_by_side(warehouse.spark, lambda write: write(), writes)
+        )
     return quarantine

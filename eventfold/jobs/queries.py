@@ -51,6 +51,7 @@ from eventfold.plans import (
     presets,
 )
 from eventfold.plans.spec import EVENT_TIME, IDENTITY, INSTALLATION, USER
+from eventfold.session import together
 from eventfold.sources.catalog import discover_catalog, find_unknown_keys, write_catalog, write_list
 from eventfold.sources.folder import DataFolder
 from eventfold.storage import Change, Load, Warehouse, materialize
@@ -363,8 +364,11 @@ def erase_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = warehouse.raw("purchase")
     before = materialize(table.read().groupBy("event_date").agg(F.count("*").alias("n_before")))
     users = materialize(erasure_requests(log))
-    erase_from_table(table, users)
-    erase_from_reports(warehouse, log, [report], users)
+    together(
+        spark,
+        lambda: erase_from_table(table, users),
+        lambda: erase_from_reports(warehouse, log, [report], users),
+    )
     after = table.read().select("event_date", F.lit(1).alias("n_after"))
     totals = warehouse.report("purchase").read().select("event_date", report.times, "revenue_cents")
     return (

@@ -15,7 +15,7 @@ WEEK = 7
 
 def holdout_cutoff(log: DataFrame) -> date:
     """The day that leaves the log's last week unseen. Any day will do for an empty log."""
-    last_day = log.agg(F.max("event_date")).first()[0] or date.today()
+    last_day = log.agg(F.max("event_date")).first()[0] or date(2000, 1, 1)
     return last_day - timedelta(WEEK)
 
 

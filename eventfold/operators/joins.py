@@ -39,7 +39,9 @@ def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: s
     Here the rows are first counted by a hash of the key. The few overfull buckets are cut into
     pieces by input partition, and only their summary rows are repeated for each piece.
     """
-    bucket = F.pmod(F.hash(*map(column, keys)), F.lit(N_BUCKETS))
+    # Equal values of different types hash differently, so both sides use the rows' types.
+    alike = [column(key).try_cast(rows.schema[key].dataType) for key in keys]
+    bucket = F.pmod(F.hash(*alike), F.lit(N_BUCKETS))
     counts = rows.groupBy(bucket).count().where(F.col("count") > MIN_PIECE_ROWS).collect()
     piece_rows = max(MIN_PIECE_ROWS, 4 * sum(n_rows for _, n_rows in counts) / N_BUCKETS)
     overfull = [(number, math.ceil(n / piece_rows)) for number, n in counts if n > piece_rows]

@@ -1,7 +1,10 @@
 """The expressions that read and check the parameters of one or many table plans."""
 
-from collections import Counter, defaultdict
+import operator
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,41 +19,62 @@ OK, REPEATED_KEY, BAD_CAST = "ok", "repeated_key", "bad_cast"
 MAX_FUSED_LOOKUPS = 6
 
 
+@dataclass
+class _Lookup:
+    """Reads one slot as one type, from the key that `keys` gives the row's event type."""
+
+    name: str
+    slot: str
+    cast_type: str
+    keys: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def can_fail(self) -> bool:
+        return self.cast_type not in ("STRING", SLOT_TYPES.get(self.slot))
+
+    def value(self, fused: bool) -> Column:
+        return self._cast(self._raw(fused))
+
+    def fails(self) -> Column:
+        raw, is_read = self._raw(fused=False), F.col("event_name").isin(list(self.keys))
+        return is_read & self._cast(raw).isNull() & raw.isNotNull()
+
+    def _raw(self, fused: bool) -> Column:
+        # A lambda takes its operator out of whole-stage codegen, and Spark then splits the code.
+        logged_keys = KEYS if fused else F.transform(KEYS, lambda key: key)
+        return param(by_event(self.keys), self.slot, logged_keys)
+
+    def _cast(self, raw: Column) -> Column:
+        if self.slot == STRING_SLOT:
+            return text_or_null(raw, self.cast_type)
+        return raw.try_cast(self.cast_type)
+
+
 class Lookups:
-    """The parameter lookups that some plans need between them, for events of their types.
+    """The parameter lookups that some plans need between them.
 
     The n-th parameter of one slot and type shares a lookup across all plans, with the key chosen by
     the row's event type. A thousand event types are thus hardly wider than the widest one.
     """
 
     def __init__(self, plans: Sequence[TablePlan]) -> None:
-        strict = [plan for plan in plans if plan.params and plan.shape.on_repeat == "fail"]
-        single_keys = {plan.event_name: [p.key for p in plan.params] for plan in strict}
-        self._repeats = repeats_key(by_event(single_keys)) if strict else F.lit(False)
+        shared: dict[tuple[str, str, int], _Lookup] = {}
         self._names: dict[tuple[str, str], str] = {}
-        shared: dict[tuple[str, str, int], str] = {}
-        keys: dict[str, dict[str, str]] = defaultdict(dict)
         for plan in plans:
             used = Counter()
             for column_name, source in plan.param_columns.items():
                 kind = (source.slot, source.cast_type.upper())
-                name = shared.setdefault((*kind, used[kind]), f"lookup_{len(shared)}")
                 used[kind] += 1
-                keys[name][plan.event_name] = source.key
-                self._names[plan.event_name, column_name] = name
+                unshared = _Lookup(f"lookup_{len(shared)}", *kind)
+                lookup = shared.setdefault((*kind, used[kind]), unshared)
+                lookup.keys[plan.event_name] = source.key
+                self._names[plan.event_name, column_name] = lookup.name
 
-        # A lambda takes its operator out of whole-stage codegen, and Spark then splits the code.
-        unfused_keys = F.transform(KEYS, lambda key: key)
-        logged_keys = KEYS if len(shared) <= MAX_FUSED_LOOKUPS else unfused_keys
-        self.values: dict[str, Column] = {}
-        self._miscasts = F.lit(False)
-        for (slot, cast_type, _), name in shared.items():
-            key = by_event(keys[name]) if len(plans) > 1 else F.lit(*keys[name].values())
-            self.values[name] = _cast(param(key, slot, logged_keys), slot, cast_type)
-            if cast_type not in ("STRING", SLOT_TYPES.get(slot)):
-                is_read = F.col("event_name").isin(list(keys[name]))
-                raw = param(key, slot, unfused_keys)
-                self._miscasts |= is_read & _cast(raw, slot, cast_type).isNull() & raw.isNotNull()
+        fused = len(shared) <= MAX_FUSED_LOOKUPS
+        self.values = {lookup.name: lookup.value(fused) for lookup in shared.values()}
+        failures = [lookup.fails() for lookup in shared.values() if lookup.can_fail]
+        self._miscasts = reduce(operator.or_, failures, F.lit(False))
+        self._repeats = _repeats_selected_key(plans)
 
     def name_for(self, plan: TablePlan, column_name: str) -> str:
         """The lookup in `values` that fills one of a plan's parameter columns."""
@@ -80,5 +104,10 @@ def by_event(choices: Mapping[str, object]) -> Column:
     return F.try_element_at(F.create_map(*literals), F.col("event_name"))
 
 
-def _cast(raw: Column, slot: str, cast_type: str) -> Column:
-    return text_or_null(raw, cast_type) if slot == STRING_SLOT else raw.try_cast(cast_type)
+def _repeats_selected_key(plans: Sequence[TablePlan]) -> Column:
+    selected = {
+        plan.event_name: [source.key for source in plan.params]
+        for plan in plans
+        if plan.params and plan.shape.on_repeat == "fail"
+    }
+    return repeats_key(by_event(selected)) if selected else F.lit(False)

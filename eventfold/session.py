@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 16
 
 # Smaller splits keep one machine's cores busy on small inputs; many tables need many classes.
 _LOCAL_SETTINGS = {
@@ -48,3 +48,8 @@ def side_by_side(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [job.result() for job in running]
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent steps side by side."""
+    side_by_side(spark, lambda step: step(), steps)

@@ -7,7 +7,7 @@ leaf is first read as a variant, which keeps its JSON type, and every line is re
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
@@ -34,6 +34,12 @@ _STRICT_JSON = {
 }
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of exported files, as `file_name` and `line_text`."""
+    lines = spark.read.text(path)
+    return lines.select("_metadata.file_name", F.col("value").alias("line_text"))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add to each `line_text` either its `event`, as a struct, or the `reason` why it has none."""
     # Anything after the line's object breaks the frame's syntax or displaces its end mark.
@@ -69,6 +75,10 @@ def ingest_lines(lines: DataFrame, log: Table, quarantine: str) -> DataFrame:
     Returns all lines as `parse_lines` gives them.
     """
     log.require_absent()
+    # Parsing costs far more than shuffling, and exports compress into few input splits.
+    n_cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < n_cores:
+        lines = lines.repartition(n_cores)
     parsed = materialize(parse_lines(lines))
     rejected = parsed.where(F.isnotnull("reason")).drop("event")
     rejected.hint("rebalance").write.parquet(quarantine)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventfold.errors import SchemaMismatch
-from eventfold.functions.frames import distinct_values, literal_rows
+from eventfold.functions.frames import distinct_values
 from eventfold.functions.names import require_distinct_names
 from eventfold.jobs.raw import (
     append_raw_tables,
@@ -52,13 +52,15 @@ def keep_report_current(
     """Restate the report days that each batch touches.
 
     A late event can move its user's earlier rows to another group, so the report's narrow inputs
-    are kept by day and those days are computed again.
+    are kept by day and those days are computed again. The job starts its report from nothing.
     """
     flat = flatten(events, plan.table.with_base_columns(plan.inputs))
+    report = warehouse.report(plan.event_name)
     inputs = warehouse.derived(f"{plan.event_name}_report_inputs")
-    report = daily_report(literal_rows(warehouse.spark, [], flat.schema), plan)
-    inputs.declare(flat.schema)
-    warehouse.report(plan.event_name).declare(report.schema, report_layout(plan))
+    if not inputs.exists():
+        report.require_absent()
+        inputs.declare(flat.schema)
+    report.declare(daily_report(inputs.read([]), plan).schema, report_layout(plan))
 
     def restate(batch: DataFrame, load_id: str) -> None:
         load_once(inputs, load_id, lambda: Change(batch))

@@ -1,5 +1,6 @@
 """The command line, with the example catalog and configuration."""
 
+import json
 import shutil
 from pathlib import Path
 
@@ -11,7 +12,8 @@ from eventfold.operators.events import events_named
 from eventfold.registry import purpose, ready_made_queries
 from eventfold.sources.catalog import read_catalog
 from eventfold.sources.folder import DataFolder
-from tests.helpers import bag
+from eventfold.sources.log import open_log
+from tests.helpers import DAY_1, bag, event
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
 CONFIG = f"--config={EXAMPLES / 'config.json'}"
@@ -92,3 +94,13 @@ def test_the_list_of_queries_is_up_to_date():
     listed = (EXAMPLES.parent / "docs" / "queries.md").read_text("utf-8")
     lines = [f"- `{name}`: {purpose(query)}" for name, query in ready_made_queries().items()]
     assert [line for line in listed.splitlines() if line.startswith("- ")] == lines
+
+
+def test_an_export_becomes_a_log(spark, tmp_path, warehouse):
+    good = json.dumps(event(a=1), default=lambda moment: moment.isoformat())
+    (tmp_path / "day.json").write_text(f"{good}\nnot JSON\n")
+    where = [f"--location={warehouse.root}", f"--namespace={warehouse.namespace}"]
+    main(["ingest", f"--export={tmp_path / 'day.json'}", *where, "--table=day"])
+    assert bag(open_log(spark, str(warehouse.derived("day").folder)), "event_date") == {(DAY_1,): 1}
+    rejected = spark.read.parquet(warehouse.listing("day_rejected"))
+    assert bag(rejected, "file_name", "line_text") == {("day.json", "not JSON"): 1}
