@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventfold.errors import SpecError
 from eventfold.functions.aggregates import total
 from eventfold.functions.frames import distinct_values, stack
 from eventfold.jobs.raw import check_new_raw_tables, create_raw_table, merge_raw_tables, merge_rows
 from eventfold.jobs.reports import check_new_reports, create_report, refresh_report, refresh_reports
 from eventfold.operators.events import events_named
 from eventfold.operators.flatten import flatten_together
+from eventfold.operators.matching import unless_self_matched
 from eventfold.plans import Match, ReportPlan, Spec, TablePlan, plan_raw_tables, plan_reports
 from eventfold.session import together
 from eventfold.sources.catalog import find_unknown_keys, read_catalog, write_list
@@ -78,19 +80,20 @@ def run_all(
     created = {}
 
     with flatten_together(log, plans) as old, flatten_together(delivery, plans) as new:
-        grown = {event_name: old[event_name].unionByName(new[event_name]) for event_name in old}
 
         def run_raw(plan: TablePlan) -> None:
             create_raw_table(warehouse, old[plan.event_name], plan)
             table = warehouse.raw(plan.event_name)
             created["raw", plan.event_name] = table.read().count()
-            merge_rows(table, grown[plan.event_name], spec.match)
+            again = unless_self_matched(old[plan.event_name], spec.match)
+            merge_rows(table, again.unionByName(new[plan.event_name]), spec.match)
 
         def run_report(plan: ReportPlan) -> None:
             create_report(warehouse, old[plan.event_name], plan)
             stored = warehouse.report(plan.event_name).read()
             created["report", plan.event_name] = stored.agg(total(plan.times)).first()[0]
-            refresh_report(warehouse, grown[plan.event_name], plan, days)
+            grown = old[plan.event_name].unionByName(new[plan.event_name])
+            refresh_report(warehouse, grown, plan, days)
 
         steps = [partial(run_raw, plan) for plan in raw_plans]
         steps += [partial(run_report, plan) for plan in report_plans]
@@ -109,7 +112,7 @@ def catch_up(
     report_plans: Sequence[ReportPlan],
     match: Match = Match(),
 ) -> Table:
-    """Load a backlog one arrival day at a time, as the daily job would have.
+    """Load a backlog of whole arrival days one at a time, as the daily job would have.
 
     Each load is merged, refreshes the report days it touches and is entered in the returned
     history table. A restart skips the loads that are entered and finishes the one that was not.
@@ -123,9 +126,10 @@ def catch_up(
         backlog = materialize(events_named(backlog, *event_names), folder)
         for load_date in distinct_values(backlog, arrival):
             load_id = f"arrived-{load_date}"
+            rows = backlog.where(arrival == load_date)
             if Load(history, load_id).is_finished():
+                _require_loaded_in_full(history, load_date, rows)
                 continue
-            rows = backlog.where(arrival == load_date)
             days = distinct_values(rows, "event_date")
             so_far = log.unionByName(backlog.where(arrival <= load_date))
             together(
@@ -150,6 +154,12 @@ def _checked_plans(
     return [*raw_plans, *[report.table for report in report_plans]]
 
 
+def _require_loaded_in_full(history: Table, load_date: date, rows: DataFrame) -> None:
+    (n_loaded,) = history.read([load_date]).agg(total("n_delivered")).first()
+    if rows.count() > n_loaded:
+        raise SpecError(f"{load_date} was loaded with only {n_loaded} rows; merge the rest by hand")
+
+
 def _load_counts(
     warehouse: Warehouse,
     delivered: DataFrame,

@@ -1,10 +1,8 @@
 """The expressions that read and check the parameters of one or many table plans."""
 
-import operator
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,6 +48,15 @@ class _Lookup:
         return raw.try_cast(self.cast_type)
 
 
+@dataclass(frozen=True)
+class _Defect:
+    """One way in which an event can be unfit, and the keys to name when it is."""
+
+    status: str
+    is_found: Column
+    keys: Column
+
+
 class Lookups:
     """The parameter lookups that some plans need between them.
 
@@ -72,9 +79,11 @@ class Lookups:
 
         fused = len(shared) <= MAX_FUSED_LOOKUPS
         self.values = {lookup.name: lookup.value(fused) for lookup in shared.values()}
-        failures = [lookup.fails() for lookup in shared.values() if lookup.can_fail]
-        self._miscasts = reduce(operator.or_, failures, F.lit(False))
-        self._repeats = _repeats_selected_key(plans)
+        all_keys = F.array_join(KEYS, ", ")
+        self._defects = [_Defect(REPEATED_KEY, _repeats_selected_key(plans), all_keys)]
+        for lookup in shared.values():
+            if lookup.can_fail:
+                self._defects.append(_Defect(BAD_CAST, lookup.fails(), by_event(lookup.keys)))
 
     def name_for(self, plan: TablePlan, column_name: str) -> str:
         """The lookup in `values` that fills one of a plan's parameter columns."""
@@ -82,20 +91,24 @@ class Lookups:
 
     def status(self) -> Column:
         """`repeated_key`, else `bad_cast`, else `ok`."""
-        return F.when(self._repeats, REPEATED_KEY).when(self._miscasts, BAD_CAST).otherwise(OK)
+        return self._at_first_defect(lambda defect: F.lit(defect.status)).otherwise(OK)
 
     def unless_defective(self, value: Column) -> Column:
-        """The value for a sound event. A defective one fails the job."""
+        """The value for a sound event. A defective one fails the job, saying where to find it."""
+        event = ("event_name", F.col("event_date").cast("string"), "event_timestamp")
+
+        def failure(defect: _Defect) -> Column:
+            message = f"{defect.status} in %s of %s at timestamp %d: %s"
+            return F.raise_error(F.format_string(message, *event, defect.keys))
 
-        def failure(defect: str) -> Column:
-            event = ("event_name", F.col("event_date").cast("string"), "event_timestamp")
-            return F.raise_error(F.format_string(f"{defect} in %s of %s at timestamp %d", *event))
+        return self._at_first_defect(failure).otherwise(value)
 
-        return (
-            F.when(self._repeats, failure(REPEATED_KEY))
-            .when(self._miscasts, failure(BAD_CAST))
-            .otherwise(value)
-        )
+    def _at_first_defect(self, outcome: Callable[[_Defect], Column]) -> Column:
+        first, *others = self._defects
+        cases = F.when(first.is_found, outcome(first))
+        for defect in others:
+            cases = cases.when(defect.is_found, outcome(defect))
+        return cases
 
 
 def by_event(choices: Mapping[str, object]) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventfold.functions.names import column
 from eventfold.functions.times import HOUR
+from eventfold.operators.dedupe import has_identity
 from eventfold.operators.joins import join_on, salted_join
 from eventfold.plans import Match
 from eventfold.plans.spec import EQUALITIES
@@ -52,6 +53,16 @@ def new_rows(delivered: DataFrame, stored: DataFrame, match: Match = Match()) ->
     return unmatched
 
 
+def unless_self_matched(rows: DataFrame, match: Match) -> DataFrame:
+    """Of rows that are known to be stored, those that a merge might insert again all the same.
+
+    The others match their own stored copy, so they need not be looked up.
+    """
+    if any(comparator not in (*EQUALITIES, "<=", ">=") for _, comparator in match.terms):
+        return rows
+    return rows.where(~has_identity(match.columns))
+
+
 def in_hours_of(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """At least those stored rows whose `event_timestamp` some delivered row has.
 

@@ -1,7 +1,7 @@
 """The configuration: which keys become columns, how events match and what reports compute."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 
 from eventfold.errors import SpecError
 from eventfold.functions.names import require_safe_name
@@ -19,6 +19,15 @@ INEQUALITIES = ("<", "<=", ">", ">=", "!=", "<>")
 EVENT_TIME = f"timestampadd(MICROSECOND, event_timestamp, {EPOCH})"
 
 
+class _Section:
+    """A part of the configuration. It refuses a lone name where a list of names belongs."""
+
+    def __post_init__(self) -> None:
+        for setting in fields(self):
+            if isinstance(setting.default, tuple) and isinstance(getattr(self, setting.name), str):
+                raise SpecError(f"{setting.name} must be a list, not text")
+
+
 @dataclass(frozen=True)
 class Param:
     """One slot of one key, and the Spark type of its column."""
@@ -29,7 +38,7 @@ class Param:
 
 
 @dataclass(frozen=True)
-class TableShape:
+class TableShape(_Section):
     """What all flat tables have in common.
 
     `leading_fields` are (name, SQL expression) pairs before the parameters. `trailing_paths`
@@ -58,12 +67,13 @@ class TableShape:
     on_repeat: str = "fail"
 
     def __post_init__(self) -> None:
+        super().__post_init__()
         if self.on_repeat not in ("fail", "first"):
             raise SpecError(f"unknown on_repeat {self.on_repeat!r}: use 'fail' or 'first'")
 
 
 @dataclass(frozen=True)
-class ReportShape:
+class ReportShape(_Section):
     """What all daily reports have in common.
 
     `fields` are base columns carried into every report. `backfill_prefixes` select the columns
@@ -98,7 +108,7 @@ class Measure:
 
 
 @dataclass(frozen=True)
-class ReportRule:
+class ReportRule(_Section):
     """One event type's report: keys that are not its dimensions, and its measures."""
 
     dropped_keys: Sequence[str] = ()
@@ -106,7 +116,7 @@ class ReportRule:
 
 
 @dataclass(frozen=True)
-class Match:
+class Match(_Section):
     """When a stored row stands for a delivered one: `stored.c <comparator> delivered.c`.
 
     `comparator` is one for all columns or one per column. With `=` a null matches nothing, so
@@ -118,6 +128,7 @@ class Match:
     connective: str = "and"
 
     def __post_init__(self) -> None:
+        super().__post_init__()
         if not self.columns:
             raise SpecError("a match needs at least one column")
         if self.connective not in ("and", "or"):
@@ -137,7 +148,7 @@ class Match:
 
 
 @dataclass(frozen=True)
-class Spec:
+class Spec(_Section):
     """Everything besides the catalog that decides the tables and reports.
 
     `allowed_keys` may become columns, in this order. `ignored_keys` are left out without notice.
@@ -159,6 +170,7 @@ class Spec:
     match: Match = Match()
 
     def __post_init__(self) -> None:
+        super().__post_init__()
         if len(set(self.allowed_keys)) < len(self.allowed_keys):
             raise SpecError("a key is allowed twice, so its column has no single place")
 

@@ -85,12 +85,12 @@ def discover_catalog(log: DataFrame) -> DataFrame:
 
 
 def with_new_lines(catalog: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The usable lines followed by every type, key and slot of the delivery that they lack."""
+    """The catalog followed by every type, key and slot of the delivery that it lacks."""
     return _appended(catalog, discover_catalog(delivery), LINE)
 
 
 def with_new_keys(catalog: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The usable lines followed by the delivery's other keys, each with its most used slot.
+    """The catalog followed by the delivery's other keys, each with its most used slot.
 
     Unlike `with_new_lines`, this never changes the slot of a column that exists.
     """
@@ -100,9 +100,9 @@ def with_new_keys(catalog: DataFrame, delivery: DataFrame) -> DataFrame:
 
 
 def _appended(catalog: DataFrame, found: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    old = catalog.where(is_usable_line()).select(*LINE, "line_no")
+    old = catalog.select(*LINE, "line_no")
     end = F.coalesce(old.agg(F.max("line_no")).scalar(), F.lit(0))
-    added = found.join(old, list(key), "left_anti")
+    added = found.join(old.where(is_usable_line()), list(key), "left_anti")
     return old.unionByName(added.select(*LINE, (end + F.col("line_no")).alias("line_no")))
 
 

@@ -63,4 +63,4 @@ def read_spec(spark: SparkSession, path: str) -> Spec:
 
 
 def _report_rule(dropped_keys: Sequence[str] = (), measures: Sequence[dict] = ()) -> ReportRule:
-    return ReportRule(tuple(dropped_keys), tuple(Measure(**measure) for measure in measures))
+    return ReportRule(dropped_keys, tuple(Measure(**measure) for measure in measures))

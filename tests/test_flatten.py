@@ -51,7 +51,7 @@ def test_defects_of_other_event_types_do_no_harm(spark):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_a_failed_cast_fails_in_any_session(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
-    with pytest.raises(Exception, match="bad_cast in view"):
+    with pytest.raises(Exception, match="bad_cast in view of 2025-03-01 at timestamp 0: n"):
         flatten(log_of(spark, event(n="12.5")), NUMBER).count()
 
 

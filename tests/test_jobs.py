@@ -104,6 +104,8 @@ def test_catching_up_goes_on_after_a_stop_between_merge_and_refresh(spark, monke
         history = daily.catch_up(warehouse, log, backlog, [VIEW], [VIEWS]).read()
         loads = bag(history, "load_date", *daily.LOAD_COUNTS)
         assert loads == {(DAY_2, 2, 2, 3, 2): 1, (DAY_3, 2, 1, 4, 3): 1}
+    with pytest.raises(SpecError, match="loaded with only 2 rows"):
+        daily.catch_up(warehouse, log, backlog.union(backlog), [VIEW], [VIEWS])
 
 
 def test_erasure_leaves_no_trace_and_spares_other_days(spark, warehouse):

@@ -9,7 +9,7 @@ import pytest
 from eventfold.functions.frames import literal_rows
 from eventfold.functions.times import HOUR
 from eventfold.operators import matching
-from eventfold.operators.matching import new_rows
+from eventfold.operators.matching import new_rows, unless_self_matched
 from eventfold.plans import Match
 from tests.helpers import bag
 
@@ -76,3 +76,11 @@ def test_looking_only_at_the_deliverys_hours_loses_no_match(spark, comparator, n
     delivered = stored.union(literal_rows(spark, [(HOUR,)], stored.schema))
     found = new_rows(delivered, stored, Match(["event_timestamp"], comparator))
     assert bag(found) == Counter([(HOUR,), *nulls])
+
+
+@pytest.mark.parametrize("comparator", ["=", "<=>", ">=", ("=", "=", ">")])
+def test_leaving_out_self_matched_rows_changes_no_result(spark, comparator):
+    match, rows = Match(("a", "b", "c"), comparator), random_rows(6, 60)
+    stored = literal_rows(spark, rows, SCHEMA)
+    found = new_rows(unless_self_matched(stored, match), stored, match)
+    assert bag(found) == unmatched(rows, rows, match)

@@ -121,6 +121,8 @@ def test_prefixes_select_every_match_and_keep_the_base_column():
         (lambda: Match(comparator=["=", "="]), "one for each"),
         (lambda: Match(connective="xor"), "connective"),
         (lambda: Spec(allowed_keys=("a", "a")), "twice"),
+        (lambda: Spec(excluded_events="view"), "must be a list"),
+        (lambda: ReportRule(dropped_keys="itemId"), "must be a list"),
     ],
 )
 def test_bad_configuration_is_refused(build, message):

@@ -20,7 +20,7 @@ def results(request, spark, folders):
 
     selected = request.session.items
     cases = [item.callspec.params for item in selected if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(case["query"], case["folder"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
