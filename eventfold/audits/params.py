@@ -12,6 +12,7 @@ from eventfold.functions.params import (
     has_value,
     param,
 )
+from eventfold.operators.events import with_app_id
 from eventfold.operators.joins import join_on
 from eventfold.plans import Spec
 from eventfold.storage import materialize
@@ -82,7 +83,7 @@ def top_values(log: DataFrame, n: int = 10) -> DataFrame:
     """
     text = F.coalesce(STRING_SLOT, F.col(INT_SLOT).cast("string")).alias("param_value")
     counts = (
-        entries(log, "event_name")
+        entries(log, "event_name", slots=(STRING_SLOT, INT_SLOT))
         .select(*PARAM, text)
         .where(F.isnotnull("param_value"))
         .groupBy(*PARAM, "param_value")
@@ -97,21 +98,23 @@ def top_values(log: DataFrame, n: int = 10) -> DataFrame:
 
 
 def across_spellings(
-    events: DataFrame, old_key: str, new_key: str, slot: str, name: str, *measures: Column
+    events: DataFrame, old_key: str, new_key: str, slot: str, name: str, **amounts: Column
 ) -> DataFrame:
-    """Per day and app, a parameter under either spelling, and how far the change has come.
+    """Per day, app and a parameter under either spelling: how far the change has come, and sums.
 
     The new spelling wins where an event sends both.
     """
+    values = {"_old": param(old_key, slot), "_new": param(new_key, slot), **amounts}
     old, new = F.col("_old"), F.col("_new")
     return (
-        events.withColumns({"_old": param(old_key, slot), "_new": param(new_key, slot)})
-        .groupBy("event_date", "app_info.id", F.coalesce(new, old).alias(name))
+        with_app_id(events)
+        .withColumns(values)
+        .groupBy("event_date", "id", F.coalesce(new, old).alias(name))
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(old.isNotNull() & new.isNull()).alias("n_old_only"),
             F.count_if(old.isNull() & new.isNotNull()).alias("n_new_only"),
             F.count_if(old != new).alias("n_conflicts"),
-            *measures,
+            *[F.sum(amount).alias(amount) for amount in amounts],
         )
     )

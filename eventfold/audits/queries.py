@@ -69,9 +69,9 @@ def top_param_values(spark: SparkSession, sf_dir: str) -> DataFrame:
 def unify_param_spellings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ad views and revenue by placement, across the key's old and new spelling."""
     views = events_named(DataFolder(spark, sf_dir).log, "ad_view")
-    revenue = F.sum(param("revenueMicros", INT_SLOT)).alias("revenue_micros")
+    revenue = param("revenueMicros", INT_SLOT)
     return params.across_spellings(
-        views, "placementId", "placement_id", INT_SLOT, "placement", revenue
+        views, "placementId", "placement_id", INT_SLOT, "placement", revenue_micros=revenue
     )
 
 

@@ -26,8 +26,8 @@ def rename_suggestions(log: DataFrame, spec: Spec, min_score: float = NAME_WEIGH
     is the share of the key's entries whose value the known key has too. `version_shift` is how
     little the app versions that send the two coincide: a release that respells a key gives 1.
     """
-    releases = entries(log, "app_info.id", "app_info.version").groupBy("param_key", "id", "version")
-    versions = materialize(releases.agg(F.count("*").alias("n")))
+    keys = entries(log, "app_info.id", "app_info.version", slots=())
+    versions = materialize(keys.groupBy("param_key", "id", "version").agg(F.count("*").alias("n")))
     totals = versions.groupBy("param_key").agg(F.sum("n").alias("n_entries"))
     is_known = F.col("param_key").isin(spec.known_keys)
 

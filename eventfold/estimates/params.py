@@ -17,7 +17,7 @@ def quantiles(log: DataFrame) -> DataFrame:
     finite = F.when(F.abs(DOUBLE_SLOT) < float("inf"), F.col(DOUBLE_SLOT))
     estimates = F.percentile_approx("number", list(QUANTILES.values()), RANK_ACCURACY)
     return (
-        entries(log, "event_name")
+        entries(log, "event_name", slots=(INT_SLOT, DOUBLE_SLOT))
         .withColumn("number", F.coalesce(F.col(INT_SLOT).cast("double"), finite))
         .where(F.isnotnull("number"))
         .groupBy("event_name", "param_key")

@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventfold.functions.names import leaf_name
+
 STRING_SLOT, INT_SLOT, DOUBLE_SLOT = SLOTS = ("string_value", "int_value", "double_value")
 SLOT_TYPES = {STRING_SLOT: "STRING", INT_SLOT: "BIGINT", DOUBLE_SLOT: "DOUBLE"}
 
@@ -55,25 +57,30 @@ def has_value(value: Column) -> Column:
     return string | integer | double
 
 
-def entries(log: DataFrame, *carried: str | Column) -> DataFrame:
-    """One row per entry with a key: the carried columns, `param_key` and the three slots."""
-    events = log.select(*carried, "event_params")
-    kept = events.columns[:-1]
-    return (
-        events.select(*kept, F.inline("event_params"))
-        .where(F.col("key").isNotNull())
-        .select(*kept, F.col("key").alias("param_key"), *[f"value.{slot}" for slot in SLOTS])
-    )
+def entries(log: DataFrame, *carried: str, slots: Sequence[str] = SLOTS) -> DataFrame:
+    """One row per entry with a key: the carried columns, `param_key` and the given slots."""
+    names = [leaf_name(path) for path in carried]
+    if set(slots) == set(SLOTS):
+        exploded = log.select(*carried, "event_params").select("*", F.inline("event_params"))
+        values = [f"value.{slot}" for slot in slots]
+    else:
+        # Spark prunes nothing inside a list that it explodes, so only the keys are exploded.
+        lists = log.select(*carried, KEYS, *[f"event_params.value.{slot}" for slot in slots])
+        exploded = lists.select(*names, *slots, F.posexplode("key").alias("_place", "key"))
+        values = [F.get(slot, "_place").alias(slot) for slot in slots]
+    keyed = exploded.where(F.isnotnull("key"))
+    return keyed.select(*names, F.col("key").alias("param_key"), *values)
 
 
 def first_entries(log: DataFrame, is_wanted: Column) -> DataFrame:
     """Each event once per wanted `param_key` that it holds, with that key's first `value`."""
-    is_first = F.array_position(KEYS, F.col("param_key")) == F.col("_place") + 1
+    is_first = F.array_position("_keys", F.col("param_key")) == F.col("_place") + 1
     return (
-        log.select("*", F.posexplode(KEYS).alias("_place", "param_key"))
+        log.withColumns({"_keys": F.col(KEYS), "_values": F.col("event_params.value")})
+        .select("*", F.posexplode("_keys").alias("_place", "param_key"))
         .where(is_wanted & is_first)
-        .withColumn("value", F.get("event_params", "_place")["value"])
-        .drop("_place", "event_params")
+        .withColumn("value", F.get("_values", "_place"))
+        .drop("_keys", "_values", "_place", "event_params")
     )
 
 

@@ -48,7 +48,7 @@ def watch_unknown_keys(
 ) -> DataStreamWriter:
     """Keep `totals` of each type's unknown keys, and add one notice when a key is first seen."""
     singles = (
-        entries(events, "event_name", "received_at")
+        entries(events, "event_name", "received_at", slots=())
         .where(~F.col("param_key").isin(spec.known_keys))
         .select(*PARAM_KEY, F.lit(1), "received_at", "received_at")
         .toDF(*PARAM_KEY, "n_entries", "first_received", "last_received")

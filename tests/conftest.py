@@ -8,6 +8,15 @@ from eventfold.session import local_session
 from eventfold.storage import Warehouse
 from tests.awkward import write_awkward_folder
 
+# Thousands of tiny jobs gain nothing from the optimising compiler, and start many `chmod`s.
+QUICK_START_JVM = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Xms3g",
+    "-Djdk.lang.Process.launchMechanism=VFORK",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +25,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(QUICK_START_JVM),
     }
     session = local_session(settings=settings)
     session.sparkContext.setLogLevel("OFF")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventfold.analytics import paths, sessions
 from eventfold.audits.params import top_values
-from eventfold.functions.params import SLOTS
+from eventfold.functions.params import SLOTS, entries, first_entries
 from eventfold.operators import joins
 from eventfold.operators.backfill import backfill
 from eventfold.operators.flatten import flatten
@@ -115,3 +115,9 @@ def test_results_are_the_same_when_most_keys_are_salted(spark, folders, monkeypa
     monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 1)
     query, folder = ready_made_queries()[name], folders["awkward"]
     assert_same_rows(query(spark, folder).toArrow(), run_sql(folder, sql_twin(query)))
+
+
+def test_audits_of_keys_read_no_values(configure, log):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    for keys in (entries(log, slots=()), first_entries(log, F.lit(True)).select("param_key")):
+        assert "_value" not in executed_plan(keys).partition("ReadSchema")[2]
