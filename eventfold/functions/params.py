@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventfold.functions.names import leaf_name
 
+# The fields of an entry's value, and their types.
 STRING_SLOT, INT_SLOT, DOUBLE_SLOT = SLOTS = ("string_value", "int_value", "double_value")
 SLOT_TYPES = {STRING_SLOT: "STRING", INT_SLOT: "BIGINT", DOUBLE_SLOT: "DOUBLE"}
 

@@ -2,19 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from eventfold.functions.aggregates import earliest
+from eventfold.functions.aggregates import stamped
+from eventfold.functions.frames import stack
 from eventfold.functions.names import column
-from eventfold.operators.joins import salted_join
+from eventfold.operators.salts import SALT, Salts
 from eventfold.plans.spec import USER_DAY
 
 
-def first_values(columns: Sequence[str], order: Sequence[str]) -> list[Column]:
-    """Aggregates for each column's earliest non-null value, under the column's own name."""
-    return [earliest(column(name), *map(column, order)).alias(name) for name in columns]
-
-
 def backfill(
     rows: DataFrame,
     columns: Sequence[str],
@@ -23,12 +20,19 @@ def backfill(
 ) -> DataFrame:
     """Overwrite each column with its group's earliest non-null value, the least on ties.
 
-    Nulls group together. A window would put a shared user id's whole day into one task; instead
-    the first values are aggregated and joined back, and both steps split a heavy group.
+    Nulls group together, and a shared id's day can be huge, so the window runs over salted pieces
+    of a counted size. A group that is cut has its first values aggregated beforehand, and one
+    extra row carries them into each of its pieces.
     """
     varying = [name for name in columns if name not in within]
     if not varying:
         return rows
-    firsts = rows.groupBy(*map(column, within)).agg(*first_values(varying, order))
-    filled = salted_join(rows.drop(*varying), firsts, within, "left")
-    return filled.select(*map(column, rows.columns))
+    salts, group = Salts(rows, within), [column(name) for name in within]
+    stamps = rows.withColumns({n: stamped(column(n), *map(column, order)) for n in varying})
+    pieces = salts.spread(stamps).withColumn("_is_event", F.lit(True))
+    if salts.are_needed:
+        firsts = [F.min(column(name)).alias(name) for name in varying]
+        pieces = stack([pieces, salts.repeat(salts.heavy(stamps).groupBy(*group).agg(*firsts))])
+    piece = Window.partitionBy(*group, SALT)
+    filled = pieces.withColumns({n: F.min(column(n)).over(piece)["value"] for n in varying})
+    return filled.where("_is_event").select(*map(column, rows.columns))

@@ -22,9 +22,10 @@ def first_copies(
     """Each identity's first row by `order`, with `n_copies`; rows without an identity all stay.
 
     Copies are combined before the shuffle, so one event uploaded endlessly is no heavy group.
+    The remaining columns break ties, so a task that is run again keeps the same row.
     """
-    others = [name for name in rows.columns if name not in identity]
-    first = F.min_by(F.struct(*map(column, others)), F.struct(*map(column, order)))
+    others = [name for name in rows.columns if name not in (*identity, *order)]
+    first = F.min(F.struct(*map(column, [*order, *others])))
     identified = (
         rows.where(has_identity(identity))
         .groupBy(*map(column, identity))

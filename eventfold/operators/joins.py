@@ -1,17 +1,11 @@
 """Joining rows to a summary of their group."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from eventfold.functions.frames import literal_rows
 from eventfold.functions.names import column
-
-# This bounds what `salted_join` collects and broadcasts, however large its input is.
-N_BUCKETS = 2**16
-MIN_PIECE_ROWS = 50_000
+from eventfold.operators.salts import SALT, Salts
 
 
 def join_on(
@@ -33,27 +27,8 @@ def join_on(
 
 
 def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """`join_on` for events and one summary row per key, with heavy keys spread over many tasks.
-
-    Adaptive execution goes by compressed bytes, and so overlooks a key whose rows are all alike.
-    Here the rows are first counted by a hash of the key. The few overfull buckets are cut into
-    pieces by input partition, and only their summary rows are repeated for each piece.
-    """
-    # Equal values of different types hash differently, so both sides use the rows' types.
-    alike = [column(key).try_cast(rows.schema[key].dataType) for key in keys]
-    bucket = F.pmod(F.hash(*alike), F.lit(N_BUCKETS))
-    counts = rows.groupBy(bucket).count().where(F.col("count") > MIN_PIECE_ROWS).collect()
-    piece_rows = max(MIN_PIECE_ROWS, 4 * sum(n_rows for _, n_rows in counts) / N_BUCKETS)
-    overfull = [(number, math.ceil(n / piece_rows)) for number, n in counts if n > piece_rows]
-    if not overfull:
+    """`join_on` for rows and one summary row per key, with heavy keys spread over many tasks."""
+    salts = Salts(rows, keys)
+    if not salts.are_needed:
         return join_on(rows, summary, keys, how)
-    pieces = F.broadcast(literal_rows(rows.sparkSession, overfull, "_bucket INT, _pieces INT"))
-    n_pieces = F.coalesce("_pieces", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        counted = side.join(pieces, bucket == F.col("_bucket"), "left")
-        return counted.withColumn("_salt", salt).drop("_bucket", "_pieces")
-
-    left = salted(rows, F.spark_partition_id() % n_pieces)
-    right = salted(summary, F.explode(F.sequence(F.lit(0), n_pieces - 1)))
-    return join_on(left, right, [*keys, "_salt"], how).drop("_salt")
+    return join_on(salts.spread(rows), salts.repeat(summary), [*keys, SALT], how).drop(SALT)

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType
 
 from eventfold.errors import SpecError
+from eventfold.functions.aggregates import earliest
 from eventfold.functions.casts import cast_or_fail
 from eventfold.functions.names import column
-from eventfold.operators.backfill import backfill, first_values
+from eventfold.operators.backfill import backfill
 from eventfold.operators.flatten import flatten
 from eventfold.operators.joins import join_on
 from eventfold.plans import Measure, ReportPlan
@@ -48,7 +49,7 @@ def report_from_log(log: DataFrame, plan: ReportPlan) -> DataFrame:
 def reads_once(plan: ReportPlan) -> bool:
     """Whether a user-day falls into one report row and can be summed up before it is back-filled.
 
-    Such a report needs neither a join nor a shuffle of single events.
+    Such a report shuffles no single events.
     """
     user_day = plan.shape.user_day
 
@@ -112,11 +113,15 @@ def _combine_user_days(rows: DataFrame, plan: ReportPlan, types: list[DataType])
             partials.append(value.alias(_input(place)))
             combined = F.call_function(_COMBINED_BY[measure.func], F.col(_input(place)))
         finals.append(combined.cast(types[place]).alias(measure.name))
-    varying = [name for name in plan.backfilled if name not in plan.shape.user_day]
+    firsts = [
+        earliest(column(name), *map(column, plan.shape.order)).alias(name)
+        for name in plan.backfilled
+        if name not in plan.shape.user_day
+    ]
     return (
         _with_inputs(rows, plan)
         .groupBy(*map(column, plan.shape.user_day))
-        .agg(*first_values(varying, plan.shape.order), *partials)
+        .agg(*firsts, *partials)
         .groupBy(*map(column, plan.dimensions))
         .agg(*finals)
     )

@@ -8,6 +8,7 @@ from eventfold.functions.names import require_safe_name
 from eventfold.functions.params import SLOTS
 from eventfold.functions.times import EPOCH
 
+# The columns that tell users, their days and single events apart. `id` is the app's id.
 USER = "user_pseudo_id"
 INSTALLATION = (USER, "id", "platform")
 USER_DAY = (*INSTALLATION, "event_date")
@@ -16,6 +17,7 @@ IDENTITY = (*INSTALLATION, "event_name", "event_timestamp")
 EQUALITIES = ("=", "<=>")
 INEQUALITIES = ("<", "<=", ">", ">=", "!=", "<>")
 
+# `event_timestamp` as a UTC time without zone.
 EVENT_TIME = f"timestampadd(MICROSECOND, event_timestamp, {EPOCH})"
 
 

@@ -15,6 +15,8 @@ from eventfold.jobs.profiles import create_profiles, update_profiles
 from eventfold.jobs.quarantine import create_with_quarantine
 from eventfold.jobs.raw import create_raw_tables, merge_raw_tables, rebuild_raw_tables
 from eventfold.jobs.reports import create_reports, refresh_reports
+from eventfold.operators.dedupe import first_copies
+from eventfold.operators.events import with_app_id
 from eventfold.plans import Measure, Param, ReportPlan, TablePlan, presets
 from eventfold.sources.log import LOG_SCHEMA
 from eventfold.twins import sql_twin
@@ -154,6 +156,15 @@ def test_the_first_arrival_is_kept_whole(spark, warehouse):
     assert bag(table.read(), *LOG_SCHEMA.names) == bag(log_of(spark, first))
 
 
+def test_the_kept_copy_does_not_depend_on_row_order(spark):
+    copies = [event(country=country, a=n) for country in "ba" for n in (2, 1)]
+    kept = [
+        bag(first_copies(with_app_id(log_of(spark, *rows)), ["received_at"]))
+        for rows in (copies, copies[::-1])
+    ]
+    assert kept[0] == kept[1] and kept[0].total() == 1
+
+
 def test_the_sample_holds_all_events_of_about_a_tenth_of_the_users(spark, folders, warehouse):
     users = queries.sample_users(spark, folders["sf0.1"]).collect()
     drawn = {user for user, _, in_sample in users if in_sample}

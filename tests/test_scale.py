@@ -1,6 +1,7 @@
 """Plans have the shape that large, skewed logs need."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from eventfold.analytics import paths, sessions
 from eventfold.audits.params import top_values
 from eventfold.functions.params import SLOTS, entries, first_entries
-from eventfold.operators import joins
+from eventfold.operators import joins, salts
 from eventfold.operators.backfill import backfill
 from eventfold.operators.flatten import flatten
 from eventfold.operators.matching import new_rows
@@ -66,9 +67,14 @@ def test_generated_methods_stay_small_enough_to_be_compiled(spark, log, width, c
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JVM_COMPILE_LIMIT
 
 
-def test_backfilling_splits_a_heavy_group(skewed):
-    plan = executed_plan(backfill(skewed, ["id"], within=["key"]))
-    assert "skew=true" in plan and "Window" not in plan
+def test_backfilling_splits_a_heavy_group(monkeypatch, configure, skewed):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    unsalted = bag(backfill(skewed, ["id"], within=["key"]))
+    monkeypatch.setattr(salts, "MIN_PIECE_ROWS", 500)
+    filled = backfill(skewed, ["id"], within=["key"])
+    assert bag(filled) == unsalted
+    tasks = Counter(task for task, _ in filled.select(F.spark_partition_id(), "id").collect())
+    assert len(tasks) == 32 and max(tasks.values()) < 20_000 / 4
 
 
 @pytest.mark.parametrize(
@@ -94,7 +100,7 @@ def test_ordered_analyses_scan_once_and_combine_before_any_window(log, analysis)
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_evens_out_tasks_without_adaptive_execution(monkeypatch, configure, skewed, how):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
-    monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 500)
+    monkeypatch.setattr(salts, "MIN_PIECE_ROWS", 500)
     summary = skewed.groupBy("key").count().where("key > 10000" if how == "left_anti" else "true")
     salted = joins.salted_join(skewed, summary, ["key"], how)
     assert bag(salted) == bag(joins.join_on(skewed, summary, ["key"], how))
@@ -105,6 +111,7 @@ def test_salting_evens_out_tasks_without_adaptive_execution(monkeypatch, configu
     "name",
     [
         "backfill_first_value",
+        "report_expression_measures",
         "new_events_any_match",
         "identity_collision_audit",
         "purchase_attribution",
@@ -112,7 +119,7 @@ def test_salting_evens_out_tasks_without_adaptive_execution(monkeypatch, configu
     ],
 )
 def test_results_are_the_same_when_most_keys_are_salted(spark, folders, monkeypatch, name):
-    monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 1)
+    monkeypatch.setattr(salts, "MIN_PIECE_ROWS", 1)
     query, folder = ready_made_queries()[name], folders["awkward"]
     assert_same_rows(query(spark, folder).toArrow(), run_sql(folder, sql_twin(query)))
 
