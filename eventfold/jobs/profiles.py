@@ -45,6 +45,7 @@ def _event_profiles(events: DataFrame, load_id: str) -> DataFrame:
 
 
 def _combine(profiles: DataFrame) -> DataFrame:
+    # Stored profiles lack this column, so it is null for them.
     is_new = F.isnotnull("is_new")
     return profiles.groupBy(*KEY, "bucket").agg(
         F.sum("n_events").alias("n_events"),

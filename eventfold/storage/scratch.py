@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from eventfold.errors import SpecError
 from eventfold.storage.paths import SharedPath
 
+# Inputs with fewer splits than this are left as they are.
+MIN_WRITE_TASKS = 10_000
+
 
 def shared_folder(spark: SparkSession) -> SharedPath:
     """The folder named by `spark.checkpoint.dir`. Only a one-machine session may leave it unset."""
@@ -39,9 +42,15 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[SharedPath]:
         folder.file_system.delete(folder.hadoop_path, True)
 
 
+def with_few_files(rows: DataFrame) -> DataFrame:
+    """Merge input splits, without a shuffle, so that a huge scan does not write a file for each."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(MIN_WRITE_TASKS, 4 * n_cores))
+
+
 def materialize(rows: DataFrame, within: SharedPath | None = None) -> DataFrame:
     """Compute rows once into a written table, which cuts lineage and tells Spark their size."""
     spark = rows.sparkSession
     path = str((within or shared_folder(spark)) / f"rows-{uuid4().hex}")
-    rows.write.parquet(path)
+    with_few_files(rows).write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -14,8 +14,9 @@ Handler = Callable[[DataFrame, str], object]
 
 def read_log_stream(spark: SparkSession, path: str, **options: object) -> DataFrame:
     """The Parquet files that arrive in a folder, with the log's declared schema."""
-    events = spark.readStream.schema(LOG_SCHEMA).options(**options).parquet(path)
-    return events.select(*LOG_SCHEMA.names)
+    # By default Spark skips a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(LOG_SCHEMA).option("maxFileAge", "36500d").options(**options)
+    return reader.parquet(path).select(*LOG_SCHEMA.names)
 
 
 def each_batch(stream: DataFrame, handle: Handler) -> DataStreamWriter:

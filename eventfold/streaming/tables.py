@@ -17,6 +17,7 @@ from eventfold.jobs.raw import (
 )
 from eventfold.jobs.reports import refresh_report, report_layout
 from eventfold.operators.dedupe import first_copies
+from eventfold.operators.events import events_named
 from eventfold.operators.flatten import flat_schema, flatten
 from eventfold.operators.report import daily_report
 from eventfold.plans import ReportPlan, TablePlan
@@ -31,7 +32,8 @@ def append_to_raw_tables(
 ) -> DataStreamWriter:
     """Append every arriving event to its type's flat table."""
     _declare_raw_tables(warehouse, events, plans)
-    return each_batch(events, lambda batch, load: append_raw_tables(warehouse, batch, plans, load))
+    wanted = events_named(events, *[plan.event_name for plan in plans])
+    return each_batch(wanted, lambda batch, load: append_raw_tables(warehouse, batch, plans, load))
 
 
 def merge_into_raw_table(

@@ -1,7 +1,9 @@
 """The command line, with the example catalog and configuration."""
 
 import json
+import os
 import shutil
+import time
 from pathlib import Path
 
 import pytest
@@ -64,12 +66,14 @@ def test_a_discovered_catalog_can_be_audited(spark, data, tmp_path):
     assert ("loadSecs",) in unknown and ("itemId",) not in unknown
 
 
-def test_the_stream_takes_each_file_once(data, run, tmp_path, warehouse):
-    (tmp_path / "landing").mkdir()
-    shutil.copy(f"{data.path}/event_increment.parquet", tmp_path / "landing")
-    for _ in range(2):
-        run("stream", f"--log={tmp_path / 'landing'}", f"--checkpoint={tmp_path / 'checkpoint'}")
-    assert warehouse.raw("ad_view").read().count() == events_named(data.delivery, "ad_view").count()
+def test_the_stream_takes_each_file_once_however_old_it_is(data, run, tmp_path, warehouse):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for path, age in ((data.delivery_path, 0), (data.log_path, 365 * 86_400)):
+        os.utime(shutil.copy(path, landing), (time.time() - age,) * 2)
+        run("stream", f"--log={landing}", f"--checkpoint={tmp_path / 'checkpoint'}")
+    views = events_named(data.grown_log, "ad_view")
+    assert warehouse.raw("ad_view").read().count() == views.count()
 
 
 def test_a_catalog_is_extended_without_changing_its_lines(spark, data, tmp_path):

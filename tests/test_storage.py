@@ -177,6 +177,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert not local_path(folder).exists()
 
 
+def test_a_scan_of_many_splits_leaves_a_bounded_number_of_files(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "MIN_WRITE_TASKS", 40)
+    rows = materialize(spark.range(0, 200, numPartitions=200))
+    assert (len(rows.inputFiles()), rows.count()) == (40, 200)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SpecError, match="spark.checkpoint.dir"):
