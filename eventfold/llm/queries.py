@@ -4,17 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold.llm.documents import read_documents
+from eventfold.llm.license_templates import FAMILY_NAMES
+from eventfold.llm.licenses import scan_licenses
 from eventfold.llm.line_dedup import drop_repeated_lines
+from eventfold.llm.lm_scoring import score_documents
 from eventfold.llm.minhash import MinHash
 from eventfold.llm.mixing import mix_to_targets, with_keyword_topics
 from eventfold.llm.near_dedup import near_duplicates
 from eventfold.llm.packing import pack_documents
 from eventfold.llm.quality import assess_quality
+from eventfold.llm.search import search_bm25
 from eventfold.llm.token_files import read_token_files, write_token_files
 from eventfold.llm.tokens import tokenizer_file
 from eventfold.storage import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
+SUBWORD_VOCABULARY = "piece_bpe_32k.model"
 STORED_END_ID = 2
 PACKED_END_ID = 1
 NEAR_COPIES = MinHash(shingle_words=4, threshold=0.8)
@@ -39,11 +44,34 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document names one of the four common licence families, and all its labels."""
+    families = [template.name for template in FAMILY_NAMES]
+    named = F.filter("matches", lambda match: match.template.isin(families))
+    return scan_licenses(read_documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(named["start"]).cast("long").alias("first_word"),
+        F.array_max(named["start"]).cast("long").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(named["label"])), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one that stays."""
     return near_duplicates(read_documents(spark, sf_dir), NEAR_COPIES)
 
 
+def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log probability under models learned from four fifths of the corpus."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    docs = read_documents(spark, sf_dir)
+    return score_documents(docs, held_out, tokenizer_file(SUBWORD_VOCABULARY))
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 4,096 tokens."""
     docs = read_documents(spark, sf_dir)
@@ -63,3 +91,10 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     cleaned = drop_repeated_lines(read_documents(spark, sf_dir))
     digest = F.sha2("kept_text", 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def most_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best BM25 matches in the corpus for the whole text of every hundredth document."""
+    docs = read_documents(spark, sf_dir)
+    queries = docs.where(F.col("doc_id") % 100 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search_bm25(docs, queries, k=10)

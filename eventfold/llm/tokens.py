@@ -1,6 +1,7 @@
 """Turning texts into token ids with an existing tokenizer."""
 
 import os
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -8,11 +9,12 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from eventfold.errors import SpecError
-from eventfold.llm.batches import offsets, split_words
+from eventfold.llm.batches import from_binary, offsets, split_words, to_binary
 
 MAX_CACHE_BYTES = 48 << 20
-_WORDS_PER_CALL = 256
-_PROBE = " Two  words,\tit's\n\nÉté 2024. \r"
+_TEXTS_PER_CALL = 256
+_MARKS = ".,;:!?)#$%&*"
+_PROBE = " Two  words\tit's\n\nÉté 2024. \r" + " ".join(f"end{mark}{mark}s" for mark in _MARKS)
 
 
 def tokenizer_file(name: str) -> str:
@@ -25,8 +27,9 @@ def tokenizer_file(name: str) -> str:
 class Encoder:
     """Encodes whole texts, without the tokenizer's own special tokens, and ends each with an id.
 
-    A tokenizer that marks word ends and drops white space gives a text the ids of its words in
-    turn. Such a tokenizer is asked about each distinct word once, which is several times faster.
+    A tokenizer that marks word ends, drops white space and parts letters from punctuation gives a
+    text the ids of its words in turn. It is asked about each distinct word once, which is several
+    times faster. Any other tokenizer is given the texts as they are.
     """
 
     def __init__(self, tokenizer_path: str, end_id: int) -> None:
@@ -40,7 +43,7 @@ class Encoder:
         self._list_type = pa.list_(pa.from_numpy_dtype(np.dtype(self.id_type)))
 
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        self._by_word = bool(suffix) and self._ignores_white_space()
+        self._by_word = bool(suffix) and self._goes_word_by_word()
         self._ends_word = np.zeros(self.n_ids, bool)
         if self._by_word:
             self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
@@ -51,19 +54,21 @@ class Encoder:
         # Spark has given this task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         if self._by_word:
-            words = split_words(texts)
-            lists = self._recall(words.distinct.cast(pa.string())).take(words.codes)
+            words = split_words(_detach_marks(texts))
+            lists = self._recall(words.distinct).take(words.codes)
             bounds = lists.offsets.to_numpy()[offsets(words.lengths)]
         else:
-            lists = self._one_by_one(texts)
+            lists = pa.concat_arrays([self._one_by_one(call) for call in _calls(texts)])
             bounds = lists.offsets.to_numpy()
         ids = np.insert(lists.flatten().to_numpy(), bounds[1:], self._end_id)
         return ids, np.diff(bounds).astype(np.int64) + 1
 
-    def _ignores_white_space(self) -> bool:
+    def _goes_word_by_word(self) -> bool:
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = " ".join([_PROBE, *(token.content for token in added)])
         whole, *parts = (
             self._tokenizer.encode(text, add_special_tokens=False).ids
-            for text in (_PROBE, *_PROBE.split())
+            for text in (probe, *_detach_marks(pa.array([probe]))[0].as_py().split())
         )
         return whole == [i for part in parts for i in part]
 
@@ -80,42 +85,44 @@ class Encoder:
         places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
 
         new = np.flatnonzero(places < 0)
-        n_ends = _least_word_ends(words.take(new))
-        order = np.argsort(n_ends, kind="stable")
-        new, n_ends = new[order], n_ends[order]
-        new_words = words.take(new)
-        calls = (slice(i, i + _WORDS_PER_CALL) for i in range(0, len(new), _WORDS_PER_CALL))
-        encoded = [self._together(new_words[call], n_ends[call]) for call in calls]
-
+        is_plain = pc.utf8_is_alpha(words.take(new)).to_numpy(zero_copy_only=False)
+        new = np.concatenate([new[is_plain], new[~is_plain]])
+        new_words, n_plain = words.take(new), is_plain.sum()
+        encoded = [
+            *map(self._together, _calls(new_words[:n_plain])),
+            *map(self._one_by_one, _calls(new_words[n_plain:])),
+        ]
         places[new] = len(self._known_words) + np.arange(len(new))
         self._known_words = pa.concat_arrays([self._known_words, new_words])
         self._known_ids = pa.concat_arrays([self._known_ids, *encoded])
         return self._known_ids.take(places)
 
-    def _together(self, words: pa.Array, n_ends: np.ndarray) -> pa.ListArray:
-        """Encode words as one text and cut at the word ends, unless there are more than foreseen."""
-        if n_ends.all():
-            (ids,) = self._ids([" ".join(words.to_numpy(zero_copy_only=False))])
-            ids = np.array(ids, self.id_type)
-            cuts = np.concatenate([[0], np.flatnonzero(self._ends_word[ids]) + 1])
-            if len(cuts) == n_ends.sum() + 1:
-                return pa.ListArray.from_arrays(cuts[offsets(n_ends)].astype(np.int32), ids)
-        return self._one_by_one(words)
+    def _together(self, words: pa.Array) -> pa.ListArray:
+        """Encode words of letters as one text and cut at the word ends, if each has just one."""
+        (ids,) = self._ids([" ".join(words.to_numpy(zero_copy_only=False))])
+        ids = np.array(ids, self.id_type)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._one_by_one(words)
+        return pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), ids)
 
     def _one_by_one(self, texts: pa.Array) -> pa.ListArray:
-        calls = (texts[i : i + _WORDS_PER_CALL] for i in range(0, len(texts), _WORDS_PER_CALL))
-        encoded = [pa.array(self._ids(call.to_pylist()), self._list_type) for call in calls]
-        return pa.concat_arrays(encoded)
+        return pa.array(self._ids(texts.to_pylist()), self._list_type)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
 
-def _least_word_ends(words: pa.Array) -> np.ndarray:
-    """1 for a word of letters, 2 if a stop or comma follows Latin letters, and 0 if in doubt."""
-    stems = pc.ascii_rtrim(words, ".,")
-    is_plain = pc.utf8_is_alpha(stems).to_numpy(zero_copy_only=False)
-    has_mark = pc.not_equal(stems, words).to_numpy(zero_copy_only=False)
-    has_latin = pc.ascii_is_lower(pc.ascii_lower(stems)).to_numpy(zero_copy_only=False)
-    return is_plain * np.where(has_mark, 2 * has_latin, 1)
+def _calls(texts: pa.Array) -> list[pa.Array]:
+    return [texts[i : i + _TEXTS_PER_CALL] for i in range(0, len(texts), _TEXTS_PER_CALL)]
+
+
+def _detach_marks(texts: pa.Array) -> pa.Array:
+    """Put a space between an ASCII letter and a punctuation mark that follows it."""
+    is_mark, is_letter = (np.isin(range(256), list(kind.encode())) for kind in (_MARKS, ascii_letters))
+    data, lengths = from_binary(texts, "u1")
+    cuts = np.flatnonzero(is_mark[data[1:]])
+    cuts = cuts[is_letter[data[cuts]]] + 1
+    n_cuts = np.diff(np.searchsorted(cuts, offsets(lengths)))
+    return to_binary(np.insert(data, cuts, ord(" ")), lengths + n_cuts).view(pa.string())
