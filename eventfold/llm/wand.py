@@ -15,7 +15,7 @@ from eventfold.llm.batches import Words, offsets, spans
 
 BLOCK_DOCS = 8
 # A list that has one in so many of the shard's documents is long, and is stored by document number.
-_LONG_LIST_RATIO = 16
+_LONG_LIST_RATIO = 4
 _FIRST_STRIDE = 32
 
 
@@ -75,24 +75,28 @@ class ShardIndex:
         gains = np.ceil(np.repeat(weights, lengths) * self._short_impacts[postings])
         known = np.bincount(self._short_docs[postings], gains, len(self._rows))
 
-        rounding = len(lagging)
-        list_bound = lagging_weights @ self._list_maxima[lagging] + rounding
+        def score(docs: np.ndarray) -> np.ndarray:
+            opened = self._long_impacts[docs[:, None], lagging] * lagging_weights
+            return known[docs] + np.ceil(opened).sum(axis=1)
+
+        # The k documents that lead on the short lists give the first threshold.
+        best = np.argpartition(-known, min(k, len(known) - 1))[:k]
+        scores = score(best)
+        threshold, rounding = max(scores.min(), 1), len(lagging)
+        is_pivot = known + (lagging_weights @ self._list_maxima[lagging] + rounding) >= threshold
+        is_pivot[best] = False
+        pivots = np.flatnonzero(is_pivot)
         block_bounds = lagging_weights @ self._block_maxima[lagging] + rounding
-        # What the short lists give k documents, the k-th best score cannot fall below.
-        threshold = max(np.partition(known, -k)[-k], 1) if k <= len(known) else 1
-        pivots = np.flatnonzero(known + list_bound >= threshold)
         bounds = known[pivots] + block_bounds[pivots // BLOCK_DOCS]
 
-        best, scores, n_scored, stride = pivots[:0], bounds[:0], 0, _FIRST_STRIDE
-        while len(promising := np.flatnonzero(bounds >= threshold)):
-            docs = pivots[promising[:stride]]
-            pivots, bounds = pivots[promising[stride:]], bounds[promising[stride:]]
-            opened = self._long_impacts[docs[:, None], lagging] * lagging_weights
-            best = np.concatenate([best, docs])
-            scores = np.concatenate([scores, known[docs] + np.ceil(opened).sum(axis=1)])
+        n_scored, stride = len(best), _FIRST_STRIDE
+        while True:
+            promising = np.flatnonzero(bounds >= threshold)
+            docs, later = pivots[promising[:stride]], promising[stride:]
+            best, scores = np.concatenate([best, docs]), np.concatenate([scores, score(docs)])
             order = np.lexsort((self._tie_ranks[best], -scores))[:k]
-            best, scores = best[order], scores[order]
-            if len(best) == k:
-                threshold = max(threshold, scores[-1])
-            n_scored, stride = n_scored + len(docs), 2 * stride
-        return Hits(self._rows[best[scores > 0]], scores[scores > 0], n_scored)
+            best, scores, n_scored = best[order], scores[order], n_scored + len(docs)
+            if not len(later):
+                return Hits(self._rows[best[scores > 0]], scores[scores > 0], n_scored)
+            threshold, stride = max(threshold, scores[-1]), 2 * stride
+            pivots, bounds = pivots[later], bounds[later]
