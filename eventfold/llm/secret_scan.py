@@ -20,6 +20,7 @@ from eventfold.storage import temporary_folder
 FINDING_COLUMNS = ("value", "path", "before", "after")
 CONTEXT_CHARS = 40
 
+_SHORTEST_CANDIDATE = 6
 _CANDIDATE = "(?<![A-Za-z0-9+_-])(?:{})".format(
     "|".join(
         [
@@ -99,15 +100,16 @@ def find_candidates(docs: DataFrame, path_column: str) -> DataFrame:
 
     in_text = Window.partitionBy("key", "path").orderBy("number")
     end = F.sum(F.col("gap_length") + F.length("value")).over(in_text)
-    earlier = F.lag(F.concat("before", "value")).over(in_text)
-    later = F.lead(F.concat("value", "after")).over(in_text)
+    steps = range(1, CONTEXT_CHARS // _SHORTEST_CANDIDATE + 2)
+    earlier = [F.lag(F.concat("before", F.right("value", width)), n).over(in_text) for n in steps]
+    later = [F.lead(F.concat(F.left("value", width), "after"), n).over(in_text) for n in steps]
     return each.select(
         id_of(F.col("key")).alias("doc_id"),
         (end - F.length("value")).alias("start"),
         "value",
         "path",
-        F.right(F.concat_ws("", earlier, "before"), width).alias("before"),
-        F.left(F.concat_ws("", "after", later), width).alias("after"),
+        F.right(F.concat_ws("", *reversed(earlier), "before"), width).alias("before"),
+        F.left(F.concat_ws("", "after", *later), width).alias("after"),
     )
 
 

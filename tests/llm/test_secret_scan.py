@@ -71,10 +71,14 @@ def test_coverage_counts_the_letters_within_the_corpus_words(spark):
     assert dict(described.collect()) == dict(zip(values, [1.0, 0.3, 0.0, 0.0], strict=True))
 
 
-def test_odd_rows_clashing_columns_and_an_empty_table_give_no_finding(spark, model):
+def test_a_secret_is_found_among_odd_rows_and_clashing_columns(spark, model):
     clashing = dict.fromkeys(["key", "path", "value", "values", "features", "probability"], F.lit(1))
-    for rows in (ODD_ROWS, []):
-        assert scan_secrets(documents(spark, rows).withColumns(clashing), model).count() == 0
+    _, text, _, path = made_up_files(2, 1)[0]
+    docs = documents(spark, [*ODD_ROWS, *[(None, text, None, path)] * 2])
+    found = tuples(scan_secrets(docs.withColumns(clashing), model))
+    assert found == tuples(scan_secrets(docs, model))
+    assert [row[0] for row in found].count(None) == 1
+    assert scan_secrets(documents(spark, []), model).isEmpty()
 
 
 def test_training_needs_both_kinds(labelled):
