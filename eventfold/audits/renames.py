@@ -3,51 +3,56 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.functions.frames import literal_rows, stack
+from eventfold.functions.frames import literal_rows
 from eventfold.functions.params import SLOTS, entries, has_value
 from eventfold.operators.joins import join_on
 from eventfold.plans import Spec
-from eventfold.storage import materialize
+from eventfold.storage import materialize, temporary_folder
 
 PAIR = ["param_key", "known_key"]
+VERSION = ["id", "version"]
 EVIDENCE = ["name_similarity", "value_overlap", "version_shift"]
 
-# An equal name alone reaches this score. A looser one needs shared values or a shift of versions.
-NAME_WEIGHT, VALUE_WEIGHT, VERSION_WEIGHT = 0.6, 0.2, 0.2
+# An equal name alone reaches this score. A looser one needs shared values and a shift of versions
+# too, since the keys of a family, such as experiment flags, are alike in name and in value.
+NAME_WEIGHT = 0.6
 
-# A first word that this many keys share, such as `exp_`, names a family and is no resemblance.
-MIN_FAMILY_SIZE = 10
+# A version has dropped a key if it never sends it, where its traffic leads one to expect this many.
+MIN_EXPECTED_ENTRIES = 5
 
 
 def rename_suggestions(log: DataFrame, spec: Spec, min_score: float = NAME_WEIGHT) -> DataFrame:
     """For each unknown key that resembles a known one, the best such `known_key` and the evidence.
 
     All evidence runs from 0 to 1. `name_similarity` ignores case and punctuation. `value_overlap`
-    is the share of the key's entries whose value the known key has too. `version_shift` is how
-    little the app versions that send the two coincide: a release that respells a key gives 1.
+    is the share of the key's entries whose value the known key has too. `version_shift` is the
+    share from app versions that have dropped the known key: a release that respells it gives 1.
     """
     keys = entries(log, "app_info.id", "app_info.version", slots=())
-    versions = materialize(keys.groupBy("param_key", "id", "version").agg(F.count("*").alias("n")))
-    totals = versions.groupBy("param_key").agg(F.sum("n").alias("n_entries"))
-    is_known = F.col("param_key").isin(spec.known_keys)
-
-    # No score exceeds its name's similarity, so the values of all other keys need not be shuffled.
-    pairs = materialize(_similar_names(totals, spec).where(F.col("name_similarity") >= min_score))
-    paired_keys = pairs.select(F.explode(F.array(*PAIR)).alias("param_key")).distinct()
-    paired_entries = join_on(entries(log), paired_keys, ["param_key"], "left_semi")
-    usage = materialize(paired_entries.groupBy("param_key", *SLOTS).agg(F.count("*").alias("n")))
-
-    pairs = join_on(pairs, _shared_values(usage, is_known), PAIR, "left")
-    pairs = join_on(pairs, _shared_versions(versions, totals, is_known), PAIR, "left")
-    support = VALUE_WEIGHT * F.col("value_overlap") + VERSION_WEIGHT * F.col("version_shift")
+    is_known, n = F.col("param_key").isin(spec.known_keys), F.count("*").alias("n")
+    with temporary_folder(log.sparkSession, "renames") as folder:
+        versions = materialize(keys.groupBy("param_key", *VERSION).agg(n), folder)
+        totals = versions.where(~is_known).groupBy("param_key").agg(F.sum("n").alias("n_entries"))
+        # No score exceeds its name's similarity, so the other keys' values need not be shuffled.
+        pairs = _similar_names(totals, spec).where(F.col("name_similarity") >= min_score)
+        pairs = materialize(pairs, folder)
+        paired_keys = pairs.select(F.explode(F.array(*PAIR)).alias("param_key")).distinct()
+        paired_entries = join_on(entries(log), paired_keys, ["param_key"], "left_semi")
+        usage = materialize(paired_entries.groupBy("param_key", *SLOTS).agg(n), folder)
+        evidence = join_on(pairs, _shared_values(usage, is_known), PAIR, "left")
+        evidence = join_on(evidence, _shifted_entries(pairs, versions), PAIR, "left")
+        return materialize(_best_per_key(evidence.fillna(0), min_score))
+
+
+def _best_per_key(evidence: DataFrame, min_score: float) -> DataFrame:
+    support = (1 - NAME_WEIGHT) * F.col("value_overlap") * F.col("version_shift")
     suggestion = F.struct("known_key", "n_entries", *EVIDENCE, "score")
     best_first = F.struct(
         -F.col("name_similarity"), -F.col("value_overlap"), F.levenshtein(*PAIR), "known_key"
     )
     return (
-        pairs.fillna(0)
-        .withColumn("value_overlap", F.col("n_shared") / F.col("n_entries"))
-        .withColumn("version_shift", F.greatest(1 - F.col("coincide"), F.lit(0.0)))
+        evidence.withColumn("value_overlap", F.col("n_shared") / F.col("n_entries"))
+        .withColumn("version_shift", F.col("n_shifted") / F.col("n_entries"))
         .withColumn("score", F.col("name_similarity") * (NAME_WEIGHT + support))
         .where(F.col("score") >= min_score)
         .groupBy("param_key")
@@ -56,30 +61,18 @@ def rename_suggestions(log: DataFrame, spec: Spec, min_score: float = NAME_WEIGH
     )
 
 
-def _similar_names(totals: DataFrame, spec: Spec) -> DataFrame:
+def _similar_names(unknown: DataFrame, spec: Spec) -> DataFrame:
     """Each logged unknown key beside each known one, of which the configuration has only few."""
-    spark, is_known = totals.sparkSession, F.col("param_key").isin(spec.known_keys)
-    known = literal_rows(spark, [(key,) for key in spec.known_keys], "param_key STRING")
-    stems = _with_stem(stack([totals.where(~is_known), known]))
-    spelling = F.struct(F.col("param_key").alias("known_key"), F.col("stem").alias("known_stem"))
-    longer = F.greatest(F.length("stem"), F.length("known_stem"), F.lit(1))
+    known = literal_rows(unknown.sparkSession, [(spec.known_keys,)], "keys ARRAY<STRING>")
+    plain = [F.lower(F.regexp_replace(key, r"[^\p{L}\p{N}]", "")) for key in PAIR]
+    longer = F.greatest(*map(F.length, plain), F.lit(1))
     return (
-        stems.where(~is_known)
-        .withColumn("known", stems.where(is_known).agg(F.collect_list(spelling)).scalar())
-        .select("param_key", "n_entries", "stem", F.inline("known"))
-        .withColumn("name_similarity", 1 - F.levenshtein("stem", "known_stem") / longer)
+        unknown.withColumn("known", known.scalar())
+        .select("param_key", "n_entries", F.explode("known").alias("known_key"))
+        .withColumn("name_similarity", 1 - F.levenshtein(*plain) / longer)
     )
 
 
-def _with_stem(keys: DataFrame) -> DataFrame:
-    """Add each key's `stem`: its letters and digits in lower case, without a family's word."""
-    keys = keys.withColumn("first_word", F.regexp_extract("param_key", r"\A[^_]+_", 0))
-    families = keys.groupBy("first_word").agg((F.count("*") >= MIN_FAMILY_SIZE).alias("is_family"))
-    n_skipped = F.when(F.col("is_family"), F.length("first_word")).otherwise(0)
-    stem = F.lower(F.regexp_replace(F.substr("param_key", n_skipped + 1), r"[^\p{L}\p{N}]", ""))
-    return join_on(keys, families, ["first_word"]).withColumn("stem", stem)
-
-
 def _shared_values(usage: DataFrame, is_known: Column) -> DataFrame:
     filled = usage.where(has_value(F.struct(*SLOTS)))
     unknown = filled.where(~is_known)
@@ -87,12 +80,18 @@ def _shared_values(usage: DataFrame, is_known: Column) -> DataFrame:
     return join_on(unknown, known, SLOTS).groupBy(*PAIR).agg(F.sum("n").alias("n_shared"))
 
 
-def _shared_versions(versions: DataFrame, totals: DataFrame, is_known: Column) -> DataFrame:
-    share = (F.col("n") / F.col("n_entries")).alias("share")
-    shares = join_on(versions, totals, ["param_key"]).select("id", "version", "param_key", share)
-    known = shares.where(is_known).toDF("id", "version", "known_key", "known_share")
+def _shifted_entries(pairs: DataFrame, versions: DataFrame) -> DataFrame:
+    """For each pair, the unknown key's entries from versions that have dropped the known key."""
+    traffic = versions.groupBy(*VERSION).agg(F.sum("n").alias("n_version"))
+    known = versions.withColumnRenamed("param_key", "known_key")
+    totals = known.groupBy("known_key").agg(F.sum("n").alias("n_known"))
+    expected = F.col("n_known") / versions.agg(F.sum("n")).scalar() * F.col("n_version")
     return (
-        join_on(shares.where(~is_known), known, ["id", "version"])
+        join_on(pairs.select(*PAIR), versions, ["param_key"])
+        .transform(join_on, known, ["known_key", *VERSION], "left_anti")
+        .transform(join_on, totals, ["known_key"])
+        .transform(join_on, traffic, VERSION)
+        .where(expected >= MIN_EXPECTED_ENTRIES)
         .groupBy(*PAIR)
-        .agg(F.sum(F.least("share", "known_share")).alias("coincide"))
+        .agg(F.sum("n").alias("n_shifted"))
     )
