@@ -2,18 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventfold.functions.params import INT_SLOT, param
 from eventfold.operators.events import events_named
-from eventfold.operators.joins import join_on
+from eventfold.operators.joins import join_on, salted_join
 from eventfold.operators.sequences import successions
 from eventfold.plans.spec import USER
-from eventfold.storage import materialize
+from eventfold.storage import materialize, temporary_folder
 
-# The model predicts from this many of a buyer's latest items.
-N_CUES = 5
+# Each item that a buyer owns counts this much of the one that they bought after it.
+RECENCY_DECAY = 0.9
 
 # Overall popularity counts as much as this many purchases next to a cue.
 PRIOR_PURCHASES = 10
@@ -29,47 +29,74 @@ def purchase_history(log: DataFrame, cutoff: date) -> DataFrame:
 def recommend(history: DataFrame, n_offers: int = 5) -> DataFrame:
     """Each buyer's `n_offers` best-scored items among those that they do not own.
 
-    The score is the greatest chance, over the buyer's latest items, that the item is bought just
-    before or after that cue. Only neighbours in time are paired, never a whole basket. A buyer who
-    owns n items finds their best within the first n + `n_offers` places of each cue's neighbours
-    and of the best sellers, so looking no further is exact.
+    Every item that the buyer owns is a cue. The score is the greatest chance, weighted by the cue's
+    recency, that the item is bought just before or after a cue. Only neighbours in time are paired,
+    never a whole basket. A buyer who owns n items finds their best within the first n + `n_offers`
+    places of each cue's neighbours and of the best sellers, so looking no further is exact.
     """
-    owned = materialize(
-        history.groupBy(USER, "item_id").agg(F.max("event_timestamp").alias("bought_at"))
-    )
-    depths = owned.groupBy(USER).agg((F.count("*") + n_offers).cast("int").alias("depth"))
-    n_owned, max_depth = depths.agg(F.sum(F.col("depth") - n_offers), F.max("depth")).first()
-    priors = owned.groupBy("item_id").agg((PRIOR_PURCHASES * F.count("*") / n_owned).alias("prior"))
-    neighbours = materialize(_neighbours(history))
-
-    cue_totals = neighbours.groupBy("cue").agg(F.sum("n").alias("n_cue"))
-    places = (
-        join_on(_best(owned, USER, "bought_at", N_CUES), depths, [USER])
-        .select(USER, F.col("item_id").alias("cue"), "depth")
-        .transform(join_on, cue_totals, ["cue"], "left")
-        .fillna({"n_cue": 0})
-        .withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
-    )
-    weights = join_on(neighbours, priors, ["item_id"]).select(
-        "cue", "item_id", (F.col("n") + F.col("prior")).alias("weight")
-    )
-    related = _best(weights, "cue", "weight", max_depth or 0)
-    best_sellers = _best(priors.withColumnRenamed("prior", "weight"), [], "weight", max_depth or 0)
-    candidates = (
-        join_on(places, related, ["cue", "place"])
-        .unionByName(join_on(places, best_sellers, ["place"]))
-        .groupBy(USER, "item_id")
-        .agg(F.max(F.col("weight") / (F.col("n_cue") + PRIOR_PURCHASES)).alias("score"))
-        .join(owned, [USER, "item_id"], "left_anti")
+    with temporary_folder(history.sparkSession, "offers") as folder:
+        history = materialize(history, folder)
+        owned = history.groupBy(USER, "item_id").agg(F.max("event_timestamp").alias("bought_at"))
+        owned = materialize(owned, folder)
+        prior = PRIOR_PURCHASES * F.count("*") / max(owned.count(), 1)
+        priors = owned.groupBy("item_id").agg(prior.alias("weight"))
+        neighbours = materialize(_neighbours(history), folder)
+        cues = materialize(_cues(owned, neighbours, n_offers), folder)
+
+        related = (
+            salted_join(neighbours, priors, ["item_id"], "inner")
+            .withColumn("weight", F.col("n") + F.col("weight"))
+            .withColumn("place", _place("cue", "weight"))
+        )
+        buyers = cues.groupBy(USER, "depth").agg(F.max("strength").alias("strength"))
+        return materialize(
+            _leading_items(cues, related, ["cue"])
+            .unionByName(_leading_items(buyers, _best_sellers(priors), []))
+            .groupBy(USER, "item_id")
+            .agg(F.max("score").alias("score"))
+            .join(owned, [USER, "item_id"], "left_anti")
+            .select(USER, _place(USER, "score").alias("offer_rank"), "item_id", "score")
+            .where(F.col("offer_rank") <= n_offers)
+        )
+
+
+def _place(group: str, value: str) -> Column:
+    return F.row_number().over(Window.partitionBy(group).orderBy(F.desc(value), "item_id"))
+
+
+def _cues(owned: DataFrame, neighbours: DataFrame, n_offers: int) -> DataFrame:
+    """Each owned item with its `strength`, and the `depth` to which its buyer must look."""
+    totals = neighbours.groupBy(F.col("cue").alias("item_id")).agg(F.sum("n").alias("n_cue"))
+    recency = F.pow(F.lit(RECENCY_DECAY), _place(USER, "bought_at") - 1)
+    return salted_join(owned, totals, ["item_id"], "left").select(
+        USER,
+        F.col("item_id").alias("cue"),
+        (recency / (F.coalesce("n_cue", F.lit(0)) + PRIOR_PURCHASES)).alias("strength"),
+        (F.count("*").over(Window.partitionBy(USER)) + n_offers).alias("depth"),
     )
-    offered = _best(candidates, USER, "score", n_offers)
-    return offered.select(USER, F.col("place").alias("offer_rank"), "item_id", "score")
 
 
-def _best(items: DataFrame, group: str | list[str], value: str, n: int) -> DataFrame:
-    """Each group's `n` items of greatest value, with their `place`. Each task cuts first."""
-    ranking = Window.partitionBy(group).orderBy(F.desc(value), "item_id")
-    return items.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= n)
+def _best_sellers(priors: DataFrame) -> DataFrame:
+    """Add each item's `place` among all. Only the distinct numbers of buyers meet in one task."""
+    n_ahead = F.sum("count").over(Window.orderBy(F.desc("weight"))) - F.col("count")
+    ahead = priors.groupBy("weight").count().select("weight", n_ahead.alias("n_ahead"))
+    place = F.col("n_ahead") + _place("weight", "weight")
+    return join_on(priors, ahead, ["weight"]).withColumn("place", place)
+
+
+def _leading_items(seekers: DataFrame, ranked: DataFrame, keys: list[str]) -> DataFrame:
+    """Score the first `depth` places of each seeker's ranking.
+
+    Rankings are cut into tiers of doubling size, so only large baskets ever meet the deep ones.
+    """
+
+    def tier(place: str) -> Column:
+        return F.length(F.bin(place))
+
+    by_tier = seekers.withColumn("tier", F.explode(F.sequence(F.lit(1), tier("depth"))))
+    met = salted_join(by_tier, ranked.withColumn("tier", tier("place")), [*keys, "tier"], "inner")
+    score = (F.col("strength") * F.col("weight")).alias("score")
+    return met.where(F.col("place") <= F.col("depth")).select(USER, "item_id", score)
 
 
 def _neighbours(history: DataFrame) -> DataFrame:

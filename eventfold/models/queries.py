@@ -34,7 +34,7 @@ def user_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
 def item_recommendation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five items to offer each buyer."""
     log = DataFolder(spark, sf_dir).log
-    return offers.recommend(materialize(offers.purchase_history(log, holdout_cutoff(log))))
+    return offers.recommend(offers.purchase_history(log, holdout_cutoff(log)))
 
 
 def active_users_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -84,6 +84,17 @@ def test_offers_are_bought_more_often_than_best_sellers(spark, folders):
     assert hits > 1.5 * baseline_hits
 
 
+def test_a_buyers_oldest_item_still_counts(spark):
+    bought = [event("purchase", at=n, user="long", itemId=n) for n in range(10)]
+    for other in range(30):
+        bought += [event("purchase", at=item, user=f"pair {other}", itemId=item) for item in (0, 50)]
+    bought += [event("purchase", user=f"single {other}", itemId=60) for other in range(31)]
+    offered = offers.recommend(offers.purchase_history(log_of(spark, *bought), DAY_1))
+    ranked = offered.where("user_pseudo_id = 'long'").orderBy("offer_rank").collect()
+    assert [row.item_id for row in ranked] == [50, 60]
+    assert ranked[0].score == pytest.approx(0.9**9 * (30 + 10 * 30 / 101) / (31 + 10))
+
+
 def test_a_buyer_of_almost_everything_is_offered_all_the_rest(spark):
     bought = [event("purchase", at=n, user="most", itemId=n) for n in range(20)]
     bought += [event("purchase", user=f"only {n}", itemId=n) for n in (98, 99)]
