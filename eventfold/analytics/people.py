@@ -9,7 +9,8 @@ from eventfold.operators.events import events_named, user_events
 from eventfold.operators.graphs import connected_components, trace_roots
 from eventfold.operators.joins import join_on, salted_join
 from eventfold.plans.spec import USER
-from eventfold.storage import materialize
+from eventfold.storage import materialize, temporary_folder
+from eventfold.storage.paths import SharedPath
 
 
 def persons(log: DataFrame) -> DataFrame:
@@ -17,15 +18,21 @@ def persons(log: DataFrame) -> DataFrame:
 
     Every user of an account is linked to its least user only, so a popular account stays linear.
     """
+    with temporary_folder(log.sparkSession, "persons") as folder:
+        return _persons(log, folder)
+
+
+def _persons(log: DataFrame, folder: SharedPath) -> DataFrame:
     logins = materialize(
         events_named(user_events(log), "login")
         .select(USER, param("accountID", STRING_SLOT).alias("account"))
         .where(F.col("account") != "")
-        .distinct()
+        .distinct(),
+        folder,
     )
     holders = logins.groupBy("account").agg(F.min(USER).alias("holder"))
     links = salted_join(logins, holders, ["account"], "inner")
-    components = connected_components(links.select(USER, "holder").toDF("a", "b"))
+    components = connected_components(links.select(USER, "holder").toDF("a", "b"), folder)
 
     held = links.groupBy(USER).agg(F.count_if(F.col(USER) == F.col("holder")).alias("n_held"))
     members = materialize(
@@ -49,14 +56,15 @@ def persons(log: DataFrame) -> DataFrame:
 
 def referrals(log: DataFrame) -> DataFrame:
     """Each invited user with their first inviter, who began the chain, and its depth and size."""
-    invited = materialize(
+    invited = (
         events_named(log, "invite_accept")
         .withColumn("inviter", param("inviter", STRING_SLOT))
         .where(F.col("inviter") != F.col(USER))
         .groupBy(F.col(USER).alias("node"))
         .agg(earliest(F.col("inviter")).alias("parent"))
     )
-    chains = trace_roots(invited)
+    with temporary_folder(log.sparkSession, "invitations") as folder:
+        chains = trace_roots(materialize(invited, folder))
     trees = chains.where(F.isnotnull("root")).groupBy("root").agg(F.count("*").alias("tree_size"))
     return (
         salted_join(chains, trees, ["root"], "left")

@@ -5,11 +5,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.operators.joins import join_on
+from eventfold.operators.joins import join_on, salted_join
+from eventfold.operators.salts import SALT, Salts
 from eventfold.storage import materialize, temporary_folder
+from eventfold.storage.paths import SharedPath
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, within: SharedPath | None = None) -> DataFrame:
     """For each `node` on an edge (`a`, `b`) to another, a `component` that connected nodes share.
 
     Every pass contracts each node into the neighbour with the least hash, so the graph shrinks by
@@ -22,9 +24,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for seed in count():
             leaders = materialize(_leaders(edges, seed), folder)
             contractions.append(leaders)
-            for end in ("a", "b"):
-                renamed = join_on(edges, leaders.withColumnRenamed("node", end), [end])
-                edges = renamed.withColumn(end, F.col("component")).drop("component")
+            for end, salts in [(end, Salts(edges, [end])) for end in ("a", "b")]:
+                names = salts.repeat(leaders.withColumnRenamed("node", end))
+                renamed = join_on(salts.spread(edges), names, [end, SALT])
+                edges = renamed.withColumn(end, F.col("component")).drop("component", SALT)
             edges = materialize(_simple(edges), folder)
             if edges.isEmpty():
                 break
@@ -34,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             components = join_on(leaders, onward, ["component"], "left").select(
                 "node", F.coalesce("onward", "component").alias("component")
             )
-        return materialize(components)
+        return materialize(components, within)
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -71,7 +74,7 @@ def trace_roots(parents: DataFrame) -> DataFrame:
             above = reach.select(
                 F.col("node").alias("root"), F.struct("root", "depth", "open").alias("above")
             )
-            further = join_on(reach.where("open"), above, ["root"]).withColumns(
+            further = salted_join(reach.where("open"), above, ["root"], "inner").withColumns(
                 {
                     "root": F.col("above.root"),
                     "depth": F.col("depth") + F.col("above.depth"),

@@ -1,76 +1,71 @@
-"""PageRank for many graphs at once: small ones each in a task, large ones by repeated joins."""
+"""PageRank for many graphs at once, as repeated joins with several steps between two writes.
+
+Jumps go through one extra node per graph, the *hub*, which is written as null. A step is then a
+single join and sum, and the real nodes' shares among themselves come to rest at their PageRank.
+"""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.functions.aggregates import total
-from eventfold.operators.joins import join_on
+from eventfold.functions.frames import stack
+from eventfold.operators.joins import join_on, salted_join
+from eventfold.operators.salts import SALT, Salts
 from eventfold.storage import materialize, temporary_folder
 
 DAMPING = 0.85
-TOLERANCE = 1e-11
-MAX_LINKS_PER_TASK = 1_000_000
+TOLERANCE = 1e-10
+STEPS_PER_WRITE = 8
 
 
-def page_rank(links: DataFrame, graph: str, max_links: int = MAX_LINKS_PER_TASK) -> DataFrame:
-    """The converged `score` of each `node` within its graph. No task gets over `max_links` rows.
+def page_rank(links: DataFrame, graph: str) -> DataFrame:
+    """The converged `score` of each `node` within its graph. Nodes with many links are salted.
 
     `links` has the graph's key, `source`, `target` and a positive `weight`. Every node must be some
     row's source; a row with a null target only declares its node. Nodes without links always jump.
     """
-    large = links.groupBy(graph).count().where(F.col("count") > max_links).select(graph)
-    if large.isEmpty():
-        return _rank_in_tasks(links, graph)
-    small_ranks = _rank_in_tasks(join_on(links, large, [graph], "left_anti"), graph)
-    large_ranks = _rank_by_joins(join_on(links, large, [graph], "left_semi"), graph)
-    return small_ranks.unionByName(large_ranks)
+    node = [graph, "node"]
+    with temporary_folder(links.sparkSession, "ranks") as folder:
+        chances = materialize(_chances(links.withColumnRenamed("source", "node"), graph), folder)
+        salts = Salts(chances, node)
 
+        def step(ranks: DataFrame) -> DataFrame:
+            flows = join_on(salts.spread(chances), salts.repeat(ranks), [*node, SALT])
+            inflow = F.sum(F.col("score") * F.col("chance"))
+            return flows.groupBy(graph, "target").agg(inflow).toDF(*node, "score")
 
-def _rank_in_tasks(links: DataFrame, graph: str) -> DataFrame:
-    def rank(rows: pd.DataFrame) -> pd.DataFrame:
-        nodes = pd.Index(rows["source"].unique())
-        moves = rows[rows["target"].notna()]
-        source, target = nodes.get_indexer(moves["source"]), nodes.get_indexer(moves["target"])
-        weight = moves["weight"].to_numpy(float)
-        share = weight / np.bincount(source, weight, len(nodes))[source]
-        score, change = np.full(len(nodes), 1 / len(nodes)), 1.0
+        from_hub = chances.where(F.isnull("node")).select(graph, "target", "chance")
+        ranks, change = from_hub.toDF(*node, "score"), 1.0
         while change > TOLERANCE:
-            inflow = DAMPING * np.bincount(target, score[source] * share, len(nodes))
-            updated = inflow + (1 - inflow.sum()) / len(nodes)
-            score, change = updated, np.abs(updated - score).sum()
-        return pd.DataFrame({graph: rows[graph].iloc[0], "node": nodes, "score": score})
+            before = ranks
+            for _ in range(STEPS_PER_WRITE):
+                ranks = step(ranks)
+            ranks = materialize(ranks, folder)
+            change = _greatest_change(before, ranks, graph)
 
-    node_schema = links.select(graph, F.col("source").alias("node")).schema.toNullable()
-    return links.groupBy(graph).applyInPandas(rank, node_schema.add("score", "double"))
+        real = ranks.where(F.isnotnull("node"))
+        totals = real.groupBy(graph).agg(F.sum("score").alias("total"))
+        share = (F.col("score") / F.col("total")).alias("score")
+        return materialize(salted_join(real, totals, [graph], "inner").select(*node, share))
 
 
-def _rank_by_joins(links: DataFrame, graph: str) -> DataFrame:
-    node = [graph, "node"]
-    links = links.withColumnRenamed("source", "node")
-    moves = links.where(F.isnotnull("target"))
-    leaving = moves.groupBy(*node).agg(F.sum("weight").alias("leaving"))
-    share = (F.col("weight") / F.col("leaving")).alias("share")
-    with temporary_folder(links.sparkSession, "ranks") as folder:
-        shares = materialize(join_on(moves, leaving, node).select(*node, "target", share), folder)
-        ranks, change = links.select(*node).distinct().withColumn("score", F.lit(0.0)), 1.0
-        while change > TOLERANCE:
-            step = materialize(_next_ranks(ranks, shares, graph), folder)
-            changes = step.groupBy(graph).agg(F.sum("change").alias("change"))
-            ranks, change = step.drop("change"), changes.agg(F.max("change")).first()[0]
-        return materialize(ranks)
+def _chances(links: DataFrame, graph: str) -> DataFrame:
+    """The `chance` of going from each `node` to each `target`, the hub among both."""
+    node, is_move = [graph, "node"], F.isnotnull("target")
+    nodes = links.groupBy(*node).agg(F.sum(F.when(is_move, F.col("weight"))).alias("leaving"))
+    sizes = nodes.groupBy(graph).count()
+    moves = salted_join(links.where(is_move), nodes, node, "inner")
+    landings = salted_join(nodes, sizes, [graph], "inner").withColumnRenamed("node", "target")
+    parts = [
+        moves.withColumn("chance", DAMPING * F.col("weight") / F.col("leaving")),
+        nodes.withColumn("chance", F.when(F.isnull("leaving"), 1.0).otherwise(1 - DAMPING)),
+        landings.withColumn("chance", DAMPING / F.col("count")),
+        sizes.withColumn("chance", F.lit(1 - DAMPING)),
+    ]
+    return stack(parts).select(*node, "target", "chance")
 
 
-def _next_ranks(ranks: DataFrame, shares: DataFrame, graph: str) -> DataFrame:
-    node = [graph, "node"]
-    inflow = (
-        join_on(shares, ranks, node)
-        .groupBy(graph, F.col("target").alias("node"))
-        .agg((DAMPING * F.sum(F.col("score") * F.col("share"))).alias("inflow"))
-    )
-    reached = join_on(ranks, inflow, node, "left")
-    jumps = reached.groupBy(graph).agg(((1 - total("inflow")) / F.count("*")).alias("jump"))
-    score = F.coalesce("inflow", F.lit(0.0)) + F.col("jump")
-    change = F.abs(score - F.col("score")).alias("change")
-    return join_on(reached, jumps, [graph]).select(*node, change, score.alias("score"))
+def _greatest_change(before: DataFrame, after: DataFrame, graph: str) -> float:
+    signed = after.union(before.withColumn("score", -F.col("score")))
+    by_node = signed.groupBy(graph, "node").agg(F.abs(F.sum("score")).alias("change"))
+    by_graph = by_node.groupBy(graph).agg(F.sum("change").alias("change"))
+    return by_graph.agg(F.max("change")).first()[0] or 0.0

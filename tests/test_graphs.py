@@ -8,6 +8,7 @@ import pytest
 
 from eventfold.analytics.queries import screen_rank
 from eventfold.functions.frames import literal_rows
+from eventfold.operators import salts
 from eventfold.operators.graphs import connected_components, trace_roots
 from eventfold.operators.page_rank import DAMPING, page_rank
 from eventfold.twins import sql_twin
@@ -55,14 +56,15 @@ def test_roots_are_found_at_any_depth_and_circles_have_none(spark):
     assert {row.node: (row.root, row.depth) for row in rows} == {n: traced(n) for n in parents}
 
 
-def test_graphs_above_the_size_bound_are_ranked_by_joins(spark):
+def test_graphs_with_dead_ends_and_a_salted_hub_are_ranked(spark, monkeypatch):
+    monkeypatch.setattr(salts, "MIN_PIECE_ROWS", 5)
     graphs = {
         None: {("a", "b"): 3, ("a", "c"): 1, **{(node, None): 1 for node in "bcdefghijklmnop"}},
         "small": {("a", "b"): 1, ("b", None): 2},
     }
     links = [(app, *link, n) for app, graph in graphs.items() for link, n in graph.items()]
     frame = literal_rows(spark, links, "app STRING, source STRING, target STRING, weight BIGINT")
-    ranks = page_rank(frame, "app", max_links=5).collect()
+    ranks = page_rank(frame, "app").collect()
     scores = {(row.app, row.node): row.score for row in ranks}
     expected = {(app, n): s for app in graphs for n, s in solved_ranks(graphs[app]).items()}
     assert scores == pytest.approx(expected, abs=1e-10)
