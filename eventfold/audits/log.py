@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventfold.functions.frames import stack
-from eventfold.functions.params import KEYS, SLOTS, keys_except, repeats_key
+from eventfold.functions.params import DOUBLE_SLOT, KEYS, SLOTS, keys_except, repeats_key
 from eventfold.functions.times import utc_date, utc_micros, with_calendar
 from eventfold.operators.dedupe import has_identity
 from eventfold.operators.events import with_app_id
-from eventfold.operators.joins import join_on, salted_join
+from eventfold.operators.joins import join_on
 from eventfold.operators.matching import in_hours_of
 from eventfold.plans.spec import IDENTITY
 from eventfold.sources.log import checked_log
@@ -39,15 +39,12 @@ def count_defects(rows: DataFrame) -> DataFrame:
 def identity_collisions(log: DataFrame, delivery: DataFrame) -> DataFrame:
     """Identities that several rows hold. More than one payload means that a merge confuses events.
 
-    Collisions are found on the narrow identity, and only their parameter lists are compared.
+    The events are scanned once, and a parameter list is shuffled only as its SHA-256.
     """
     tagged = [log.withColumn("is_new", F.lit(False)), delivery.withColumn("is_new", F.lit(True))]
     events = with_app_id(stack(tagged)).where(has_identity())
-    rows = events.select(*IDENTITY, "event_date", "event_params", "is_new")
-    shared = rows.groupBy(*IDENTITY).count().where(F.col("count") > 1).drop("count")
     return (
-        salted_join(rows, materialize(shared), IDENTITY, "left_semi")
-        .withColumn("payload", _payload())
+        events.withColumn("payload", _payload_digest())
         .groupBy(*IDENTITY)
         .agg(
             F.count_if(~F.col("is_new")).alias("n_log"),
@@ -55,14 +52,19 @@ def identity_collisions(log: DataFrame, delivery: DataFrame) -> DataFrame:
             F.count_distinct("event_date").alias("n_dates"),
             F.count_distinct("payload").alias("n_payloads"),
         )
+        .where(F.col("n_log") + F.col("n_increment") > 1)
     )
 
 
-def _payload() -> Column:
+def _payload_digest() -> Column:
     def spelled_out(entry: Column) -> Column:
-        return F.struct(entry.key.alias("key"), *[entry.value[slot].alias(slot) for slot in SLOTS])
+        slots = {slot: entry.value[slot] for slot in SLOTS}
+        # Adding zero makes one value of 0.0 and -0.0, which print differently.
+        slots[DOUBLE_SLOT] += 0.0
+        return F.struct(entry.key.alias("key"), *[v.alias(slot) for slot, v in slots.items()])
 
-    return F.sort_array(F.transform(F.coalesce("event_params", F.array()), spelled_out))
+    in_order = F.sort_array(F.transform(F.coalesce("event_params", F.array()), spelled_out))
+    return F.unhex(F.sha2(F.to_json(in_order), 256))
 
 
 def match_distances(log: DataFrame, delivery: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from eventfold.functions.names import column
 from eventfold.functions.params import INT_SLOT, param
 from eventfold.jobs.inventory import day_profile, report_day_totals
 from eventfold.operators.events import on_days, with_app_id
+from eventfold.operators.flatten import require_sound
 from eventfold.operators.report import report_from_log
 from eventfold.plans import ReportPlan
 from eventfold.plans.spec import USER_DAY
@@ -20,9 +21,11 @@ from eventfold.storage import Warehouse
 def restatements(log: DataFrame, delivery: DataFrame, plan: ReportPlan) -> DataFrame:
     """The report rows that a delivery adds, changes or removes, with measures `old` and `new`.
 
-    Only the days that the delivery touches are computed.
+    Only the days that the delivery touches are computed. The others are just checked for defects.
     """
-    touched = on_days(log, distinct_values(delivery, "event_date"))
+    days = distinct_values(delivery, "event_date")
+    require_sound(log.where(~F.col("event_date").isin(days)), plan.table)
+    touched = on_days(log, days)
     dimensions, measures = (list(map(column, n)) for n in (plan.dimensions, plan.measure_names))
     sides = [
         report_from_log(events, plan).select(*dimensions, F.struct(*measures).alias(side))

@@ -27,12 +27,19 @@ def backfill(
     varying = [name for name in columns if name not in within]
     if not varying:
         return rows
-    salts, group = Salts(rows, within), [column(name) for name in within]
     stamps = rows.withColumns({n: stamped(column(n), *map(column, order)) for n in varying})
-    pieces = salts.spread(stamps).withColumn("_is_event", F.lit(True))
-    if salts.are_needed:
-        firsts = [F.min(column(name)).alias(name) for name in varying]
-        pieces = stack([pieces, salts.repeat(salts.heavy(stamps).groupBy(*group).agg(*firsts))])
-    piece = Window.partitionBy(*group, SALT)
-    filled = pieces.withColumns({n: F.min(column(n)).over(piece)["value"] for n in varying})
-    return filled.where("_is_event").select(*map(column, rows.columns))
+    return spread_firsts(stamps, varying, within, Salts(rows, within))
+
+
+def spread_firsts(
+    stamps: DataFrame, columns: Sequence[str], within: Sequence[str], salts: Salts | None = None
+) -> DataFrame:
+    """Replace `stamped` columns by the value of their group's least stamp."""
+    group = [column(name) for name in within]
+    pieces, piece = stamps.withColumn("_is_row", F.lit(True)), Window.partitionBy(*group)
+    if columns and salts and salts.are_needed:
+        firsts = salts.heavy(stamps).groupBy(*group).agg(*[F.min(column(n)).alias(n) for n in columns])
+        pieces = stack([salts.spread(pieces), salts.repeat(firsts)])
+        piece = Window.partitionBy(*group, SALT)
+    filled = pieces.withColumns({n: F.min(column(n)).over(piece)["value"] for n in columns})
+    return filled.where("_is_row").select(*map(column, stamps.columns))

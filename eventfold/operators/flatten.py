@@ -42,6 +42,11 @@ def flatten(log: DataFrame, plan: TablePlan, *extra: Column) -> DataFrame:
         return events.select(*[columns[name] for name in plan.column_names], *extra)
 
 
+def require_sound(log: DataFrame, plan: TablePlan) -> None:
+    """Fail as `flatten` would, reading only the keys and the values whose cast can fail."""
+    flatten(log, plan).count()
+
+
 def flat_schema(log: DataFrame, plan: TablePlan) -> StructType:
     """The columns that `flatten` would give, for checks before any work."""
     values = {name: f"CAST(NULL AS {p.cast_type})" for name, p in plan.param_columns.items()}

@@ -1,23 +1,18 @@
 """The daily report: back-fill, group by the dimensions, count and measure."""
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StringType
 
-from eventfold.errors import SpecError
-from eventfold.functions.aggregates import earliest
-from eventfold.functions.casts import cast_or_fail
 from eventfold.functions.names import column
 from eventfold.operators.backfill import backfill
 from eventfold.operators.flatten import flatten
 from eventfold.operators.joins import join_on
-from eventfold.plans import Measure, ReportPlan
+from eventfold.operators.measures import aggregates, check_measures, input_name, with_inputs
+from eventfold.operators.salts import Salts
+from eventfold.operators.user_days import UserDaySums, can_be_summed, has_distinct_values
+from eventfold.plans import ReportPlan
 from eventfold.plans.spec import USER
-from eventfold.storage import materialize
-
-# Aggregates that can be taken per user-day first, and the aggregate that then combines them.
-_COMBINED_BY = {"sum": "sum", "count": "sum", "min": "min", "max": "max"}
+from eventfold.storage import materialize, temporary_folder
 
 # A group with more values than this has its median bracketed first.
 MAX_PLAIN_MEDIAN_VALUES = 100_000
@@ -26,14 +21,16 @@ MAX_PLAIN_MEDIAN_VALUES = 100_000
 def daily_report(flat: DataFrame, plan: ReportPlan) -> DataFrame:
     """One row per combination of the dimensions, null being a value, from flattened events."""
     rows = flat.select(*map(column, plan.inputs))
-    result_types = check_measures(rows, plan)
-    if reads_once(plan):
-        return _combine_user_days(rows, plan, result_types)
+    if can_be_summed(plan):
+        steps = UserDaySums(rows, plan)
+        salts = None if reads_once(plan) else Salts(rows, plan.shape.user_day)
+        return steps.report(steps.totals(steps.sums(rows), salts))
+    check_measures(rows, plan)
     filled = backfill(rows, plan.backfilled, plan.shape.user_day, plan.shape.order)
-    measured = _bracket_medians(_with_inputs(filled, plan), plan)
+    measured = _bracket_medians(with_inputs(filled, plan), plan)
     return measured.groupBy(*map(column, plan.dimensions)).agg(
         F.count(USER).alias(plan.times),
-        *[value.alias(m.name) for m, value in zip(plan.measures, _aggregates(plan), strict=True)],
+        *[value.alias(m.name) for m, value in zip(plan.measures, aggregates(plan), strict=True)],
     )
 
 
@@ -43,88 +40,13 @@ def report_from_log(log: DataFrame, plan: ReportPlan) -> DataFrame:
     if reads_once(plan):
         return daily_report(flat, plan)
     check_measures(flat, plan)
-    return daily_report(materialize(flat), plan)
+    with temporary_folder(log.sparkSession, "flat") as folder:
+        return materialize(daily_report(materialize(flat, folder), plan))
 
 
 def reads_once(plan: ReportPlan) -> bool:
-    """Whether a user-day falls into one report row and can be summed up before it is back-filled.
-
-    Such a report shuffles no single events.
-    """
-    user_day = plan.shape.user_day
-
-    def combines(measure: Measure) -> bool:
-        if measure.distinct:
-            return _counts_users(measure) and set(user_day) - set(plan.dimensions) == {USER}
-        is_plain = measure.source in plan.inputs and measure.source not in plan.backfilled
-        return is_plain and measure.func in _COMBINED_BY
-
-    has_one_row = set(plan.dimensions) <= {*user_day, *plan.backfilled}
-    return has_one_row and all(map(combines, plan.measures))
-
-
-def check_measures(flat: DataFrame, plan: ReportPlan) -> list[DataType]:
-    """Refuse unknown columns and aggregates, and arithmetic on text; give the measures' types."""
-    if not plan.measures:
-        return []
-    try:
-        inputs = _with_inputs(flat.select(*map(column, plan.inputs)), plan)
-        results = inputs.groupBy().agg(*_aggregates(plan)).schema
-    except AnalysisException as error:
-        raise SpecError(f"a measure of {plan.event_name} cannot be computed: {error}") from error
-    for place, measure in enumerate(plan.measures):
-        reads_text = isinstance(inputs.schema[_input(place)].dataType, StringType)
-        if reads_text and isinstance(results[place].dataType, DoubleType):
-            raise SpecError(f"{measure.func} of text in {measure.name}: give it a cast_type")
-    return [field.dataType for field in results]
-
-
-def _input(place: int) -> str:
-    return f"_input_{place}"
-
-
-def _with_inputs(rows: DataFrame, plan: ReportPlan) -> DataFrame:
-    inputs = {}
-    for place, measure in enumerate(plan.measures):
-        value = column(measure.source) if measure.source in plan.inputs else F.expr(measure.source)
-        if measure.cast_type:
-            value = cast_or_fail(value, measure.cast_type)
-        inputs[_input(place)] = value
-    return rows.withColumns(inputs)
-
-
-def _aggregates(plan: ReportPlan) -> list[Column]:
-    return [
-        F.expr(f"{measure.func}({'DISTINCT ' if measure.distinct else ''}{_input(place)})")
-        for place, measure in enumerate(plan.measures)
-    ]
-
-
-def _counts_users(measure: Measure) -> bool:
-    return measure == Measure(USER, measure.name, "count", distinct=True)
-
-
-def _combine_user_days(rows: DataFrame, plan: ReportPlan, types: list[DataType]) -> DataFrame:
-    partials, finals = [F.count(USER).alias("_times")], [F.sum("_times").alias(plan.times)]
-    for place, (measure, value) in enumerate(zip(plan.measures, _aggregates(plan), strict=True)):
-        if _counts_users(measure):
-            combined = F.count(USER)
-        else:
-            partials.append(value.alias(_input(place)))
-            combined = F.call_function(_COMBINED_BY[measure.func], F.col(_input(place)))
-        finals.append(combined.cast(types[place]).alias(measure.name))
-    firsts = [
-        earliest(column(name), *map(column, plan.shape.order)).alias(name)
-        for name in plan.backfilled
-        if name not in plan.shape.user_day
-    ]
-    return (
-        _with_inputs(rows, plan)
-        .groupBy(*map(column, plan.shape.user_day))
-        .agg(*firsts, *partials)
-        .groupBy(*map(column, plan.dimensions))
-        .agg(*finals)
-    )
+    """Whether no user-day can be heavy once it is summed up, so the events need no counting first."""
+    return can_be_summed(plan) and not has_distinct_values(plan)
 
 
 def _bracket_medians(rows: DataFrame, plan: ReportPlan) -> DataFrame:
@@ -137,7 +59,7 @@ def _bracket_medians(rows: DataFrame, plan: ReportPlan) -> DataFrame:
     for place, measure in enumerate(plan.measures):
         if measure.func != "median" or measure.distinct:
             continue
-        value = F.col(_input(place))
+        value = F.col(input_name(place))
         brackets = (
             rows.groupBy(*map(column, plan.dimensions))
             .agg(
@@ -150,5 +72,5 @@ def _bracket_medians(rows: DataFrame, plan: ReportPlan) -> DataFrame:
         low, high = F.col("_bracket")[0], F.col("_bracket")[1]
         clamped = F.when(value < low, low).when(value > high, high).otherwise(value)
         bracketed = join_on(rows, brackets, plan.dimensions, "left")
-        rows = bracketed.withColumn(_input(place), clamped).drop("_bracket")
+        rows = bracketed.withColumn(input_name(place), clamped).drop("_bracket")
     return rows

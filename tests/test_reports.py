@@ -11,6 +11,7 @@ from eventfold.operators import report
 from eventfold.operators.backfill import backfill
 from eventfold.operators.flatten import flatten
 from eventfold.operators.report import reads_once, report_from_log
+from eventfold.operators.user_days import can_be_summed
 from eventfold.plans import Measure, Param, ReportPlan, ReportShape, TablePlan, presets
 from eventfold.sources.folder import DataFolder
 from tests.helpers import DAY_1, DAY_2, bag, event, log_of
@@ -49,11 +50,15 @@ def test_further_order_columns_break_ties(spark):
     assert bag(report_from_log(log, plan), "group_id", "view_times") == {(2, 2): 1}
 
 
-def test_summing_user_days_first_equals_the_general_way(spark, folders):
-    log, quick = DataFolder(spark, folders["awkward"]).log, presets.PURCHASE_REPORT
-    general = replace(quick, measures=(*quick.measures, Measure("item_id", "mean", "avg")))
-    assert reads_once(quick) and not reads_once(general)
-    assert bag(report_from_log(log, general).drop("mean")) == bag(report_from_log(log, quick))
+@pytest.mark.parametrize("dropped_keys", [("itemId", "revenueCents"), ("revenueCents",)])
+@pytest.mark.parametrize("distinct", [False, True])
+def test_summing_user_days_first_equals_the_general_way(spark, folders, dropped_keys, distinct):
+    log, plain = DataFolder(spark, folders["awkward"]).log, presets.PURCHASE_REPORT
+    measures = (*plain.measures, Measure("revenue_cents", "mean", "avg", distinct, "BIGINT"))
+    quick = replace(plain, dropped_keys=dropped_keys, measures=measures)
+    general = replace(quick, measures=(*measures, Measure("item_id", "spread", "stddev")))
+    assert can_be_summed(quick) and not can_be_summed(general) and reads_once(quick) != distinct
+    assert bag(report_from_log(log, general).drop("spread")) == bag(report_from_log(log, quick))
 
 
 def test_measures_see_backfilled_values_and_cast_before_removing_repeats(spark):
