@@ -10,9 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from eventfold.errors import SchemaMismatch, SpecError, TableExists, TableMissing
-from eventfold.jobs import daily, maintenance, raw, reports
+from eventfold.jobs import daily, erasure, maintenance, migration, raw, reports, retention
 from eventfold.plans import ReportPlan, Spec, TablePlan, plan_raw_tables, plan_reports
-from eventfold.plans.spec import USER
 from eventfold.registry import purpose, ready_made_queries
 from eventfold.session import side_by_side
 from eventfold.sources.catalog import (
@@ -27,17 +26,22 @@ from eventfold.sources.catalog import (
 from eventfold.sources.export import ingest_lines, read_lines
 from eventfold.sources.log import open_log
 from eventfold.sources.rules import read_spec
-from eventfold.storage import Warehouse, materialize, temporary_folder
+from eventfold.storage import Warehouse
 from eventfold.streaming.batches import read_log_stream
-from eventfold.streaming.tables import follow_catalog
+from eventfold.streaming.catalog import fill_history, follow_catalog
+
+logger = logging.getLogger(__name__)
 
 _OPTIONS = {
     "catalog": {"required": True, "help": "CSV file of event types, keys and slots"},
     "config": {"required": True, "help": "JSON file with the configuration"},
     "location": {"required": True, "help": "folder that holds the tables"},
     "namespace": {"required": True, "help": "as in raw_data_<namespace> and report_<namespace>"},
-    "log": {"required": True, "help": "Parquet event log"},
-    "delivery": {"required": True, "help": "Parquet events that have newly arrived"},
+    "project": {"help": "keeps the databases apart as <project>__raw_data_<namespace> and so on"},
+    "log": {"required": True, "help": "the event log: a Parquet path, or table:<name>"},
+    "delivery": {"required": True, "help": "newly arrived events: a Parquet path, or table:<name>"},
+    "keep-days": {"required": True, "type": int, "help": "length of the retention period"},
+    "from-date": {"required": True, "type": date.fromisoformat, "help": "its last day"},
     "export": {"required": True, "help": "files with one JSON event per line"},
     "table": {"required": True, "help": "name of the new table in derived_<namespace>"},
     "out": {"required": True, "help": "new folder for the output"},
@@ -48,23 +52,26 @@ _OPTIONS = {
     "dates": {"nargs": "+", "type": date.fromisoformat, "help": "event dates as YYYY-MM-DD"},
     "every": {"help": "time between batches, such as '5 minutes'; else stop when caught up"},
 }
-_WAREHOUSE = ("catalog", "config", "location", "namespace")
+_PLACE = ("location", "namespace", "project")
+_WAREHOUSE = ("catalog", "config", *_PLACE)
 
 
 class Commands:
     """One method per command. Inputs are opened when a command first needs them."""
 
     OPTIONS = {
-        "ingest": ("export", "location", "namespace", "table"),
+        "ingest": ("export", *_PLACE, "table"),
         "discover": ("log", "out"),
         "extend": ("catalog", "delivery", "out"),
         "audit": ("catalog", "config", "out"),
         "create": (*_WAREHOUSE, "log"),
+        "migrate": (*_WAREHOUSE, "log"),
         "merge": (*_WAREHOUSE, "delivery", "load-id", "dates"),
         "refresh": (*_WAREHOUSE, "log", "dates"),
         "run": (*_WAREHOUSE, "log", "delivery", "dates"),
         "catch_up": (*_WAREHOUSE, "log", "delivery"),
         "recluster": (*_WAREHOUSE, "dates"),
+        "expire": (*_PLACE, "keep-days", "from-date"),
         "erase": (*_WAREHOUSE, "log"),
         "stream": (*_WAREHOUSE, "log", "checkpoint", "every"),
         "query": ("name", "data", "out"),
@@ -98,6 +105,13 @@ class Commands:
         log = self._events(self.args.log)
         daily.create_all(self._warehouse, log, self._raw_plans, self._report_plans)
 
+    def migrate(self) -> None:
+        """Create the tables and reports that are new, and rebuild those whose plan has changed."""
+        log = self._events(self.args.log)
+        actions = migration.migrate(self._warehouse, log, self._raw_plans, self._report_plans)
+        for (kind, name), action in sorted(actions.items()):
+            logger.info("%s %s: %s", kind, name, action)
+
     def merge(self) -> None:
         """Add a delivery's new events to the flat tables, matching only within --dates if given."""
         delivery, args = self._events(self.args.delivery), self.args
@@ -131,14 +145,15 @@ class Commands:
         tables = [self._warehouse.raw(plan.event_name) for plan in self._raw_plans]
         side_by_side(self.spark, partial(maintenance.recluster, partitions=self.args.dates), tables)
 
+    def expire(self) -> None:
+        """Remove the flat tables' days before the retention period, and keep them out."""
+        tables = self._warehouse.tables(["raw_data"])
+        retention.expire_days(tables, self.args.keep_days, self.args.from_date)
+
     def erase(self) -> None:
         """Remove the users with an erasure request in the log from all tables and reports."""
         log = self._events(self.args.log)
-        personal = [t for t in self._warehouse.tables() if USER in t.definition.schema.names]
-        with temporary_folder(self.spark, "erasure") as folder:
-            users = materialize(maintenance.erasure_requests(log), folder)
-            side_by_side(self.spark, partial(maintenance.erase_from_table, users=users), personal)
-            maintenance.erase_from_reports(self._warehouse, log, self._report_plans, users)
+        erasure.erase(self._warehouse, log, self._report_plans, erasure.erasure_requests(log))
 
     def stream(self) -> None:
         """Append arriving files to the flat tables, following edits of catalog and config."""
@@ -146,6 +161,7 @@ class Commands:
         writer = follow_catalog(events, self._warehouse, lambda: self._raw_plans)
         trigger = {"processingTime": self.args.every} if self.args.every else {"availableNow": True}
         writer.trigger(**trigger).start(checkpointLocation=self.args.checkpoint).awaitTermination()
+        fill_history(self._warehouse, self._raw_plans)
 
     def query(self) -> None:
         """Run a ready-made audit, analysis or model, and write its result as Parquet."""
@@ -160,11 +176,11 @@ class Commands:
 
     @cached_property
     def _warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.args.location, self.args.namespace)
+        return Warehouse(self.spark, self.args.location, self.args.namespace, self.args.project)
 
     @property
     def _catalog(self) -> DataFrame:
-        return read_catalog(self.spark, self.args.catalog)
+        return read_catalog(self.spark, self.args.catalog, empty_keys=True)
 
     @property
     def _spec(self) -> Spec:

@@ -1,5 +1,6 @@
 """Turning parameter keys into column names, and refusing names that cannot be stored."""
 
+import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
@@ -46,6 +47,14 @@ def require_safe_name(name: str, what: str) -> None:
         raise SpecError(f"unsafe {what} {name!r}: use a letter, then letters, digits or _")
 
 
+def safe_table_name(text: str) -> str:
+    """A safe name that no other text gets. A short, safe name in lower case stays as it is."""
+    if re.fullmatch(r"[a-z][a-z0-9_]{0,99}", text) and "__" not in text:
+        return text
+    legible = "_".join(re.findall("[a-z0-9]+", text.lower()))[:60]
+    return f"event_{legible}__{hashlib.sha256(text.encode()).hexdigest()[:16]}"
+
+
 def require_distinct_names(names: Iterable[str], what: str) -> None:
     """Refuse names that Spark would confuse; it ignores case."""
     clashes = sorted(name for name, n in Counter(map(str.lower, names)).items() if n > 1)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.errors import SpecError
+from eventfold.jobs.admission import admitted
 from eventfold.operators.dedupe import first_copies
 from eventfold.operators.events import with_app_id
 from eventfold.plans.spec import USER
@@ -13,9 +14,12 @@ _DRAWS = 1_000_000
 
 
 def write_deduplicated(table: Table, log: DataFrame) -> None:
-    """Store each identity's first arrival, whole, with the number of its copies in `n_copies`."""
-    kept = first_copies(with_app_id(log), order=("received_at", "event_date"))
-    table.create(kept.drop("id"))
+    """Store each identity's first arrival, whole, with the number of its copies in `n_copies`.
+
+    The nested rows are shuffled once, by identity, and written from there.
+    """
+    kept = first_copies(with_app_id(admitted(table, log)), order=("received_at", "event_date"))
+    table.create(kept.drop("id"), shuffle=False)
 
 
 def is_drawn(share: float, seed: int = 0) -> Column:
@@ -28,4 +32,4 @@ def is_drawn(share: float, seed: int = 0) -> Column:
 
 def write_user_sample(table: Table, log: DataFrame, share: float, seed: int = 0) -> None:
     """Store all events of a repeatable share of the users, to try a configuration out cheaply."""
-    table.create(log.where(is_drawn(share, seed)))
+    table.create(admitted(table, log.where(is_drawn(share, seed))))

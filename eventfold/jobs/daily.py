@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 from eventfold.errors import SpecError
 from eventfold.functions.aggregates import total
 from eventfold.functions.frames import distinct_values, stack
-from eventfold.jobs.raw import check_new_raw_tables, create_raw_table, merge_raw_tables, merge_rows
-from eventfold.jobs.reports import check_new_reports, create_report, refresh_report, refresh_reports
+from eventfold.jobs.raw import check_new_raw_tables, merge_raw_tables, merge_rows, store_raw_table
+from eventfold.jobs.reports import check_new_reports, refresh_report, refresh_reports, store_report
 from eventfold.operators.events import events_named
 from eventfold.operators.flatten import flatten_together
 from eventfold.operators.matching import unless_self_matched
@@ -54,8 +54,8 @@ def create_all(
 ) -> None:
     """Create flat tables and reports together, from a single pass over the log."""
     with flatten_together(log, _checked_plans(warehouse, log, raw_plans, report_plans)) as flat:
-        steps = [partial(create_raw_table, warehouse, flat[p.event_name], p) for p in raw_plans]
-        steps += [partial(create_report, warehouse, flat[p.event_name], p) for p in report_plans]
+        steps = [partial(store_raw_table, warehouse, flat[p.event_name], p) for p in raw_plans]
+        steps += [partial(store_report, warehouse, flat[p.event_name], p) for p in report_plans]
         together(warehouse.spark, *steps)
 
 
@@ -67,14 +67,30 @@ def run_all(
     spec: Spec,
     refresh_dates: Collection[date] | None = None,
 ) -> Run:
+    """`fan_out` over the types of a catalog file, and a list of the catalog's unknown keys."""
+    catalog = read_catalog(warehouse.spark, catalog_path, empty_keys=True)
+    raw_plans, report_plans = plan_raw_tables(catalog, spec), plan_reports(catalog, spec)
+    created = fan_out(warehouse, log, delivery, raw_plans, report_plans, spec.match, refresh_dates)
+    unknown_keys = find_unknown_keys(catalog, spec)
+    write_list(unknown_keys, warehouse.listing("unknown_keys"))
+    return Run(raw_plans, report_plans, created, unknown_keys)
+
+
+def fan_out(
+    warehouse: Warehouse,
+    log: DataFrame,
+    delivery: DataFrame,
+    raw_plans: Sequence[TablePlan],
+    report_plans: Sequence[ReportPlan],
+    match: Match = Match(),
+    refresh_dates: Collection[date] | None = None,
+) -> dict[tuple[str, str], int]:
     """Create all flat tables and reports from the log, then bring them up to a grown log.
 
     The log with the delivery is merged into each table and `refresh_dates`, by default the
-    delivery's, are recomputed in each report. Unknown catalog keys are listed. Log and delivery
-    are each read once, and both are checked with the configuration before any table is written.
+    delivery's, are recomputed in each report. Log and delivery are each read once, and both are
+    checked before any table is written. Gives each table's events before the delivery.
     """
-    catalog = read_catalog(warehouse.spark, catalog_path)
-    raw_plans, report_plans = plan_raw_tables(catalog, spec), plan_reports(catalog, spec)
     plans = _checked_plans(warehouse, log, raw_plans, report_plans)
     days = distinct_values(delivery, "event_date") if refresh_dates is None else refresh_dates
     created = {}
@@ -82,15 +98,15 @@ def run_all(
     with flatten_together(log, plans) as old, flatten_together(delivery, plans) as new:
 
         def run_raw(plan: TablePlan) -> None:
-            create_raw_table(warehouse, old[plan.event_name], plan)
-            table = warehouse.raw(plan.event_name)
+            store_raw_table(warehouse, old[plan.event_name], plan)
+            table = warehouse.raw(plan.table_name)
             created["raw", plan.event_name] = table.read().count()
-            again = unless_self_matched(old[plan.event_name], spec.match)
-            merge_rows(table, again.unionByName(new[plan.event_name]), spec.match)
+            again = unless_self_matched(old[plan.event_name], match)
+            merge_rows(table, again.unionByName(new[plan.event_name]), match)
 
         def run_report(plan: ReportPlan) -> None:
-            create_report(warehouse, old[plan.event_name], plan)
-            stored = warehouse.report(plan.event_name).read()
+            store_report(warehouse, old[plan.event_name], plan)
+            stored = warehouse.report(plan.table_name).read()
             created["report", plan.event_name] = stored.agg(total(plan.times)).first()[0]
             grown = old[plan.event_name].unionByName(new[plan.event_name])
             refresh_report(warehouse, grown, plan, days)
@@ -98,10 +114,7 @@ def run_all(
         steps = [partial(run_raw, plan) for plan in raw_plans]
         steps += [partial(run_report, plan) for plan in report_plans]
         together(warehouse.spark, *steps)
-
-    unknown_keys = find_unknown_keys(catalog, spec)
-    write_list(unknown_keys, warehouse.listing("unknown_keys"))
-    return Run(raw_plans, report_plans, created, unknown_keys)
+    return created
 
 
 def catch_up(
@@ -170,12 +183,12 @@ def _load_counts(
 ) -> DataFrame:
     parts = [delivered.select("event_name", "event_date", F.lit(1).alias("n_delivered"))]
     for plan in raw_plans:
-        table, key = warehouse.raw(plan.event_name), [_named(plan.event_name), "event_date"]
+        table, key = warehouse.raw(plan.table_name), [_named(plan.event_name), "event_date"]
         inserted = Load(table, load_id).appended_rows()
         parts.append(inserted.select(*key, F.lit(1).alias("n_inserted")))
         parts.append(table.read(days).select(*key, F.lit(1).alias("raw_rows")))
     for plan in report_plans:
-        report, key = warehouse.report(plan.event_name), [_named(plan.event_name), "event_date"]
+        report, key = warehouse.report(plan.table_name), [_named(plan.event_name), "event_date"]
         parts.append(report.read(days).select(*key, F.col(plan.times).alias("report_times")))
     return (
         stack(parts)

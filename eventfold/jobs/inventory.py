@@ -31,7 +31,7 @@ def across_tables(
 
     def read(plan: Plan) -> DataFrame:
         table = warehouse.report if isinstance(plan, ReportPlan) else warehouse.raw
-        rows = table(plan.event_name).read()
+        rows = table(plan.table_name).read()
         return rows.select(F.lit(plan.event_name), *pick(plan)).toDF(*empty.columns)
 
     return stack([empty, *side_by_side(warehouse.spark, read, plans)])

@@ -1,18 +1,15 @@
-"""Rewriting parts of stored tables: restoring their layout, adding to totals, erasing users."""
+"""Rewriting parts of stored tables: restoring their layout, adding to totals, removing rows."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventfold.functions.frames import distinct_values, stack
 from eventfold.functions.names import column
-from eventfold.jobs.reports import refresh_reports
-from eventfold.operators.events import events_named
-from eventfold.operators.joins import join_on
-from eventfold.plans import ReportPlan
-from eventfold.plans.spec import USER
-from eventfold.storage import Change, Table, Warehouse, load_once
+from eventfold.storage import Change, Table, load_once
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 def file_overlaps(table: Table, partitions: Collection | None = None) -> DataFrame:
@@ -54,9 +51,7 @@ def recluster(table: Table, partitions: Collection | None = None) -> None:
     load_once(table, None, same_rows)
 
 
-def accumulate(
-    table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load_id: str
-) -> None:
+def accumulate(table: Table, rows: DataFrame, combine: Step, load_id: str) -> None:
     """Fold rows into a table of totals once, rewriting only the partitions that they fall into.
 
     `combine` makes one row of all rows with the same key. A key must decide its row's partition.
@@ -69,28 +64,21 @@ def accumulate(
     load_once(table, load_id, updated)
 
 
-def erasure_requests(log: DataFrame, event_name: str = "erase_request") -> DataFrame:
-    """The distinct users who have asked to be erased."""
-    return events_named(log, event_name).select(USER).dropna().distinct()
+def compact(table: Table, combine: Step, partitions: Collection | None = None) -> None:
+    """Rewrite all or some partitions with one row for the several that appends left of a key."""
 
+    def combined() -> Change:
+        chosen = table.partitions() if partitions is None else partitions
+        return Change(combine(table.read(chosen)), replacing=chosen)
 
-def erase_from_table(table: Table, users: DataFrame) -> None:
-    """Remove every row of these users, rewriting only the partitions that hold one."""
-    users = users.select(USER).dropna()
+    load_once(table, None, combined)
 
-    def without_them() -> Change:
-        theirs = join_on(table.read(), users, [USER], "left_semi")
-        touched = distinct_values(theirs, table.definition.layout.partition)
-        return Change(join_on(table.read(touched), users, [USER], "left_anti"), replacing=touched)
 
-    load_once(table, None, without_them)
+def remove_rows(table: Table, doomed: Step, spared: Step) -> None:
+    """Rewrite just the partitions in which `doomed` finds a row, as `spared` leaves them."""
 
+    def without_them() -> Change:
+        touched = distinct_values(doomed(table.read()), table.definition.layout.partition)
+        return Change(spared(table.read(touched)), replacing=touched)
 
-def erase_from_reports(
-    warehouse: Warehouse, log: DataFrame, plans: Sequence[ReportPlan], users: DataFrame
-) -> None:
-    """Recompute, without these users, the report days that they appear in."""
-    users = users.select(USER).dropna()
-    events = events_named(log, *[plan.event_name for plan in plans])
-    days = distinct_values(join_on(events, users, [USER], "left_semi"), "event_date")
-    refresh_reports(warehouse, join_on(events, users, [USER], "left_anti"), plans, days)
+    load_once(table, None, without_them)

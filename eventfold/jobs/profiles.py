@@ -1,12 +1,18 @@
-"""One row per user and app, kept up to date from deliveries without reading the log again."""
+"""One row per user and app, kept up to date from deliveries without reading the log again.
+
+A delivery appends the profiles of its own events and touches no stored row. Profiles merge, so
+`read_profiles` is exact at any time, and `compact_profiles` now and then keeps reading cheap.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.functions.aggregates import earliest
-from eventfold.jobs.maintenance import accumulate
+from eventfold.jobs.admission import admitted
+from eventfold.jobs.maintenance import compact
 from eventfold.plans.spec import USER
-from eventfold.storage import Layout, Table
+from eventfold.storage import Change, Layout, Table, load_once
+from eventfold.storage.loads import load_ids
 
 KEY = (USER, "id")
 ATTRIBUTES = {"country": "geo.country", "version": "app_info.version"}
@@ -15,21 +21,37 @@ N_BUCKETS = 16
 
 def create_profiles(table: Table, log: DataFrame, load_id: str = "history") -> None:
     """Store each user's event count, first and last activity and latest attributes per app."""
-    table.create(_combine(_event_profiles(log, load_id)), Layout("bucket", KEY))
+    table.create(_profiles(admitted(table, log), 0, load_id), Layout("bucket", KEY))
 
 
 def update_profiles(table: Table, delivery: DataFrame, load_id: str) -> None:
-    """Fold a delivery into the stored profiles, once only.
+    """Add a delivery to the stored profiles, once only.
 
     Each attribute is stored with its time, so a late event cannot replace a newer value.
     `first_load` and `last_load` tell which loads inserted and last updated a profile.
     """
-    accumulate(table, _event_profiles(delivery, load_id), _combine, load_id)
+
+    def appended() -> Change:
+        return Change(_profiles(admitted(table, delivery), len(load_ids(table)) + 1, load_id))
+
+    load_once(table, load_id, appended)
+
+
+def read_profiles(table: Table) -> DataFrame:
+    """The current profiles."""
+    names = {name: F.col(f"{name}.id") for name in ("first_load", "last_load")}
+    return _combine(table.read()).withColumns(names)
+
+
+def compact_profiles(table: Table) -> None:
+    """Store each profile as one row again."""
+    compact(table, _combine)
 
 
-def _event_profiles(events: DataFrame, load_id: str) -> DataFrame:
+def _profiles(events: DataFrame, load_no: int, load_id: str) -> DataFrame:
     time = F.col("event_timestamp")
-    return events.where(F.isnotnull(USER)).select(
+    load = F.struct(F.lit(load_no).alias("number"), F.lit(load_id).alias("id"))
+    singles = events.where(F.isnotnull(USER)).select(
         USER,
         "app_info.id",
         F.pmod(F.xxhash64(USER), F.lit(N_BUCKETS)).cast("int").alias("bucket"),
@@ -38,21 +60,19 @@ def _event_profiles(events: DataFrame, load_id: str) -> DataFrame:
         time.alias("last_timestamp"),
         *[F.col(path).alias(name) for name, path in ATTRIBUTES.items()],
         *[F.when(F.isnotnull(path), time).alias(f"{name}_at") for name, path in ATTRIBUTES.items()],
-        F.lit(load_id).alias("first_load"),
-        F.lit(load_id).alias("last_load"),
-        F.lit(True).alias("is_new"),
+        load.alias("first_load"),
+        load.alias("last_load"),
     )
+    return _combine(singles)
 
 
 def _combine(profiles: DataFrame) -> DataFrame:
-    # Stored profiles lack this column, so it is null for them.
-    is_new = F.isnotnull("is_new")
     return profiles.groupBy(*KEY, "bucket").agg(
         F.sum("n_events").alias("n_events"),
         F.min("first_timestamp").alias("first_timestamp"),
         F.max("last_timestamp").alias("last_timestamp"),
         *[earliest(F.col(name), F.bitwise_not(f"{name}_at")).alias(name) for name in ATTRIBUTES],
         *[F.max(f"{name}_at").alias(f"{name}_at") for name in ATTRIBUTES],
-        F.min_by("first_load", is_new).alias("first_load"),
-        F.max_by("last_load", is_new).alias("last_load"),
+        F.min("first_load").alias("first_load"),
+        F.max("last_load").alias("last_load"),
     )

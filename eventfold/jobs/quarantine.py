@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.jobs.raw import check_new_raw_tables, create_raw_table
+from eventfold.jobs.admission import admitted
+from eventfold.jobs.raw import check_new_raw_tables, store_raw_table
 from eventfold.operators.flatten import flatten, with_status
 from eventfold.operators.lookups import OK
 from eventfold.plans import TablePlan
@@ -16,7 +17,7 @@ def create_with_quarantine(warehouse: Warehouse, log: DataFrame, plan: TablePlan
 
     Quarantined events stay nested and unchanged, with a `status` that names their defect.
     """
-    quarantine = warehouse.derived(f"{plan.event_name}_quarantine")
+    quarantine = warehouse.derived(f"{plan.table_name}_quarantine")
     check_new_raw_tables(warehouse, [plan])
     quarantine.require_absent()
     is_sound = F.col("status") == OK
@@ -24,7 +25,7 @@ def create_with_quarantine(warehouse: Warehouse, log: DataFrame, plan: TablePlan
         events = materialize(with_status(log, plan), folder)
         together(
             warehouse.spark,
-            lambda: create_raw_table(warehouse, flatten(events.where(is_sound), plan), plan),
-            lambda: quarantine.create(events.where(~is_sound)),
+            lambda: store_raw_table(warehouse, flatten(events.where(is_sound), plan), plan),
+            lambda: quarantine.create(admitted(quarantine, events.where(~is_sound))),
         )
     return quarantine

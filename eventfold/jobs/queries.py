@@ -1,17 +1,20 @@
 """Each batch job run end to end on a data folder, in a scratch warehouse that is then read back."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold.errors import SchemaMismatch
 from eventfold.functions.aggregates import total
 from eventfold.functions.frames import distinct_values, literal_rows, stack
+from eventfold.functions.names import column
 from eventfold.functions.params import INT_SLOT, STRING_SLOT
 from eventfold.jobs.copies import is_drawn, write_deduplicated, write_user_sample
-from eventfold.jobs.daily import catch_up, create_all, run_all
+from eventfold.jobs.daily import catch_up, create_all, fan_out, run_all
+from eventfold.jobs.erasure import erase, erasure_requests
 from eventfold.jobs.inventory import (
     across_tables,
     column_profile,
@@ -19,14 +22,9 @@ from eventfold.jobs.inventory import (
     report_cells,
     report_day_totals,
 )
-from eventfold.jobs.maintenance import (
-    erase_from_reports,
-    erase_from_table,
-    erasure_requests,
-    file_overlaps,
-    recluster,
-)
-from eventfold.jobs.profiles import create_profiles, update_profiles
+from eventfold.jobs.maintenance import file_overlaps, recluster
+from eventfold.jobs.migration import migrate
+from eventfold.jobs.profiles import create_profiles, read_profiles, update_profiles
 from eventfold.jobs.quarantine import create_with_quarantine
 from eventfold.jobs.raw import (
     append_raw_tables,
@@ -35,8 +33,9 @@ from eventfold.jobs.raw import (
     rebuild_raw_tables,
 )
 from eventfold.jobs.reports import create_reports, refresh_reports
+from eventfold.jobs.retention import expire_days
 from eventfold.operators.dedupe import has_identity
-from eventfold.operators.events import with_app_id
+from eventfold.operators.events import events_named, with_app_id
 from eventfold.operators.flatten import flatten
 from eventfold.operators.lookups import OK
 from eventfold.operators.matching import new_rows
@@ -54,7 +53,8 @@ from eventfold.plans.spec import EVENT_TIME, IDENTITY, INSTALLATION, USER
 from eventfold.session import together
 from eventfold.sources.catalog import discover_catalog, find_unknown_keys, write_catalog, write_list
 from eventfold.sources.folder import DataFolder
-from eventfold.storage import Change, Load, Warehouse, materialize
+from eventfold.sources.log import open_log
+from eventfold.storage import Change, Load, Warehouse, materialize, temporary_folder
 
 TABLE_DAY = ["event_name", "event_date"]
 
@@ -105,18 +105,71 @@ def raw_tables_create(spark: SparkSession, sf_dir: str) -> DataFrame:
 def raw_tables_from_discovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Create the flat tables from a catalog that is discovered in the log, and profile them."""
     data, warehouse = DataFolder(spark, sf_dir), Warehouse.scratch(spark)
-    catalog = materialize(discover_catalog(data.grown_log))
-    plans = plan_raw_tables(catalog, data.spec)
-    write_catalog(catalog, warehouse.listing("catalog"))
-    create_raw_tables(warehouse, data.grown_log, plans)
-    write_list(find_unknown_keys(catalog, data.spec), warehouse.listing("unknown_keys"))
+    spec = replace(data.spec, table_shape=TableShape(rename_unsafe=True))
+    with temporary_folder(spark, "discovery") as folder:
+        catalog = materialize(discover_catalog(data.grown_log), folder)
+        plans = plan_raw_tables(catalog, spec)
+        write_catalog(catalog, warehouse.listing("catalog"))
+        create_raw_tables(warehouse, data.grown_log, plans)
+        write_list(find_unknown_keys(catalog, spec), warehouse.listing("unknown_keys"))
     return column_profile(warehouse, plans).drop("n_distinct")
 
 
 def fan_out_events(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Split the delivery alone into all flat tables in one pass, and count each table's days."""
-    data = DataFolder(spark, sf_dir)
-    return day_profile(_with_raw_tables(data.delivery, *data.raw_plans), data.raw_plans)
+    """Create, merge, report and refresh every event type, and count each type's days at the end."""
+    data, warehouse = DataFolder(spark, sf_dir), Warehouse.scratch(spark)
+    fan_out(warehouse, data.log, data.delivery, data.raw_plans, data.report_plans)
+    reported = report_day_totals(warehouse, data.report_plans)
+    return day_profile(warehouse, data.raw_plans).join(reported, TABLE_DAY, "full")
+
+
+def warehouse_migrate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bring a warehouse to the next catalog and rules, load the delivery, and list each column."""
+    old, warehouse = DataFolder(spark, sf_dir), Warehouse.scratch(spark, project="games")
+    new, log_name = old.next_version, f"event_log_{warehouse.namespace}"
+    old.log.createTempView(log_name)
+    log = open_log(spark, f"table:{log_name}")
+    create_all(warehouse, log, old.raw_plans, old.report_plans)
+    actions = migrate(warehouse, log, new.raw_plans, new.report_plans)
+    days = distinct_values(new.delivery, "event_date")
+    together(
+        spark,
+        lambda: merge_raw_tables(warehouse, new.delivery, new.raw_plans),
+        lambda: refresh_reports(warehouse, log.unionByName(new.delivery), new.report_plans, days),
+    )
+    spark.catalog.dropTempView(log_name)
+    return stack(
+        [
+            _column_totals(warehouse, "raw", [*old.raw_plans, *new.raw_plans], actions),
+            _column_totals(warehouse, "report", [*old.report_plans, *new.report_plans], actions),
+        ]
+    )
+
+
+def raw_tables_expire(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Keep two weeks of every flat table, merge the whole grown log, and count each day's rows."""
+    data, keep_days = DataFolder(spark, sf_dir), 14
+    plans = data.raw_plans
+    warehouse = _with_raw_tables(data.log, *plans)
+
+    def stored(name: str) -> DataFrame:
+        days = across_tables(warehouse, plans, "event_date DATE", lambda _: ["event_date"])
+        return materialize(days.groupBy(*TABLE_DAY).agg(F.count("*").alias(name)))
+
+    counts, is_expired = {"n_created": stored("n_created")}, F.lit(False)
+    last_day = data.log.agg(F.max("event_date")).first()[0]
+    if last_day:
+        expire_days(warehouse.tables(["raw_data"]), keep_days, last_day)
+        is_expired = F.col("event_date") <= last_day - timedelta(keep_days)
+    counts["n_kept"] = stored("n_kept")
+    merge_raw_tables(warehouse, data.grown_log, plans)
+    counts["n_final"] = stored("n_final")
+    logged = events_named(data.grown_log, *[plan.event_name for plan in plans]).select(*TABLE_DAY)
+    return (
+        stack([logged, *counts.values()])
+        .groupBy(*TABLE_DAY, is_expired.alias("expired"))
+        .agg(*[total(name).alias(name) for name in counts])
+    )
 
 
 def create_raw_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -363,12 +416,7 @@ def erase_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     create_all(warehouse, log, [report.table], [report])
     table = warehouse.raw("purchase")
     before = materialize(table.read().groupBy("event_date").agg(F.count("*").alias("n_before")))
-    users = materialize(erasure_requests(log))
-    together(
-        spark,
-        lambda: erase_from_table(table, users),
-        lambda: erase_from_reports(warehouse, log, [report], users),
-    )
+    erase(warehouse, log, [report], erasure_requests(log))
     after = table.read().select("event_date", F.lit(1).alias("n_after"))
     totals = warehouse.report("purchase").read().select("event_date", report.times, "revenue_cents")
     return (
@@ -396,7 +444,7 @@ def user_profile_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
         .otherwise("unchanged")
     )
     facts = ["n_events", "first_timestamp", "last_timestamp", "country", "version"]
-    return table.read().select(USER, "id", *facts, change_kind.alias("change_kind"))
+    return read_profiles(table).select(USER, "id", *facts, change_kind.alias("change_kind"))
 
 
 def dedupe_events(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -426,6 +474,40 @@ def _with_reports(log: DataFrame, *plans: ReportPlan) -> Warehouse:
     return warehouse
 
 
+def _column_totals(
+    warehouse: Warehouse,
+    kind: str,
+    versions: Sequence[TablePlan | ReportPlan],
+    actions: Mapping[tuple[str, str], str],
+) -> DataFrame:
+    """Each parameter column or measure of the last of a table's versions, with its action."""
+    plans = list({plan.table_name: plan for plan in versions}.values())
+
+    def names(plan: TablePlan | ReportPlan) -> list[str]:
+        return plan.param_names if kind == "raw" else plan.measure_names
+
+    def cell(name: str) -> Column:
+        amount = (F.lit(None) if kind == "raw" else column(name)).try_cast("double")
+        parts = {"name": F.lit(name), "is_filled": column(name).isNotNull(), "amount": amount}
+        return F.struct(*[value.alias(part) for part, value in parts.items()])
+
+    listed = literal_rows(
+        warehouse.spark,
+        [(kind, p.event_name, name, actions[kind, p.table_name]) for p in plans for name in names(p)],
+        "kind STRING, event_name STRING, column_name STRING, action STRING",
+    )
+    cells = across_tables(
+        warehouse,
+        [plan for plan in plans if names(plan)],
+        "column_name STRING, is_filled BOOLEAN, amount DOUBLE",
+        lambda plan: [F.inline(F.array(*map(cell, names(plan))))],
+    )
+    key, sums = ["event_name", "column_name"], ["n_rows", "n_filled", "total"]
+    counts = cells.groupBy(*key).agg(F.count("*"), F.count_if("is_filled"), F.sum("amount"))
+    joined = listed.join(counts.toDF(*key, *sums), key, "left")
+    return joined.select(*listed.columns, *sums).fillna(0, ["n_rows", "n_filled"])
+
+
 def _group_times(warehouse: Warehouse, plans: Sequence[ReportPlan], name: str) -> DataFrame:
     def counted(plan: ReportPlan) -> list:
         sources = {(p.key, p.slot): F.col(n) for n, p in plan.table.param_columns.items()}

@@ -6,7 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from eventfold.functions.names import require_distinct_names
-from eventfold.operators.flatten import flatten_together
+from eventfold.jobs.admission import admitted, unexpired
+from eventfold.jobs.identities import identities_near, is_served_by_index
+from eventfold.operators.flatten import flat_schema, flatten_together
 from eventfold.operators.matching import new_rows
 from eventfold.plans import Match, TablePlan
 from eventfold.session import side_by_side
@@ -19,18 +21,26 @@ def raw_layout(plan: TablePlan) -> Layout:
     return Layout(cluster=tuple(plan.shape.cluster))
 
 
-def check_new_raw_tables(warehouse: Warehouse, plans: Sequence[TablePlan]) -> None:
-    """Refuse unsafe, clashing or taken table names, and layouts that cannot be met."""
-    require_distinct_names([plan.event_name for plan in plans], "table names")
+def check_raw_plans(warehouse: Warehouse, plans: Sequence[TablePlan]) -> None:
+    """Refuse unsafe or clashing table names, and layouts that cannot be met."""
+    require_distinct_names([plan.table_name for plan in plans], "table names")
     for plan in plans:
-        table = warehouse.raw(plan.event_name)
+        table = warehouse.raw(plan.table_name)
         raw_layout(plan).require_columns(plan.column_names, f"table {table}")
-        table.require_absent()
 
 
-def create_raw_table(warehouse: Warehouse, flat: DataFrame, plan: TablePlan) -> None:
-    """Store one table of events that are already flat."""
-    warehouse.raw(plan.event_name).create(flat, raw_layout(plan))
+def check_new_raw_tables(warehouse: Warehouse, plans: Sequence[TablePlan]) -> None:
+    """Refuse bad plans and names that are taken."""
+    check_raw_plans(warehouse, plans)
+    for plan in plans:
+        warehouse.raw(plan.table_name).require_absent()
+
+
+def store_raw_table(warehouse: Warehouse, flat: DataFrame, plan: TablePlan) -> None:
+    """Make events that are already flat the whole of their table, which need not exist yet."""
+    table = warehouse.raw(plan.table_name)
+    finish_pending(table)
+    table.rebuild(admitted(table, flat), raw_layout(plan))
 
 
 def create_raw_tables(warehouse: Warehouse, log: DataFrame, plans: Sequence[TablePlan]) -> None:
@@ -39,10 +49,7 @@ def create_raw_tables(warehouse: Warehouse, log: DataFrame, plans: Sequence[Tabl
     Nothing is created if a name is taken, the configuration is wrong or an event has a defect.
     """
     check_new_raw_tables(warehouse, plans)
-    with flatten_together(log, plans) as flat:
-        side_by_side(
-            warehouse.spark, lambda p: create_raw_table(warehouse, flat[p.event_name], p), plans
-        )
+    rebuild_raw_tables(warehouse, log, plans)
 
 
 def merge_rows(
@@ -53,7 +60,16 @@ def merge_rows(
     stored_days: Collection[date] | None = None,
 ) -> None:
     """Insert the flat rows that no stored row matches. Stored rows never change."""
-    load_once(table, load_id, lambda: Change(new_rows(flat, table.read(stored_days), match)))
+
+    def unmatched() -> Change:
+        delivered = admitted(table, flat)
+        if stored_days is None and is_served_by_index(table, match):
+            stored = identities_near(table, delivered)
+        else:
+            stored = unexpired(table, table.read(stored_days))
+        return Change(new_rows(delivered, stored, match))
+
+    load_once(table, load_id, unmatched)
 
 
 def merge_raw_tables(
@@ -67,15 +83,15 @@ def merge_raw_tables(
     """Add a delivery's new events to each planned table, after comparing all tables' columns.
 
     With a `load_id`, every table takes the delivery once however often the job is restarted.
-    `stored_days` limits the search for matches to those partitions. That saves reading a long
-    history, but misses an event that was stored under another date.
+    A match on the identity reads only the delivery's weeks of the table's index. Any other reads
+    the whole table, unless `stored_days` limits it, which misses an event stored under another date.
     """
-    tables = {plan.event_name: warehouse.raw(plan.event_name) for plan in plans}
+    tables = {plan.event_name: warehouse.raw(plan.table_name) for plan in plans}
     if load_id:
         plans = [p for p in plans if not Load(tables[p.event_name], load_id).is_finished()]
+    for plan in plans:
+        tables[plan.event_name].require_fit(flat_schema(delivery, plan))
     with flatten_together(delivery, plans) as flat:
-        for event_name, rows in flat.items():
-            tables[event_name].require_fit(rows.schema)
 
         def merge(event_name: str) -> None:
             merge_rows(tables[event_name], flat[event_name], match, load_id, stored_days)
@@ -92,10 +108,11 @@ def append_raw_tables(
     """Add all of a delivery's events to each planned table, without looking for matches."""
     with flatten_together(delivery, plans) as flat:
 
-        def append(event_name: str) -> None:
-            load_once(warehouse.raw(event_name), load_id, lambda: Change(flat[event_name]))
+        def append(plan: TablePlan) -> None:
+            table = warehouse.raw(plan.table_name)
+            load_once(table, load_id, lambda: Change(admitted(table, flat[plan.event_name])))
 
-        side_by_side(warehouse.spark, append, flat)
+        side_by_side(warehouse.spark, append, plans)
 
 
 def rebuild_raw_tables(warehouse: Warehouse, log: DataFrame, plans: Sequence[TablePlan]) -> None:
@@ -104,10 +121,6 @@ def rebuild_raw_tables(warehouse: Warehouse, log: DataFrame, plans: Sequence[Tab
     Joining new columns on would not do, because different events can share an identity.
     """
     with flatten_together(log, plans) as flat:
-
-        def rebuild(plan: TablePlan) -> None:
-            table = warehouse.raw(plan.event_name)
-            finish_pending(table)
-            table.rebuild(flat[plan.event_name], raw_layout(plan))
-
-        side_by_side(warehouse.spark, rebuild, plans)
+        side_by_side(
+            warehouse.spark, lambda p: store_raw_table(warehouse, flat[p.event_name], p), plans
+        )

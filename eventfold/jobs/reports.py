@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 
 from eventfold.functions.frames import literal_rows
 from eventfold.functions.names import require_distinct_names
+from eventfold.jobs.admission import admitted
 from eventfold.operators.events import on_days
 from eventfold.operators.flatten import flat_schema, flatten, flatten_together
-from eventfold.operators.report import check_measures, daily_report, reads_once
+from eventfold.operators.measures import check_measures
+from eventfold.operators.report import daily_report, reads_once
 from eventfold.plans import ReportPlan
 from eventfold.session import side_by_side
 from eventfold.storage import Layout, Warehouse
@@ -21,27 +23,34 @@ def report_layout(plan: ReportPlan) -> Layout:
     return Layout(cluster=tuple(plan.cluster))
 
 
-def check_new_reports(warehouse: Warehouse, log: DataFrame, plans: Sequence[ReportPlan]) -> None:
-    """Refuse unsafe, clashing or taken table names, impossible layouts and bad measures."""
-    require_distinct_names([plan.event_name for plan in plans], "report names")
+def check_report_plans(warehouse: Warehouse, log: DataFrame, plans: Sequence[ReportPlan]) -> None:
+    """Refuse unsafe or clashing table names, impossible layouts and bad measures."""
+    require_distinct_names([plan.table_name for plan in plans], "report names")
     for plan in plans:
-        table = warehouse.report(plan.event_name)
+        table = warehouse.report(plan.table_name)
         report_layout(plan).require_columns(plan.column_names, f"table {table}")
         check_measures(literal_rows(warehouse.spark, [], flat_schema(log, plan.table)), plan)
-        table.require_absent()
 
 
-def create_report(warehouse: Warehouse, flat: DataFrame, plan: ReportPlan) -> None:
-    """Store one report of events that are already flat."""
-    warehouse.report(plan.event_name).create(daily_report(flat, plan), report_layout(plan))
+def check_new_reports(warehouse: Warehouse, log: DataFrame, plans: Sequence[ReportPlan]) -> None:
+    """Refuse bad plans and names that are taken."""
+    check_report_plans(warehouse, log, plans)
+    for plan in plans:
+        warehouse.report(plan.table_name).require_absent()
+
+
+def store_report(warehouse: Warehouse, flat: DataFrame, plan: ReportPlan) -> None:
+    """Compute a whole report, which need not exist yet, from events that are already flat."""
+    table = warehouse.report(plan.table_name)
+    table.rebuild(daily_report(admitted(table, flat), plan), report_layout(plan), plan.recipe)
 
 
 def refresh_report(
     warehouse: Warehouse, flat: DataFrame, plan: ReportPlan, days: Collection[date]
 ) -> None:
     """Recompute some days of one report from events that are already flat."""
-    rows = daily_report(on_days(flat, days), plan)
-    warehouse.report(plan.event_name).replace_partitions(rows, days)
+    table = warehouse.report(plan.table_name)
+    table.replace_partitions(daily_report(admitted(table, on_days(flat, days)), plan), days)
 
 
 def create_reports(warehouse: Warehouse, log: DataFrame, plans: Sequence[ReportPlan]) -> None:
@@ -49,7 +58,7 @@ def create_reports(warehouse: Warehouse, log: DataFrame, plans: Sequence[ReportP
     check_new_reports(warehouse, log, plans)
     with _flat_inputs(log, plans) as flat:
         side_by_side(
-            warehouse.spark, lambda p: create_report(warehouse, flat[p.event_name], p), plans
+            warehouse.spark, lambda p: store_report(warehouse, flat[p.event_name], p), plans
         )
 
 

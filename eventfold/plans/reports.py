@@ -1,7 +1,9 @@
 """The back-filled columns, dimensions and measures of each daily report."""
 
+import json
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -35,6 +37,28 @@ class ReportPlan:
         """The event type reported on."""
         return self.table.event_name
 
+    @property
+    def table_name(self) -> str:
+        """The name of the stored report."""
+        return self.table.table_name
+
+    @cached_property
+    def recipe(self) -> str:
+        """All that decides the report's rows: two plans with one recipe give the same report."""
+        sources = self.table.base_columns | {
+            name: (param.key, param.slot, param.cast_type.upper())
+            for name, param in self.table.param_columns.items()
+        }
+        measured = [name for m in self.measures for name in (m.source, *re.findall(r"\w+", m.source))]
+        used = {*self.dimensions, *self.shape.user_day, *self.shape.order, *measured}
+        parts = {
+            "dimensions": self.dimensions,
+            "measures": [astuple(measure) for measure in self.measures],
+            "backfill": [sorted(used & {*self.backfilled}), self.shape.user_day, self.shape.order],
+            "sources": {name: sources[name] for name in sorted(used & sources.keys())},
+        }
+        return json.dumps(parts)
+
     @property
     def times(self) -> str:
         """The name of the count of rows that have a user."""

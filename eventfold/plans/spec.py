@@ -45,7 +45,9 @@ class TableShape(_Section):
 
     `leading_fields` are (name, SQL expression) pairs before the parameters. `trailing_paths`
     follow the parameters and are named after their last segment. A selected key that occurs twice
-    in one event fails the job, unless `on_repeat` asks for its `first` entry.
+    in one event fails the job, unless `on_repeat` asks for its `first` entry. An event name that is
+    no safe table name, or that differs from another only in case, fails it too, unless
+    `rename_unsafe` has such tables named after a digest.
     """
 
     leading_fields: Sequence[tuple[str, str]] = (
@@ -67,6 +69,7 @@ class TableShape(_Section):
     )
     cluster: Sequence[str] = (*INSTALLATION, "country")
     on_repeat: str = "fail"
+    rename_unsafe: bool = False
 
     def __post_init__(self) -> None:
         super().__post_init__()

@@ -12,6 +12,7 @@ from eventfold.functions.names import (
     leaf_name,
     number_equal_names,
     require_distinct_names,
+    safe_table_name,
     snake_case,
 )
 from eventfold.functions.params import SLOTS
@@ -31,6 +32,11 @@ class TablePlan:
             raise SpecError(f"a column of {self.event_name} would have no name")
         require_distinct_names(self.column_names, f"column names for {self.event_name}")
 
+    @property
+    def table_name(self) -> str:
+        """The name of the type's flat table and of its report."""
+        return safe_table_name(self.event_name) if self.shape.rename_unsafe else self.event_name
+
     @cached_property
     def param_names(self) -> list[str]:
         """The snake-cased keys. Spellings that collide stay separate, numbered columns."""
@@ -65,6 +71,7 @@ class TablePlan:
             tuple(path for path in self.shape.trailing_paths if leaf_name(path) in names),
             tuple(name for name in self.shape.cluster if name in names),
             self.shape.on_repeat,
+            self.shape.rename_unsafe,
         )
         return replace(self, shape=shape)
 

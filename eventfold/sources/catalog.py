@@ -27,23 +27,27 @@ _CSV = {
 }
 
 
-def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+def read_catalog(spark: SparkSession, path: str, empty_keys: bool = False) -> DataFrame:
     """A catalog from one CSV file with a header, or from a folder that holds one such file.
 
     `event_name` is found by name. Key and slot are the first two other columns, whatever they are
-    called. Empty fields are null, and incomplete lines are kept.
+    called. Empty fields are null, and incomplete lines are kept. With `empty_keys`, a key that is
+    written as `""` is the empty key instead.
     """
-    records = spark.read.csv(path, multiLine=True, **_CSV)
+    # Under any other null value than the empty one, Spark tells `""` from a missing field.
+    records = spark.read.csv(path, multiLine=True, nullValue="\0", **_CSV)
     if len(records.inputFiles()) != 1:
         raise SpecError(f"the catalog {path} must be one file, since its line order matters")
     others = [name for name in records.columns if name != "event_name"]
     if "event_name" not in records.columns or len(others) < 2:
         raise SpecError(f"the catalog {path} needs event_name, key and slot: {records.columns}")
-    fields = zip(("event_name", *others[:2]), LINE, strict=True)
+    fields = dict(zip(LINE, map(column, ("event_name", *others[:2])), strict=True))
+    for name in set(LINE) - ({"param_key"} if empty_keys else set()):
+        fields[name] = F.nullif(fields[name], F.lit(""))
     # A multi-line file is never split, so the ids are consecutive and in file order.
     return records.select(
         (F.monotonically_increasing_id() + 1).alias("line_no"),
-        *[F.nullif(column(header), F.lit("")).alias(name) for header, name in fields],
+        *[value.alias(name) for name, value in fields.items()],
     )
 
 

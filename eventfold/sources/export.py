@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
 from eventfold.sources.log import LOG_SCHEMA, REQUIRED_FIELDS
-from eventfold.storage import Table, materialize
+from eventfold.storage import Table, materialize, temporary_folder
 
-_DATE = r"\d{4}-\d{2}-\d{2}"
+_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _CLOCK = r"\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?"
 _OFFSET = r"Z|[+-](?:0\d|1[0-4])(?::?[0-5]\d)?"
 _ISO_TIME = rf"\A({_DATE}[T ]{_CLOCK})({_OFFSET})?\z"
@@ -69,21 +69,23 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_lines(lines: DataFrame, log: Table, quarantine: str) -> DataFrame:
+def ingest_lines(lines: DataFrame, log: Table, quarantine: str, *receipt: str | Column) -> DataFrame:
     """Store the good lines as a nested log and the others, with their reason, in quarantine.
 
-    Returns all lines as `parse_lines` gives them.
+    Returns each line's `reason` and the `receipt` columns, taken from the line and its event's
+    fields. The parsed events themselves are not left behind.
     """
     log.require_absent()
     # Parsing costs far more than shuffling, and exports compress into few input splits.
     n_cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < n_cores:
         lines = lines.repartition(n_cores)
-    parsed = materialize(parse_lines(lines))
-    rejected = parsed.where(F.isnotnull("reason")).drop("event")
-    rejected.hint("rebalance").write.parquet(quarantine)
-    log.create(parsed.where(F.isnull("reason")).select("event.*"))
-    return parsed
+    with temporary_folder(lines.sparkSession, "parsed") as folder:
+        parsed = materialize(parse_lines(lines), folder)
+        rejected = parsed.where(F.isnotnull("reason")).drop("event")
+        rejected.hint("rebalance").write.parquet(quarantine)
+        log.create(parsed.where(F.isnull("reason")).select("event.*"))
+        return materialize(parsed.select("*", "event.*").select("reason", *receipt))
 
 
 def _with_variant_leaves(kind: DataType) -> DataType:

@@ -22,7 +22,8 @@ _SCHEMAS = {
 class DataFolder:
     """A log, its next delivery, its catalog and its rules. Each is opened only when used."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, version: str = "") -> None:
+        self._version = version
         self.spark = spark
         self.path = path
         self.log_path = self._path_of("event_log")
@@ -78,12 +79,18 @@ class DataFolder:
         """The reports that catalog and configuration ask for."""
         return plan_reports(self.catalog, self.spec)
 
+    @cached_property
+    def next_version(self) -> "DataFolder":
+        """The same events under the catalog and rules that are to replace the present ones."""
+        return DataFolder(self.spark, self.path, "_next")
+
     def as_written(self, name: str) -> DataFrame:
         """A table with the schema of its own files, for jobs that check it."""
         return self.spark.read.parquet(self._path_of(name))
 
     def _declared(self, name: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(self._path_of(name))
+        version = "" if name == "event_export" else self._version
+        return self.spark.read.schema(_SCHEMAS[name]).parquet(self._path_of(name + version))
 
     def _path_of(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"

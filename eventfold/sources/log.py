@@ -45,9 +45,10 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_SCHEMA.names)
 
 
-def open_log(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet log under its own schema, which may have more fields than the declared one."""
-    log = spark.read.parquet(path)
+def open_log(spark: SparkSession, source: str) -> DataFrame:
+    """The log at a Parquet path, or in `table:<name>`. It may have more fields than are declared."""
+    name = source.removeprefix("table:")
+    log = spark.read.parquet(source) if name == source else spark.table(name)
     require_same_columns(log.schema, LOG_SCHEMA, "the event log schema", allow_more=True)
     return log
 

@@ -29,14 +29,11 @@ def discover_param_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_event_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the exported lines that fit the log, quarantine the rest, and tell each line's fate."""
-    warehouse = Warehouse.scratch(spark)
-    lines = ingest_lines(
+    warehouse, accepted = Warehouse.scratch(spark), F.isnull("reason")
+    return ingest_lines(
         DataFolder(spark, sf_dir).export,
         warehouse.derived("event_log"),
         warehouse.listing("rejected_lines"),
-    )
-    accepted = F.isnull("reason")
-    return lines.select("line_id", "reason", "event.*").select(
         "line_id",
         accepted.alias("accepted"),
         "event_date",
@@ -47,7 +44,7 @@ def ingest_event_export(spark: SparkSession, sf_dir: str) -> DataFrame:
         "geo.country",
         F.when(accepted, F.coalesce(F.array_size(KEYS), F.lit(0))).alias("n_params"),
         param("requestId", INT_SLOT).alias("request_id"),
-    )
+    ).drop("reason")
 
 
 def stage_event_log(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -24,12 +24,13 @@ class CatalogEntry:
         """Whether the catalog knows the name."""
         return self.spark.catalog.tableExists(self.name)
 
-    def point_to(self, folder: SharedPath, schema: StructType, partition: str) -> None:
-        """Make the entry describe this folder. Another table's entry is refused."""
+    def point_to(self, folder: SharedPath, version: int, schema: StructType, partition: str) -> bool:
+        """Make the entry describe this definition, and tell if it is new. Another's is refused."""
+        wanted = f"{_COMMENT}{folder}, version {version}"
         if self.exists():
             comment = self.spark.catalog.getTable(self.name).description or ""
-            if comment == f"{_COMMENT}{folder}":
-                return
+            if comment == wanted:
+                return False
             if not comment.startswith(f"{_COMMENT}{self.home}/"):
                 raise TableExists(f"the catalog's table {self.name} is not the one in {self.home}")
             self.spark.sql(f"DROP TABLE {self.name}")
@@ -37,8 +38,9 @@ class CatalogEntry:
         self.spark.sql(
             f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet "
             f"PARTITIONED BY ({quoted(partition)}) LOCATION {_text(folder)} "
-            f"COMMENT {_text(_COMMENT + str(folder))}"
+            f"COMMENT {_text(wanted)}"
         )
+        return True
 
     def add_partitions(self, partition: str, values: Sequence[str]) -> None:
         """Make these partitions known, and have SQL readers list their files anew."""

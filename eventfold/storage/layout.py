@@ -39,8 +39,11 @@ class Layout:
             .sortWithinPartitions(*order)
         )
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer for the arranged rows. One without a partition value fails the job."""
+    def writer(self, rows: DataFrame, shuffle: bool = True) -> DataFrameWriter:
+        """A writer for the arranged rows. One without a partition value fails the job.
+
+        Without `shuffle` the rows stay in their tasks, and each task writes a file per partition.
+        """
         problem = F.raise_error(f"a row without {self.partition} cannot be stored")
         placed = rows.where(F.when(F.isnull(quoted(self.partition)), problem).otherwise(True))
-        return self.arrange(placed).write.partitionBy(self.partition)
+        return (self.arrange(placed) if shuffle else placed).write.partitionBy(self.partition)

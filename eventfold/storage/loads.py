@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from eventfold.functions.frames import literal_rows
 from eventfold.storage.paths import SharedPath
-from eventfold.storage.table import Table
+from eventfold.storage.table import STAGED, Table
 
 # Moving a file is a call to the file system, so large loads move theirs in parallel.
 FILES_PER_THREAD = 100
@@ -53,7 +53,7 @@ class Load:
     def stage(self, change: Change) -> None:
         """Write the change beside the table and note it as pending."""
         layout, rows = self.table.definition.layout, self.table.conform(change.rows)
-        name = f"staged-{uuid4().hex}"
+        name = f"{STAGED}{uuid4().hex}"
         staging = self.table.records / name
         if change.replacing is None:
             layout.writer(rows).parquet(str(staging))
@@ -86,7 +86,7 @@ class Load:
         n_threads = min(1 + sum(map(len, files.values())) // FILES_PER_THREAD, MAX_THREADS)
         with ThreadPoolExecutor(n_threads) as pool:
             list(pool.map(move_in, files))
-        self.table.register()
+        self.table.register([folder.partition("=")[2] for folder in files])
 
     def record(self) -> None:
         """Mark the load as finished, and remove the staging folder if this very run made it."""
@@ -104,11 +104,26 @@ class Load:
             return literal_rows(spark, [], schema)
         return spark.read.schema(schema).option("basePath", str(home)).parquet(*files)
 
+    def rewritten_partitions(self) -> list[str] | None:
+        """A finished load's partitions, unless it is an append whose files are all still there."""
+        note, home = json.loads(self._finished.read_text()), self.table.folder
+        if "replacing" in note:
+            return note["replacing"]
+        added = note["files"]
+        if all(set(added[folder]) <= set((home / folder).children()) for folder in added):
+            return None
+        return [folder.partition("=")[2] for folder in added]
+
+
+def load_ids(table: Table, state: str = "finished") -> list[str]:
+    """The ids of the table's loads that are `finished`, or `pending`."""
+    return [unquote(note.removeprefix("load-")) for note in (table.records / state).children()]
+
 
 def finish_pending(table: Table) -> None:
     """Complete the load, if any, that was stopped after it had been staged."""
-    for note in (table.records / "pending").children():
-        load = Load(table, unquote(note.removeprefix("load-")))
+    for load_id in load_ids(table, "pending"):
+        load = Load(table, load_id)
         if not load.is_finished():
             logger.warning("%s: finishing the interrupted load %s", table, load.load_id)
             load.apply()

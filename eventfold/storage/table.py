@@ -4,6 +4,7 @@ import json
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
+from typing import TYPE_CHECKING
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -16,19 +17,27 @@ from eventfold.storage.catalog_entry import CatalogEntry
 from eventfold.storage.layout import Layout
 from eventfold.storage.paths import SharedPath, read_existing
 
+if TYPE_CHECKING:
+    from eventfold.storage.warehouse import Warehouse
+
 # The folder of a database that holds its tables' definitions and the notes of their loads.
 RECORDS = "_records"
+STAGED = "staged-"
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Definition:
-    """What Parquet files cannot say, least of all when there are none: columns and layout."""
+    """What Parquet files cannot say, least of all when there are none: columns and layout.
+
+    `recipe` is how the rows are computed, in whatever form their job can compare with its plan.
+    """
 
     data_folder: str
     schema: StructType
     layout: Layout
+    recipe: str = ""
 
     def to_json(self) -> str:
         """The definition as stored."""
@@ -38,6 +47,7 @@ class Definition:
                 "schema": self.schema.jsonValue(),
                 "partition": self.layout.partition,
                 "cluster": list(self.layout.cluster),
+                "recipe": self.recipe,
             }
         )
 
@@ -46,23 +56,25 @@ class Definition:
         """A stored definition."""
         stored = json.loads(text)
         layout = Layout(stored["partition"], tuple(stored["cluster"]))
-        return cls(stored["data_folder"], StructType.fromJson(stored["schema"]), layout)
+        schema = StructType.fromJson(stored["schema"])
+        return cls(stored["data_folder"], schema, layout, stored.get("recipe", ""))
 
 
 class Table:
-    """The table `database.name` under a root folder. It expects one writer at a time.
+    """The table `database.name` of a warehouse. It expects one writer at a time.
 
     Its definition lies beside its data, so a new session can go on without a metastore. Stored rows
     are only ever removed by Spark overwriting partitions that the caller has named.
     """
 
-    def __init__(self, root: SharedPath, database: str, name: str) -> None:
+    def __init__(self, warehouse: "Warehouse", database: str, name: str) -> None:
         require_safe_name(database, "database name")
         require_safe_name(name, "table name")
-        self.spark = root.spark
+        self.warehouse = warehouse
+        self.spark = warehouse.spark
         self.database = database
         self.name = name
-        self._home = root / database
+        self._home = warehouse.root / database
         self.records = self._home / RECORDS / name
         self._entry = CatalogEntry(self._home, database, name)
         self._definitions: list[Definition] = []
@@ -91,31 +103,57 @@ class Table:
         """The stored values of the partition column, as text."""
         return [name.partition("=")[2] for name in self.folder.children()]
 
+    def leftovers(self) -> list[SharedPath]:
+        """The folders with rows that are not the table's: of earlier builds and of stopped loads."""
+        builds = [name for name in self._home.children() if name.partition("-")[0] == self.name]
+        staged = [name for name in self.records.children() if name.startswith(STAGED)]
+        earlier = [self._home / name for name in builds if name != self.definition.data_folder]
+        return earlier + [self.records / name for name in staged]
+
     def require_absent(self) -> None:
         """Fail if the name is taken, here or in the catalog."""
         if self.exists() or self._entry.exists():
             raise TableExists(f"table {self} exists already")
 
-    def create(self, rows: DataFrame, layout: Layout = Layout()) -> None:
+    def create(
+        self, rows: DataFrame, layout: Layout = Layout(), recipe: str = "", shuffle: bool = True
+    ) -> None:
         """Write a new table. It comes into being only after all its rows are written."""
         self.require_absent()
-        self.rebuild(rows, layout)
+        self.rebuild(rows, layout, recipe, shuffle)
 
-    def declare(self, schema: StructType, layout: Layout = Layout()) -> None:
+    def declare(self, schema: StructType, layout: Layout = Layout(), recipe: str = "") -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
             self.require_absent()
             layout.require_columns(schema.names, f"table {self}")
-            self._switch_to(Definition(self._unused_folder(), schema, layout))
+            self._switch_to(Definition(self._unused_folder(), schema, layout, recipe))
+
+    def redefine(self, schema: StructType, layout: Layout) -> None:
+        """Give the table other columns at once, without writing a row.
 
-    def rebuild(self, rows: DataFrame, layout: Layout = Layout()) -> None:
+        Stored rows read null in the new columns. If a name has ever stood for another type or
+        source, they cannot be read rightly, and the table starts again in an empty folder.
+        """
+        layout.require_columns(schema.names, f"table {self}")
+        folder = self.definition.data_folder
+        offered = {f.name.lower(): (f.dataType, f.metadata) for f in schema}
+        written = [f for old in self._definitions if old.data_folder == folder for f in old.schema]
+        if any(offered.get(f.name.lower()) not in (None, (f.dataType, f.metadata)) for f in written):
+            folder = self._unused_folder()
+        self._switch_to(Definition(folder, schema, layout))
+
+    def rebuild(
+        self, rows: DataFrame, layout: Layout = Layout(), recipe: str = "", shuffle: bool = True
+    ) -> None:
         """Replace all rows and columns, or create the table. A failure leaves it as it was.
 
         The rows go to a new folder. The previous one stays for running readers and rolling back.
         """
         layout.require_columns(rows.columns, f"table {self}")
-        definition = Definition(self._unused_folder(), rows.schema, layout)
-        layout.writer(rows).parquet(str(self._home / definition.data_folder), mode="errorifexists")
+        definition = Definition(self._unused_folder(), rows.schema, layout, recipe)
+        folder = self._home / definition.data_folder
+        layout.writer(rows, shuffle).parquet(str(folder), mode="errorifexists")
         self._switch_to(definition)
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
@@ -160,18 +198,19 @@ class Table:
         layout.writer(wanted).option("partitionOverwriteMode", "dynamic").parquet(
             str(folder), mode="overwrite"
         )
-        self.register()
+        self.register([str(value) for value, path in folders.items() if path.exists()])
         for value, files in old_files.items():
             if files and files == folders[value].children():
                 self._entry.empty_partition(definition.schema, layout.partition, value)
         logger.info("%s: replaced %d partitions", self, len(folders))
 
-    def register(self) -> None:
-        """Show the table and its present partitions in the session's catalog."""
-        definition = self.definition
+    def register(self, changed: Collection[str] | None = None) -> None:
+        """Show the table in the session's catalog. If it is there, add only `changed` partitions."""
+        definition, version = self.definition, len(self._definitions)
         folder, partition = self._home / definition.data_folder, definition.layout.partition
-        self._entry.point_to(folder, definition.schema, partition)
-        self._entry.add_partitions(partition, self.partitions())
+        is_new = self._entry.point_to(folder, version, definition.schema, partition)
+        values = self.partitions() if is_new or changed is None else list(changed)
+        self._entry.add_partitions(partition, values)
 
     def _read_new_definitions(self) -> SharedPath:
         """Catch up with the numbered definition files, and give the path of the next."""

@@ -1,5 +1,6 @@
 """Where one log's tables live and what they are called."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,41 +12,52 @@ from eventfold.storage.table import RECORDS, Table
 
 
 class Warehouse:
-    """The databases `raw_data_<namespace>`, `report_<namespace>` and `derived_<namespace>`."""
+    """The databases `raw_data_<namespace>`, `report_<namespace>` and `derived_<namespace>`.
 
-    def __init__(self, spark: SparkSession, location: object, namespace: str) -> None:
+    With a `project`, their names begin with `<project>__`, so projects can share a namespace, a
+    location and a catalog.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: object, namespace: str, project: str | None = None
+    ) -> None:
         require_safe_name(namespace, "namespace")
+        if project is not None:
+            require_safe_name(project, "project")
         self.spark = spark
         self.root = SharedPath(spark, location)
         self.namespace = namespace
+        self.project = project
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, project: str | None = None) -> "Warehouse":
         """An empty warehouse in the shared folder, for trying a job out."""
-        return cls(spark, new_folder(spark, "warehouse"), f"trial_{uuid4().hex[:12]}")
+        return cls(spark, new_folder(spark, "warehouse"), f"trial_{uuid4().hex[:12]}", project)
 
-    def raw(self, event_name: str) -> Table:
+    def raw(self, name: str) -> Table:
         """An event type's flat table."""
-        return Table(self.root, f"raw_data_{self.namespace}", event_name)
+        return Table(self, self._database("raw_data"), name)
 
-    def report(self, event_name: str) -> Table:
+    def report(self, name: str) -> Table:
         """An event type's daily report."""
-        return Table(self.root, f"report_{self.namespace}", event_name)
+        return Table(self, self._database("report"), name)
 
     def derived(self, name: str) -> Table:
         """Any other table made from the log, such as sessions or profiles."""
-        return Table(self.root, f"derived_{self.namespace}", name)
+        return Table(self, self._database("derived"), name)
 
-    def tables(self) -> list[Table]:
+    def tables(self, kinds: Sequence[str] = ("raw_data", "report", "derived")) -> list[Table]:
         """All tables that have been created, whatever today's configuration says."""
-        databases = [f"{kind}_{self.namespace}" for kind in ("raw_data", "report", "derived")]
         recorded = [
-            Table(self.root, database, name)
-            for database in databases
+            Table(self, database, name)
+            for database in map(self._database, kinds)
             for name in (self.root / database / RECORDS).children()
         ]
         return [table for table in recorded if table.exists()]
 
     def listing(self, name: str) -> str:
         """The path of an output that is a list for people rather than a table."""
-        return str(self.root / f"lists_{self.namespace}" / name)
+        return str(self.root / self._database("lists") / name)
+
+    def _database(self, kind: str) -> str:
+        return "__".join(filter(None, [self.project, f"{kind}_{self.namespace}"]))

@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold.functions.frames import stack
-from eventfold.jobs.inventory import day_profile
+from eventfold.jobs.inventory import column_profile, day_profile
 from eventfold.jobs.raw import create_raw_tables
 from eventfold.plans import presets
 from eventfold.plans.spec import INSTALLATION
 from eventfold.sources.folder import DataFolder
 from eventfold.storage import Warehouse
-from eventfold.streaming import ad_pairs, monitors, sessions, tables
+from eventfold.streaming import ad_pairs, catalog, monitors, sessions, tables
 from eventfold.streaming.replay import Replay
 
 
 def stream_raw_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flatten the arriving log into one table per type, and count each table's days."""
     data, warehouse = DataFolder(spark, sf_dir), Warehouse.scratch(spark)
-    Replay(spark, tables.append_to_raw_tables, warehouse, data.raw_plans).feed_table(data.log_path)
+    Replay(spark, tables.append_to_raw_tables, warehouse, data.raw_plans).feed(data.log)
     return day_profile(warehouse, data.raw_plans).drop("n_user_rows")
 
 
@@ -28,7 +28,7 @@ def stream_raw_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     table, identity = warehouse.raw(plan.event_name), [*INSTALLATION, "event_timestamp"]
     # A read keeps the files it found, and a merge only adds files.
     before = table.read().select(*identity, F.lit(True).alias("before"))
-    Replay(spark, tables.merge_into_raw_table, warehouse, plan).feed_table(data.delivery_path)
+    Replay(spark, tables.merge_into_raw_table, warehouse, plan).feed(data.delivery)
     after = table.read().select(*identity, F.lit(True).alias("after"))
     n_rows = F.count("after")
     return (
@@ -42,16 +42,29 @@ def stream_report_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The purchase report as kept current from the arriving log."""
     warehouse, plan = Warehouse.scratch(spark), presets.REVENUE_REPORT
     replay = Replay(spark, tables.keep_report_current, warehouse, plan)
-    replay.feed_table(DataFolder(spark, sf_dir).log_path)
+    replay.feed(DataFolder(spark, sf_dir).log)
     return warehouse.report(plan.event_name).read()
 
 
+def stream_catalog_change(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Profile the tables of one running load that gets the next catalog before the delivery."""
+    data, warehouse = DataFolder(spark, sf_dir), Warehouse.scratch(spark)
+    in_force = list(data.raw_plans)
+    replay = Replay(spark, catalog.follow_catalog, warehouse, in_force.copy)
+    with replay.running():
+        replay.feed(data.log, n_batches=2)
+        in_force[:] = data.next_version.raw_plans
+        replay.feed(data.delivery, n_batches=1)
+    catalog.fill_history(warehouse, in_force)
+    return column_profile(warehouse, in_force)
+
+
 def stream_unknown_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The unknown keys that were announced as the log arrived, with their totals."""
     data, warehouse = DataFolder(spark, sf_dir), Warehouse.scratch(spark)
     totals, notices = warehouse.derived("unknown_keys"), warehouse.derived("key_notices")
     replay = Replay(spark, monitors.watch_unknown_keys, data.key_spec, totals, notices)
-    replay.feed_table(data.log_path)
+    replay.feed(data.log)
     return totals.read().drop("bucket")
 
 
@@ -59,7 +72,7 @@ def stream_hourly_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live counts per hour, app and event type once the whole log has arrived."""
     table = Warehouse.scratch(spark).derived("hourly_counts")
     replay = Replay(spark, monitors.count_hourly, table)
-    replay.feed_table(DataFolder(spark, sf_dir).log_path)
+    replay.feed(DataFolder(spark, sf_dir).log)
     return table.read().drop("month")
 
 
@@ -67,8 +80,9 @@ def stream_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sessions as maintained from the arriving log."""
     table = Warehouse.scratch(spark).derived("sessions")
     replay = Replay(spark, sessions.keep_sessions, table)
-    replay.feed_table(DataFolder(spark, sf_dir).log_path)
-    return table.read().drop("end_date")
+    replay.feed(DataFolder(spark, sf_dir).log)
+    sessions.compact_sessions(table)
+    return sessions.read_sessions(table)
 
 
 def stream_view_tap_match(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,5 +90,5 @@ def stream_view_tap_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     pairs, seen = warehouse.derived("ad_pairs"), warehouse.derived("ad_events")
     replay = Replay(spark, ad_pairs.pair_taps, pairs, seen)
-    replay.feed_table(DataFolder(spark, sf_dir).log_path)
+    replay.feed(DataFolder(spark, sf_dir).log)
     return pairs.read().drop("utc_date")

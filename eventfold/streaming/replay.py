@@ -1,20 +1,26 @@
 """Running a streaming job on stored events, to rehearse it or to load a history through it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventfold.functions.times import utc_micros
-from eventfold.sources.log import read_log
 from eventfold.storage import new_folder, temporary_folder
 from eventfold.streaming.batches import read_log_stream
 
+MAX_BATCH_BYTES = 64 << 30
+
 
 class Replay:
-    """Feeds `job(stream, *arguments)` in several batches, restarting it from its checkpoint."""
+    """Feeds `job(stream, *arguments)` in several batches, restarting it from its checkpoint.
+
+    The events are landed as files, in their order of arrival, whatever their size. A batch takes
+    what has landed, up to `MAX_BATCH_BYTES`.
+    """
 
     def __init__(
         self, spark: SparkSession, job: Callable[..., DataStreamWriter], *arguments: object
@@ -25,18 +31,10 @@ class Replay:
         self.checkpoint = new_folder(spark, "checkpoint")
         self.landing = new_folder(spark, "landing")
         self.landing.make_folder()
-
-    def feed_table(self, path: str, n_batches: int = 3) -> None:
-        """Feed a stored log as the job's only input. It is copied only if it has too few files."""
-        log = read_log(self.spark, path)
-        files_per_batch = len(log.inputFiles()) // n_batches
-        if files_per_batch:
-            self._run(read_log_stream(self.spark, path, maxFilesPerTrigger=files_per_batch))
-        else:
-            self.feed(log, n_batches)
+        self._running: StreamingQuery | None = None
 
     def feed(self, log: DataFrame, n_batches: int = 3) -> None:
-        """Land the events in equally long periods of `received_at`, stopping the job after each."""
+        """Land the events in equally long periods of `received_at`, and let the job take each."""
         ends = log.agg(utc_micros(F.min("received_at")), utc_micros(F.max("received_at"))).first()
         first, last = (end or 0 for end in ends)
         length = (last - first) // n_batches + 1
@@ -51,9 +49,25 @@ class Replay:
                 self.resume()
 
     def resume(self) -> None:
-        """Start the job from its checkpoint and let it take whatever has landed."""
-        self._run(read_log_stream(self.spark, str(self.landing), recursiveFileLookup=True))
+        """Let the job take whatever has landed. Unless it is running, it starts and stops for that."""
+        if self._running:
+            # The first wait can end on a listing that was made before the files landed.
+            for _ in range(2):
+                self._running.processAllAvailable()
+        else:
+            self._start(availableNow=True).awaitTermination()
+
+    @contextmanager
+    def running(self) -> Iterator[StreamingQuery]:
+        """Keep one query running for the length of a block, instead of restarting the job."""
+        self._running = self._start(processingTime="100 milliseconds")
+        try:
+            yield self._running
+        finally:
+            self._running.stop()
+            self._running = None
 
-    def _run(self, events: DataFrame) -> None:
-        writer = self.job(events, *self.arguments).trigger(availableNow=True)
-        writer.start(checkpointLocation=str(self.checkpoint)).awaitTermination()
+    def _start(self, **trigger: object) -> StreamingQuery:
+        options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BATCH_BYTES}
+        writer = self.job(read_log_stream(self.spark, str(self.landing), **options), *self.arguments)
+        return writer.trigger(**trigger).start(checkpointLocation=str(self.checkpoint))

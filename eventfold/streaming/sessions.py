@@ -1,6 +1,10 @@
-"""A stored table of sessions that late events extend and join."""
+"""A stored table of sessions that late events extend and join.
 
-from datetime import date, timedelta
+A batch only appends: a row with `sign` -1 for each session that it replaces, and one with +1 for
+each new one. `read_sessions` nets them out, and `compact_sessions` does so in the files.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,28 +12,39 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from eventfold.analytics.sessions import SESSION_GAP, join_pieces, session_pieces
 from eventfold.functions.aggregates import count_named
-from eventfold.functions.frames import distinct_values
+from eventfold.functions.frames import distinct_values, stack
 from eventfold.functions.times import DAY, utc_date
+from eventfold.jobs.admission import admitted
+from eventfold.jobs.maintenance import compact
 from eventfold.operators.events import user_events
+from eventfold.operators.joins import join_on
 from eventfold.plans.spec import INSTALLATION
 from eventfold.storage import Change, Layout, Table, load_once
 from eventfold.streaming.batches import each_stored_batch
 
+# The few sessions that last over a day are filed here, so that no batch has to search for them.
+LONG_SESSIONS = date.max
+
 
 def keep_sessions(events: DataFrame, table: Table, gap: int = SESSION_GAP) -> DataStreamWriter:
     """Keep every session, open ones too, filed under the UTC day of its last event.
 
-    A batch rewrites only its own days and those with a session that comes within `gap` of them.
+    A batch reads the days around its own events, and recomputes only its own installations.
     """
 
     def cut(batch: DataFrame) -> DataFrame:
-        return _filed(session_pieces(batch, gap, count_named("ad_view").alias("n_ad_views")))
+        n_ad_views = count_named("ad_view").alias("n_ad_views")
+        return _filed(session_pieces(batch, gap, n_ad_views))
 
     def joined(pieces: DataFrame) -> Change:
-        touched = _days_to_rewrite(table, pieces, gap)
-        spans = table.read(touched).unionByName(pieces)
-        sessions = join_pieces(spans, gap, F.sum("n_ad_views").alias("n_ad_views"))
-        return Change(_filed(sessions.drop("session_no")), replacing=touched)
+        pieces = admitted(table, pieces)
+        first, last = F.col("start_timestamp") - gap, F.col("end_timestamp") + gap + DAY
+        days = distinct_values(pieces, F.explode(F.sequence(utc_date(first), utc_date(last))))
+        theirs = pieces.select(*INSTALLATION).distinct()
+        old = _net(join_on(table.read([*days, LONG_SESSIONS]), theirs, INSTALLATION, "left_semi"))
+        new = join_pieces(stack([old, pieces]), gap, F.sum("n_ad_views").alias("n_ad_views"))
+        withdrawn = old.withColumn("sign", -F.col("sign"))
+        return Change(_net(stack([withdrawn, _filed(new.drop("session_no"))])))
 
     narrow = user_events(events).select(*INSTALLATION, "event_timestamp", "event_name")
     table.declare(cut(narrow).schema, Layout("end_date"))
@@ -38,16 +53,22 @@ def keep_sessions(events: DataFrame, table: Table, gap: int = SESSION_GAP) -> Da
     )
 
 
-def _filed(spans: DataFrame) -> DataFrame:
-    return spans.withColumn("end_date", utc_date(F.col("end_timestamp")))
+def read_sessions(table: Table) -> DataFrame:
+    """The sessions that stand."""
+    return _net(table.read()).drop("sign", "end_date")
+
 
+def compact_sessions(table: Table) -> None:
+    """Drop the replaced versions of sessions from the table's files."""
+    compact(table, _net)
 
-def _days_to_rewrite(table: Table, pieces: DataFrame, gap: int) -> set[date]:
+
+def _filed(spans: DataFrame) -> DataFrame:
     start, end = F.col("start_timestamp"), F.col("end_timestamp")
-    days = distinct_values(pieces, F.explode(F.array(utc_date(start), utc_date(end))))
-    if not days:
-        return set()
-    reach = F.sequence(utc_date(start - gap), utc_date(end + gap))
-    recent = table.read().where(F.col("end_date") >= days[0] - timedelta(gap // DAY + 1))
-    reaching = recent.where(F.arrays_overlap(reach, F.lit(days)))
-    return {*days, *distinct_values(reaching, "end_date")}
+    day = F.when(end - start > DAY, F.lit(LONG_SESSIONS)).otherwise(utc_date(end))
+    return spans.withColumns({"end_date": day, "sign": F.lit(1).cast("long")})
+
+
+def _net(versions: DataFrame) -> DataFrame:
+    alike = versions.groupBy(*versions.drop("sign").columns)
+    return alike.agg(F.sum("sign").alias("sign")).where("sign <> 0")

@@ -1,37 +1,30 @@
 """Keeping flat tables and reports current as events arrive."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventfold.errors import SchemaMismatch
 from eventfold.functions.frames import distinct_values
-from eventfold.functions.names import require_distinct_names
-from eventfold.jobs.raw import (
-    append_raw_tables,
-    check_new_raw_tables,
-    merge_rows,
-    raw_layout,
-    rebuild_raw_tables,
-)
+from eventfold.jobs.admission import admitted
+from eventfold.jobs.raw import append_raw_tables, check_raw_plans, merge_rows, raw_layout
 from eventfold.jobs.reports import refresh_report, report_layout
+from eventfold.jobs.running_report import RunningReport, is_additive
 from eventfold.operators.dedupe import first_copies
 from eventfold.operators.events import events_named
 from eventfold.operators.flatten import flat_schema, flatten
 from eventfold.operators.report import daily_report
 from eventfold.plans import ReportPlan, TablePlan
 from eventfold.session import side_by_side
-from eventfold.storage import Change, Layout, Load, Warehouse, load_once
-from eventfold.storage.loads import finish_pending
-from eventfold.streaming.batches import each_batch, each_stored_batch, previous_load
+from eventfold.storage import Change, Warehouse, load_once
+from eventfold.streaming.batches import each_batch, each_stored_batch
 
 
 def append_to_raw_tables(
     events: DataFrame, warehouse: Warehouse, plans: Sequence[TablePlan]
 ) -> DataStreamWriter:
     """Append every arriving event to its type's flat table."""
-    _declare_raw_tables(warehouse, events, plans)
+    declare_raw_tables(warehouse, events, plans)
     wanted = events_named(events, *[plan.event_name for plan in plans])
     return each_batch(wanted, lambda batch, load: append_raw_tables(warehouse, batch, plans, load))
 
@@ -40,7 +33,7 @@ def merge_into_raw_table(
     events: DataFrame, warehouse: Warehouse, plan: TablePlan
 ) -> DataStreamWriter:
     """Insert each identity that an existing flat table lacks once, even if a batch repeats it."""
-    table = warehouse.raw(plan.event_name)
+    table = warehouse.raw(plan.table_name)
 
     def merge(flat: DataFrame, load_id: str) -> None:
         merge_rows(table, first_copies(flat, ["event_date"]).drop("n_copies"), load_id=load_id)
@@ -51,89 +44,39 @@ def merge_into_raw_table(
 def keep_report_current(
     events: DataFrame, warehouse: Warehouse, plan: ReportPlan
 ) -> DataStreamWriter:
-    """Restate the report days that each batch touches.
+    """Keep a report current, starting it from nothing.
 
-    A late event can move its user's earlier rows to another group, so the report's narrow inputs
-    are kept by day and those days are computed again. The job starts its report from nothing.
+    Where all measures add up, a batch restates only its own user-days. With any other measure, the
+    report's narrow inputs are kept by day, and the days that a batch touches are computed again.
     """
     flat = flatten(events, plan.table.with_base_columns(plan.inputs))
-    report = warehouse.report(plan.event_name)
-    inputs = warehouse.derived(f"{plan.event_name}_report_inputs")
+    report = warehouse.report(plan.table_name)
+    if is_additive(plan):
+        running = RunningReport(warehouse, plan)
+        running.declare(flat.schema)
+        return each_stored_batch(flat, lambda rows, load: running.add(admitted(report, rows), load))
+
+    inputs = warehouse.derived(f"{plan.table_name}_report_inputs")
     if not inputs.exists():
         report.require_absent()
         inputs.declare(flat.schema)
-    report.declare(daily_report(inputs.read([]), plan).schema, report_layout(plan))
+    report.declare(daily_report(inputs.read([]), plan).schema, report_layout(plan), plan.recipe)
 
     def restate(batch: DataFrame, load_id: str) -> None:
-        load_once(inputs, load_id, lambda: Change(batch))
+        load_once(inputs, load_id, lambda: Change(admitted(inputs, batch)))
         days = distinct_values(batch, "event_date")
         refresh_report(warehouse, inputs.read(days), plan, days)
 
     return each_stored_batch(flat, restate)
 
 
-def follow_catalog(
-    events: DataFrame, warehouse: Warehouse, current_plans: Callable[[], Sequence[TablePlan]]
-) -> DataStreamWriter:
-    """Append to flat tables whose plans are asked for anew at every batch.
-
-    All events are also archived as they came. A table that is new, has changed columns or was left
-    out for a while is first rebuilt from that archive, as if it had always had today's plan. So the
-    job cannot take over tables with a history of their own; replay that history through it.
-    """
-    archive = warehouse.derived("event_archive")
-    if not archive.exists():
-        check_new_raw_tables(warehouse, current_plans())
-        archive.declare(events.schema, Layout(cluster=("event_name",)))
-    finish_pending(archive)
-    if not archive.partitions():
-        missing = [plan for plan in current_plans() if not warehouse.raw(plan.event_name).exists()]
-        _declare_raw_tables(warehouse, events, missing)
-
-    def load(batch: DataFrame, load_id: str) -> None:
-        # The archive is written last, so a batch that it holds is in all the tables too.
-        if Load(archive, load_id).is_finished():
-            return
-        plans = current_plans()
-        require_distinct_names([plan.event_name for plan in plans], "table names")
-
-        def has_taken(plan: TablePlan, some_load: str) -> bool:
-            return Load(warehouse.raw(plan.event_name), some_load).is_finished()
-
-        before = previous_load(load_id)
-        is_first = not Load(archive, before).is_finished()
-        outdated = [
-            plan
-            for plan in plans
-            if not (_has_columns(warehouse, batch, plan) and (is_first or has_taken(plan, before)))
-        ]
-        ahead = [plan for plan in outdated if has_taken(plan, load_id)]
-        rebuild_raw_tables(warehouse, archive.read().unionByName(batch), ahead)
-        rebuild_raw_tables(warehouse, archive.read(), [p for p in outdated if p not in ahead])
-        append_raw_tables(warehouse, batch, plans, load_id)
-        load_once(archive, load_id, lambda: Change(batch))
-
-    return each_batch(events, load)
-
-
-def _declare_raw_tables(warehouse: Warehouse, log: DataFrame, plans: Sequence[TablePlan]) -> None:
-    require_distinct_names([plan.event_name for plan in plans], "table names")
+def declare_raw_tables(warehouse: Warehouse, log: DataFrame, plans: Sequence[TablePlan]) -> None:
+    """Create the missing tables without rows, and refuse those with other columns."""
+    check_raw_plans(warehouse, plans)
 
     def declare(plan: TablePlan) -> None:
-        table, schema = warehouse.raw(plan.event_name), flat_schema(log, plan)
+        table, schema = warehouse.raw(plan.table_name), flat_schema(log, plan)
         table.declare(schema, raw_layout(plan))
         table.require_fit(schema)
 
     side_by_side(warehouse.spark, declare, plans)
-
-
-def _has_columns(warehouse: Warehouse, log: DataFrame, plan: TablePlan) -> bool:
-    table = warehouse.raw(plan.event_name)
-    if not table.exists():
-        return False
-    finish_pending(table)
-    try:
-        table.require_fit(flat_schema(log, plan))
-    except SchemaMismatch:
-        return False
-    return True

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from eventfold.functions.times import DAY, HOUR, MINUTE
-from tests.helpers import arrow_log, entry
+from tests.helpers import CONFIGURATION, arrow_log, entry
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -54,6 +54,7 @@ VALUES = {
     "checkout": {"itemId": NUMBERS, "countryHint": TEXTS},
     "purchase": {"itemId": range(12), "revenueCents": NUMBERS, "orderRef": ORDERS},
     "Purchase": {"revenueCents": NUMBERS},
+    "ad-click": {"adNetwork": TEXTS[:3]},
     "app_remove": {},
 }
 STRAY = {"": TEXTS, "Group_id": NUMBERS, "flag": ["true", "FALSE"], "ratio": ["1.5", "-2", 3]}
@@ -79,8 +80,12 @@ def write_awkward_folder(folder, configuration):
     pq.write_table(arrow_log(log), folder / "event_log.parquet", row_group_size=500)
     pq.write_table(arrow_log(delivery), folder / "event_increment.parquet")
     pq.write_table(_export(chance, delivery[:100]), folder / "event_export.parquet")
-    for name in ("param_catalog", "key_rules", "event_rules"):
+    for name in CONFIGURATION:
         shutil.copyfile(configuration / f"{name}.parquet", folder / f"{name}.parquet")
+    # The next rules read `groupId` as a number, which the odd texts here are not.
+    rules = pq.read_table(folder / "key_rules_next.parquet")
+    as_text = [r | {"cast_type": None} if r["param_key"] == "groupId" else r for r in rules.to_pylist()]
+    pq.write_table(pa.Table.from_pylist(as_text, rules.schema), folder / "key_rules_next.parquet")
 
 
 def _event(chance, days, names):
@@ -100,7 +105,7 @@ def _event(chance, days, names):
         "app_info": sometimes_null(app),
         "geo": sometimes_null({"country": chance.choice([None, None, *TEXTS]), "city": None}),
         "device": sometimes_null({"language": "en"}),
-        "event_params": None if name == "Purchase" else sometimes_null(_entries(chance, name)),
+        "event_params": sometimes_null(_entries(chance, name)),
         "received_at": EPOCH + timedelta(microseconds=moment + chance.choice([0, HOUR, HOUR + 1])),
     }
 

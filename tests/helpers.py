@@ -8,12 +8,16 @@ from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from eventfold.sources.log import LOG_SCHEMA
 
 DAY_1, DAY_2, DAY_3 = (date(2025, 3, day) for day in (1, 2, 3))
-TABLES = "event_log event_increment event_export param_catalog key_rules event_rules".split()
+CONFIGURATION = [
+    name + version for name in ("param_catalog", "key_rules", "event_rules") for version in ("", "_next")
+]
+TABLES = ["event_log", "event_increment", "event_export", *CONFIGURATION]
 _SLOT_OF = {str: "string_value", int: "int_value", float: "double_value"}
 
 
@@ -46,6 +50,13 @@ def log_of(spark, *events):
     return spark.createDataFrame(arrow_log(events), LOG_SCHEMA)
 
 
+def write_tables(folder, **tables):
+    """Write a data folder from lists of rows."""
+    for name, rows in tables.items():
+        table = pa.Table.from_pylist(rows) if name in CONFIGURATION else arrow_log(rows)
+        pq.write_table(table, folder / f"{name}.parquet")
+
+
 def bag(frame, *columns):
     """The rows, or some of their columns, counted regardless of order."""
 
@@ -86,6 +97,13 @@ def assert_same_rows(actual, expected):
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 
 
+def assert_rows_are(frame, expected):
+    """A frame has these tuples as its rows, in any order."""
+    actual = frame.toArrow()
+    records = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
+    assert_same_rows(actual, pa.Table.from_pylist(records, actual.schema))
+
+
 def _sorted_rows(table):
     def order(row):
         rounded = [float(f"{value:.7g}") if isinstance(value, float) else value for value in row]

@@ -9,13 +9,13 @@ from pathlib import Path
 import pytest
 
 from eventfold.cli import main
-from eventfold.jobs.maintenance import erasure_requests
+from eventfold.jobs.erasure import erasure_requests
 from eventfold.operators.events import events_named
 from eventfold.registry import purpose, ready_made_queries
 from eventfold.sources.catalog import read_catalog
 from eventfold.sources.folder import DataFolder
 from eventfold.sources.log import open_log
-from tests.helpers import DAY_1, bag, event
+from tests.helpers import DAY_1, DAY_2, bag, data_files, event, log_of
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
 CONFIG = f"--config={EXAMPLES / 'config.json'}"
@@ -59,6 +59,37 @@ def test_a_warehouse_through_its_life(capsys, data, run, warehouse):
     assert purchases.read().join(erasure_requests(data.log), "user_pseudo_id").isEmpty()
 
 
+def test_a_warehouse_grows_by_a_type_and_a_key_from_a_named_log(spark, capsys, tmp_path, warehouse):
+    catalog, config = tmp_path / "catalog.csv", tmp_path / "config.json"
+    rules = {"allowed_keys": ["questNo", "couponCode"], "pinned": {"group_id": "int_value"}}
+    config.write_text(json.dumps({**rules, "reports": {"purchase": {}}}))
+    catalog.write_text("event_name,key,slot\npurchase,itemId,int_value\nlogin,method,int_value\n")
+    old = [event("purchase", couponCode="A"), event("login"), event("quest_done", questNo=1)]
+    new = [event("purchase", at=1, day=DAY_2, couponCode="B"), event("quest_done", 1, questNo=2)]
+    log_of(spark, *old).write.saveAsTable(f"{warehouse.namespace}_log")
+    log_of(spark, *old, *new).write.parquet(str(tmp_path / "delivery"))
+    log, delivery = f"--log=table:{warehouse.namespace}_log", f"--delivery={tmp_path / 'delivery'}"
+    place = [f"--location={warehouse.root}", f"--namespace={warehouse.namespace}"]
+    where = [f"--catalog={catalog}", f"--config={config}", *place]
+    main(["create", *where, log])
+    logins = data_files(warehouse.raw("login"))
+
+    with catalog.open("a") as lines:
+        lines.write("quest_done,questNo,int_value\npurchase,couponCode,string_value\n")
+    with pytest.raises(SystemExit):
+        main(["merge", *where, delivery])
+    assert "unexpected coupon_code" in capsys.readouterr().err
+    main(["migrate", *where, log])
+    main(["merge", *where, delivery])
+    assert bag(warehouse.raw("quest_done").read(), "quest_no") == {("1",): 1, ("2",): 1}
+    assert bag(warehouse.raw("purchase").read(), "coupon_code") == {("A",): 1, ("B",): 1}
+    assert bag(warehouse.report("purchase").read(), "coupon_code") == {("A",): 1}
+    assert data_files(warehouse.raw("login")) == logins
+
+    main(["expire", *place, "--keep-days=1", f"--from-date={DAY_2}"])
+    assert bag(warehouse.raw("purchase").read(), "coupon_code") == {("B",): 1}
+
+
 def test_a_discovered_catalog_can_be_audited(spark, data, tmp_path):
     main(["discover", f"--log={data.path}/event_log.parquet", f"--out={tmp_path / 'catalog'}"])
     main(["audit", f"--catalog={tmp_path / 'catalog'}", CONFIG, f"--out={tmp_path / 'keys'}"])

@@ -3,21 +3,23 @@
 from dataclasses import replace
 from datetime import datetime
 
-import pyarrow.parquet as pq
 import pytest
 
+from eventfold.audits.reports import restatements
 from eventfold.errors import SchemaMismatch, SpecError, TableExists
 from eventfold.functions.params import INT_SLOT, STRING_SLOT
+from eventfold.functions.times import DAY
 from eventfold.jobs import daily, queries
 from eventfold.jobs.copies import write_deduplicated, write_user_sample
-from eventfold.jobs.maintenance import erase_from_reports, erase_from_table, erasure_requests
-from eventfold.jobs.profiles import create_profiles, update_profiles
+from eventfold.jobs.identities import identities_near, identity_index
+from eventfold.jobs.maintenance import recluster
+from eventfold.jobs.profiles import compact_profiles, create_profiles, read_profiles, update_profiles
 from eventfold.jobs.quarantine import create_with_quarantine
 from eventfold.jobs.raw import create_raw_tables, merge_raw_tables, rebuild_raw_tables
 from eventfold.jobs.reports import create_reports, refresh_reports
 from eventfold.operators.dedupe import first_copies
 from eventfold.operators.events import with_app_id
-from eventfold.plans import Measure, Param, ReportPlan, TablePlan, presets
+from eventfold.plans import Measure, Param, ReportPlan, Spec, TablePlan, TableShape, presets
 from eventfold.sources.log import LOG_SCHEMA
 from eventfold.twins import sql_twin
 from tests.helpers import (
@@ -110,37 +112,69 @@ def test_catching_up_goes_on_after_a_stop_between_merge_and_refresh(spark, monke
         daily.catch_up(warehouse, log, backlog.union(backlog), [VIEW], [VIEWS])
 
 
-def test_erasure_leaves_no_trace_and_spares_other_days(spark, warehouse):
-    log = log_of(
-        spark,
-        event(user="stays"),
-        event(user="leaves", day=DAY_2),
-        event(user=None, day=DAY_2),
-        event(user="leaves", day=DAY_3),
-        *[event("erase_request", user=user) for user in ("leaves", "leaves", None)],
-    )
-    daily.create_all(warehouse, log, [VIEW], [VIEWS])
-    table, report = warehouse.raw("view"), warehouse.report("view")
-    untouched = [data_files(table)[0], data_files(report)[0]]
-    for _ in range(2):
-        erase_from_table(table, erasure_requests(log))
-        erase_from_reports(warehouse, log, [VIEWS], erasure_requests(log))
-    users = [pq.read_table(file)["user_pseudo_id"].to_pylist() for file in data_files(table)]
-    assert users == [["stays"], [None]]
-    assert bag(report.read(), "event_date", "view_times") == {(DAY_1, 1): 1, (DAY_2, 0): 1}
-    assert all(file.exists() for file in untouched)
+def test_a_merge_opens_only_its_weeks_of_identities_and_no_stored_day(spark, warehouse):
+    create_raw_tables(warehouse, log_of(spark, *[event(at=n * 7 * DAY) for n in range(5)]), [VIEW])
+    table = warehouse.raw("view")
+    history = data_files(table)
+    merge_raw_tables(warehouse, log_of(spark, event(at=15 * DAY, day=DAY_2)), [VIEW])
+    other_weeks = [f for f in data_files(identity_index(table)) if f.parent.name != "week=2"]
+    # These files are damaged on purpose, so that opening one fails the merge.
+    for file in history + other_weeks:
+        file.write_bytes(b"damaged")
+    resent = [event(at=day * DAY, day=DAY_3) for day in (14, 15, 16)]
+    merge_raw_tables(warehouse, log_of(spark, *resent), [VIEW])
+    assert len(other_weeks) == 4
+    assert bag(table.read([DAY_3]), "event_timestamp") == {(16 * DAY,): 1}
+
+
+def test_the_identity_index_follows_rewrites_and_rebuilds(spark, warehouse):
+    create_raw_tables(warehouse, log_of(spark, event(user="a"), event(user="z")), [VIEW])
+    table, probe = warehouse.raw("view"), log_of(spark, event())
+    merge_raw_tables(warehouse, log_of(spark, event(user="m")), [VIEW])
+    recluster(table)
+    assert bag(identities_near(table, probe), "user_pseudo_id") == {(u,): 1 for u in "amz"}
+    rebuild_raw_tables(warehouse, log_of(spark, event(user="b")), [VIEW])
+    assert bag(identities_near(table, probe), "user_pseudo_id") == {("b",): 1}
+
+
+def test_names_from_client_data_get_safe_distinct_tables(spark, warehouse):
+    names = ["view", "View", "ad-click", "ad click", "", "../up", "关卡"]
+    plans = [TablePlan(name, shape=TableShape(rename_unsafe=True)) for name in names]
+    create_raw_tables(warehouse, log_of(spark, *map(event, names)), plans)
+    assert plans[0].table_name == "view"
+    for plan in plans:
+        assert bag(warehouse.raw(plan.table_name).read(), "event_name") == {(plan.event_name,): 1}
+
+
+def test_a_run_lists_an_empty_key_but_not_a_missing_one(spark, tmp_path, warehouse):
+    (tmp_path / "catalog.csv").write_text('event_name,key,slot\n,"",\n,,int_value\n,stray,\n')
+    run = daily.run_all(warehouse, *[log_of(spark)] * 2, str(tmp_path / "catalog.csv"), Spec())
+    assert bag(run.unknown_keys) == {("",): 1, ("stray",): 1}
+
+
+def test_a_restatement_fails_on_a_defect_in_a_day_that_is_not_delivered(spark):
+    log, delivery = log_of(spark, event(entries=TWICE)), log_of(spark, event(day=DAY_2))
+    with pytest.raises(Exception, match="repeated_key"):
+        restatements(log, delivery, VIEWS).collect()
 
 
 def test_profiles_take_a_delivery_once_and_late_rows_do_not_win(spark, warehouse):
     table = warehouse.derived("profiles")
     create_profiles(table, log_of(spark, event(at=5, country="Newer"), event(at=9)))
+    history = data_files(table)
     for _ in range(2):
         update_profiles(table, log_of(spark, event(at=1, country="Late")), "first")
-    assert bag(table.read(), "n_events", "first_timestamp", "country") == {(3, 1, "Newer"): 1}
+    profiles = bag(read_profiles(table), "n_events", "first_timestamp", "country")
+    assert profiles == {(3, 1, "Newer"): 1}
     update_profiles(table, log_of(spark, event(at=7, country="Newest")), "second")
-    profiles = bag(table.read(), "country", "first_load", "last_load")
+    profiles = bag(read_profiles(table), "country", "first_load", "last_load")
     assert profiles == {("Newest", "history", "second"): 1}
 
+    assert all(file.exists() for file in history) and table.read().count() == 3
+    before = bag(read_profiles(table))
+    compact_profiles(table)
+    assert bag(read_profiles(table)) == before and table.read().count() == 1
+
 
 def test_quarantined_events_stay_whole(spark, warehouse):
     plan = TablePlan("view", [Param("n", STRING_SLOT, "INT"), Param("group_id", INT_SLOT)])

@@ -2,21 +2,27 @@
 
 import re
 from collections import Counter
+from datetime import date
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from eventfold.analytics import paths, sessions
+from eventfold.audits.log import identity_collisions
 from eventfold.audits.params import top_values
 from eventfold.functions.params import SLOTS, entries, first_entries
+from eventfold.jobs.copies import write_deduplicated
+from eventfold.models import offers
 from eventfold.operators import joins, salts
 from eventfold.operators.backfill import backfill
 from eventfold.operators.flatten import flatten
 from eventfold.operators.matching import new_rows
-from eventfold.operators.report import report_from_log
+from eventfold.operators.report import daily_report, report_from_log
 from eventfold.plans import Match, Param, TablePlan, presets
 from eventfold.registry import ready_made_queries
 from eventfold.sources.folder import DataFolder
+from eventfold.storage import Layout
 from eventfold.twins import sql_twin
 from tests.helpers import assert_same_rows, bag, executed_plan, run_sql
 
@@ -86,6 +92,54 @@ def test_matching_splits_a_heavy_key_and_needs_no_nested_loop(skewed, match):
     assert "skew=true" in plan and "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def shuffled(frame):
+    """For each exchange of a run of the frame, the step that feeds it."""
+    lines = executed_plan(frame).splitlines()
+    return [fed_by for line, fed_by in pairwise(lines) if "- Exchange " in line]
+
+
+@pytest.fixture
+def no_broadcasts(configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "99"})
+
+
+def test_no_configured_report_shuffles_single_events(spark, folders, no_broadcasts):
+    data = DataFolder(spark, folders["sf0.001"])
+    for plan in data.report_plans:
+        feeders = shuffled(daily_report(flatten(data.log, plan.table), plan))
+        assert all("Aggregate" in step or "_is_row" in step for step in feeders)
+        assert not feeders or "partial_" in feeders[-1]
+
+
+def test_collisions_are_found_in_one_scan_without_shuffling_parameters(log, no_broadcasts):
+    found = identity_collisions(log, log.where("platform = 'IOS'"))
+    assert executed_plan(found).count("FileScan") == 2 and "Join" not in executed_plan(found)
+    assert all("Aggregate" in step and "event_params" not in step for step in shuffled(found))
+
+
+def test_deduplicated_events_are_shuffled_once(log, monkeypatch, no_broadcasts, warehouse):
+    written, writer = [], Layout.writer
+    monkeypatch.setattr(Layout, "writer", lambda *args: written.append(writer(*args)) or written[0])
+    write_deduplicated(warehouse.derived("unique"), log)
+    (feeder,) = shuffled(written[0]._df)
+    assert "partial_min" in feeder
+
+
+def test_offers_meet_rankings_by_salted_tier_and_never_by_place(log, monkeypatch, no_broadcasts):
+    plans, materialize = [], offers.materialize
+
+    def watched(rows, *folder):
+        plans.append(executed_plan(rows))
+        return materialize(rows, *folder)
+
+    monkeypatch.setattr(offers, "materialize", watched)
+    monkeypatch.setattr(salts, "MIN_PIECE_ROWS", 1)
+    offers.recommend(offers.purchase_history(log, date.max))
+    keys = re.findall(r"Exchange hashpartitioning\((.*)\)", plans[-1])
+    assert any("tier" in key for key in keys) and not any("place" in key for key in keys)
+    assert all("_salt" in key for key in keys if "tier" in key)
+
+
 def test_top_values_are_cut_down_before_they_are_ranked(log):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(top_values(log)))
 

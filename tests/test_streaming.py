@@ -6,12 +6,14 @@ from pyspark.errors import StreamingQueryException
 from eventfold.errors import TableExists
 from eventfold.functions.params import INT_SLOT
 from eventfold.functions.times import DAY, MINUTE
+from eventfold.jobs.erasure import erase
 from eventfold.jobs.raw import create_raw_tables
-from eventfold.plans import Param, ReportPlan, Spec, TablePlan, presets
+from eventfold.operators.user_days import UserDaySums
+from eventfold.plans import Measure, Param, ReportPlan, Spec, TablePlan, presets
 from eventfold.storage import Load
-from eventfold.streaming import ad_pairs, monitors, sessions, tables
+from eventfold.streaming import ad_pairs, catalog, monitors, sessions, tables
 from eventfold.streaming.replay import Replay
-from tests.helpers import DAY_1, DAY_2, DAY_3, bag, event, log_of
+from tests.helpers import DAY_1, DAY_2, DAY_3, bag, data_files, event, log_of
 
 VIEW, CLICK = (TablePlan(name, [presets.GROUP_ID]) for name in ("view", "click"))
 
@@ -53,8 +55,53 @@ def test_a_new_checkpoint_is_not_mistaken_for_an_old_one(spark, feed, warehouse)
     assert warehouse.raw("view").read().count() == 2
 
 
-def test_a_late_event_moves_rows_that_were_counted_before(spark, feed, warehouse):
-    replay = Replay(spark, tables.keep_report_current, warehouse, ReportPlan(VIEW))
+def test_a_merge_survives_a_stop_inside_a_batch_and_opens_no_stored_day(spark, feed, warehouse):
+    create_raw_tables(warehouse, log_of(spark, event(at=1)), [VIEW])
+    table = warehouse.raw("view")
+    (history,) = data_files(table)
+    replay = Replay(spark, tables.merge_into_raw_table, warehouse, VIEW)
+    arriving = [event(at=at, day=DAY_2) for at in (1, 2, 2)]
+    feed(replay, *arriving, event(at=3, user=None, day=DAY_2), stop_at="view")
+    # The file is damaged on purpose, so that opening it fails the batch.
+    history.write_bytes(b"damaged")
+    feed(replay, *arriving, event(at=4, day=DAY_2), stop_at="view_identities")
+    assert bag(table.read([DAY_2]), "event_timestamp") == {(2,): 1, (3,): 1, (4,): 1}
+
+
+def test_hourly_counts_survive_a_stop_inside_a_batch(spark, feed, warehouse):
+    table = warehouse.derived("hourly")
+    replay = Replay(spark, monitors.count_hourly, table)
+    feed(replay, event(), event(at=60 * MINUTE))
+    feed(replay, event(user=None), stop_at="hourly")
+    assert bag(table.read(), "n_rows", "event_times") == {(2, 1): 1, (1, 1): 1}
+
+
+def test_a_batch_restates_only_its_own_users_and_none_who_is_erased(spark, feed, monkeypatch, warehouse):
+    plan = presets.REVENUE_REPORT
+    replay = Replay(spark, tables.keep_report_current, warehouse, plan)
+    cents = {"u1": {"revenueCents": 5}, "u2": {}, "u3": {}}
+    first = [event("purchase", 5, user, group_id=2, **amount) for user, amount in cents.items()]
+    feed(replay, *first)
+    log = log_of(spark, *first)
+    erase(warehouse, log, [plan], log.where("user_pseudo_id = 'u3'"))
+
+    recomputed, totals = set(), UserDaySums.totals
+
+    def watched(steps, sums):
+        recomputed.update(bag(sums, "user_pseudo_id"))
+        return totals(steps, sums)
+
+    monkeypatch.setattr(UserDaySums, "totals", watched)
+    late = [event("purchase", 1, user, group_id=7) for user in ("u1", "u3")]
+    feed(replay, *late, stop_at="purchase_report_totals")
+    assert recomputed == {("u1",)}
+    rows = bag(warehouse.report("purchase").read(), "group_id", *plan.measure_names)
+    assert rows == {(7, 2, 5, 1): 1, (2, 1, None, 1): 1}
+
+
+@pytest.mark.parametrize("measures", [[], [Measure("event_timestamp", "last", "max")]])
+def test_a_late_event_moves_rows_that_were_counted_before(spark, feed, warehouse, measures):
+    replay = Replay(spark, tables.keep_report_current, warehouse, ReportPlan(VIEW, (), measures))
     feed(replay, event(at=5, group_id=2))
     assert bag(warehouse.report("view").read(), "group_id", "view_times") == {(2, 1): 1}
     feed(replay, event(at=1, group_id=7), stop_at="view_report_inputs")
@@ -67,10 +114,24 @@ def test_a_late_event_bridges_sessions_across_midnight(spark, feed, warehouse):
     replay = Replay(spark, sessions.keep_sessions, table)
     start, end = DAY - 20 * MINUTE, DAY + 40 * MINUTE
     feed(replay, event(at=start), event(at=end))
-    assert table.read().count() == 2
+    assert sessions.read_sessions(table).count() == 2
     feed(replay, event(at=DAY + 10 * MINUTE), stop_at="sessions")
-    assert bag(table.read(), "start_timestamp", "end_timestamp", "n_events") == {(start, end, 3): 1}
-    assert table.partitions() == ["1970-01-02"]
+    joined = bag(sessions.read_sessions(table), "start_timestamp", "end_timestamp", "n_events")
+    assert joined == {(start, end, 3): 1}
+    sessions.compact_sessions(table)
+    assert table.partitions() == ["1970-01-02"] and table.read().count() == 1
+
+
+def test_a_batch_finds_a_session_of_many_days_and_leaves_other_users_alone(spark, feed, warehouse):
+    table = warehouse.derived("sessions")
+    replay = Replay(spark, sessions.keep_sessions, table)
+    feed(replay, event(user="other"), *[event(at=at) for at in range(0, 5 * DAY, 30 * MINUTE)])
+    stored = data_files(table)
+    feed(replay, event(at=1))
+    added = [str(file) for file in set(data_files(table)) - set(stored)]
+    assert all(file.exists() for file in stored)
+    assert bag(spark.read.parquet(*added), "user_pseudo_id") == {("u1",): 2}
+    assert bag(sessions.read_sessions(table), "n_events") == {(241,): 1, (1,): 1}
 
 
 def test_a_tap_waits_for_its_view(spark, feed, warehouse):
@@ -99,7 +160,7 @@ def test_plans_may_change_even_while_a_batch_is_half_written(spark, feed, wareho
     def allow_more():
         plans[:] = [TablePlan("view", [presets.GROUP_ID, Param("x", INT_SLOT)]), CLICK]
 
-    replay = Replay(spark, tables.follow_catalog, warehouse, lambda: plans)
+    replay = Replay(spark, catalog.follow_catalog, warehouse, lambda: plans)
     feed(replay, event(x=1), event("click"))
     feed(replay, event(x=2), event("click"), stop_at="view", before_restart=allow_more)
     feed(replay, event(x=3), stop_at="event_archive")
@@ -107,19 +168,34 @@ def test_plans_may_change_even_while_a_batch_is_half_written(spark, feed, wareho
     assert warehouse.raw("click").read().count() == 2
 
 
-def test_a_log_of_many_files_is_streamed_where_it_lies(spark, tmp_path, warehouse):
+def test_a_running_query_takes_a_new_column_at_once_and_its_history_by_day(spark, feed, warehouse):
+    plans, table = [VIEW], warehouse.raw("view")
+    replay = Replay(spark, catalog.follow_catalog, warehouse, plans.copy)
+    with replay.running() as query:
+        feed(replay, *[event(day=day, x=day.day) for day in (DAY_1, DAY_2, DAY_3)])
+        plans[:] = [TablePlan("view", [presets.GROUP_ID, Param("x", INT_SLOT, "INT")])]
+        feed(replay, event(x=4))
+        assert bag(spark.table(str(table)), "x") == {(None,): 2, (3,): 1, (4,): 1}
+        assert catalog.unfilled_days(table) == [str(DAY_2), str(DAY_1)]
+        plans[:] = [TablePlan("view", [presets.GROUP_ID, Param("x", INT_SLOT)])]
+        feed(replay, event(x=5))
+        assert query.isActive
+    catalog.fill_history(warehouse, plans)
+    assert bag(table.read(), "x") == {(x,): 1 for x in "12345"}
+
+
+def test_a_batch_is_bounded_in_bytes(spark, monkeypatch, warehouse):
+    monkeypatch.setattr("eventfold.streaming.replay.MAX_BATCH_BYTES", 1)
     log = log_of(spark, *[event(day=day) for day in (DAY_1, DAY_2, DAY_3)])
-    log.write.partitionBy("event_date").parquet(str(tmp_path / "log"))
     replay = Replay(spark, tables.append_to_raw_tables, warehouse, [VIEW])
-    for _ in range(2):
-        replay.feed_table(str(tmp_path / "log"))
+    replay.feed(log.repartitionByRange(3, "event_date"), n_batches=1)
     assert bag(warehouse.raw("view").read(), "event_date") == bag(log, "event_date")
-    assert len((replay.checkpoint / "commits").children()) == 3 and not replay.landing.children()
+    assert len((replay.checkpoint / "commits").children()) == 3
 
 
 def test_a_table_that_was_left_out_for_a_while_catches_up(spark, feed, warehouse):
     plans = []
-    replay = Replay(spark, tables.follow_catalog, warehouse, lambda: plans)
+    replay = Replay(spark, catalog.follow_catalog, warehouse, lambda: plans)
     for at, wanted in enumerate([[VIEW], [], [VIEW]]):
         plans[:] = wanted
         feed(replay, event(at=at))
@@ -129,4 +205,4 @@ def test_a_table_that_was_left_out_for_a_while_catches_up(spark, feed, warehouse
 def test_a_history_that_is_not_in_the_archive_is_not_put_at_risk(spark, warehouse):
     create_raw_tables(warehouse, log_of(spark, event()), [VIEW])
     with pytest.raises(TableExists):
-        Replay(spark, tables.follow_catalog, warehouse, lambda: [VIEW]).resume()
+        Replay(spark, catalog.follow_catalog, warehouse, lambda: [VIEW]).resume()
