@@ -66,8 +66,8 @@ OTHER_NAMES = (
 
 # The customary notices, and the opening words of the licences' own texts.
 NOTICES = (
-    Template("gpl-2.0 line", "gpl-2.0", "licensed under the GNU {General Public License, version 2}"),
-    Template("gpl-3.0 line", "gpl-3.0", "licensed under the GNU {General Public License, version 3}"),
+    Template("gpl-2.0 line", "gpl-2.0", "under the GNU {General Public License, version 2}"),
+    Template("gpl-3.0 line", "gpl-3.0", "under the GNU {General Public License, version 3}"),
     *(
         Template(
             f"gpl-{version}.0 notice",

@@ -45,7 +45,8 @@ def scan_licenses(
     index = F.map_from_arrays(rarest_words, F.array(*map(F.array, postings.values())))
 
     looked_up = F.transform(F.array_intersect("words", rarest_words), lambda word: index[word])
-    found = F.flatten(F.transform(F.flatten(looked_up), lambda entry: _matches(entry, min_coverage)))
+    entries = F.flatten(looked_up)
+    found = F.flatten(F.transform(entries, lambda entry: _matches(entry, min_coverage)))
     worked = compute_once(rows, words=terms_of(whole_text()), matches=F.sort_array(found))
     results = {
         "n_words": F.size("words").cast("long"),
@@ -69,7 +70,9 @@ def _array_of(words: Sequence[object], separator: str = " ") -> Column:
     return F.array_remove(F.split(F.lit(separator.join(map(str, words))), separator), "")
 
 
-def _entry(template: Template, anchors: list[tuple[int, str]], rarity: Mapping[str, float]) -> Column:
+def _entry(
+    template: Template, anchors: list[tuple[int, str]], rarity: Mapping[str, float]
+) -> Column:
     first, *later = template.key_phrases
     words = sorted(set(template.words))
     slack = len(template.words) - sum(map(len, template.key_phrases))
@@ -112,7 +115,7 @@ def _matches(entry: Column, min_coverage: float) -> Column:
         present = F.zip_with(
             entry.words,
             entry.weights,
-            lambda word, weight: F.when(F.array_contains(place.window, word), weight).otherwise(0.0),
+            lambda word, weight: weight * F.array_contains(place.window, word).cast("int"),
         )
         return F.struct(
             place.start.alias("start"),
@@ -127,7 +130,8 @@ def _matches(entry: Column, min_coverage: float) -> Column:
         F.lit(None).cast("array<int>"),
         lambda so_far, starts: F.array_intersect(F.coalesce(so_far, starts), starts),
     )
-    places = F.filter(F.transform(F.filter(agreed, is_first_phrase), with_window), has_later_phrases)
+    places = F.transform(F.filter(agreed, is_first_phrase), with_window)
+    places = F.filter(places, has_later_phrases)
     least_score = min_coverage * entry.confidence
     return F.filter(F.transform(places, as_match), lambda match: match.score >= least_score)
 

@@ -62,11 +62,12 @@ def score_documents(
             used = _expected_counts(counts, shared, weights) + _PRIOR_PIECES * pieces.prior
             weights = used / used.sum()
 
+        smoothed_share = (F.col("n_train") + 0.5) / (n_train + 0.5 * (n_distinct + 1))
         row_bytes = F.octet_length("word") + _ROW_BYTES
         vocabulary = _with_lattice_scores(counts, shared, weights).select(
             "word",
             (F.col("n_train") > 0).cast("double").alias("n_known"),
-            F.log10((F.col("n_train") + 0.5) / (n_train + 0.5 * (n_distinct + 1))).alias("base_score"),
+            F.log10(smoothed_share).alias("base_score"),
             "score",
             (F.col("n_all") >= n_all * (row_bytes / COMMON_WORDS_BYTES)).alias("is_common"),
         )
@@ -102,7 +103,8 @@ def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Batches:
         for chunk in chunks(batches, "text"):
             tokens = _tokens(chunk["text"])
-            is_held_out = np.repeat(chunk["held_out"].to_numpy(zero_copy_only=False), tokens.lengths)
+            by_text = chunk["held_out"].to_numpy(zero_copy_only=False)
+            is_held_out = np.repeat(by_text, tokens.lengths)
             n_all = np.bincount(tokens.codes)
             n_train = n_all - np.bincount(tokens.codes[is_held_out], minlength=len(n_all))
             yield pa.record_batch({"word": tokens.distinct, "n_all": n_all, "n_train": n_train})

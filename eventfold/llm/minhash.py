@@ -65,7 +65,8 @@ class MinHash:
         bounds = offsets(sizes)
         fingerprints = [xxh3_128_digest(hashes[begin:end]) for begin, end in pairwise(bounds)]
         # The hashes are uniform, so each odd factor puts them into another random order.
-        factors = np.random.RandomState(self.seed).randint(2**32, size=self.n_hashes, dtype="u4") | 1
+        chance = np.random.RandomState(self.seed)
+        factors = chance.randint(2**32, size=self.n_hashes, dtype=np.uint32) | 1
         short, starts = (hashes >> np.uint64(32)).astype(np.uint32), bounds[:-1][sizes > 0]
         minima = np.array([np.minimum.reduceat(short * factor, starts) for factor in factors])
         signatures = np.zeros((len(sizes), self.n_hashes), HASH_TYPE)

@@ -103,7 +103,7 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
 def _links(nodes: DataFrame, texts: DataFrame, minhash: MinHash, scratch: SharedPath) -> DataFrame:
     """Edges between nodes that connect just what the verified pairs of all buckets would."""
     members = settle(_shared_buckets(nodes, minhash), scratch)
-    wanted = nodes.join(members.select("node").distinct(), "node").select("node", "key", "signature")
+    wanted = nodes.select("node", "key", "signature").join(members, "node", "left_semi")
     candidates = join_on(texts, wanted, ["key"]).drop("key").dropDuplicates(["node"])
     candidates = settle(candidates, scratch)
 

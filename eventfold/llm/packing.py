@@ -33,7 +33,7 @@ def pack_documents(
     (little-endian unsigned 32-bit), `sequence_id` and `offset` in that sequence. A sequence's rows
     are adjacent and in order.
 
-    Pieces are dealt by hash into shards of up to about `shard_pieces`, so that each has the corpus's
+    Pieces are dealt by hash into shards of up to about `shard_pieces`, so each has the corpus's
     mix of lengths, in one shuffle. A shard is packed by bin completion; `steps_per_piece` bounds
     that search, which never does worse than best-fit decreasing and never leaves a piece out.
 

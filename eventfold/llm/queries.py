@@ -81,7 +81,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mixture_draws(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's chance in a mix with more even sources, languages and topics, and its draw."""
+    """Each document's chance and draw in a mix with more even sources, languages and topics."""
     mixed = mix_to_targets(with_keyword_topics(read_documents(spark, sf_dir)))
     return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "kept")
 
@@ -96,5 +96,5 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def most_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten best BM25 matches in the corpus for the whole text of every hundredth document."""
     docs = read_documents(spark, sf_dir)
-    queries = docs.where(F.col("doc_id") % 100 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    queries = docs.select(F.col("doc_id").alias("query_id"), "text").where("query_id % 100 = 0")
     return search_bm25(docs, queries, k=10)

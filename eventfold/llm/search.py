@@ -37,6 +37,9 @@ _QUERIES_PER_BLOCK = 4096
 _SCORE_UNIT = 2.0**-32
 # A query's hits are merged in two steps, the first over this many groups of tasks.
 _MERGE_GROUPS = 1024
+# Hits sort from the best on.
+_HIT_FIELDS = "negated_score: DOUBLE, lacks_id: BOOLEAN, id: LONG"
+_COUNTS = ("n_holders", "n_uses")
 
 
 def search_bm25(
@@ -73,10 +76,6 @@ def search_bm25(
         return settle(_merge(found, k))
 
 
-# Hits sort from the best on.
-_HIT_FIELDS = "negated_score: DOUBLE, lacks_id: BOOLEAN, id: LONG"
-
-
 def _split_terms(texts: pa.Array) -> Words:
     """What `terms_of` gives, for a task's batch."""
     folded = bytes(c if c > 127 or chr(c).isalnum() else ord(" ") for c in range(256)).lower()
@@ -92,10 +91,10 @@ def _term_statistics(texts: DataFrame) -> DataFrame:
             entries = np.sort(words.codes.astype(np.int64) << 32 | words.owners())
             n_holders = np.bincount(entries[np.diff(entries, prepend=-1) > 0] >> 32)
             n_uses = np.bincount(words.codes)
-            yield pa.record_batch({"term": words.distinct, "n_holders": n_holders, "n_uses": n_uses})
+            yield pa.record_batch([words.distinct, n_holders, n_uses], ["term", *_COUNTS])
 
     counted = texts.select("text").mapInArrow(count, "term STRING, n_holders LONG, n_uses LONG")
-    return counted.groupBy("term").agg(*[F.sum(n).alias(n) for n in ("n_holders", "n_uses")])
+    return counted.groupBy("term").agg(*[F.sum(n).alias(n) for n in _COUNTS])
 
 
 def _weigh(queries: DataFrame, statistics: DataFrame, n_docs: int) -> DataFrame:

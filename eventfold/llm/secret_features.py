@@ -56,6 +56,7 @@ def with_features(findings: DataFrame, dictionary: Iterable[str]) -> DataFrame:
         return text.rlike(f"(?i){pattern}")
 
     name = F.regexp_extract(before, r"([\w.-]+)\W*$", 1)
+    n_bytes = F.greatest(F.length("_letters"), F.lit(1))
     features = {
         "length": F.length(value),
         "digits": rate("[0-9]"),
@@ -67,7 +68,7 @@ def with_features(findings: DataFrame, dictionary: Iterable[str]) -> DataFrame:
         "case_changes": rate("[a-z](?=[A-Z])"),
         "vowel_consonant_changes": rate("(?i)[aeiou](?=[b-df-hj-np-tv-z])"),
         "doubled_characters": rate(r"(.)(?=\1)"),
-        "dictionary_coverage": _covered_bytes(dictionary) / F.greatest(F.length("_letters"), F.lit(1)),
+        "dictionary_coverage": _covered_bytes(dictionary) / n_bytes,
         **{f"{kind}_path": has(path, pattern) for kind, pattern in _PATHS.items()},
         **{
             f"{kind}_{where}": has(text, pattern)

@@ -29,7 +29,8 @@ _CANDIDATE = "(?<![A-Za-z0-9+_-])(?:{})".format(
             # A quoted value that is assigned to something.
             r"""(?<=["'])(?<=[:=]\s{0,3}["'])[^\s"']{6,}+(?=["'])""",
             # An unquoted value of a name such as password or api_key.
-            r"""(?<=[:=]|[:=] )(?<=(?i:passw(?:or)?d|pwd|secret|token|key) ?[:=] ?)[^\s"',;]{6,}+""",
+            r"(?<=[:=]|[:=] )(?<=(?i:passw(?:or)?d|pwd|secret|token|key) ?[:=] ?)"
+            r"""[^\s"',;]{6,}+""",
             # Any long run of the characters that keys are written in.
             r"[A-Za-z0-9+_-][A-Za-z0-9+/_-]{15,}+={0,2}",
         ]

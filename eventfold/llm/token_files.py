@@ -9,7 +9,7 @@ A folder holds:
   of tokens in the files before. It is written last, so a folder that has it is complete.
 
 A file is a series of frames, all little-endian: `SVB1`, then the numbers of documents, tokens and
-data bytes (uint64 each); the documents' ids (int64), token counts (int64) and null-id marks (uint8);
+data bytes (uint64 each); the documents' ids (int64), token counts (int64) and null marks (uint8);
 then the control bytes and the data bytes of the ranks, as `varbyte` describes them.
 """
 
@@ -49,7 +49,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     """Encode every text, end it with `end_id` and store it in a folder that must not exist yet.
 
     The texts are shuffled once and tokenised once. There is about a file for each
-    `spark.sql.files.maxPartitionBytes` of ids. An empty text is stored as the end id alone. Repeated
+    `spark.sql.files.maxPartitionBytes` of ids. An empty text is the end id alone. Repeated
     rows are all stored; equal ids go by a hash of their text, and null ids come last.
     """
     spark = docs.sparkSession
@@ -92,7 +92,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     )
                     start += len(ranks)
             if start != entry["start"] + entry["n_tokens"]:
-                raise ValueError(f"{entry['file']} does not hold the tokens that the manifest lists")
+                raise ValueError(f"{entry['file']} has other tokens than the manifest lists")
 
     manifest = spark.read.parquet(str(source / "manifest"))
     schema = "doc_id LONG, start LONG, n_tokens LONG, token_ids BINARY"

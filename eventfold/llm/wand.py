@@ -65,7 +65,7 @@ class ShardIndex:
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> Hits:
         """The k best of the documents that have one of the distinct terms, by rank on ties.
 
-        A score is the sum of weight times impact, each rounded up to a whole number. It is therefore
+        A score is the sum of weight times impact, each rounded up to a whole number. So it is
         the same in whatever order it is added up, and copies tie in every shard.
         """
         lagging = self._long_number[terms]

@@ -8,7 +8,7 @@ from tests.llm.corpus import documents, prose, tuples
 
 
 def test_every_template_finds_its_own_wording_at_its_place(spark):
-    rows = [(i, f"{prose(i, 30)}\n{template.text}\n{prose(0)}") for i, template in enumerate(TEMPLATES)]
+    rows = [(i, f"{prose(i, 30)}\n{each.text}\n{prose(0)}") for i, each in enumerate(TEMPLATES)]
     scanned = tuples(scan_licenses(documents(spark, rows)), "doc_id", "matches")
     for (_, matches), template in zip(scanned, TEMPLATES, strict=True):
         place = 30 + template.n_leading_words
@@ -16,7 +16,8 @@ def test_every_template_finds_its_own_wording_at_its_place(spark):
 
 
 def test_key_phrases_are_mandatory_and_other_words_only_score(spark):
-    template = Template("gift", "gift", "this {work is given away} to anyone {free of charge} today")
+    wording = "this {work is given away} to anyone {free of charge} today"
+    template = Template("gift", "gift", wording)
     texts = [
         "This work is given away to anyone, FREE OF CHARGE, today.",
         "work is given away to just about anyone free of charge",

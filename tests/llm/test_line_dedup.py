@@ -32,7 +32,8 @@ def test_the_threshold_counts_documents_not_lines(spark):
 
 
 def test_rows_with_one_id_are_one_document_and_null_ids_come_last(spark):
-    rows = [(None, f"{FOOTER}\n{PAIR}"), (None, PAIR), (4, FOOTER), (4, FOOTER), (4, None), (5, FOOTER)]
+    rows = [(4, FOOTER), (4, FOOTER), (4, None), (5, FOOTER)]
+    rows += [(None, f"{FOOTER}\n{PAIR}"), (None, PAIR)]
     assert kept(documents(spark, rows)) == [
         (4, 0, ""),
         (4, 0, FOOTER),

@@ -60,7 +60,7 @@ def test_without_training_rows_a_text_scores_the_sum_of_its_words(spark):
         assert row == (doc_id, True, len(tokens), 0, 0, 0.0, pytest.approx(total / math.log(10)))
 
 
-def test_learning_helps_held_out_prose_and_not_junk_however_few_words_are_common(spark, monkeypatch):
+def test_learning_helps_held_out_prose_not_junk_however_few_words_are_common(spark, monkeypatch):
     rows = [(i, prose(i, 200)) for i in range(40)] + [(40, "xq### zzj$$$ 7f3a%%% " * 50)]
     held_out = F.when(F.col("doc_id") >= 39, True)
     *_, prose_before, junk_before = scored(spark, rows, held_out, n_passes=0)

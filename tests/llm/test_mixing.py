@@ -9,7 +9,11 @@ from eventfold.llm.queries import mixture_draws
 from tests.helpers import executed_plan
 from tests.llm.corpus import documents, tuples
 
-TARGETS = {"source": {"web": 2, "books": 1, None: 1}, "lang": {"en": 3, "fr": 2}, "topic": Tempered(0)}
+TARGETS = {
+    "source": {"web": 2, "books": 1, None: 1},
+    "lang": {"en": 3, "fr": 2},
+    "topic": Tempered(0),
+}
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +68,7 @@ def test_a_value_with_too_few_tokens_is_kept_whole(spark, caplog):
 
 
 def test_documents_that_dwell_on_one_word_share_a_topic(spark):
-    texts = ["a a a volcano glacier volcano", "harbour volcano volcano volcano harbour", "glacier", "a"]
+    texts = ["a a a volcano glacier volcano", "harbour volcano " * 2 + "volcano", "glacier", "a"]
     topics = with_keyword_topics(documents(spark, list(enumerate(texts))), 1000)
     first, second, third, none = (topic for _, topic in tuples(topics, "doc_id", "topic"))
     assert first == second != third and none is None
@@ -73,4 +77,5 @@ def test_documents_that_dwell_on_one_word_share_a_topic(spark):
 def test_documents_meet_no_shuffle_and_no_python(spark, corpus):
     drawn = mixture_draws(spark, corpus.folder)
     assert drawn.count() == len(corpus.rows)
-    assert not any(step in executed_plan(drawn) for step in ("ShuffleQueryStage", "Python", "Arrow"))
+    plan = executed_plan(drawn)
+    assert not any(step in plan for step in ("ShuffleQueryStage", "Python", "Arrow"))

@@ -35,7 +35,7 @@ def test_large_groups_chains_and_the_threshold_itself_in_small_tiles(spark, monk
     texts = [" ".join(words) for words in family] + [prose(2)] * 100
     texts += [" ".join(word_list(3, 400)[start : start + 100]) for start in range(0, 300, 8)]
     # 80 of 100 shingles link a pair; 79 do not.
-    texts += [numbered("on", 103), numbered("on", 83), numbered("below", 103), numbered("below", 82)]
+    texts += [numbered("on", 103), numbered("on", 83), numbered("off", 103), numbered("off", 82)]
     rows = sorted(zip(chance.sample(range(10_000), len(texts)), texts, strict=True))
     expected = plain.near_copy_groups(rows)
     assert tuples(near_duplicates(documents(spark, rows), NEAR_COPIES)) == expected
@@ -57,7 +57,8 @@ def test_the_bayesian_test_keeps_pairs_at_the_threshold_and_prunes_distant_ones(
 
 def test_repeated_and_null_ids_leave_one_row_of_each_group(spark):
     one, other, third = prose(1), prose(2), prose(3)
-    rows = [(5, one), (5, one), (5, other), (None, one), (None, third), (6, other), (7, ""), (8, None)]
+    rows = [(5, one), (5, one), (5, other), (6, other), (7, ""), (8, None)]
+    rows += [(None, one), (None, third)]
     assert tuples(near_duplicates(documents(spark, rows)), "doc_id", "component_id", "kept") == [
         *[(5, 5, True)] * 3,
         (6, 5, False),

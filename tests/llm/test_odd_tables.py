@@ -64,7 +64,8 @@ def test_other_columns_change_nothing_and_an_empty_table_stays_empty(spark, name
     docs = documents(spark, ROWS)
     cluttered = docs.withColumns(dict.fromkeys(WORKING_NAMES, F.lit("extra")))
     inputs = [docs, cluttered, documents(spark, [])]
-    plain, beside_others, empty = side_by_side(spark, lambda rows: STEPS[name](rows).toArrow(), inputs)
+    results = side_by_side(spark, lambda rows: STEPS[name](rows).toArrow(), inputs)
+    plain, beside_others, empty = results
     assert plain.num_rows > 0 and empty.num_rows == 0 and empty.schema.types == plain.schema.types
     assert_same_rows(beside_others.select(plain.column_names), plain)
     for carried in beside_others.drop_columns(plain.column_names).columns:

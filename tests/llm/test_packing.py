@@ -73,7 +73,8 @@ def test_every_piece_is_packed_into_as_few_sequences_as_can_be(spark, corpus):
 def test_many_shards_and_one_that_a_repeated_row_overfills(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
     rows = [(i, prose(i, i % 40)) for i in range(100)] + [(None, "again")] * 150 + [(7, None)]
-    packed = pack_documents(documents(spark, rows), tokenizer_file(TOKENIZER), 1, 32, shard_pieces=20)
+    docs = documents(spark, rows)
+    packed = pack_documents(docs, tokenizer_file(TOKENIZER), 1, capacity=32, shard_pieces=20)
     expected = Counter(
         (doc_id, start, plain.as_bytes(ids[start : start + 32]))
         for doc_id, ids in ((doc_id, plain.token_ids(text, 1)) for doc_id, text in rows)

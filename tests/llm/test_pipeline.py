@@ -38,4 +38,5 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, corpus, tmp_path
     packed = dict.fromkeys(kept["mixing"], b"")
     for doc_id, _, ids in tuples(run(spark, corpus.folder), "doc_id", "piece", "token_ids"):
         packed[doc_id] += ids
-    assert packed == {i: plain.as_bytes(plain.token_ids(text, 1)) for i, text in kept["mixing"].items()}
+    encoded = {i: plain.token_ids(text, 1) for i, text in kept["mixing"].items()}
+    assert packed == {i: plain.as_bytes(ids) for i, ids in encoded.items()}

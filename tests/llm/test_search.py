@@ -36,7 +36,8 @@ def test_many_shards_merge_exactly_and_copies_tie_by_id(spark, corpus, monkeypat
 
 def test_pruning_skips_most_documents_and_loses_none():
     chance = np.random.RandomState(0)
-    texts = [" ".join(map(str, chance.zipf(1.2, chance.randint(5, 300)) % 9000)) for _ in range(3000)]
+    draws = [chance.zipf(1.2, chance.randint(5, 300)) % 9000 for _ in range(3000)]
+    texts = [" ".join(map(str, numbers)) for numbers in draws]
     words = split_words(pa.array(texts))
     index = ShardIndex(words, np.arange(len(texts)), 1.2, 0.75, words.lengths.mean())
     rarity = 2.0**32 * np.log1p(len(texts) / np.bincount(words.codes))

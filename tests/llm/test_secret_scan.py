@@ -50,9 +50,11 @@ def test_held_out_secrets_are_kept_and_false_alarms_removed(spark, model):
 
 
 def test_candidates_have_their_place_and_neighbours_once(spark):
-    text = "😀 a_rather_long_key_name = 'hunter22' db://me:s3cret!x@host pwd: letmein1\n" + "Z" * 50_000
+    text = "😀 a_rather_long_key_name = 'hunter22' db://me:s3cret!x@host pwd: letmein1\n"
+    text += "Z" * 50_000
     rows = [(None, text), (None, text), (1, None), (2, "nothing to see: here")]
-    found = tuples(find_candidates(documents(spark, rows), "source"), "start", "value", "before", "after")
+    candidates = find_candidates(documents(spark, rows), "source")
+    found = tuples(candidates, "start", "value", "before", "after")
     values = ["a_rather_long_key_name", "hunter22", "s3cret!x", "letmein1", "Z" * 50_000]
     places = [(text.index(value), text.index(value) + len(value)) for value in values]
     assert found == [(i, text[i:j], text[max(i - 40, 0) : i], text[j : j + 40]) for i, j in places]
@@ -72,7 +74,7 @@ def test_coverage_counts_the_letters_within_the_corpus_words(spark):
 
 
 def test_a_secret_is_found_among_odd_rows_and_clashing_columns(spark, model):
-    clashing = dict.fromkeys(["key", "path", "value", "values", "features", "probability"], F.lit(1))
+    clashing = dict.fromkeys("key path value values features probability".split(), F.lit(1))
     _, text, _, path = made_up_files(2, 1)[0]
     docs = documents(spark, [*ODD_ROWS, *[(None, text, None, path)] * 2])
     found = tuples(scan_secrets(docs.withColumns(clashing), model))
