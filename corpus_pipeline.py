@@ -76,5 +76,5 @@ def _with_text(rows: DataFrame, new_text: str, n_lost_lines: str) -> DataFrame:
     """Give the documents that lost lines their new text and length, and leave the others alone."""
     is_changed = F.col(n_lost_lines) > 0
     changes = {"text": F.col(new_text), "n_chars": F.length(new_text).cast("long")}
-    updated = {name: F.when(is_changed, new).otherwise(F.col(name)) for name, new in changes.items()}
+    updated = {n: F.when(is_changed, new).otherwise(F.col(n)) for n, new in changes.items()}
     return _documents(rows.withColumns(updated))
