@@ -493,7 +493,7 @@ def _column_totals(
 
     listed = literal_rows(
         warehouse.spark,
-        [(kind, p.event_name, name, actions[kind, p.table_name]) for p in plans for name in names(p)],
+        [(kind, p.event_name, n, actions[kind, p.table_name]) for p in plans for n in names(p)],
         "kind STRING, event_name STRING, column_name STRING, action STRING",
     )
     cells = across_tables(

@@ -84,7 +84,7 @@ def merge_raw_tables(
 
     With a `load_id`, every table takes the delivery once however often the job is restarted.
     A match on the identity reads only the delivery's weeks of the table's index. Any other reads
-    the whole table, unless `stored_days` limits it, which misses an event stored under another date.
+    the whole table, unless `stored_days` limits it, which misses a copy under another date.
     """
     tables = {plan.event_name: warehouse.raw(plan.table_name) for plan in plans}
     if load_id:

@@ -38,7 +38,8 @@ def spread_firsts(
     group = [column(name) for name in within]
     pieces, piece = stamps.withColumn("_is_row", F.lit(True)), Window.partitionBy(*group)
     if columns and salts and salts.are_needed:
-        firsts = salts.heavy(stamps).groupBy(*group).agg(*[F.min(column(n)).alias(n) for n in columns])
+        least = [F.min(column(name)).alias(name) for name in columns]
+        firsts = salts.heavy(stamps).groupBy(*group).agg(*least)
         pieces = stack([salts.spread(pieces), salts.repeat(firsts)])
         piece = Window.partitionBy(*group, SALT)
     filled = pieces.withColumns({n: F.min(column(n)).over(piece)["value"] for n in columns})

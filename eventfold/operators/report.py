@@ -45,7 +45,7 @@ def report_from_log(log: DataFrame, plan: ReportPlan) -> DataFrame:
 
 
 def reads_once(plan: ReportPlan) -> bool:
-    """Whether no user-day can be heavy once it is summed up, so the events need no counting first."""
+    """Whether no user-day can be heavy once it is summed up, so none has to be counted first."""
     return can_be_summed(plan) and not has_distinct_values(plan)
 
 

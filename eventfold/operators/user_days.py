@@ -13,7 +13,13 @@ from eventfold.plans import Measure, ReportPlan
 from eventfold.plans.spec import USER
 
 # The parts that each aggregate is carried in, and the aggregate that merges each kind of part.
-_PARTS = {"sum": ("sum", "count"), "avg": ("sum", "count")} | {f: (f,) for f in ("count", "min", "max")}
+_PARTS = {
+    "sum": ("sum", "count"),
+    "avg": ("sum", "count"),
+    "count": ("count",),
+    "min": ("min",),
+    "max": ("max",),
+}
 _MERGED_BY = {"sum": "sum", "count": "sum", "min": "min", "max": "max"}
 
 N_EVENTS = "_count_events"
@@ -23,7 +29,7 @@ _N_WITH_USER = "_count_times"
 def can_be_summed(plan: ReportPlan) -> bool:
     """Whether every measure can be computed from sums that are taken before back-filling."""
     return all(
-        m.source in plan.inputs and m.source not in plan.backfilled and (m.distinct or m.func in _PARTS)
+        m.source in {*plan.inputs} - {*plan.backfilled} and (m.distinct or m.func in _PARTS)
         for m in plan.measures
     )
 
@@ -46,7 +52,8 @@ class UserDaySums:
         self._plan, self._types = plan, check_measures(flat, plan)
         user_day, numbered = plan.shape.user_day, list(enumerate(plan.measures))
         self._filled = [name for name in plan.backfilled if name not in user_day]
-        self._keys = [*user_day, *(n for n in plan.dimensions if n not in (*user_day, *self._filled))]
+        plain = [name for name in plan.dimensions if name not in (*user_day, *self._filled)]
+        self._keys = [*user_day, *plain]
         if has_distinct_values(plan):
             self._keys += [input_name(place) for place, m in numbered if m.distinct]
         self._parts = {N_EVENTS: ("count", F.lit(1)), _N_WITH_USER: ("count", F.col(USER))}

@@ -49,7 +49,7 @@ class ReportPlan:
             name: (param.key, param.slot, param.cast_type.upper())
             for name, param in self.table.param_columns.items()
         }
-        measured = [name for m in self.measures for name in (m.source, *re.findall(r"\w+", m.source))]
+        measured = [n for m in self.measures for n in (m.source, *re.findall(r"\w+", m.source))]
         used = {*self.dimensions, *self.shape.user_day, *self.shape.order, *measured}
         parts = {
             "dimensions": self.dimensions,

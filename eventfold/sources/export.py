@@ -69,7 +69,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_lines(lines: DataFrame, log: Table, quarantine: str, *receipt: str | Column) -> DataFrame:
+def ingest_lines(
+    lines: DataFrame, log: Table, quarantine: str, *receipt: str | Column
+) -> DataFrame:
     """Store the good lines as a nested log and the others, with their reason, in quarantine.
 
     Returns each line's `reason` and the `receipt` columns, taken from the line and its event's

@@ -46,7 +46,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def open_log(spark: SparkSession, source: str) -> DataFrame:
-    """The log at a Parquet path, or in `table:<name>`. It may have more fields than are declared."""
+    """The log at a Parquet path, or in `table:<name>`. It may have undeclared fields too."""
     name = source.removeprefix("table:")
     log = spark.read.parquet(source) if name == source else spark.table(name)
     require_same_columns(log.schema, LOG_SCHEMA, "the event log schema", allow_more=True)

@@ -24,7 +24,9 @@ class CatalogEntry:
         """Whether the catalog knows the name."""
         return self.spark.catalog.tableExists(self.name)
 
-    def point_to(self, folder: SharedPath, version: int, schema: StructType, partition: str) -> bool:
+    def point_to(
+        self, folder: SharedPath, version: int, schema: StructType, partition: str
+    ) -> bool:
         """Make the entry describe this definition, and tell if it is new. Another's is refused."""
         wanted = f"{_COMMENT}{folder}, version {version}"
         if self.exists():

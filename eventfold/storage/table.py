@@ -104,7 +104,7 @@ class Table:
         return [name.partition("=")[2] for name in self.folder.children()]
 
     def leftovers(self) -> list[SharedPath]:
-        """The folders with rows that are not the table's: of earlier builds and of stopped loads."""
+        """The folders that earlier builds and stopped loads have left rows in."""
         builds = [name for name in self._home.children() if name.partition("-")[0] == self.name]
         staged = [name for name in self.records.children() if name.startswith(STAGED)]
         earlier = [self._home / name for name in builds if name != self.definition.data_folder]
@@ -139,7 +139,8 @@ class Table:
         folder = self.definition.data_folder
         offered = {f.name.lower(): (f.dataType, f.metadata) for f in schema}
         written = [f for old in self._definitions if old.data_folder == folder for f in old.schema]
-        if any(offered.get(f.name.lower()) not in (None, (f.dataType, f.metadata)) for f in written):
+        meanings = [(offered.get(f.name.lower()), (f.dataType, f.metadata)) for f in written]
+        if any(now not in (None, was) for now, was in meanings):
             folder = self._unused_folder()
         self._switch_to(Definition(folder, schema, layout))
 
@@ -205,7 +206,7 @@ class Table:
         logger.info("%s: replaced %d partitions", self, len(folders))
 
     def register(self, changed: Collection[str] | None = None) -> None:
-        """Show the table in the session's catalog. If it is there, add only `changed` partitions."""
+        """Show the table in the session's catalog. If it is there, add just `changed` parts."""
         definition, version = self.definition, len(self._definitions)
         folder, partition = self._home / definition.data_folder, definition.layout.partition
         is_new = self._entry.point_to(folder, version, definition.schema, partition)

@@ -86,7 +86,8 @@ def _adapt(archive: Table, batch: DataFrame, load_id: str, plan: TablePlan) -> N
     was_left_out = Load(archive, before).is_finished() and not Load(table, before).is_finished()
     if was_left_out or not has_columns:
         # A batch that is being repeated may be in the table already, with the old columns.
-        _note_unfilled(table, {*archive.partitions(), *map(str, distinct_values(batch, "event_date"))})
+        arriving = map(str, distinct_values(batch, "event_date"))
+        _note_unfilled(table, {*archive.partitions(), *arriving})
     if not has_columns:
         define = table.redefine if table.exists() else table.declare
         define(flat_schema(batch, plan), raw_layout(plan))

@@ -49,7 +49,7 @@ class Replay:
                 self.resume()
 
     def resume(self) -> None:
-        """Let the job take whatever has landed. Unless it is running, it starts and stops for that."""
+        """Let the job take whatever has landed. Unless it is running, it starts and stops again."""
         if self._running:
             # The first wait can end on a listing that was made before the files landed.
             for _ in range(2):
@@ -69,5 +69,6 @@ class Replay:
 
     def _start(self, **trigger: object) -> StreamingQuery:
         options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BATCH_BYTES}
-        writer = self.job(read_log_stream(self.spark, str(self.landing), **options), *self.arguments)
+        events = read_log_stream(self.spark, str(self.landing), **options)
+        writer = self.job(events, *self.arguments)
         return writer.trigger(**trigger).start(checkpointLocation=str(self.checkpoint))

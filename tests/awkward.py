@@ -84,7 +84,10 @@ def write_awkward_folder(folder, configuration):
         shutil.copyfile(configuration / f"{name}.parquet", folder / f"{name}.parquet")
     # The next rules read `groupId` as a number, which the odd texts here are not.
     rules = pq.read_table(folder / "key_rules_next.parquet")
-    as_text = [r | {"cast_type": None} if r["param_key"] == "groupId" else r for r in rules.to_pylist()]
+    as_text = [
+        rule | {"cast_type": None} if rule["param_key"] == "groupId" else rule
+        for rule in rules.to_pylist()
+    ]
     pq.write_table(pa.Table.from_pylist(as_text, rules.schema), folder / "key_rules_next.parquet")
 
 

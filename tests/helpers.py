@@ -15,7 +15,9 @@ from eventfold.sources.log import LOG_SCHEMA
 
 DAY_1, DAY_2, DAY_3 = (date(2025, 3, day) for day in (1, 2, 3))
 CONFIGURATION = [
-    name + version for name in ("param_catalog", "key_rules", "event_rules") for version in ("", "_next")
+    name + version
+    for name in ("param_catalog", "key_rules", "event_rules")
+    for version in ("", "_next")
 ]
 TABLES = ["event_log", "event_increment", "event_export", *CONFIGURATION]
 _SLOT_OF = {str: "string_value", int: "int_value", float: "double_value"}

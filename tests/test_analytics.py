@@ -56,7 +56,10 @@ CASES = {
             event("ad_view", user=None, adNetwork="n", revenueMicros=4),
             event("ad_tap"),
         ],
-        [(DAY_1, "app", "n", 4, 1, 0, 7, 0.25, 0.0), (DAY_1, "app", None, 0, 0, 1, None, None, None)],
+        [
+            (DAY_1, "app", "n", 4, 1, 0, 7, 0.25, 0.0),
+            (DAY_1, "app", None, 0, 0, 1, None, None, None),
+        ],
     ),
     queries.weekly_report_rollup: (
         WEEKEND,
@@ -122,7 +125,11 @@ CASES = {
     ),
     queries.event_transitions: (
         [event("a", 0), event("a", 0), event("b", 3 * SECOND)],
-        [("app", "a", "a", 1, 0.5, 0.0), ("app", "a", "b", 1, 0.5, 3.0), ("app", "b", None, 1, 1.0, None)],
+        [
+            ("app", "a", "a", 1, 0.5, 0.0),
+            ("app", "a", "b", 1, 0.5, 3.0),
+            ("app", "b", None, 1, 1.0, None),
+        ],
     ),
     queries.stitch_identities: (
         [event("login", user=user, accountID=account) for user, account in ("ax", "bx", "by", "cy")]
@@ -130,8 +137,13 @@ CASES = {
         [("a", "a", 3, 2), ("b", "a", 3, 2), ("c", "a", 3, 2), ("x", "x", 1, 0)],
     ),
     queries.referral_chains: (
-        [event("invite_accept", user=user, inviter=by) for user, by in ("ba", "cb", "cz", "xy", "yx")],
-        [("b", "a", "a", 1, 2), ("c", "b", "a", 2, 2), ("x", "y", *[None] * 3), ("y", "x", *[None] * 3)],
+        [event("invite_accept", user=u, inviter=by) for u, by in ("ba", "cb", "cz", "xy", "yx")],
+        [
+            ("b", "a", "a", 1, 2),
+            ("c", "b", "a", 2, 2),
+            ("x", "y", None, None, None),
+            ("y", "x", None, None, None),
+        ],
     ),
 }
 

@@ -61,7 +61,10 @@ CASES = {
     queries.slot_loss_audit: ({}, [("view", "size", INT_SLOT, 3, 1, 1, 1)]),
     queries.param_type_profile: (
         {},
-        [("view", "size", 4, 1, 2, 0, 1, 1, "BIGINT"), ("view", "stray", 1, 1, 0, 0, 0, 4, "BOOLEAN")],
+        [
+            ("view", "size", 4, 1, 2, 0, 1, 1, "BIGINT"),
+            ("view", "stray", 1, 1, 0, 0, 0, 4, "BOOLEAN"),
+        ],
     ),
     queries.param_coverage_by_version: ({}, [("app", "1", "view", "size", 3, 3, 1.0)]),
     queries.top_param_values: (
@@ -108,7 +111,10 @@ CASES = {
     ),
     queries.event_volume_anomalies: (
         {"event_log": [event(day=date(2025, 3, d)) for d, n in VOLUMES.items() for _ in range(n)]},
-        [("app", "view", date(2025, 3, 8), 14, 4, 2, False), ("app", "view", date(2025, 3, 9), 15, 4, 2, True)],
+        [
+            ("app", "view", date(2025, 3, 8), 14, 4, 2, False),
+            ("app", "view", date(2025, 3, 9), 15, 4, 2, True),
+        ],
     ),
     queries.report_restatement_diff: (
         {

@@ -13,7 +13,12 @@ from eventfold.jobs import daily, queries
 from eventfold.jobs.copies import write_deduplicated, write_user_sample
 from eventfold.jobs.identities import identities_near, identity_index
 from eventfold.jobs.maintenance import recluster
-from eventfold.jobs.profiles import compact_profiles, create_profiles, read_profiles, update_profiles
+from eventfold.jobs.profiles import (
+    compact_profiles,
+    create_profiles,
+    read_profiles,
+    update_profiles,
+)
 from eventfold.jobs.quarantine import create_with_quarantine
 from eventfold.jobs.raw import create_raw_tables, merge_raw_tables, rebuild_raw_tables
 from eventfold.jobs.reports import create_reports, refresh_reports

@@ -87,7 +87,7 @@ def test_offers_are_bought_more_often_than_best_sellers(spark, folders):
 def test_a_buyers_oldest_item_still_counts(spark):
     bought = [event("purchase", at=n, user="long", itemId=n) for n in range(10)]
     for other in range(30):
-        bought += [event("purchase", at=item, user=f"pair {other}", itemId=item) for item in (0, 50)]
+        bought += [event("purchase", item, f"pair {other}", itemId=item) for item in (0, 50)]
     bought += [event("purchase", user=f"single {other}", itemId=60) for other in range(31)]
     offered = offers.recommend(offers.purchase_history(log_of(spark, *bought), DAY_1))
     ranked = offered.where("user_pseudo_id = 'long'").orderBy("offer_rank").collect()

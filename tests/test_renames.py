@@ -40,6 +40,6 @@ def test_any_number_of_respellings_with_one_prefix_is_found_beside_a_stray_famil
     respelled = {f"level_stat{n}": f"levelStat{n}" for n in range(n_keys)}
     flags = {f"exp_flag_{n}": "true" for n in range(n_keys)}
     old = event(**dict.fromkeys(respelled.values(), 1), **flags)
-    new = {**event(**dict.fromkeys(respelled, 1), **flags), "app_info": {"id": "app", "version": "2"}}
+    new = event(**dict.fromkeys(respelled, 1), **flags) | {"app_info": {"version": "2"}}
     spec = Spec(tuple(respelled.values()), ignored_keys=("exp_flag_0",))
     assert suggested(rename_suggestions(log_of(spark, *[old, new] * 9), spec)) == respelled

@@ -100,7 +100,8 @@ def shuffled(frame):
 
 @pytest.fixture
 def no_broadcasts(configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "99"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.debug.maxToStringFields": "99"})
 
 
 def test_no_configured_report_shuffles_single_events(spark, folders, no_broadcasts):

@@ -76,7 +76,7 @@ def test_hourly_counts_survive_a_stop_inside_a_batch(spark, feed, warehouse):
     assert bag(table.read(), "n_rows", "event_times") == {(2, 1): 1, (1, 1): 1}
 
 
-def test_a_batch_restates_only_its_own_users_and_none_who_is_erased(spark, feed, monkeypatch, warehouse):
+def test_a_batch_restates_only_its_own_users_unless_erased(spark, feed, monkeypatch, warehouse):
     plan = presets.REVENUE_REPORT
     replay = Replay(spark, tables.keep_report_current, warehouse, plan)
     cents = {"u1": {"revenueCents": 5}, "u2": {}, "u3": {}}
