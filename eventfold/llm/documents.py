@@ -69,12 +69,12 @@ def set_aside(docs: DataFrame, *needed: str) -> DataFrame:
 
 def with_results(docs: DataFrame, worked: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """From rows that began as `set_aside(docs)`, the columns of `docs` and then the results."""
-    given = [
-        F.col(f"_aside_{i}" if f"_aside_{i}" in worked.columns else name).alias(name)
-        for i, name in enumerate(docs.columns)
-        if name.lower() not in results
-    ]
-    return worked.select(*given, *[value.alias(name) for name, value in results.items()])
+    given = [(i, name) for i, name in enumerate(docs.columns) if name.lower() not in results]
+    present = set(worked.columns)
+    sources = [f"_aside_{i}" if f"_aside_{i}" in present else name for i, name in given]
+    # The names come back in a step of their own, or a result could read one as a lateral alias.
+    computed = worked.select(*sources, *[value.alias("_result") for value in results.values()])
+    return computed.toDF(*[name for _, name in given], *results)
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -87,9 +87,10 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def settle(rows: DataFrame, within: SharedPath | None = None) -> DataFrame:
     """Write rows to the shared folder, and free the shuffle files that led to them at once."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
+    if settings.get(_SHUFFLE_CLEANUP) == "true":
+        return materialize(rows, within)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         return materialize(rows, within)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        settings.set(_SHUFFLE_CLEANUP, "false")

@@ -29,7 +29,7 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, corpus, tmp_path
         for doc_id, text in kept["line_dedup"].items()
     }
 
-    groups = plain.near_copy_groups(kept["line_dedup"].items())
+    groups = plain.near_copy_groups(kept["line_dedup"].items(), width=5)
     assert kept["near_dedup"] == {i: kept["line_dedup"][i] for i, *_, stays in groups if stays}
 
     assert kept["mixing"].items() < kept["near_dedup"].items()
