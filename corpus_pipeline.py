@@ -14,7 +14,7 @@ from eventfold.llm.mixing import mix_to_targets, with_keyword_topics
 from eventfold.llm.near_dedup import drop_near_duplicates
 from eventfold.llm.packing import pack_documents
 from eventfold.llm.quality import assess_quality
-from eventfold.llm.queries import NEAR_COPIES, PACKED_END_ID, TOKENIZER
+from eventfold.llm.queries import PACKED_END_ID, TOKENIZER
 from eventfold.llm.tokens import tokenizer_file
 from eventfold.storage import temporary_folder
 
@@ -31,8 +31,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id from each group of near copies."""
-    return drop_near_duplicates(_documents(docs), NEAR_COPIES)
+    """The document with the smallest id from each group of near copies by five-word shingles."""
+    return drop_near_duplicates(_documents(docs))
 
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
