@@ -2,6 +2,7 @@
 
 import json
 import logging
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
 from typing import TYPE_CHECKING
@@ -104,11 +105,17 @@ class Table:
         return [name.partition("=")[2] for name in self.folder.children()]
 
     def leftovers(self) -> list[SharedPath]:
-        """The folders that earlier builds and stopped loads have left rows in."""
-        builds = [name for name in self._home.children() if name.partition("-")[0] == self.name]
-        staged = [name for name in self.records.children() if name.startswith(STAGED)]
-        earlier = [self._home / name for name in builds if name != self.definition.data_folder]
-        return earlier + [self.records / name for name in staged]
+        """The folders that this table's own earlier builds and stopped loads have left rows in."""
+
+        def made_here(parent: SharedPath, prefix: str) -> set[str]:
+            return {n for n in parent.children() if re.fullmatch(prefix + "[0-9a-f]{32}", n)}
+
+        current = self.definition.data_folder
+        builds = {old.data_folder for old in self._definitions}
+        builds |= made_here(self._home, f"{self.name}-")
+        staged = [self.records / name for name in sorted(made_here(self.records, STAGED))]
+        earlier = [self._home / name for name in sorted(builds - {current})]
+        return [folder for folder in earlier + staged if folder.exists()]
 
     def require_absent(self) -> None:
         """Fail if the name is taken, here or in the catalog."""

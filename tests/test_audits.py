@@ -134,7 +134,10 @@ CASES = {
             (DAY_1, "app", "IOS", None, 3, "added", None, 2, None, 3),
         ],
     ),
-    queries.raw_report_reconcile: ({}, [("view", DAY_1, 2, 2, 3, 1), ("view", DAY_2, 1, 0, 1, 1)]),
+    queries.raw_report_reconcile: (
+        {"event_log": [event(at=1), event(at=2), event(at=3, user=None, day=DAY_2)]},
+        [("view", DAY_1, 2, 2, 3, 1), ("view", DAY_2, 1, 0, 1, 1)],
+    ),
     queries.backfill_effect_audit: (
         {"event_log": [event(at=at, country=c) for at, c in enumerate([None, "DE", "FR", "DE"])]},
         [("view", DAY_1, "country", 4, 2, 1, 1, 0), ("view", DAY_1, "group_id", 4, 0, 0, 0, 4)],
