@@ -7,14 +7,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from eventfold.errors import SpecError
-from eventfold.llm.batches import from_binary, offsets, split_words, to_binary
+from eventfold.llm.batches import from_binary, offsets, spans, split_words, to_binary
 
 MAX_CACHE_BYTES = 48 << 20
 _TEXTS_PER_CALL = 256
+# The ids of so many words are gathered at a time, which keeps the work in the processor's cache.
+_WORDS_PER_GATHER = 1 << 14
+# Latin, Greek and Cyrillic letters, none of which normalisation combines with another.
+_LETTERS = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
 _MARKS = ".,;:!?)#$%&*"
-_PROBE = " Two  words\tit's\n\nÉté 2024. \r" + " ".join(f"end{mark}{mark}s" for mark in _MARKS)
+_PROBE = " Two  words\tit's\n\nÉté ΣΟΦΟΣ 2024. \r" + " ".join(f"end{m}{m}s" for m in _MARKS)
 
 
 def tokenizer_file(name: str) -> str:
@@ -29,7 +34,7 @@ class Encoder:
 
     A tokenizer that marks word ends, drops white space and parts letters from punctuation gives a
     text the ids of its words in turn. It is asked about each distinct word once, which is several
-    times faster. Any other tokenizer is given the texts as they are.
+    times faster. Any other tokenizer, as a probe text shows, is given the texts as they are.
     """
 
     def __init__(self, tokenizer_path: str, end_id: int) -> None:
@@ -37,92 +42,116 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        vocabulary = self._tokenizer.get_vocab()
-        self.n_ids = max(end_id, *vocabulary.values()) + 1
+        self.n_ids = max(end_id, *self._tokenizer.get_vocab().values()) + 1
         self.id_type = "<u2" if self.n_ids <= 2**16 else "<u4"
-        self._list_type = pa.list_(pa.from_numpy_dtype(np.dtype(self.id_type)))
 
-        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        self._by_word = bool(suffix) and self._goes_word_by_word()
-        self._ends_word = np.zeros(self.n_ids, bool)
-        if self._by_word:
-            self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self._forget_words()
+        self._words = None
+        if getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            added = self._tokenizer.get_added_tokens_decoder().values()
+            probe = pa.array([" ".join([_PROBE, *(token.content for token in added)])])
+            words = _WordCache(self._tokenizer, self.id_type)
+            whole, _ = _ids(self._tokenizer, probe, self.id_type)
+            if np.array_equal(words.encode(probe)[0], whole):
+                self._words = words
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, end to end, and how many each text has."""
-        # Spark has given this task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        if self._by_word:
-            words = split_words(_detach_marks(texts))
-            lists = self._recall(words.distinct).take(words.codes)
-            bounds = lists.offsets.to_numpy()[offsets(words.lengths)]
+        if self._words:
+            ids, lengths = self._words.encode(texts)
         else:
-            lists = pa.concat_arrays([self._one_by_one(call) for call in _calls(texts)])
-            bounds = lists.offsets.to_numpy()
-        ids = np.insert(lists.flatten().to_numpy(), bounds[1:], self._end_id)
-        return ids, np.diff(bounds).astype(np.int64) + 1
-
-    def _goes_word_by_word(self) -> bool:
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        probe = " ".join([_PROBE, *(token.content for token in added)])
-        whole, *parts = (
-            self._tokenizer.encode(text, add_special_tokens=False).ids
-            for text in (probe, *_detach_marks(pa.array([probe]))[0].as_py().split())
-        )
-        return whole == [i for part in parts for i in part]
-
-    def _forget_words(self) -> None:
-        self._known_words = pa.array([], pa.string())
-        self._known_ids = pa.array([], self._list_type)
-
-    def _recall(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words, of which only those not seen lately are encoded."""
-        if self._known_words.nbytes + self._known_ids.nbytes > MAX_CACHE_BYTES:
-            self._forget_words()
-        asked_as = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+            ids, lengths = _ids(self._tokenizer, texts, self.id_type)
+        return np.insert(ids, offsets(lengths)[1:], self._end_id), lengths + 1
 
-        new = np.flatnonzero(places < 0)
-        is_plain = pc.utf8_is_alpha(words.take(new)).to_numpy(zero_copy_only=False)
-        new = np.concatenate([new[is_plain], new[~is_plain]])
-        new_words, n_plain = words.take(new), is_plain.sum()
-        encoded = [
-            *map(self._together, _calls(new_words[:n_plain])),
-            *map(self._one_by_one, _calls(new_words[n_plain:])),
-        ]
-        places[new] = len(self._known_words) + np.arange(len(new))
-        self._known_words = pa.concat_arrays([self._known_words, new_words])
-        self._known_ids = pa.concat_arrays([self._known_ids, *encoded])
-        return self._known_ids.take(places)
-
-    def _together(self, words: pa.Array) -> pa.ListArray:
-        """Encode words of letters as one text and cut at the word ends, if each has just one."""
-        (ids,) = self._ids([" ".join(words.to_numpy(zero_copy_only=False))])
-        ids = np.array(ids, self.id_type)
-        ends = np.flatnonzero(self._ends_word[ids]) + 1
-        if len(ends) != len(words):
-            return self._one_by_one(words)
-        return pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), ids)
 
-    def _one_by_one(self, texts: pa.Array) -> pa.ListArray:
-        return pa.array(self._ids(texts.to_pylist()), self._list_type)
+class _WordCache:
+    """Encodes texts word by word, and remembers the words that it has seen lately."""
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+    def __init__(self, tokenizer: Tokenizer, id_type: str) -> None:
+        self._tokenizer, self._id_type = tokenizer, id_type
+        self._model_alone = Tokenizer(tokenizer.model)
+        self._model_alone.pre_tokenizer = CharDelimiterSplit(" ")
+        self._spellings = _letter_spellings(tokenizer)
+        vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self._forget()
 
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = split_words(_detach_marks(texts))
+        starts, lengths = self._recall(words.distinct)
+        own_ids, starts = self._ids.take(spans(starts, lengths)), offsets(lengths)
+        parts = np.split(words.codes, range(_WORDS_PER_GATHER, len(words.codes), _WORDS_PER_GATHER))
+        ids = [own_ids.take(spans(starts.take(codes), lengths.take(codes))) for codes in parts]
+        bounds = offsets(lengths.take(words.codes))[offsets(words.lengths)]
+        return np.concatenate(ids), np.diff(bounds)
+
+    def _forget(self) -> None:
+        self._words = pa.chunked_array([], pa.string())
+        self._ids, self._bounds = np.zeros(0, self._id_type), np.zeros(1, np.int64)
+
+    def _recall(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of distinct words are in the cache, once the new ones have been added."""
+        if self._words.nbytes + self._ids.nbytes + self._bounds.nbytes > MAX_CACHE_BYTES:
+            self._forget()
+        asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known, places = np.flatnonzero(asked_as >= 0), np.full(len(words), -1)
+        places[asked_as[known]] = known
 
-def _calls(texts: pa.Array) -> list[pa.Array]:
-    return [texts[i : i + _TEXTS_PER_CALL] for i in range(0, len(texts), _TEXTS_PER_CALL)]
+        new = np.flatnonzero(places < 0)
+        beyond_letters = pc.utf8_ltrim(words.take(new), "".join(map(chr, self._spellings)))
+        is_plain = pc.binary_length(beyond_letters).to_numpy() == 0
+        plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
+        new = np.concatenate([new[is_plain], new[~is_plain]])
+        places[new] = len(self._words) + np.arange(len(new))
+        ids, lengths = zip(self._plain_ids(plain), _ids(self._tokenizer, others, self._id_type))
+        self._words = pa.chunked_array([*self._words.chunks, plain, others])
+        self._bounds = np.append(self._bounds, len(self._ids) + np.concatenate(lengths).cumsum())
+        self._ids = np.concatenate([self._ids, *ids])
+        return self._bounds[places], self._bounds[places + 1] - self._bounds[places]
+
+    def _plain_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words of letters go straight to the model, many as one text that is cut at word ends."""
+        joined = (" ".join(call) for call in _calls(words.to_numpy(zero_copy_only=False)))
+        spelled = pa.array([text.translate(self._spellings) for text in joined], pa.string())
+        ids, _ = _ids(self._model_alone, spelled, self._id_type, per_call=1)
+        return ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer's model is given for each letter that does not break a word."""
+    spellings, endings = {}, ("", tokenizer.model.end_of_word_suffix)
+    for letter in _LETTERS if tokenizer.normalizer and tokenizer.pre_tokenizer else []:
+        normal = tokenizer.normalizer.normalize_str(f"a{letter}a")
+        (word, _), *more = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+        ids = [tokenizer.token_to_id(symbol + ending) for symbol in word for ending in endings]
+        if not more and len(word) > 2 and word[0] == word[-1] == "a" and None not in ids:
+            spellings[ord(letter)] = word[1:-1]
+    return spellings
+
+
+def _calls(texts: pa.Array | np.ndarray, size: int = _TEXTS_PER_CALL) -> list:
+    return [texts[first : first + size] for first in range(0, len(texts), size)]
+
+
+def _ids(
+    tokenizer: Tokenizer, texts: pa.Array, id_type: str, per_call: int = _TEXTS_PER_CALL
+) -> tuple[np.ndarray, np.ndarray]:
+    # Spark gives a task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    lists = [
+        np.array(encoding.ids, id_type)
+        for call in _calls(texts, per_call)
+        for encoding in tokenizer.encode_batch_fast(call.to_pylist(), add_special_tokens=False)
+    ]
+    return np.concatenate([np.zeros(0, id_type), *lists]), np.array([*map(len, lists)], np.int64)
 
 
 def _detach_marks(texts: pa.Array) -> pa.Array:
     """Put a space between an ASCII letter and a punctuation mark that follows it."""
-    is_mark, is_letter = (np.isin(range(256), list(kind.encode())) for kind in (_MARKS, ascii_letters))
+    is_mark = bytes(chr(byte) in _MARKS for byte in range(256))
+    is_letter = np.array([chr(byte) in ascii_letters for byte in range(256)])
     data, lengths = from_binary(texts, "u1")
-    cuts = np.flatnonzero(is_mark[data[1:]])
+    cuts = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(is_mark), bool))
     cuts = cuts[is_letter[data[cuts]]] + 1
     n_cuts = np.diff(np.searchsorted(cuts, offsets(lengths)))
     return to_binary(np.insert(data, cuts, ord(" ")), lengths + n_cuts).view(pa.string())
