@@ -70,7 +70,7 @@ def _first_copies(docs: DataFrame, minhash: MinHash) -> DataFrame:
         nodes = worded.groupBy("fingerprint").agg(F.min("key").alias("key"), *alike)
         nodes = settle(nodes.withColumn("node", F.monotonically_increasing_id()), scratch)
 
-        components = connected_components(_links(nodes, texts, minhash, scratch))
+        components = connected_components(_links(nodes, texts, minhash, scratch), scratch)
         linked = settle(nodes.select("node", "key").join(components, "node"), scratch)
         firsts = linked.groupBy("component").agg(F.min("key").alias("first"))
         firsts = salted_join(linked.drop("key"), firsts, ["component"], "inner")
