@@ -11,7 +11,7 @@ from eventfold.functions.frames import literal_rows, stack
 from eventfold.models.training import WEEK, weeks_before
 from eventfold.operators.joins import join_on
 from eventfold.plans.spec import USER
-from eventfold.storage import materialize
+from eventfold.storage import materialize, temporary_folder
 
 SERIES = ("id", "platform", "country")
 FEATURES = ("recent_mean", "long_mean", "weekday_mean")
@@ -26,7 +26,11 @@ def forecast_users(log: DataFrame, cutoff: date) -> DataFrame:
     counts. The forecast is the median of a Poisson count with that mean, which minimises the
     absolute error.
     """
-    days = materialize(_series_days(log, cutoff))
+    counts = log.groupBy("app_info.id", "platform", "geo.country", "event_date").agg(
+        F.count_distinct(USER).alias("actual_users")
+    )
+    with temporary_folder(log.sparkSession, "series") as folder:
+        days = materialize(_series_days(materialize(counts, folder), cutoff))
     features = array_to_vector(F.array(*FEATURES)).alias("features")
     # Two examples of steady series keep the fit defined when there is no earlier week.
     schema = ", ".join(f"{name} DOUBLE" for name in ("actual_users", *FEATURES))
@@ -45,13 +49,8 @@ def forecast_users(log: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _series_days(log: DataFrame, cutoff: date) -> DataFrame:
+def _series_days(counts: DataFrame, cutoff: date) -> DataFrame:
     """Every day of every series that has an earlier week, with features from earlier weeks only."""
-    counts = materialize(
-        log.groupBy("app_info.id", "platform", "geo.country", "event_date").agg(
-            F.count_distinct(USER).alias("actual_users")
-        )
-    )
     known = counts.where(F.col("event_date") <= cutoff)
     calendar = (
         known.select(*SERIES)

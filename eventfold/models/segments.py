@@ -11,7 +11,7 @@ from eventfold.operators.events import user_events
 from eventfold.operators.joins import join_on
 from eventfold.plans.spec import USER
 from eventfold.session import side_by_side
-from eventfold.storage import materialize
+from eventfold.storage import materialize, temporary_folder
 
 COUNTED_EVENTS = {
     "n_sessions": "session_begin",
@@ -31,19 +31,24 @@ def segment_users(log: DataFrame, n_segments: int = 5) -> DataFrame:
     """
     counts = [count_named(event_name).alias(name) for name, event_name in COUNTED_EVENTS.items()]
     users = materialize(user_events(log).groupBy(USER).agg(*counts))
-    points = materialize(users.groupBy(*COUNTED_EVENTS).count()).withColumn("features", _point())
+    with temporary_folder(log.sparkSession, "points") as folder:
+        points = materialize(users.groupBy(*COUNTED_EVENTS).count(), folder)
+        return _assign(users, points.withColumn("features", _point()), n_segments)
+
+
+def _assign(users: DataFrame, points: DataFrame, n_segments: int) -> DataFrame:
     few = points.select(*COUNTED_EVENTS).take(n_segments + 1)
     if len(few) <= n_segments:
         schema = users.drop(USER).withColumn("segment", F.lit(0)).schema
         numbered = [(*point, segment) for segment, point in enumerate(sorted(few))]
-        own_segments = literal_rows(log.sparkSession, numbered, schema)
+        own_segments = literal_rows(users.sparkSession, numbered, schema)
         return join_on(users, own_segments, list(COUNTED_EVENTS))
 
     def fit(seed: int) -> KMeansModel:
         kmeans = KMeans(k=n_segments, seed=seed, maxIter=60, tol=5e-3, weightCol="count")
         return kmeans.setPredictionCol("segment").fit(points)
 
-    models = side_by_side(log.sparkSession, fit, range(N_STARTS))
+    models = side_by_side(users.sparkSession, fit, range(N_STARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(users.withColumn("features", _point())).drop("features")
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from eventfold.functions.frames import distinct_values
 from eventfold.functions.params import INT_SLOT, STRING_SLOT, param
 from eventfold.functions.times import MINUTE, floor_to, utc_date
+from eventfold.jobs.admission import admitted
 from eventfold.operators.events import events_named
 from eventfold.plans.spec import USER
 from eventfold.storage import Change, Layout, Table, load_once
@@ -45,6 +46,7 @@ def pair_taps(events: DataFrame, pairs: Table, seen: Table) -> DataStreamWriter:
         return Change(new_views.unionByName(_matches(earlier, batch)))
 
     def match(batch: DataFrame, load_id: str) -> None:
+        batch = admitted(seen, batch)
         load_once(pairs, load_id, lambda: completed(batch))
         load_once(seen, load_id, lambda: Change(batch))
 
