@@ -6,7 +6,7 @@ other until they rest. All of it is DataFrame functions, and the documents are n
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,14 +23,14 @@ from eventfold.llm.documents import (
 )
 from eventfold.operators.joins import join_on, salted_join
 from eventfold.storage import temporary_folder
-from eventfold.storage.paths import SharedPath
 
 log = logging.getLogger(__name__)
 
 # A cell is three numbers. More cells than this are joined by a salted shuffle.
 MAX_BROADCAST_CELLS = 1_000_000
 _SWEEPS_PER_WRITE = 3
-_MIN_KEYWORD_BYTES = 7
+_CELLS_PER_FILE = 1_000_000
+_LONG_WORD = r"[^\x20\x09-\x0D]{7,}"
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ def mix_to_targets(
 
     In expectation the kept rows hold `token_share` of all tokens, divided as `targets` says for
     each of its columns. Tokens are words, unless `tokens` names a column of counts. No document is
-    drawn twice, so a value with too few tokens for its target is kept whole and a warning is logged.
+    drawn twice, so a value with too few tokens for its target is kept whole, with a warning.
 
     Null is a value like any other. An empty text or a null count has no tokens, but is drawn like
     its cell. The draw is a hash of seed, id and text, so a rerun or a repeated row draws the same.
@@ -82,7 +82,12 @@ def mix_to_targets(
         n_cells, n_tokens = cells.agg(F.count("*"), F.sum("tokens")).first()
         aimed = _with_quotas(cells, margins, token_share * (n_tokens or 0))
         start = aimed.withColumn("weight", F.lit(float(token_share)))
-        raked = _rake(start, list(margins), tolerance, max_sweeps, scratch)
+        n_files = n_cells // _CELLS_PER_FILE + 1
+
+        def store(step: DataFrame) -> DataFrame:
+            return settle(step.repartition(n_files), scratch)
+
+        raked = _rake(start, list(margins), tolerance, max_sweeps, store)
         chances = settle(raked.select("_cell", _probability().alias("_probability")))
 
     if n_cells <= MAX_BROADCAST_CELLS:
@@ -106,14 +111,15 @@ def with_keyword_topics(docs: DataFrame, n_topics: int = 8) -> DataFrame:
     """
 
     def tally(last: Column, run: Column, best: Column, most: Column) -> Column:
-        return F.struct(last.alias("last"), run.alias("run"), best.alias("best"), most.alias("most"))
+        parts = {"last": last, "run": run, "best": best, "most": most}
+        return F.struct(*[part.alias(name) for name, part in parts.items()])
 
     def count(so_far: Column, word: Column) -> Column:
         run = F.when(word == so_far["last"], so_far["run"] + 1).otherwise(1)
         best = F.when(run > so_far["most"], word).otherwise(so_far["best"])
         return tally(word, run, best, F.greatest(run, so_far["most"]))
 
-    long_words = F.filter(words_of(whole_text()), lambda w: F.octet_length(w) >= _MIN_KEYWORD_BYTES)
+    long_words = F.regexp_extract_all(whole_text(), F.lit(_LONG_WORD), 0)
     hashes = F.sort_array(F.transform(long_words, lambda word: F.xxhash64(word)))
     nothing = F.lit(None).cast("long")
     keyword = F.aggregate(hashes, tally(nothing, F.lit(0), nothing, F.lit(0)), count)["best"]
@@ -153,7 +159,11 @@ def _drawn() -> Column:
 
 
 def _rake(
-    cells: DataFrame, margins: list[str], tolerance: float, max_sweeps: int, scratch: SharedPath
+    cells: DataFrame,
+    margins: list[str],
+    tolerance: float,
+    max_sweeps: int,
+    store: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Sweep until all but a share `tolerance` of the sample's tokens are in place, or at rest."""
     n_drawn = n_missed = 0.0
@@ -161,7 +171,7 @@ def _rake(
         cells = cells.withColumn("before", _drawn())
         for _ in range(_SWEEPS_PER_WRITE):
             cells = _sweep(cells, margins)
-        cells = settle(cells, scratch)
+        cells = store(cells)
         sums = map(F.sum, [_drawn(), F.col("missed"), F.abs(_drawn() - F.col("before"))])
         n_drawn, n_missed, n_moved = (total or 0.0 for total in cells.agg(*sums).first())
         if min(n_missed, n_moved) <= tolerance * n_drawn:
