@@ -13,7 +13,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 _WORD = r"[^\x20\x09-\x0D]+"
-_TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_BETWEEN_TERMS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -42,7 +42,9 @@ def words_of(text: Column) -> Column:
 
 def terms_of(text: Column) -> Column:
     """The runs of ASCII letters, in lower case, digits and characters beyond ASCII."""
-    return F.regexp_extract_all(lower_ascii(text), F.lit(_TERM), 0)
+    spaces = " " * len(_BETWEEN_TERMS)
+    folded = F.translate(text, ascii_uppercase + _BETWEEN_TERMS, ascii_lowercase + spaces)
+    return F.array_remove(F.split(folded, " "), "")
 
 
 def document_key(id_column: str = "doc_id") -> Column:
