@@ -33,10 +33,10 @@ ODD_TEXTS = [
     "ONE",
     "one two three",
     " One\ttwo\r\nthree ",
-    "İstanbul ΣΟΦΟΣ J̌. é, ÉTÉ été no break \x1c\x00\x85   😀! 漢字。",
+    "İstanbul ΣΟΦΟΣ J\u030c. e\u0301, ÉTÉ été\u00a0no\u2003break \x1c\x00\x85 \u00a0 😀! 漢字。",
     "it's they'RE a.'s b,,c x1.y <|endoftext|> end<|startoftext|>. <|ENDOFTEXT|> (ok). 12,5%",
     "Élan is a line\n  élan is a line\r\nÉLAN IS A LINE\nshort\nshort\n123456789\n😀😀😀😀😀😀😀😀😀😀",
-    "ÉLAN is a line\t\nshort\n123456789\n😀😀😀😀😀😀😀😀😀😀\n élan is a line\n",
+    "ÉLAN is a line\t\nshort\n123456789\n😀😀😀😀😀😀😀😀😀😀\n\u00a0élan is a line\n",
     "CC-BY cc cc by by; GNU\nGeneral Public License, mit licenses, émit license, apache license",
     "a a a a a a b c d e b c d " * 8,
     "x" * 20_000,

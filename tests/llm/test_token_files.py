@@ -14,7 +14,7 @@ from eventfold.llm.varbyte import decode_varbyte, encode_varbyte
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, tuples
 
-_FRAGMENTS = st.sampled_from([*"ab AZ.,!'s1\n\té İΣ́ #)", "<|endoftext|>", "'ll"])
+_FRAGMENTS = st.sampled_from([*"ab AZ.,!'s1\n\té İΣ\u0301\u00a0#)", "<|endoftext|>", "'ll"])
 TEXTS = st.lists(st.text(max_size=8) | st.lists(_FRAGMENTS).map("".join), min_size=1, max_size=4)
 
 
