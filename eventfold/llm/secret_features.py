@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ def common_words(docs: DataFrame, n_words: int = 4000) -> list[str]:
     """The corpus's dictionary: the short words of ASCII letters that the most documents have."""
     word = rf"(?<![^\s(])[A-Za-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}+(?![^\s.,;:!?)])"
     joined = F.array_join(F.regexp_extract_all(whole_text(), F.lit(word), 0), " ")
-    held = set_aside(docs).select(F.explode(F.array_distinct(F.split(F.lower(joined), " "))))
+    held = set_aside(docs).select(F.explode(F.array_distinct(F.split(_lower(joined), " "))))
     counts = held.toDF("word").groupBy("word").count().where(F.col("word") != "")
     return [word for word, _ in counts.orderBy(F.desc("count"), "word").take(n_words)]
 
@@ -81,10 +82,15 @@ def with_features(findings: DataFrame, dictionary: Iterable[str]) -> DataFrame:
     }
     numbers = F.struct(*[feature.cast("double").alias(key) for key, feature in features.items()])
     # Bytes, since a substring of text takes time in proportion to where it starts.
-    letters = F.lower(value).cast("binary")
+    letters = _lower(value).cast("binary")
     return compute_once(findings, _letters=letters, features=numbers).drop("_letters")
 
 
+def _lower(text: Column) -> Column:
+    """Unlike `lower`, this does not make every executor load the Unicode case tables."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def _covered_bytes(dictionary: Iterable[str]) -> Column:
     """How many bytes of `_letters` lie within a word of the dictionary."""
     words = sorted({*CODE_WORDS, *(word for word in dictionary if re.fullmatch("[a-z]+", word))})
