@@ -15,6 +15,9 @@ from eventfold.llm.bin_completion import pack_bins
 from eventfold.llm.documents import set_aside, whole_text
 from eventfold.llm.tokens import Encoder
 
+# Shards are dealt to tasks in turn, one each up to this many.
+MAX_TASKS = 100_000
+
 _PIECE_SCHEMA = "doc_id LONG, piece INT, start LONG, length LONG, token_ids BINARY"
 _SEQUENCES_PER_SHARD = 2**32
 
@@ -64,7 +67,7 @@ def pack_documents(
     return (
         texts.mapInArrow(cut, _PIECE_SCHEMA)
         .withColumn("shard", shard)
-        .repartition("shard")
+        .repartitionById(min(n_shards, MAX_TASKS), F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "doc_id", "piece", "token_ids")
         .mapInArrow(pack, f"{_PIECE_SCHEMA}, sequence_id LONG, offset LONG")
     )
