@@ -26,9 +26,14 @@ def join_on(
     return joined.drop(*partners.values())
 
 
-def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """`join_on` for rows and one summary row per key, with heavy keys spread over many tasks."""
-    salts = Salts(rows, keys)
+def salted_join(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str, salts: Salts | None = None
+) -> DataFrame:
+    """`join_on` for rows and one summary row per key, with heavy keys spread over many tasks.
+
+    The rows are counted first, unless `salts` from an earlier count of these keys are given.
+    """
+    salts = salts or Salts(rows, keys)
     if not salts.are_needed:
         return join_on(rows, summary, keys, how)
     return join_on(salts.spread(rows), salts.repeat(summary), [*keys, SALT], how).drop(SALT)
