@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +15,13 @@ PACKAGES = "sources operators jobs streaming audits analytics estimates models".
 def ready_made_queries() -> dict[str, Query]:
     """The public functions of each package's `queries` module, in the order they are written."""
     modules = [import_module(f"eventfold.{package}.queries") for package in PACKAGES]
+    return {name: query for module in modules for name, query in queries_in(module).items()}
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module itself defines."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and inspect.getmodule(member) is module and name[0] != "_"
     }
