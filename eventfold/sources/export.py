@@ -17,7 +17,7 @@ from eventfold.storage import Table, materialize, temporary_folder
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _CLOCK = r"\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?"
 _OFFSET = r"Z|[+-](?:0\d|1[0-4])(?::?[0-5]\d)?"
-_ISO_TIME = rf"\A({_DATE}[T ]{_CLOCK})({_OFFSET})?\z"
+_ISO_TIME = rf"\A({_DATE}T{_CLOCK})({_OFFSET})?\z"
 
 # For each Spark type in the log schema, the variant types that may fill it.
 _JSON_TYPES = {

@@ -113,6 +113,7 @@ def test_each_kind_of_damaged_line_gets_its_reason(spark):
         line(event_timestamp=1.0): "invalid event_timestamp",
         line(event_timestamp=2**63): "invalid event_timestamp",
         line(received_at="2025-03-01"): "invalid received_at",
+        line(received_at="2025-03-01 10:00"): "invalid received_at",
         line(received_at="2025-03-01T25:00:00"): "invalid received_at",
         line(geo={"country": ["x"]}): "invalid geo",
         line(geo=""): "invalid object or list",
