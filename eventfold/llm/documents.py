@@ -1,6 +1,6 @@
 """Column expressions and small DataFrame steps that the corpus operators share."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +47,11 @@ def terms_of(text: Column) -> Column:
     return F.array_remove(F.split(folded, " "), "")
 
 
+def constant_array(values: Sequence[object], separator: str = " ") -> Column:
+    """A constant array of the values as texts, sent to Spark in one piece."""
+    return F.array_remove(F.split(F.lit(separator.join(map(str, values))), separator), "")
+
+
 def document_key(id_column: str = "doc_id") -> Column:
     """A `key` that tells rows apart even if ids repeat or are null. It sorts by id, nulls last."""
     given = F.col(id_column).cast("long")

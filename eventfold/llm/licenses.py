@@ -14,7 +14,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.llm.documents import compute_once, set_aside, terms_of, whole_text, with_results
+from eventfold.llm.documents import (
+    compute_once,
+    constant_array,
+    set_aside,
+    terms_of,
+    whole_text,
+    with_results,
+)
 from eventfold.llm.license_templates import TEMPLATES, Template
 
 
@@ -41,7 +48,7 @@ def scan_licenses(
     for template in templates:
         by_rarity = sorted(enumerate(template.key_phrases[0]), key=lambda word: -rarity[word[1]])
         postings[by_rarity[0][1]].append(_entry(template, by_rarity[:n_anchors], rarity))
-    rarest_words = _array_of(list(postings))
+    rarest_words = constant_array(list(postings))
     index = F.map_from_arrays(rarest_words, F.array(*map(F.array, postings.values())))
 
     looked_up = F.transform(F.array_intersect("words", rarest_words), lambda word: index[word])
@@ -59,17 +66,12 @@ def scan_licenses(
 
 def _rarities(rows: DataFrame, words: list[str]) -> dict[str, float]:
     """The words' inverse document frequencies. The empty word stands for every document."""
-    held = F.array_append(F.array_intersect(terms_of(whole_text()), _array_of(words)), "")
+    held = F.array_append(F.array_intersect(terms_of(whole_text()), constant_array(words)), "")
     counts = dict(rows.select(F.explode(held).alias("word")).groupBy("word").count().collect())
     n_documents = counts.get("", 0)
     return {word: math.log((n_documents + 2) / (counts.get(word, 0) + 1)) + 1 for word in words}
 
 
-def _array_of(words: Sequence[object], separator: str = " ") -> Column:
-    """A constant array of texts, sent to Spark as one value."""
-    return F.array_remove(F.split(F.lit(separator.join(map(str, words))), separator), "")
-
-
 def _entry(
     template: Template, anchors: list[tuple[int, str]], rarity: Mapping[str, float]
 ) -> Column:
@@ -80,12 +82,12 @@ def _entry(
         "name": F.lit(template.name),
         "label": F.lit(template.label),
         "confidence": F.lit(float(template.confidence)),
-        "anchors": _array_of([word for _, word in anchors]),
-        "offsets": _array_of([offset for offset, _ in anchors]).cast("array<int>"),
-        "first_phrase": _array_of(first),
-        "later_phrases": _array_of([f" {' '.join(phrase)} " for phrase in later], ","),
-        "words": _array_of(words),
-        "weights": _array_of([rarity[word] for word in words]).cast("array<double>"),
+        "anchors": constant_array([word for _, word in anchors]),
+        "offsets": constant_array([offset for offset, _ in anchors]).cast("array<int>"),
+        "first_phrase": constant_array(first),
+        "later_phrases": constant_array([f" {' '.join(phrase)} " for phrase in later], ","),
+        "words": constant_array(words),
+        "weights": constant_array([rarity[word] for word in words]).cast("array<double>"),
         "reach_back": F.lit(template.n_leading_words + slack),
         "reach_on": F.lit(len(template.words) - template.n_leading_words + slack),
     }

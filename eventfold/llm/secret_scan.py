@@ -1,21 +1,24 @@
 """Finding credentials: a generous pattern proposes them, and a random forest drops false alarms.
 
 A *finding* is a row with the candidate's `value`, the `path` of its file, and the text `before` and
-`after` it. Candidates, features and forest all run in the JVM.
+`after` it. Spark ML trains the forest; a scan is built-in functions from the text to the verdict.
 """
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventfold.functions.names import column
 from eventfold.llm.documents import compute_once, document_key, id_of, set_aside, settle, whole_text
+from eventfold.llm.forest import Forest
 from eventfold.llm.secret_features import with_features
 from eventfold.storage import temporary_folder
+from eventfold.storage.paths import SharedPath
 
 FINDING_COLUMNS = ("value", "path", "before", "after")
 CONTEXT_CHARS = 40
@@ -42,17 +45,26 @@ _CANDIDATE = "(?<![A-Za-z0-9+_-])(?:{})".format(
 class SecretModel:
     """A trained forest, and the dictionary that its features were computed with."""
 
-    forest: RandomForestClassificationModel
+    forest: Forest
     dictionary: Sequence[str]
 
     def judge(self, findings: DataFrame) -> DataFrame:
         """Add the `probability` that a finding is a secret."""
         whole = F.struct(*map(column, findings.drop("probability").columns)).alias("finding")
-        described = _vectors(findings.select(whole, *FINDING_COLUMNS), self.dictionary)
-        votes = self.forest.transform(described)
-        judged = compute_once(votes, chance=F.get(vector_to_array("probability"), 1))
+        described = _described(findings.select(whole, *FINDING_COLUMNS), self.dictionary)
+        judged = compute_once(described, chance=self.forest.probability(F.col("features")))
         return judged.select("finding.*", F.col("chance").alias("probability"))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new JSON file. It holds none of the findings it has learned from."""
+        SharedPath(spark, path).write_text(json.dumps(asdict(self)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SecretModel":
+        """A model that `save` has written."""
+        stored = json.loads(SharedPath(spark, path).read_text())
+        return cls(Forest(**stored["forest"]), tuple(stored["dictionary"]))
+
 
 def train_secret_model(
     labelled: DataFrame,
@@ -69,13 +81,17 @@ def train_secret_model(
     """
     examples = labelled.select(*FINDING_COLUMNS, "is_secret").dropna(subset="is_secret").distinct()
     drawn = examples.orderBy(F.xxhash64(F.lit(seed), *examples.columns)).limit(max_rows)
-    label = F.col("is_secret").cast("double").alias("label")
+    training = _described(drawn, dictionary).select(
+        array_to_vector("features").alias("features"),
+        F.col("is_secret").cast("double").alias("label"),
+    )
     with temporary_folder(labelled.sparkSession, "findings") as scratch:
-        training = settle(_vectors(drawn, dictionary).select("features", label), scratch)
+        training = settle(training, scratch)
         if training.agg(F.min("label") < F.max("label")).first()[0] is not True:
             raise ValueError("training needs both secrets and false alarms")
-        forest = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed)
-        return SecretModel(forest.fit(training), tuple(dictionary))
+        trees = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed)
+        fitted = trees.fit(training)
+    return SecretModel(Forest.from_model(labelled.sparkSession, fitted), tuple(dictionary))
 
 
 def find_candidates(docs: DataFrame, path_column: str) -> DataFrame:
@@ -125,6 +141,5 @@ def scan_secrets(
     return judged.where(F.col("probability") >= min_probability)
 
 
-def _vectors(findings: DataFrame, dictionary: Sequence[str]) -> DataFrame:
-    described = with_features(findings, dictionary)
-    return described.withColumn("features", array_to_vector(F.array("features.*")))
+def _described(findings: DataFrame, dictionary: Sequence[str]) -> DataFrame:
+    return with_features(findings, dictionary).withColumn("features", F.array("features.*"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventfold.llm.secret_features import common_words, with_features
-from eventfold.llm.secret_scan import find_candidates, scan_secrets, train_secret_model
+from eventfold.llm.secret_scan import SecretModel, find_candidates, scan_secrets, train_secret_model
 from tests.helpers import executed_plan
 from tests.llm.corpus import ODD_ROWS, documents, prose, tuples
 
@@ -46,7 +46,13 @@ def test_held_out_secrets_are_kept_and_false_alarms_removed(spark, model):
     found = scan_secrets(documents(spark, made_up_files(1, 400)), model)
     wrong = {doc_id for (doc_id,) in tuples(found, "doc_id")} ^ set(range(0, 400, 2))
     assert len(wrong) <= 4
-    assert not any(step in executed_plan(found) for step in ("Python", "Arrow"))
+    plan = executed_plan(found)
+    assert not any(step in plan for step in ("Python", "Arrow", "UDF"))
+
+
+def test_a_saved_model_comes_back_the_same(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model.json"))
+    assert SecretModel.load(spark, str(tmp_path / "model.json")) == model
 
 
 def test_candidates_have_their_place_and_neighbours_once(spark):
