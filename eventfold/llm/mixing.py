@@ -3,6 +3,7 @@
 Documents are summed into *cells*, one for each combination of values. Iterative proportional
 fitting (Deming and Stephan, 1940) then scales the cells' weights to one column's targets after the
 other until they rest. All of it is DataFrame functions, and the documents are not shuffled.
+A value with very many cells, such as one language among millions of sites, is salted.
 """
 
 import logging
@@ -21,7 +22,9 @@ from eventfold.llm.documents import (
     with_results,
     words_of,
 )
-from eventfold.operators.joins import join_on, salted_join
+from eventfold.operators.joins import salted_join
+from eventfold.operators.salts import Salts
+from eventfold.session import side_by_side
 from eventfold.storage import temporary_folder
 
 log = logging.getLogger(__name__)
@@ -46,6 +49,18 @@ Target = Mapping[str | None, float] | Tempered
 BALANCED = {"source": Tempered(0.5), "lang": Tempered(0.7), "topic": Tempered(0.7)}
 
 
+@dataclass(frozen=True)
+class _Margin:
+    """One column of the cells, its target, and the salts of its values with very many cells."""
+
+    name: str
+    target: Target
+    salts: Salts
+
+
+_Store = Callable[[DataFrame], DataFrame]
+
+
 def mix_to_targets(
     docs: DataFrame,
     targets: Mapping[str, Target] = BALANCED,
@@ -74,11 +89,13 @@ def mix_to_targets(
             "_cell": F.xxhash64(*values, *[value.isNull() for value in values]),
         }
     )
-    margins = {f"value_{i}": target for i, target in enumerate(targets.values())}
-    with temporary_folder(docs.sparkSession, "mixing") as scratch:
-        named = [value.alias(name) for value, name in zip(values, margins, strict=True)]
+    spark, names = docs.sparkSession, [f"value_{i}" for i in range(len(targets))]
+    with temporary_folder(spark, "mixing") as scratch:
+        named = [value.alias(name) for value, name in zip(values, names, strict=True)]
         cells = rows.groupBy("_cell", *named).agg(F.sum("_n_tokens").alias("tokens"))
         cells = settle(cells, scratch)
+        salts = side_by_side(spark, lambda name: Salts(cells, [name]), names)
+        margins = list(map(_Margin, names, targets.values(), salts))
         n_cells, n_tokens = cells.agg(F.count("*"), F.sum("tokens")).first()
         aimed = _with_quotas(cells, margins, token_share * (n_tokens or 0))
         start = aimed.withColumn("weight", F.lit(float(token_share)))
@@ -87,7 +104,7 @@ def mix_to_targets(
         def store(step: DataFrame) -> DataFrame:
             return settle(step.repartition(n_files), scratch)
 
-        raked = _rake(start, list(margins), tolerance, max_sweeps, store)
+        raked = _rake(start, margins, tolerance, max_sweeps, store)
         chances = settle(raked.select("_cell", _probability().alias("_probability")))
 
     if n_cells <= MAX_BROADCAST_CELLS:
@@ -127,15 +144,16 @@ def with_keyword_topics(docs: DataFrame, n_topics: int = 8) -> DataFrame:
     return with_results(docs, worked, {"topic": F.col("topic")})
 
 
-def _with_quotas(cells: DataFrame, margins: Mapping[str, Target], budget: float) -> DataFrame:
+def _with_quotas(cells: DataFrame, margins: list[_Margin], budget: float) -> DataFrame:
     """Add `<margin>_quota`: the tokens that the cell's value is to have in the sample."""
     aimed = cells
-    for name, target in margins.items():
-        weight = _target_weight(F.col(name), F.sum("tokens"), target)
+    for margin in margins:
+        name = margin.name
+        weight = _target_weight(F.col(name), F.sum("tokens"), margin.target)
         weights = cells.groupBy(name).agg(weight.alias("share"))
         scale = budget / (weights.agg(F.sum("share")).first()[0] or 1.0)
         quotas = weights.select(name, (F.col("share") * scale).alias(f"{name}_quota"))
-        aimed = join_on(aimed, quotas, [name])
+        aimed = salted_join(aimed, quotas, [name], "inner", margin.salts)
     return aimed
 
 
@@ -159,18 +177,14 @@ def _drawn() -> Column:
 
 
 def _rake(
-    cells: DataFrame,
-    margins: list[str],
-    tolerance: float,
-    max_sweeps: int,
-    store: Callable[[DataFrame], DataFrame],
+    cells: DataFrame, margins: list[_Margin], tolerance: float, max_sweeps: int, store: _Store
 ) -> DataFrame:
     """Sweep until all but a share `tolerance` of the sample's tokens are in place, or at rest."""
     n_drawn = n_missed = 0.0
     for _ in range(0, max_sweeps, _SWEEPS_PER_WRITE):
         cells = cells.withColumn("before", _drawn())
         for _ in range(_SWEEPS_PER_WRITE):
-            cells = _sweep(cells, margins)
+            cells = _sweep(cells, margins, store)
         cells = store(cells)
         sums = map(F.sum, [_drawn(), F.col("missed"), F.abs(_drawn() - F.col("before"))])
         n_drawn, n_missed, n_moved = (total or 0.0 for total in cells.agg(*sums).first())
@@ -181,7 +195,7 @@ def _rake(
     return cells
 
 
-def _sweep(cells: DataFrame, margins: list[str]) -> DataFrame:
+def _sweep(cells: DataFrame, margins: list[_Margin], store: _Store) -> DataFrame:
     """Scale the weights to each margin in turn. `missed` adds up the tokens that had to move."""
     cells = cells.withColumn("missed", F.lit(0.0))
     factor = F.col("factor")
@@ -189,7 +203,17 @@ def _sweep(cells: DataFrame, margins: list[str]) -> DataFrame:
         "weight": F.col("weight") * factor,
         "missed": F.col("missed") + _drawn() * F.abs(factor - 1),
     }
-    for name in margins:
-        ratio = F.try_divide(f"{name}_quota", F.sum(_drawn()).over(Window.partitionBy(name)))
-        cells = cells.withColumn("factor", F.coalesce(ratio, F.lit(1.0))).withColumns(scaled)
-    return cells.drop("factor")
+    for margin in margins:
+        ratio = F.coalesce(F.try_divide(f"{margin.name}_quota", "total"), F.lit(1.0))
+        cells = _with_totals(cells, margin, store).withColumn("factor", ratio)
+        cells = cells.withColumns(scaled).drop("total", "factor")
+    return cells
+
+
+def _with_totals(cells: DataFrame, margin: _Margin, store: _Store) -> DataFrame:
+    """Add the `total` drawn from each cell's value: by a window only if no value is heavy."""
+    if not margin.salts.are_needed:
+        return cells.withColumn("total", F.sum(_drawn()).over(Window.partitionBy(margin.name)))
+    cells = store(cells)
+    totals = cells.groupBy(margin.name).agg(F.sum(_drawn()).alias("total"))
+    return salted_join(cells, totals, [margin.name], "inner", margin.salts)

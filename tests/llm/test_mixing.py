@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from eventfold.llm import mixing
 from eventfold.llm.mixing import Tempered, mix_to_targets, with_keyword_topics
 from eventfold.llm.queries import mixture_draws
+from eventfold.operators import salts
 from tests.helpers import executed_plan
 from tests.llm.corpus import documents, tuples
 
@@ -54,6 +55,18 @@ def test_the_draw_depends_neither_on_partitions_nor_on_the_join(skewed, monkeypa
     assert drawn(skewed.repartition(5)) == broadcast
 
 
+def test_values_with_many_cells_meet_no_window_and_get_the_same_chances(skewed, monkeypatch):
+    def chances():
+        mixed = mix_to_targets(skewed, TARGETS, token_share=0.3, max_sweeps=3)
+        return dict(tuples(mixed, "doc_id", "probability"))
+
+    by_windows = chances()
+    monkeypatch.setattr(salts, "MIN_PIECE_ROWS", 2)
+    monkeypatch.setattr(mixing, "_CELLS_PER_FILE", 8)
+    monkeypatch.delattr(mixing, "Window")
+    assert chances() == pytest.approx(by_windows)
+
+
 def test_a_value_with_too_few_tokens_is_kept_whole(spark, caplog):
     rows = [(i, "ab", "en", "large") for i in range(99)] + [(None, "a", "en", "small")] * 2
     rows += [(100, None, "en", "small")]
