@@ -1,4 +1,5 @@
 import math
+import struct
 from collections import Counter
 
 import numpy as np
@@ -46,6 +47,21 @@ def test_the_recursions_equal_listing_every_segmentation():
     assert counts == pytest.approx([used[piece] for piece in range(len(counts))])
 
 
+def test_the_scores_of_a_unigram_vocabulary_are_taken_as_they_are(tmp_path):
+    def record(spelling, probability, kind=1):
+        """A piece in the protocol buffer of a model file. Kind 2 is the unknown piece."""
+        text, score = spelling.encode(), struct.pack("<f", math.log(probability))
+        fields = b"\x0a%c%b\x15%b\x18%c" % (len(text), text, score, kind)
+        return b"\x0a%c%b" % (len(fields), fields)
+
+    chances = {"▁ab": 0.3, "▁a": 0.2, "▁": 0.1, "a": 0.15, "b": 0.2, "ab": 0.05, "z": 1e-12}
+    records = [record("<unk>", 1, kind=2), *(record(*piece) for piece in chances.items())]
+    (tmp_path / "unigram.model").write_bytes(b"".join(records))
+    pieces = Pieces.from_sentencepiece(tmp_path / "unigram.model")
+    (total,) = Lattice(pieces, pa.array(["ab"])).log_probabilities(np.log(pieces.prior))
+    assert math.exp(total) == pytest.approx(0.3 + 0.2 * 0.2 + 0.1 * 0.05 + 0.1 * 0.15 * 0.2)
+
+
 def test_a_very_long_word_does_not_underflow():
     (total,) = Lattice(PIECES, pa.array(["z" * 70_000])).log_probabilities(np.log(PIECES.prior))
     assert total == pytest.approx(70_001 * math.log(PIECES.prior[ord("z")]))
