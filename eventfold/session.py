@@ -7,6 +7,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from eventfold.storage.paths import SharedPath
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -35,6 +37,8 @@ def local_session(cpus: int = 8, settings: Mapping[str, str] | None = None) -> S
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
+    # Without its native library, Hadoop starts a `chmod` for every local file, `.crc` ones too.
+    SharedPath(spark, "file:/").file_system.setWriteChecksum(False)
     return spark
 
 
