@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.operators.joins import join_on, salted_join
-from eventfold.operators.salts import SALT, Salts
+from eventfold.operators.salts import Salts
 from eventfold.storage import materialize, temporary_folder
 from eventfold.storage.paths import SharedPath
 
@@ -16,27 +16,27 @@ def connected_components(edges: DataFrame, within: SharedPath | None = None) ->
 
     Every pass contracts each node into the neighbour with the least hash, so the graph shrinks by
     a constant share however long its chains are (Boegeholz, Brand and Todor, "In-database
-    connected component analysis", 2020). The contractions are then unwound from the last.
+    connected component analysis", 2020). In every other pass a node with a single neighbour
+    follows that one whatever its hash, so a star of any size takes two passes. The contractions are
+    then unwound from the last. Nodes with many edges are salted in all the joins.
     """
     with temporary_folder(edges.sparkSession, "components") as folder:
         edges = materialize(_simple(edges), folder)
         contractions = []
         for seed in count():
             leaders = materialize(_leaders(edges, seed), folder)
-            contractions.append(leaders)
-            for end, salts in [(end, Salts(edges, [end])) for end in ("a", "b")]:
-                names = salts.repeat(leaders.withColumnRenamed("node", end))
-                renamed = join_on(salts.spread(edges), names, [end, SALT])
-                edges = renamed.withColumn(end, F.col("component")).drop("component", SALT)
+            salts = Salts(_both_ways(edges), ["node"])
+            contractions.append((leaders, salts))
+            for end in ("a", "b"):
+                edges = _renamed(edges, end, leaders, salts)
             edges = materialize(_simple(edges), folder)
             if edges.isEmpty():
                 break
-        components = contractions.pop()
-        for leaders in reversed(contractions):
-            onward = components.toDF("component", "onward")
-            components = join_on(leaders, onward, ["component"], "left").select(
-                "node", F.coalesce("onward", "component").alias("component")
-            )
+        components, _ = contractions.pop()
+        # A leader's followers are among its neighbours, so the salts of its edges suit them too.
+        for leaders, salts in reversed(contractions):
+            followers = _renamed(leaders.toDF("follower", "leader"), "leader", components, salts)
+            components = followers.toDF("node", "component")
         return materialize(components, within)
 
 
@@ -45,16 +45,30 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    ways = [
+        F.struct(F.col(near).alias("node"), F.col(far).alias("neighbour"))
+        for near, far in [("a", "b"), ("b", "a")]
+    ]
+    return edges.select(F.inline(F.array(*ways)))
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     ranked = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("a", "b")
+        for end in ("node", "neighbour")
     ]
-    return (
-        edges.select(F.least(*ranked).alias("leader"), F.explode(F.array("a", "b")).alias("node"))
-        .groupBy("node")
-        .agg(F.min("leader")["node"].alias("component"))
-    )
+    leader = F.min(F.least(*ranked))["node"]
+    # Not in every pass, or the two ends of a lone edge would swap their names for ever.
+    if seed % 2 == 0:
+        leader = F.when(F.count("*") == 1, F.min("neighbour")).otherwise(leader)
+    return _both_ways(edges).groupBy("node").agg(leader.alias("component"))
+
+
+def _renamed(rows: DataFrame, name: str, components: DataFrame, salts: Salts) -> DataFrame:
+    """Replace the nodes in one column by their components, where they have one."""
+    joined = salted_join(rows.withColumn("node", F.col(name)), components, ["node"], "left", salts)
+    return joined.withColumn(name, F.coalesce("component", "node")).select(*rows.columns)
 
 
 def trace_roots(parents: DataFrame) -> DataFrame:

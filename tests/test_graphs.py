@@ -5,10 +5,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventfold.analytics.queries import screen_rank
 from eventfold.functions.frames import literal_rows
-from eventfold.operators import salts
+from eventfold.operators import graphs, salts
 from eventfold.operators.graphs import connected_components, trace_roots
 from eventfold.operators.page_rank import DAMPING, page_rank
 from eventfold.twins import sql_twin
@@ -40,6 +41,33 @@ def test_components_follow_long_chains_stars_and_circles(spark):
     assert sorted(components.values(), key=min) == [set(chain), set(star), set(circle)]
 
 
+def test_a_large_star_takes_two_passes_and_is_salted_in_every_join(spark, monkeypatch, configure):
+    monkeypatch.setattr(salts, "MIN_PIECE_ROWS", 500)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    renamed, joins = graphs._renamed, []
+
+    def recorded(rows, name, components, counted):
+        joins.append((name, counted.are_needed))
+        return renamed(rows, name, components, counted)
+
+    monkeypatch.setattr(graphs, "_renamed", recorded)
+    star = spark.range(1, 20_000).select(F.lit(0).cast("long").alias("a"), F.col("id").alias("b"))
+    labelled = connected_components(star.union(literal_rows(spark, [(-1, -2)], star.schema)))
+    assert sorted(n for _, n in labelled.groupBy("component").count().collect()) == [2, 20_000]
+    assert joins == [("a", True), ("b", True), ("a", False), ("b", False), ("leader", True)]
+
+
+def test_components_of_a_random_graph_equal_those_of_merging_sets(spark):
+    chance, groups = random.Random(5), {}
+    edges = [tuple(map(str, chance.sample(range(900), 2))) for _ in range(500)]
+    for a, b in edges:
+        merged = frozenset([*groups.get(a, [a]), *groups.get(b, [b])])
+        groups |= dict.fromkeys(merged, merged)
+    labelled = connected_components(literal_rows(spark, edges, "a STRING, b STRING"))
+    found = labelled.groupBy("component").agg(F.collect_list("node")).collect()
+    assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, set(groups.values())))
+
+
 def test_roots_are_found_at_any_depth_and_circles_have_none(spark):
     chance = random.Random(3)
     parents = {n: n - 1 for n in range(1, 70)} | {100: 101, 101: 102, 102: 100}
