@@ -120,26 +120,32 @@ class SequentialTest:
         self._minhash = minhash
         self._least_matches = minhash.least_matches()
 
-    def survivors(self, signatures: np.ndarray, pairs: np.ndarray, band: int) -> np.ndarray:
+    def survivors(
+        self, signatures: np.ndarray, pairs: np.ndarray, band: int | np.ndarray
+    ) -> np.ndarray:
         """Of pairs of row numbers that met in a band, those that pass and share no earlier band."""
-        steps = np.split(pairs, range(_PAIRS_PER_STEP, len(pairs), _PAIRS_PER_STEP))
+        met = np.column_stack([pairs, np.broadcast_to(band, len(pairs))])
+        steps = np.split(met, range(_PAIRS_PER_STEP, len(met), _PAIRS_PER_STEP))
         passed = [self._not_pruned(signatures, step) for step in steps]
-        return np.concatenate([self._met_first_in(signatures, step, band) for step in passed])
+        return np.concatenate([self._first_meetings(signatures, step) for step in passed])[:, :2]
 
-    def _not_pruned(self, signatures: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        batches = signatures.reshape(len(signatures), self._minhash.n_batches, -1)
-        matches = np.zeros(len(pairs), np.int64)
+    def _not_pruned(self, signatures: np.ndarray, met: np.ndarray) -> np.ndarray:
+        batches = signatures.reshape(-1, self._minhash.batch_hashes)
+        left, right = met[:, :2].T * self._minhash.n_batches
+        alive, matches = np.arange(len(met)), np.zeros(len(met), np.int64)
         for batch, least in enumerate(self._least_matches):
-            if not len(pairs):
-                break
-            matches += (batches[pairs[:, 0], batch] == batches[pairs[:, 1], batch]).sum(axis=1)
-            pairs, matches = pairs[matches >= least], matches[matches >= least]
-        return pairs
-
-    def _met_first_in(self, signatures: np.ndarray, pairs: np.ndarray, band: int) -> np.ndarray:
-        width = self._minhash.band_hashes
-        earlier = signatures[:, : band * width].reshape(len(signatures), band, width)
-        return pairs[~(earlier[pairs[:, 0]] == earlier[pairs[:, 1]]).all(axis=2).any(axis=1)]
+            agree = batches.take(left[alive] + batch, 0) == batches.take(right[alive] + batch, 0)
+            matches += agree.sum(axis=1)
+            alive, matches = alive[matches >= least], matches[matches >= least]
+        return met[alive]
+
+    def _first_meetings(self, signatures: np.ndarray, met: np.ndarray) -> np.ndarray:
+        n_bands, width = self._minhash.n_bands, self._minhash.band_hashes
+        agree = signatures.take(met[:, 0], 0) == signatures.take(met[:, 1], 0)
+        met_earlier = np.arange(n_bands) < met[:, 2:]
+        for place in range(width):
+            met_earlier &= agree[:, place : n_bands * width : width]
+        return met[~met_earlier.any(axis=1)]
 
 
 def _mix(values: np.ndarray) -> np.ndarray:

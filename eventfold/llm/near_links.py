@@ -4,22 +4,26 @@ The members of a bucket are divided into sides, and only members of different si
 Those outside the heaviest side are *probes*. A tile pairs one block of the probes with one block of
 all members, so a bucket of any size is spread over tasks, and no pair is ever a row of its own.
 Signatures go to every tile; texts follow only for the members of pairs that survive the test.
+Most tiles have a handful of members, so a task works on many of them at once.
 """
 
+from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.llm.batches import from_binary, offsets
+from eventfold.llm.batches import Batches, chunks, from_binary, offsets, spans
 from eventfold.llm.minhash import HASH_TYPE, MinHash, SequentialTest
 from eventfold.operators.joins import join_on, salted_join
 
 # A block holds about so many shingles, and each member counts for some more than it has.
 BLOCK_SHINGLES = 1 << 18
 _MEMBER_SHINGLES = 256
+_PAIRS_AT_ONCE = 1 << 18
 
 _TILE = ["bucket", "tile"]
 _MEMBER = ["node", "side", "label"]
@@ -33,16 +37,20 @@ def verified_links(members: DataFrame, candidates: DataFrame, minhash: MinHash)
     """
     test = SequentialTest(minhash)
 
-    def sift(tile: pa.Table) -> pa.Table:
-        return _sift(tile, test)
+    def sift(batches: Batches) -> Batches:
+        for rows, bounds in _whole_tiles(chunks(batches, "signature")):
+            yield _sift(rows, bounds, test)
 
-    def confirm(tile: pa.Table) -> pa.Table:
-        return _confirm(tile, minhash)
+    def confirm(batches: Batches) -> Batches:
+        for rows, bounds in _whole_tiles(chunks(batches, "text")):
+            listed = rows.select([*_MEMBER, "partners", "text"]).to_pylist()
+            links = [link for i, j in pairwise(bounds) for link in _confirm(listed[i:j], minhash)]
+            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
     schema = ", ".join(f"{name} LONG" for name in _TILE + _MEMBER) + ", partners ARRAY<LONG>"
-    survivors = _tiles(members, candidates).groupBy(*_TILE).applyInArrow(sift, schema)
-    with_texts = join_on(survivors, candidates.select("node", "text"), ["node"])
-    return with_texts.groupBy(*_TILE).applyInArrow(confirm, "a LONG, b LONG")
+    survivors = _by_tile(_tiles(members, candidates)).mapInArrow(sift, schema)
+    texts = candidates.select("node", F.col("text").cast("binary"))
+    return _by_tile(join_on(survivors, texts, ["node"])).mapInArrow(confirm, "a LONG, b LONG")
 
 
 def _tiles(members: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -78,34 +86,61 @@ def _tiles(members: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def _sift(tile: pa.Table, test: SequentialTest) -> pa.Table:
-    """The members of the pairs that survive the Bayesian test, each probe with its partners."""
+def _by_tile(rows: DataFrame) -> DataFrame:
+    return rows.repartition(*_TILE).sortWithinPartitions(*_TILE)
+
+
+def _whole_tiles(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Sorted rows in batches that no tile reaches over, each with the bounds of its tiles."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        changes = np.diff(rows["bucket"].to_numpy()) | np.diff(rows["tile"].to_numpy())
+        bounds = np.concatenate([[0], np.flatnonzero(changes) + 1])
+        if len(bounds) > 1:
+            yield rows[: bounds[-1]], bounds
+        held = [rows[bounds[-1] :]]
+    for last in held:
+        yield last, np.array([0, last.num_rows])
+
+
+def _pairs(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """The row numbers of each probe and those it meets in its tile, a bounded lot at a time."""
     nodes, sides, is_probe, in_row, in_column = (
-        tile[name].to_numpy() for name in ("node", "side", "is_probe", "in_row", "in_column")
+        rows[name].to_numpy(zero_copy_only=False)
+        for name in ("node", "side", "is_probe", "in_row", "in_column")
     )
     probes, others = np.flatnonzero(in_row), np.flatnonzero(in_column)
-    # Two probes meet twice, once from either side.
-    is_turn = ~is_probe[others] | (nodes[probes, None] < nodes[others])
-    left, right = np.nonzero((sides[probes, None] != sides[others]) & is_turn)
-    signatures = from_binary(tile["signature"], HASH_TYPE)[0].reshape(len(nodes), -1)
-    pairs = np.column_stack([probes[left], others[right]])
-    pairs = test.survivors(signatures, pairs, tile["band"][0].as_py())
+    tiles, others_before = np.searchsorted(bounds, probes, "right") - 1, others.searchsorted(bounds)
+    starts, counts = others_before[tiles], np.diff(others_before)[tiles]
+    cuts = np.flatnonzero(np.diff(counts.cumsum() // _PAIRS_AT_ONCE)) + 1
+    for lot in np.split(np.arange(len(probes)), cuts):
+        left, right = np.repeat(probes[lot], counts[lot]), others[spans(starts[lot], counts[lot])]
+        # Two probes meet twice, once from either side.
+        is_turn = ~is_probe[right] | (nodes[left] < nodes[right])
+        yield np.column_stack([left, right])[(sides[left] != sides[right]) & is_turn]
 
-    bounds = offsets(np.bincount(pairs[:, 0], minlength=len(nodes))).astype(np.int32)
-    partners = pa.ListArray.from_arrays(bounds, nodes[pairs[:, 1]])
-    return tile.select(_TILE + _MEMBER).append_column("partners", partners).take(np.unique(pairs))
 
+def _sift(rows: pa.RecordBatch, bounds: np.ndarray, test: SequentialTest) -> pa.RecordBatch:
+    """The members of the pairs that survive the Bayesian test, each probe with its partners."""
+    nodes, bands = rows["node"].to_numpy(), rows["band"].to_numpy()
+    signatures = from_binary(rows["signature"], HASH_TYPE)[0].reshape(len(nodes), -1)
+    passed = [test.survivors(signatures, lot, bands[lot[:, 0]]) for lot in _pairs(rows, bounds)]
+    pairs = np.concatenate(passed)
+
+    ends = offsets(np.bincount(pairs[:, 0], minlength=len(nodes))).astype(np.int32)
+    partners = pa.ListArray.from_arrays(ends, nodes[pairs[:, 1]])
+    return rows.select(_TILE + _MEMBER).append_column("partners", partners).take(np.unique(pairs))
 
-def _confirm(tile: pa.Table, minhash: MinHash) -> pa.Table:
+
+def _confirm(tile: list[dict], minhash: MinHash) -> Iterator[tuple[int, int]]:
     """Compare the full sets of the surviving pairs, but for those that have become connected."""
-    nodes, sides, labels, partners = (tile[name].to_pylist() for name in [*_MEMBER, "partners"])
-    row_of = {node: row for row, node in enumerate(nodes)}
-    texts, threshold = tile["text"].cast(pa.large_binary()), minhash.exact_threshold
-    shingles = cache(lambda row: minhash.shingles(texts[row].as_py()))
-    parents = {label: label for label in labels}
-
-    def root(row: int) -> int:
-        label = labels[row]
+    members, threshold = {member["node"]: member for member in tile}, minhash.exact_threshold
+    shingles = cache(lambda node: minhash.shingles(members[node]["text"]))
+    parents = {member["label"]: member["label"] for member in tile}
+
+    def root(node: int) -> int:
+        label = members[node]["label"]
         while parents[label] != label:
             parents[label] = label = parents[parents[label]]
         return label
@@ -115,12 +150,10 @@ def _confirm(tile: pa.Table, minhash: MinHash) -> pa.Table:
         n_either = len(one) + len(other) - n_shared
         return n_shared * threshold.denominator >= threshold.numerator * n_either
 
-    links = {"a": [], "b": []}
     # A fixed order gives a task that is run again the same links.
-    for row in sorted(range(len(nodes)), key=nodes.__getitem__):
-        for other in map(row_of.get, sorted(partners[row])):
-            if root(row) != root(other) and are_similar(shingles(row), shingles(other)):
-                parents[root(row)] = root(other)
-                for end, member in zip(links, sorted([row, other], key=sides.__getitem__)):
-                    links[end].append(labels[member])
-    return pa.table({end: pa.array(values, pa.int64()) for end, values in links.items()})
+    for node in sorted(members):
+        for other in sorted(members[node]["partners"]):
+            if root(node) != root(other) and are_similar(shingles(node), shingles(other)):
+                parents[root(node)] = root(other)
+                a, b = sorted([members[node], members[other]], key=lambda end: end["side"])
+                yield a["label"], b["label"]

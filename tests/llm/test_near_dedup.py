@@ -24,6 +24,7 @@ def test_groups_equal_those_of_all_pairs(spark, corpus):
 
 def test_large_groups_chains_and_the_threshold_itself_in_small_tiles(spark, monkeypatch, configure):
     monkeypatch.setattr(near_links, "BLOCK_SHINGLES", 8000)
+    monkeypatch.setattr(near_links, "_PAIRS_AT_ONCE", 5000)
     monkeypatch.setattr(salts, "MIN_PIECE_ROWS", 50)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     chance, family = random.Random(0), [word_list(1, 120)]
@@ -41,6 +42,16 @@ def test_large_groups_chains_and_the_threshold_itself_in_small_tiles(spark, monk
     assert tuples(near_duplicates(documents(spark, rows), NEAR_COPIES)) == expected
 
 
+def test_tiles_stay_whole_wherever_their_batches_end():
+    tiles = [[(-(2**63), 0)] * 3, [(2**63 - 1, 0)], [(2**63 - 1, 1)] * 7, [(5, 1)] * 2]
+    buckets, numbers = zip(*[row for tile in tiles for row in tile], strict=True)
+    rows = pa.record_batch({"bucket": buckets, "tile": numbers})
+    for size in (1, 2, 4, 20):
+        batches = [rows[first : first + size] for first in range(0, rows.num_rows, size)]
+        found = [n for _, bounds in near_links._whole_tiles(batches) for n in np.diff(bounds)]
+        assert found == [len(tile) for tile in tiles]
+
+
 def test_the_bayesian_test_keeps_pairs_at_the_threshold_and_prunes_distant_ones():
     minhash, pairs = MinHash(shingle_words=1), np.arange(1000).reshape(-1, 2)
 
