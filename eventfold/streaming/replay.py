@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from eventfold.functions.frames import distinct_values
 from eventfold.functions.times import utc_micros
+from eventfold.session import side_by_side
 from eventfold.storage import new_folder, temporary_folder
 from eventfold.streaming.batches import read_log_stream
 
@@ -34,18 +36,26 @@ class Replay:
         self._running: StreamingQuery | None = None
 
     def feed(self, log: DataFrame, n_batches: int = 3) -> None:
-        """Land the events in equally long periods of `received_at`, and let the job take each."""
+        """Land the events in equally long periods of `received_at`, and let the job take each.
+
+        Each period is copied by a scan of its own. One write partitioned by period would sort the
+        nested rows, and spill several times the log's size to disk.
+        """
         ends = log.agg(utc_micros(F.min("received_at")), utc_micros(F.max("received_at"))).first()
         first, last = (end or 0 for end in ends)
         length = (last - first) // n_batches + 1
         period = F.floor((utc_micros(F.col("received_at")) - first) / length)
+        filled = distinct_values(log, period.alias("period"))
         with temporary_folder(self.spark, "waiting") as folder:
-            waiting = folder / "events"
-            log.withColumn("period", period).write.partitionBy("period").parquet(str(waiting))
+            waiting = {number: folder / f"period-{number}" for number in filled}
+
+            def copy(number: int) -> None:
+                log.where(period == number).write.parquet(str(waiting[number]))
+
+            side_by_side(self.spark, copy, waiting)
             for number in range(n_batches):
-                delivery = waiting / f"period={number}"
-                if delivery.exists():
-                    delivery.move_to(self.landing / uuid4().hex)
+                if number in waiting:
+                    waiting[number].move_to(self.landing / uuid4().hex)
                 self.resume()
 
     def resume(self) -> None:

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from eventfold.errors import TableExists
 from eventfold.functions.params import INT_SLOT
@@ -12,6 +13,7 @@ from eventfold.operators.user_days import UserDaySums
 from eventfold.plans import Measure, Param, ReportPlan, Spec, TablePlan, presets
 from eventfold.storage import Load
 from eventfold.streaming import ad_pairs, catalog, monitors, sessions, tables
+from eventfold.streaming.batches import each_batch
 from eventfold.streaming.replay import Replay
 from tests.helpers import DAY_1, DAY_2, DAY_3, bag, data_files, event, log_of
 
@@ -184,6 +186,21 @@ def test_a_running_query_takes_a_new_column_at_once_and_its_history_by_day(spark
     assert bag(table.read(), "x") == {(x,): 1 for x in "12345"}
 
 
+def test_periods_land_whole_and_in_turn_without_a_sorting_write(spark, monkeypatch):
+    batches = []
+
+    def keep_batches(events):
+        return each_batch(events, lambda batch, _: batches.append(bag(batch)))
+
+    def refuse(*_):
+        pytest.fail("a partitioned write sorts the nested events")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", refuse)
+    early, late = [event(x=1), event("click", user=None)], [event(day=DAY_3, x=2)] * 2
+    Replay(spark, keep_batches).feed(log_of(spark, *late, *early), n_batches=3)
+    assert batches == [bag(log_of(spark, *early)), bag(log_of(spark, *late))]
+
+
 def test_a_batch_is_bounded_in_bytes(spark, monkeypatch, warehouse):
     monkeypatch.setattr("eventfold.streaming.replay.MAX_BATCH_BYTES", 1)
     log = log_of(spark, *[event(day=day) for day in (DAY_1, DAY_2, DAY_3)])
