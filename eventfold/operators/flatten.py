@@ -14,6 +14,7 @@ from eventfold.operators.events import events_named
 from eventfold.operators.lookups import Lookups, by_event
 from eventfold.plans import TablePlan, TableShape
 from eventfold.storage import temporary_folder
+from eventfold.storage.layout import unsorted_writer
 from eventfold.storage.paths import SharedPath, read_existing
 from eventfold.storage.scratch import with_few_files
 
@@ -87,7 +88,7 @@ def flatten_together(log: DataFrame, plans: Sequence[TablePlan]) -> Iterator[dic
             lookups.unless_defective(by_event(shares)).alias("share"),
         )
     with temporary_folder(spark, "flat") as folder:
-        with_few_files(wide).write.partitionBy("share").parquet(str(folder / "rows"))
+        unsorted_writer(with_few_files(wide), "share").parquet(str(folder / "rows"))
         flat = {}
         for event_name, plan in by_name.items():
             sources = {name: fields[sql] for name, sql in plan.base_columns.items()}

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 from eventfold.errors import SpecError
 from eventfold.functions.names import column, quoted
 
+# Each open Parquet file holds its unfinished row group in the task's memory.
+MAX_OPEN_FILES = 64
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -46,4 +50,26 @@ class Layout:
         """
         problem = F.raise_error(f"a row without {self.partition} cannot be stored")
         placed = rows.where(F.when(F.isnull(quoted(self.partition)), problem).otherwise(True))
-        return (self.arrange(placed) if shuffle else placed).write.partitionBy(self.partition)
+        if not shuffle:
+            return unsorted_writer(placed, self.partition)
+        return self.arrange(placed).write.partitionBy(self.partition)
+
+
+def unsorted_writer(rows: DataFrame, partition: str) -> DataFrameWriter:
+    """A partitioned writer whose tasks keep a file open per partition instead of sorting.
+
+    The rows of one input split can be too many to sort in memory. Only a task that has opened
+    `MAX_OPEN_FILES` sorts the rest of its rows. Spark takes that number from the session, so the
+    write gets a session of its own, and jobs that run beside it are left as they are.
+    """
+    spark, view = rows.sparkSession, f"rows_{uuid4().hex}"
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    own.conf.set("spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES)
+    rows.createGlobalTempView(view)
+    try:
+        views = spark.conf.get("spark.sql.globalTempDatabase")
+        return own.table(f"{views}.{view}").write.partitionBy(partition)
+    finally:
+        spark.catalog.dropGlobalTempView(view)

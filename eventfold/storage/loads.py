@@ -29,10 +29,14 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to append or, if `replacing` is given, the whole new contents of those partitions."""
+    """Rows to append or, if `replacing` is given, the whole new contents of those partitions.
+
+    Without `shuffle`, appended rows are written by the tasks that hold them.
+    """
 
     rows: DataFrame
     replacing: Collection | None = None
+    shuffle: bool = True
 
 
 class Load:
@@ -56,7 +60,7 @@ class Load:
         name = f"{STAGED}{uuid4().hex}"
         staging = self.table.records / name
         if change.replacing is None:
-            layout.writer(rows).parquet(str(staging))
+            layout.writer(rows, change.shuffle).parquet(str(staging))
             files = {folder: (staging / folder).children() for folder in staging.children()}
             note = {"staging": name, "files": files}
         else:

@@ -4,9 +4,13 @@ All events are archived as they came. A table that is new, has other columns or
 while takes today's columns and the batch at once. Its history is then flattened again from the
 archive, a few days after each batch and the newest first, so no change stalls the stream. Until its
 turn, a day reads null in new columns, or is missing if a column changed its type or source.
+
+Nested events are neither shuffled nor sorted on their way into the archive's days. Tables that wait
+for the same days share one pass over them.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
@@ -17,10 +21,10 @@ from eventfold.errors import SchemaMismatch, SpecError
 from eventfold.functions.frames import distinct_values
 from eventfold.jobs.admission import admitted
 from eventfold.jobs.raw import append_raw_tables, check_new_raw_tables, check_raw_plans, raw_layout
-from eventfold.operators.flatten import flat_schema, flatten
+from eventfold.operators.flatten import flat_schema, flatten_together
 from eventfold.plans import TablePlan
 from eventfold.session import side_by_side
-from eventfold.storage import Change, Layout, Load, Table, Warehouse, load_once
+from eventfold.storage import Change, Load, Table, Warehouse, load_once
 from eventfold.storage.loads import finish_pending, load_ids
 from eventfold.streaming.batches import each_batch, previous_load
 from eventfold.streaming.tables import declare_raw_tables
@@ -41,7 +45,7 @@ def follow_catalog(
     archive = warehouse.derived(ARCHIVE)
     if not archive.exists():
         check_new_raw_tables(warehouse, current_plans())
-        archive.declare(events.schema, Layout(cluster=("event_name",)))
+        archive.declare(events.schema)
     finish_pending(archive)
     if not archive.partitions():
         missing = [plan for plan in current_plans() if not warehouse.raw(plan.table_name).exists()]
@@ -55,8 +59,8 @@ def follow_catalog(
             (archive.records / "begun" / load_id).make_folder()
             side_by_side(warehouse.spark, partial(_adapt, archive, batch, load_id), plans)
             append_raw_tables(warehouse, batch, plans, load_id)
-            load_once(archive, load_id, lambda: Change(admitted(archive, batch)))
-        side_by_side(warehouse.spark, partial(_fill, archive, days_per_batch), plans)
+            load_once(archive, load_id, lambda: Change(admitted(archive, batch), shuffle=False))
+        _fill(archive, plans, days_per_batch)
 
     return each_batch(events, load)
 
@@ -66,7 +70,7 @@ def fill_history(warehouse: Warehouse, plans: Sequence[TablePlan]) -> None:
     archive = warehouse.derived(ARCHIVE)
     if set((archive.records / "begun").children()) - set(load_ids(archive)):
         raise SpecError("the stream stopped inside a batch; run it again before filling history")
-    side_by_side(warehouse.spark, partial(_fill, archive, None), plans)
+    _fill(archive, plans, None)
 
 
 def unfilled_days(table: Table) -> list[str]:
@@ -93,13 +97,29 @@ def _adapt(archive: Table, batch: DataFrame, load_id: str, plan: TablePlan) -> N
         define(flat_schema(batch, plan), raw_layout(plan))
 
 
-def _fill(archive: Table, max_days: int | None, plan: TablePlan) -> None:
-    table = archive.warehouse.raw(plan.table_name)
-    waiting = unfilled_days(table)
-    if (days := waiting[:max_days]) and _has_columns(table, archive.read([]), plan):
-        rows = admitted(table, flatten(archive.read(days), plan))
-        load_once(table, None, lambda: Change(rows, replacing=days))
-        _note_unfilled(table, waiting[len(days) :])
+def _fill(archive: Table, plans: Sequence[TablePlan], max_days: int | None) -> None:
+    def due_days(plan: TablePlan) -> tuple[str, ...]:
+        table = archive.warehouse.raw(plan.table_name)
+        days = unfilled_days(table)[:max_days]
+        return tuple(days) if days and _has_columns(table, archive.read([]), plan) else ()
+
+    waiting = defaultdict(list)
+    for plan, days in zip(plans, side_by_side(archive.spark, due_days, plans), strict=True):
+        if days:
+            waiting[days].append(plan)
+    side_by_side(archive.spark, lambda days: _fill_days(archive, waiting[days], days), waiting)
+
+
+def _fill_days(archive: Table, plans: Sequence[TablePlan], days: Sequence[str]) -> None:
+    with flatten_together(archive.read(days), plans) as flat:
+
+        def fill(plan: TablePlan) -> None:
+            table = archive.warehouse.raw(plan.table_name)
+            rows = admitted(table, flat[plan.event_name])
+            load_once(table, None, lambda: Change(rows, replacing=days))
+            _note_unfilled(table, unfilled_days(table)[len(days) :])
+
+        side_by_side(archive.spark, fill, plans)
 
 
 def _has_columns(table: Table, log: DataFrame, plan: TablePlan) -> bool:

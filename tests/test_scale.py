@@ -22,7 +22,7 @@ from eventfold.operators.report import daily_report, report_from_log
 from eventfold.plans import Match, Param, TablePlan, presets
 from eventfold.registry import ready_made_queries
 from eventfold.sources.folder import DataFolder
-from eventfold.storage import Layout
+from eventfold.storage import Layout, layout
 from eventfold.twins import sql_twin
 from tests.helpers import assert_same_rows, bag, executed_plan, run_sql
 
@@ -126,6 +126,20 @@ def test_deduplicated_events_are_shuffled_once(log, monkeypatch, no_broadcasts,
     assert "partial_min" in feeder
 
 
+def test_an_unsorted_write_keeps_all_rows_and_the_callers_settings(
+    spark, configure, monkeypatch, tmp_path
+):
+    configure({"spark.sql.parquet.compression.codec": "gzip"})
+    monkeypatch.setattr(layout, "MAX_OPEN_FILES", 3)
+    rows, settings = spark.range(0, 50, 1, 1).selectExpr("id", "id % 5 AS part"), spark.conf.getAll
+    writer = layout.unsorted_writer(rows, "part")
+    writer.parquet(str(tmp_path / "rows"))
+    assert bag(spark.read.parquet(str(tmp_path / "rows"))) == bag(rows)
+    assert len(list(tmp_path.glob("rows/*/*.gz.parquet"))) == 5
+    assert writer._df.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "3"
+    assert spark.conf.getAll == settings
+
+
 def test_offers_meet_rankings_by_salted_tier_and_never_by_place(log, monkeypatch, no_broadcasts):
     plans, materialize = [], offers.materialize
 

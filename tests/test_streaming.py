@@ -11,7 +11,7 @@ from eventfold.jobs.erasure import erase
 from eventfold.jobs.raw import create_raw_tables
 from eventfold.operators.user_days import UserDaySums
 from eventfold.plans import Measure, Param, ReportPlan, Spec, TablePlan, presets
-from eventfold.storage import Load
+from eventfold.storage import Layout, Load, Table
 from eventfold.streaming import ad_pairs, catalog, monitors, sessions, tables
 from eventfold.streaming.batches import each_batch
 from eventfold.streaming.replay import Replay
@@ -210,6 +210,41 @@ def test_a_batch_is_bounded_in_bytes(spark, monkeypatch, warehouse):
     assert len((replay.checkpoint / "commits").children()) == 3
 
 
+def test_events_are_archived_whole_without_a_shuffle(spark, feed, monkeypatch, warehouse):
+    shuffled, arrange = set(), Layout.arrange
+
+    def watched(layout, rows):
+        shuffled.update(rows.columns)
+        return arrange(layout, rows)
+
+    monkeypatch.setattr(Layout, "arrange", watched)
+    events = [event(name, day=day, x=1) for name in ("view", "click") for day in (DAY_2, DAY_1)]
+    feed(Replay(spark, catalog.follow_catalog, warehouse, lambda: [VIEW]), *events)
+    assert "group_id" in shuffled and "event_params" not in shuffled
+    archive = warehouse.derived(catalog.ARCHIVE)
+    assert archive.partitions() == [str(DAY_1), str(DAY_2)]
+    assert bag(archive.read()) == bag(log_of(spark, *events))
+
+
+def test_tables_that_wait_for_the_same_days_share_a_pass(spark, feed, monkeypatch, warehouse):
+    plans, passes, read = [], [], Table.read
+    replay = Replay(spark, catalog.follow_catalog, warehouse, plans.copy)
+    feed(replay, event(group_id=1), event("click", group_id=2))
+    plans[:] = [VIEW, CLICK]
+    feed(replay, event(day=DAY_2, group_id=3))
+
+    def watched(table, days=None):
+        if table.name == catalog.ARCHIVE and days:
+            passes.append(list(days))
+        return read(table, days)
+
+    monkeypatch.setattr(Table, "read", watched)
+    catalog.fill_history(warehouse, plans)
+    assert passes == [[str(DAY_1)]]
+    assert bag(warehouse.raw("view").read(), "group_id") == {(1,): 1, (3,): 1}
+    assert bag(warehouse.raw("click").read(), "group_id") == {(2,): 1}
+
+
 def test_a_table_that_was_left_out_for_a_while_catches_up(spark, feed, warehouse):
     plans = []
     replay = Replay(spark, catalog.follow_catalog, warehouse, lambda: plans)
