@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventfold.errors import SpecError
 from eventfold.jobs.admission import admitted
-from eventfold.operators.dedupe import first_copies
+from eventfold.operators.dedupe import MAY_REPEAT, first_copies, mark_repeats
 from eventfold.operators.events import with_app_id
 from eventfold.plans.spec import USER
 from eventfold.storage import Table
@@ -16,10 +16,12 @@ _DRAWS = 1_000_000
 def write_deduplicated(table: Table, log: DataFrame) -> None:
     """Store each identity's first arrival, whole, with the number of its copies in `n_copies`.
 
-    The nested rows are shuffled once, by identity, and written from there.
+    Nested rows that may have a copy are shuffled once, by identity, and written from there. All
+    others go straight from the scan into their day's files.
     """
-    kept = first_copies(with_app_id(admitted(table, log)), order=("received_at", "event_date"))
-    table.create(kept.drop("id"), shuffle=False)
+    events = mark_repeats(with_app_id(admitted(table, log)))
+    kept = first_copies(events, ("received_at", "event_date"), may_repeat=F.col(MAY_REPEAT))
+    table.create(kept.drop("id", MAY_REPEAT), shuffle=False)
 
 
 def is_drawn(share: float, seed: int = 0) -> Column:

@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 
 from eventfold.functions.names import column
 from eventfold.plans.spec import IDENTITY
+from eventfold.storage import materialize
+
+MAY_REPEAT = "_may_repeat"
+
+# Repeated identities are noted in so many 64-bit words, which bounds the broadcast for any input.
+N_FILTER_WORDS = 2**20
+BITS_PER_IDENTITY = 4
 
 
 def has_identity(identity: Sequence[str] = IDENTITY) -> Column:
@@ -16,21 +23,55 @@ def has_identity(identity: Sequence[str] = IDENTITY) -> Column:
     return reduce(operator.and_, [column(name).isNotNull() for name in identity])
 
 
+def mark_repeats(rows: DataFrame, identity: Sequence[str] = IDENTITY) -> DataFrame:
+    """The rows with the column `MAY_REPEAT`. Only their identities' hashes are shuffled to find it.
+
+    The hashes that occur twice or more make a Bloom filter. It marks every row that has a copy and
+    some that have none, more of them as it fills up, so marked rows still have to be compared.
+    """
+
+    def word(hashed: Column) -> Column:
+        return F.pmod(F.shiftright(hashed, 32), F.lit(N_FILTER_WORDS))
+
+    def bits(hashed: Column) -> Column:
+        places = [F.shiftright(hashed, 6 * n).bitwiseAND(63) for n in range(BITS_PER_IDENTITY)]
+        ones = [F.call_function("shiftleft", F.lit(1).cast("long"), p.cast("int")) for p in places]
+        return reduce(lambda some, one: some.bitwiseOR(one), ones)
+
+    own, repeated = F.xxhash64(*map(column, identity)), F.col("_hash")
+    words = (
+        rows.where(has_identity(identity))
+        .groupBy(own.alias("_hash"))
+        .count()
+        .where(F.col("count") > 1)
+        .groupBy(word(repeated).alias("_word"))
+        .agg(F.bit_or(bits(repeated)).alias("_bits"))
+    )
+    is_noted = F.col("_bits").bitwiseAND(bits(own)).eqNullSafe(bits(own))
+    joined = rows.join(F.broadcast(materialize(words)), word(own) == F.col("_word"), "left")
+    return joined.withColumn(MAY_REPEAT, is_noted).drop("_word", "_bits")
+
+
 def first_copies(
-    rows: DataFrame, order: Sequence[str], identity: Sequence[str] = IDENTITY
+    rows: DataFrame,
+    order: Sequence[str],
+    identity: Sequence[str] = IDENTITY,
+    may_repeat: Column | bool = True,
 ) -> DataFrame:
     """Each identity's first row by `order`, with `n_copies`; rows without an identity all stay.
 
     Copies are combined before the shuffle, so one event uploaded endlessly is no heavy group.
     The remaining columns break ties, so a task that is run again keeps the same row.
+    Rows for which `may_repeat` is false are known to have no copy, and are not shuffled at all.
     """
+    is_compared = has_identity(identity) & F.lit(may_repeat)
     others = [name for name in rows.columns if name not in (*identity, *order)]
     first = F.min(F.struct(*map(column, [*order, *others])))
-    identified = (
-        rows.where(has_identity(identity))
+    compared = (
+        rows.where(is_compared)
         .groupBy(*map(column, identity))
         .agg(first.alias("_first"), F.count("*").alias("n_copies"))
         .select(*map(column, identity), "_first.*", "n_copies")
     )
-    unidentified = rows.where(~has_identity(identity)).withColumn("n_copies", F.lit(1).cast("long"))
-    return unidentified.unionByName(identified)
+    single = rows.where(~is_compared).withColumn("n_copies", F.lit(1).cast("long"))
+    return single.unionByName(compared)

@@ -14,7 +14,7 @@ from eventfold.audits.params import top_values
 from eventfold.functions.params import SLOTS, entries, first_entries
 from eventfold.jobs.copies import write_deduplicated
 from eventfold.models import offers
-from eventfold.operators import joins, salts
+from eventfold.operators import dedupe, joins, salts
 from eventfold.operators.backfill import backfill
 from eventfold.operators.flatten import flatten
 from eventfold.operators.matching import new_rows
@@ -24,7 +24,7 @@ from eventfold.registry import ready_made_queries
 from eventfold.sources.folder import DataFolder
 from eventfold.storage import Layout, layout
 from eventfold.twins import sql_twin
-from tests.helpers import assert_same_rows, bag, executed_plan, run_sql
+from tests.helpers import assert_same_rows, bag, event, executed_plan, log_of, run_sql
 
 JVM_COMPILE_LIMIT = 8000
 
@@ -98,6 +98,18 @@ def shuffled(frame):
     return [fed_by for line, fed_by in pairwise(lines) if "- Exchange " in line]
 
 
+def n_shuffled_rows(frame):
+    """The rows that all exchanges of a run of the frame write, with adaptive execution off."""
+
+    def below(node):
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 @pytest.fixture
 def no_broadcasts(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
@@ -126,6 +138,23 @@ def test_deduplicated_events_are_shuffled_once(log, monkeypatch, no_broadcasts,
     assert "partial_min" in feeder
 
 
+@pytest.mark.parametrize("filter_is_full", [False, True])
+def test_only_events_that_may_have_a_copy_are_shuffled(
+    spark, configure, monkeypatch, warehouse, filter_is_full
+):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    if filter_is_full:
+        monkeypatch.setattr(dedupe, "N_FILTER_WORDS", 1)
+    written, writer, table = [], Layout.writer, warehouse.derived("unique")
+    monkeypatch.setattr(Layout, "writer", lambda *args: written.append(writer(*args)) or written[0])
+    events = [event(at=at, x=at) for at in range(1000)]
+    write_deduplicated(table, log_of(spark, *events, *events[:100], *[event(user=None)] * 2))
+    expected = {("u1", at, 2 if at < 100 else 1): 1 for at in range(1000)} | {(None, 0, 1): 2}
+    assert bag(table.read(), "user_pseudo_id", "event_timestamp", "n_copies") == expected
+    n_rows = n_shuffled_rows(written[0]._df)
+    assert n_rows > 900 if filter_is_full else 100 <= n_rows <= 200
+
+
 def test_an_unsorted_write_keeps_all_rows_and_the_callers_settings(
     spark, configure, monkeypatch, tmp_path
 ):
