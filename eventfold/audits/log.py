@@ -39,18 +39,26 @@ def count_defects(rows: DataFrame) -> DataFrame:
 def identity_collisions(log: DataFrame, delivery: DataFrame) -> DataFrame:
     """Identities that several rows hold. More than one payload means that a merge confuses events.
 
-    The events are scanned once, and a parameter list is shuffled only as its SHA-256.
+    The events are scanned once, and a parameter list is shuffled only as its SHA-256. They are
+    summed up by payload and then by identity, as two distinct counts would triple every row.
     """
     tagged = [log.withColumn("is_new", F.lit(False)), delivery.withColumn("is_new", F.lit(True))]
     events = with_app_id(stack(tagged)).where(has_identity())
+    all_dates = F.array_distinct(F.flatten(F.collect_set("dates")))
     return (
-        events.withColumn("payload", _payload_digest())
-        .groupBy(*IDENTITY)
+        events.select(*IDENTITY, "event_date", "is_new", _payload_digest().alias("payload"))
+        .groupBy(*IDENTITY, "payload")
         .agg(
             F.count_if(~F.col("is_new")).alias("n_log"),
             F.count_if("is_new").alias("n_increment"),
-            F.count_distinct("event_date").alias("n_dates"),
-            F.count_distinct("payload").alias("n_payloads"),
+            F.sort_array(F.collect_set("event_date")).alias("dates"),
+        )
+        .groupBy(*IDENTITY)
+        .agg(
+            F.sum("n_log").alias("n_log"),
+            F.sum("n_increment").alias("n_increment"),
+            F.size(all_dates).cast("long").alias("n_dates"),
+            F.count("*").alias("n_payloads"),
         )
         .where(F.col("n_log") + F.col("n_increment") > 1)
     )

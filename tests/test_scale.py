@@ -24,7 +24,7 @@ from eventfold.registry import ready_made_queries
 from eventfold.sources.folder import DataFolder
 from eventfold.storage import Layout, layout
 from eventfold.twins import sql_twin
-from tests.helpers import assert_same_rows, bag, event, executed_plan, log_of, run_sql
+from tests.helpers import DAY_2, assert_same_rows, bag, event, executed_plan, log_of, run_sql
 
 JVM_COMPILE_LIMIT = 8000
 
@@ -130,6 +130,16 @@ def test_collisions_are_found_in_one_scan_without_shuffling_parameters(log, no_b
     assert all("Aggregate" in step and "event_params" not in step for step in shuffled(found))
 
 
+def test_counting_dates_and_payloads_multiplies_no_rows(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    stored = [event(at=at, x=1) for at in range(200)]
+    delivered = [event(day=DAY_2, x=1), event(day=DAY_2, x=2), event(x=3), event(at=1, x=1)]
+    found = identity_collisions(log_of(spark, *stored), log_of(spark, *delivered))
+    assert 0 < n_shuffled_rows(found) <= 2 * len(stored + delivered)
+    counts = bag(found, "event_timestamp", "n_log", "n_increment", "n_dates", "n_payloads")
+    assert counts == {(0, 1, 3, 2, 3): 1, (1, 1, 1, 1, 1): 1}
+
+
 def test_deduplicated_events_are_shuffled_once(log, monkeypatch, no_broadcasts, warehouse):
     written, writer = [], Layout.writer
     monkeypatch.setattr(Layout, "writer", lambda *args: written.append(writer(*args)) or written[0])
